@@ -27,18 +27,13 @@ from fundgauge.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def land_planned_pages(
-    warehouse: Warehouse,
-    read_page: PageReader,
-    today: date = AS_OF,
-    backfill_start: date = BACKFILL_START,
-    pace: Pace = Pace(),
+def land_pages(
+    warehouse: Warehouse, plan: DataFrame, read_page: PageReader, pace: Pace
 ) -> DataFrame:
     """Fetch every planned range and add the responses to ``price_pages``; return them read back."""
     pages = warehouse.table("price_pages")
     first_id = pages.read().agg(F.coalesce(F.max("response_id") + 1, F.lit(0))).first()[0]
-    wanted = _plan(warehouse, today, backfill_start).where("needs_request")
-    responses = fetch_histories(wanted, read_page, pace).select(
+    responses = fetch_histories(plan.where("needs_request"), read_page, pace).select(
         (F.monotonically_increasing_id() + first_id).alias("response_id"),
         F.timestamp_micros(F.lit(time.time_ns() // 1_000)).alias("fetched_at"),
         "*",
@@ -116,8 +111,8 @@ def fetch_prices(
 ) -> DataFrame:
     """Fetch all planned price histories from a paged service and land them for the next sync."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    reader = url_reader(url_template)
-    return land_planned_pages(warehouse, reader, today, backfill_start, Pace(connections))
+    plan = _plan(warehouse, today, backfill_start)
+    return land_pages(warehouse, plan, url_reader(url_template), Pace(connections))
 
 
 def _plan(warehouse: Warehouse, today: date, backfill_start: date) -> DataFrame:

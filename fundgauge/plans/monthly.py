@@ -51,15 +51,19 @@ def month_end_closes(typed_prices: DataFrame) -> DataFrame:
     return closes.select(*MONTH_KEY, F.col("close_price").alias("month_end_price"))
 
 
+def by_month(series: Sequence[str] = ("fund_ticker",)) -> WindowSpec:
+    """The months that a series has, in order."""
+    return Window.partitionBy(*series).orderBy("report_month")
+
+
 def previous(column: Column | str, series: Sequence[str] = ("fund_ticker",)) -> Column:
     """A column's value in the latest earlier month that the series has, across gaps."""
-    return F.lag(column).over(Window.partitionBy(*series).orderBy("report_month"))
+    return F.lag(column).over(by_month(series))
 
 
 def months_so_far(*series: str) -> WindowSpec:
     """The window over a series' months up to and including the current one."""
-    by_month = Window.partitionBy(*series).orderBy("report_month")
-    return by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_month(series).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def monthly_rates(macro: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from fundgauge.functions.returns import (
     excess_return,
     growth_factor,
 )
-from fundgauge.plans.monthly import load_returns, month_end_closes, months_so_far
+from fundgauge.plans.monthly import by_month, load_returns, month_end_closes, months_so_far
 from fundgauge.plans.rankings import is_covered
 from fundgauge.plans.staging import FUND_PRICES
 
@@ -29,9 +29,7 @@ _KINDS = ("nominal", "real", "index")
 def growth_since_launch(monthly: DataFrame) -> DataFrame:
     """Each fund's running gain in percent for every calendar month of its life, flat over gaps."""
     so_far = months_so_far("fund_ticker")
-    next_month = F.lead("report_month").over(
-        Window.partitionBy("fund_ticker").orderBy("report_month")
-    )
+    next_month = F.lead("report_month").over(by_month())
     months_held = F.coalesce(month_number("next_month") - month_number("report_month"), F.lit(1))
     return (
         monthly.withColumns(

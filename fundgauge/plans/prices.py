@@ -5,6 +5,8 @@ Trading days are the days on which the index has a row, with or without a close.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("fund_ticker").orderBy("trade_date")
 
 
+def is_month_end() -> Column:
+    """Whether a staged row is its fund's last of the month, and so enters a monthly return."""
+    next_month = month_start(F.lead("trade_date").over(by_day()))
+    return ~month_start("trade_date").eqNullSafe(next_month)
+
+
 def with_daily_return(prices: DataFrame) -> DataFrame:
     """Add the unrounded move from the fund's previous close, across gaps; null from zero."""
     before = F.col("prev_close")
@@ -30,14 +38,16 @@ def with_daily_return(prices: DataFrame) -> DataFrame:
     return lagged.withColumn("daily_return", move)
 
 
-def full_quotes(typed_prices: DataFrame) -> DataFrame:
-    """Staged prices with the winning row's ``open``, ``high``, ``low`` and ``units``.
+def full_quotes(typed_prices: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """Staged prices with more ``figures`` of the winning row: open, high, low or units.
 
-    Unreadable text in these four counts as null, and they settle any remaining ties.
+    Unreadable text in these counts as null, and they settle any remaining ties in the order given.
     """
-    extras = {name: read_price(F.col(f"raw_{name}")) for name in ("open", "high", "low")}
-    extras["units"] = read_units(F.col("raw_volume"))
-    precedence = [*FUND_PRICES.precedence, *extras]
+    extras = {
+        name: read_units(F.col("raw_volume")) if name == "units" else read_price(F.col(f"raw_{name}"))
+        for name in figures
+    }
+    precedence = [*FUND_PRICES.precedence, *figures]
     quotes = typed_prices.withColumns(extras)
     return latest_per_key(quotes, FUND_PRICES.keys, precedence, F.col("is_usable"))
 
@@ -92,7 +102,7 @@ def classify_jumps(prices: DataFrame) -> DataFrame:
             "earlier_close": F.lag("close_price", 2).over(by_day()),
             "prev_close": F.lag("close_price").over(by_day()),
             "next_close": F.lead("close_price").over(by_day()),
-            "next_date": F.lead("trade_date").over(by_day()),
+            "is_month_end": is_month_end(),
         }
     )
     kind = (
@@ -101,7 +111,6 @@ def classify_jumps(prices: DataFrame) -> DataFrame:
         .when(~_far_apart("prev_close", "next_close"), "spike")
         .otherwise("shift")
     )
-    is_month_end = ~month_start("trade_date").eqNullSafe(month_start("next_date"))
     return around.where(_far_apart("prev_close", "close_price")).select(
         "fund_ticker",
         "trade_date",
@@ -109,7 +118,7 @@ def classify_jumps(prices: DataFrame) -> DataFrame:
         "close_price",
         "next_close",
         kind.alias("jump_kind"),
-        is_month_end.alias("is_month_end"),
+        "is_month_end",
     )
 
 
@@ -133,7 +142,7 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll daily quotes up into monthly open, high, low and close, with units and money traded."""
-    quotes = full_quotes(FUND_PRICES.load_typed(spark, data_dir))
+    quotes = full_quotes(FUND_PRICES.load_typed(spark, data_dir), ["open", "high", "low", "units"])
     return quotes.groupBy("fund_ticker", month_start("trade_date").alias("report_month")).agg(
         F.min_by("open", F.when(F.isnotnull("open"), F.col("trade_date"))).alias("open_price"),
         F.max("high").alias("high_price"),

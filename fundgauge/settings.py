@@ -18,3 +18,7 @@ AUDIT_DAYS = (date(2023, 7, 1), date(2024, 1, 1), date(2024, 4, 1))
 # The first load day that the incremental merges treat as new.
 PRICES_MERGED_SINCE = date(2024, 4, 1)
 MONTHS_MERGED_SINCE = date(2024, 6, 1)
+
+# The forecasts are fitted on months before these days and tested on the rest.
+INFLATION_MODEL_CUTOFF = date(2023, 7, 1)
+TURNOVER_MODEL_CUTOFF = date(2024, 1, 1)
