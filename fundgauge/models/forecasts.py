@@ -9,10 +9,10 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,8 +69,7 @@ def predict_beating_inflation(monthly: DataFrame, cutoff: date) -> DataFrame:
     else:
         labelled = training.withColumn("label", F.col("beat_inflation").cast("double"))
         model = LogisticRegression(regParam=0.01).fit(labelled)
-        chance = vector_to_array("probability")[1]
-        scored = model.transform(held_out).withColumn("probability", chance)
+        scored = held_out.withColumn("probability", 1 / (1 + F.exp(-_linear_score(model))))
     result = scored.select(*MONTH_KEY, "beat_inflation", "probability")
     base_rate = training.agg(F.avg(F.col("beat_inflation").cast("double"))).first()[0]
     quality = probability_quality(result, 0.5 if base_rate is None else base_rate)
@@ -122,14 +121,12 @@ def turnover_cases(monthly: DataFrame, today: date) -> DataFrame:
 def predict_turnover(monthly: DataFrame, cutoff: date, today: date) -> DataFrame:
     """Fit the change in log turnover before ``cutoff`` and give each later case its ``forecast``."""
     training, held_out = _split(turnover_cases(monthly, today), cutoff)
-    if training.isEmpty():
-        scored = held_out.withColumn("prediction", F.lit(0.0))
-    else:
+    forecast = F.col("previous_turnover").cast("double")
+    if not training.isEmpty():
         labelled = training.withColumn("label", _log_ratio("actual_turnover", "previous_turnover"))
-        scored = LinearRegression(regParam=0.001, solver="normal").fit(labelled).transform(held_out)
-    change = F.exp(_clipped(F.col("prediction"), MAX_LOG_CHANGE))
-    forecast = F.col("previous_turnover").cast("double") * change
-    result = scored.select(
+        model = LinearRegression(regParam=0.001, solver="normal").fit(labelled)
+        forecast *= F.exp(_clipped(_linear_score(model), MAX_LOG_CHANGE))
+    result = held_out.select(
         *MONTH_KEY, "actual_turnover", "previous_turnover", forecast.alias("forecast")
     )
     logger.info("turnover forecast, on held-out months: %s", forecast_quality(result))
@@ -166,6 +163,12 @@ def _split(cases: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return cases.where(is_training), cases.where(~is_training)
 
 
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The fitted line as a plain expression, which is compiled and needs no model in the tasks."""
+    terms = (F.col("signals")[n] * float(weight) for n, weight in enumerate(model.coefficients))
+    return sum(terms, F.lit(model.intercept))
+
+
 def _clipped(value: Column, bound: float) -> Column:
     return F.greatest(F.lit(-bound), F.least(F.lit(bound), value))
 

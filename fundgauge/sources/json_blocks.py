@@ -24,9 +24,9 @@ def with_block(responses: DataFrame, block: str) -> DataFrame:
     a list, ``records`` is empty.
     """
     others = [name for name in responses.columns if name not in ("error", "body")]
-    body = F.when(F.isnull("error"), _defuse_strings(F.col("body")))
-    is_list = F.col("body").rlike(r"^\s*\[")
-    as_list = F.when(is_list, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
+    body = F.when(F.isnull("error"), F.col("body"))
+    is_list = F.ltrim(body, F.lit(" \t\r\n")).startswith("[")
+    as_list = _defuse_strings(F.when(is_list, body).otherwise(F.concat(F.lit("["), body, F.lit("]"))))
     # The parser stops after one value, so a mark is put behind the body to expose trailing junk.
     marked = F.concat(F.lit("["), as_list, F.lit(f',["{_END_MARK}"]]'))
     opened = responses.select(

@@ -2,8 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fundgauge.session import build_session
+from fundgauge.sources import folders
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -40,3 +42,48 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Plan as for large data: nothing is broadcast unasked and no partitions are merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def with_stops(monkeypatch):
+    """Run a job again and again, stopping it once at each table's first few changes.
+
+    Returns the result of the run that got through, and the number of stops.
+    """
+    rename = folders.rename
+
+    def run(job, changes=1, after_commit=False):
+        stopped = set()
+
+        def stopping_rename(spark, source, target):
+            table, number = Path(target).parent, int(Path(target).name.split(".")[0])
+            stops = number <= changes and (table, number) not in stopped
+            if after_commit or not stops:
+                rename(spark, source, target)
+            if stops:
+                stopped.add((table, number))
+                raise OSError("planned stop")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(folders, "rename", stopping_rename)
+            while True:
+                try:
+                    return job(), len(stopped)
+                except (OSError, StreamingQueryException) as error:
+                    assert "planned stop" in str(error)
+
+    return run
