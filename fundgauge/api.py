@@ -10,7 +10,7 @@ from fundgauge.jobs.ingest import (
     ingest_macro,
     ingest_registry,
 )
-from fundgauge.jobs.maintenance import cast_rejects, compact_raw_prices
+from fundgauge.jobs.maintenance import cast_rejects, compact_raw_prices, obsolete_folders
 from fundgauge.jobs.merge import mart_incremental_merge, staged_prices_upsert
 from fundgauge.jobs.publish import (
     monthly_performance,
@@ -46,7 +46,13 @@ from fundgauge.plans.estimates import (
     approx_heavy_tickers,
     approx_return_quantiles,
 )
-from fundgauge.plans.feeds import feed_reconciliation, json_block_rows, paged_scan, sync_plan
+from fundgauge.plans.feeds import (
+    feed_health,
+    feed_reconciliation,
+    json_block_rows,
+    paged_scan,
+    sync_plan,
+)
 from fundgauge.plans.market import market_breadth, rank_transitions, turnover_rollup
 from fundgauge.plans.monthly import fund_month_end, index_month_end
 from fundgauge.plans.periods import (
@@ -120,6 +126,7 @@ __all__ = [
     "daily_refresh",
     "daily_returns",
     "ewma_volatility",
+    "feed_health",
     "feed_reconciliation",
     "fetch_prices",
     "fund_beta",
@@ -147,6 +154,7 @@ __all__ = [
     "max_drawdown",
     "monthly_performance",
     "monthly_price_bars",
+    "obsolete_folders",
     "paged_scan",
     "pair_correlations",
     "parse_ticker_list",

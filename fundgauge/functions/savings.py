@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_NEWTON_STEPS = 40
+_MAX_NEWTON_STEPS = 100
 
 # The error after a step is about the step's square, so a step this small ends the search.
 _LAST_STEP = 1e-10
@@ -21,31 +23,26 @@ def steady_log_growth(ages: Column, balance: Column) -> Column:
 
     ``ages`` are the instalments' ages in months, oldest first and ending in 1. The logarithm of
     the sum is convex in x with a slope of at least 1, so Newton's method converges from any start
-    and needs no bracket.
+    and needs no bracket. All plans of an Arrow batch take their steps together.
     """
 
-    def improve(x: Column) -> Column:
-        # Ages are taken relative to that of the largest term, so that no power overflows.
-        pivot = F.when(x > 0, F.get(ages, 0)).otherwise(1)
-
-        def add_term(sums: Column, age: Column) -> Column:
-            term = F.exp((age - pivot) * x)
-            return _struct(terms=sums["terms"] + term, aged=sums["aged"] + age * term)
-
-        def step_from(sums: Column) -> Column:
-            excess = pivot * x + F.log(sums["terms"]) - F.log(balance)
-            step = excess * sums["terms"] / sums["aged"]
-            return _struct(x=x - step, step=step)
-
-        return F.aggregate(ages, _struct(terms=F.lit(0.0), aged=F.lit(0.0)), add_term, step_from)
-
-    def iterate(state: Column, _: Column) -> Column:
-        return F.when(F.abs(state["step"]) > _LAST_STEP, improve(state["x"])).otherwise(state)
-
-    steps = F.sequence(F.lit(1), F.lit(_MAX_NEWTON_STEPS))
-    solved = F.aggregate(steps, _struct(x=F.lit(0.0), step=F.lit(1.0)), iterate)
-    return F.when(balance > 0, solved["x"])
-
-
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    # Nested, so that it is shipped by value and executors need not have this package.
+    @F.pandas_udf("double")
+    def solve(plans: pd.Series, log_balances: pd.Series) -> pd.Series:
+        sizes = plans.map(len).to_numpy()
+        starts = sizes.cumsum() - sizes
+        age, target = np.concatenate(plans.to_list()), log_balances.to_numpy(float)
+        x = np.zeros(len(plans))
+        for _ in range(_MAX_NEWTON_STEPS):
+            # Terms are taken relative to the largest one, so that no power overflows.
+            largest = np.maximum(age[starts] * x, x)
+            terms = np.exp(age * x.repeat(sizes) - largest.repeat(sizes))
+            total = np.add.reduceat(terms, starts)
+            mean_age = np.add.reduceat(terms * age, starts) / total
+            step = (largest + np.log(total) - target) / mean_age
+            x -= step
+            if not (np.abs(step) > _LAST_STEP).any():
+                break
+        return pd.Series(x)
+
+    return solve(ages, F.log(balance))

@@ -22,11 +22,14 @@ WHITE_SPACE = (
     "\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-_DATE = r"^ *(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)? *\z"
+_DATE = r"^ *(?!0000)\d\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)? *\z"
 _INTEGER = r"^ *[+-]?\d+ *\z"
 _MANTISSA = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?\d+)? *\z"
-_EVERYDAY_NUMBER = _MANTISSA + r"(?:[eE][+-]?0*[12]?\d)? *\z"
+_MODEST_NUMBER = _MANTISSA + r"[eE][+-]?0*[12]?\d *\z"
+
+# Letters, control characters and foreign digits. Without these the cast itself is strict enough.
+_DOUBTFUL_CHARACTER = "[^ -9]"
 
 
 def is_filled(text: Column) -> Column:
@@ -52,7 +55,7 @@ def ticker_entries(tickers: Column | str) -> Column:
 
 def read_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` date; a following time of day is ignored."""
-    return F.when(text.rlike(_DATE), F.substring(F.trim(text), 1, 10).try_cast("date"))
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
 def read_int(text: Column) -> Column:
@@ -65,9 +68,9 @@ def read_decimal(text: Column, decimal_type: str) -> Column:
 
     Extreme exponents go through a double, as expanding ``1e-999999999`` would stall the task.
     """
-    return F.when(text.rlike(_EVERYDAY_NUMBER), text.try_cast(decimal_type)).when(
-        text.rlike(_NUMBER), text.try_cast("double").try_cast(decimal_type)
-    )
+    is_safe = ~text.rlike(_DOUBTFUL_CHARACTER) | text.rlike(_MODEST_NUMBER)
+    through_double = text.try_cast("double").try_cast(decimal_type)
+    return F.when(is_safe, text.try_cast(decimal_type)).when(text.rlike(_NUMBER), through_double)
 
 
 def read_price(text: Column) -> Column:

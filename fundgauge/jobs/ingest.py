@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundgauge.session import checkpointed, written
+from fundgauge.session import checkpointed
 from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources import paging
 from fundgauge.sources.listings import FUND_KEYWORDS, fund_rows
@@ -61,9 +61,10 @@ def load_registry(warehouse: Warehouse, keywords: Sequence[str] = FUND_KEYWORDS)
 def load_quotes(warehouse: Warehouse, source: str, target: str, secid: str | None = None) -> Load:
     """Append the records of every complete fetch in ``source`` to the raw table ``target``."""
     pages = warehouse.read(source)
-    fetches = written(paging.walk_fetches(pages))
-    rows = paging.quote_rows(paging.complete_pages(pages, fetches), secid)
-    failures = fetches.where("NOT is_complete").select(*paging.FETCH_KEY, "failed_page")
+    answers = checkpointed(paging.page_answers(pages))
+    fetches = paging.fetch_ends(answers)
+    rows = paging.quote_rows(paging.complete_pages(pages, answers, fetches), secid)
+    failures = fetches.where("NOT is_complete").drop("is_complete")
     return _append(warehouse, target, rows, pages, failures)
 
 

@@ -1,4 +1,4 @@
-"""Housekeeping of the raw tables. Both jobs write new tables and leave their input alone."""
+"""Housekeeping of the stored tables. Nothing here changes or deletes its input."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fundgauge.functions.text import normalize_ticker, read_date
 from fundgauge.operators.latest import latest_per_key
+from fundgauge.operators.skew import spread_small_scan
 from fundgauge.plans.quality import by_table
 from fundgauge.plans.staging import FUND_PRICES, STAGINGS, raw_columns
 from fundgauge.session import run_together
+from fundgauge.sources import folders
 from fundgauge.sources.warehouse import Warehouse
 
 
@@ -40,7 +42,7 @@ def cast_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def compact_raw_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a raw price table with one row per fund and day; return what became of each fund's rows.
+    """Write a raw price table with one row per fund and day; count each fund's rows by fate.
 
     Staging and the sync plan give the same results on it. Rows without a readable date go to a
     quarantine.
@@ -48,9 +50,10 @@ def compact_raw_prices(
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     raw = warehouse.read(FUND_PRICES.raw_table)
     undated = raw.where(read_date(F.col("tradedate")).isNull())
+    compacted = compacted_prices(spread_small_scan(raw, ["secid", "tradedate"]))
     kept, quarantined = run_together(
         spark,
-        lambda: warehouse.table("compacted_fund_prices").replace(compacted_prices(raw)),
+        lambda: warehouse.table("compacted_fund_prices").replace(compacted),
         lambda: warehouse.table("undated_fund_prices").replace(undated),
     )
     fates = {"rows_before": raw, "rows_kept": kept, "rows_quarantined": quarantined}
@@ -60,3 +63,11 @@ def compact_raw_prices(
         .agg(*(F.count_if(F.col("table_name") == fate).alias(fate) for fate in fates))
         .withColumn("rows_superseded", F.expr("rows_before - rows_kept - rows_quarantined"))
     )
+
+
+def obsolete_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the superseded and unfinished changes that may be deleted while nothing is running."""
+    warehouse = Warehouse.at(spark, data_dir)
+    names = (name for name in folders.list_names(spark, data_dir) if not name.endswith(".parquet"))
+    paths = [(path,) for name in names for path in warehouse.table(name).obsolete_folders()]
+    return spark.createDataFrame(paths, "path string")

@@ -48,22 +48,16 @@ def merge_monthly(warehouse: Warehouse, typed_batch: DataFrame, market: DataFram
     Returns the rows that changed, with their ``change_kind`` and the struct ``stored`` of their
     earlier figures. ``market`` is used several times and should be cheap to read.
     """
-    touched = merge_prices(warehouse, typed_batch).select(
-        "fund_ticker", month_start("trade_date").alias("report_month")
-    )
-    days = warehouse.read("clean_prices").withColumn("report_month", month_start("trade_date"))
-    new_ends = monthly.month_ends(days.join(touched, list(MONTH_KEY), "left_semi"))
-    ends_table = warehouse.table("month_ends")
-    touched_ends = ends_table.upsert(new_ends.select(*MONTH_KEY, "month_end_price", TURNOVER))
-
-    # A month end also feeds the fund's next month present, so a touched fund is relinked whole.
-    ends = ends_table.read()
-    revised = _revised_months(warehouse.read("market_months"), market)
-    affected = ends.join(F.broadcast(revised), "report_month", "left_semi").unionByName(touched_ends)
-    funds = affected.select("fund_ticker").distinct()
-    rebuilt = monthly.performance(ends.join(funds, "fund_ticker", "left_semi"), market)
+    touched_ends = _merge_month_ends(warehouse, merge_prices(warehouse, typed_batch))
+    ends, stored = warehouse.read("month_ends"), warehouse.read(MONTHLY_TABLE)
+    if warehouse.table("market_months").exists():
+        # A month end also feeds the fund's next month present, so a fund is relinked as a whole.
+        revised = _revised_months(warehouse.read("market_months"), market)
+        in_revised = ends.join(F.broadcast(revised), "report_month", "left_semi")
+        funds = written(in_revised.unionByName(touched_ends).select("fund_ticker").distinct())
+        ends, stored = (rows.join(funds, "fund_ticker", "left_semi") for rows in (ends, stored))
     changes = checkpointed(
-        beside_stored(rebuilt, warehouse.read(MONTHLY_TABLE), MONTH_KEY)
+        beside_stored(monthly.performance(ends, market), stored, MONTH_KEY)
         .withColumn("change_kind", change_kind(FIGURES))
         .where("change_kind != 'unchanged'")
     )
@@ -85,7 +79,7 @@ def staged_prices_upsert(
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     raw = warehouse.read(FUND_PRICES.raw_table)
-    typed, loaded = FUND_PRICES.typed(raw), F.col("ingested_at")
+    typed, loaded = FUND_PRICES.read_typed(warehouse), F.col("ingested_at")
     is_new = loaded >= utc_midnight(since)
     table = warehouse.table("clean_prices")
     if not table.exists():
@@ -116,10 +110,7 @@ def mart_incremental_merge(
     If nothing was merged here before, the table is first built from the earlier loads.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    prices, index, macro = (
-        staging.typed(warehouse.read(staging.raw_table))
-        for staging in (FUND_PRICES, INDEX_PRICES, MACRO)
-    )
+    prices, index, macro = (s.read_typed(warehouse) for s in (FUND_PRICES, INDEX_PRICES, MACRO))
 
     def market(index_rows: DataFrame, macro_rows: DataFrame) -> DataFrame:
         staged = INDEX_PRICES.winners(index_rows), MACRO.winners(macro_rows)
@@ -138,6 +129,16 @@ def mart_incremental_merge(
     )
 
 
+def _merge_month_ends(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Sum up again, from the clean prices, the fund months that a batch touched; return them."""
+    table = warehouse.table("month_ends")
+    month = month_start("trade_date")
+    days = warehouse.read("clean_prices").withColumn("report_month", month)
+    if table.exists():
+        days = days.join(batch.withColumn("report_month", month), list(MONTH_KEY), "left_semi")
+    return table.upsert(monthly.month_ends(days).select(*MONTH_KEY, "month_end_price", TURNOVER))
+
+
 def _revised_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """The months, at most all of the calendar's, whose row is not the same in both tables."""
     versions = before.unionByName(after).groupBy(*after.columns).count()

@@ -26,7 +26,7 @@ class _WatchedStaging:
 
     def __init__(self, warehouse: Warehouse, staging: Staging) -> None:
         self._name = staging.raw_table
-        self._typed = staging.typed(warehouse.read(staging.raw_table))
+        self._typed = staging.read_typed(warehouse)
         self._seen = Observation()
         watched = self._typed.observe(self._seen, F.count_if("is_unreadable").alias("unreadable"))
         self.rows = staging.winners(watched).drop("ingested_at")
@@ -46,7 +46,7 @@ class _WatchedStaging:
 def create_staged_views(warehouse: Warehouse) -> None:
     """Offer the four staged tables to SQL under their names, over the rows loaded so far."""
     for staging in STAGINGS:
-        staging.stage(warehouse.read(staging.raw_table)).createOrReplaceTempView(staging.name)
+        staging.read(warehouse).createOrReplaceTempView(staging.name)
 
 
 def require_readable(warehouse: Warehouse, staging: Staging) -> None:
@@ -88,10 +88,7 @@ def publish_monthly(
 
 def publish_checks(warehouse: Warehouse) -> DataFrame:
     """Write the outcome of every data check, log the failed ones and return the report."""
-    funds, prices, macro = (
-        staging.stage(warehouse.read(staging.raw_table))
-        for staging in (FUND_INFO, FUND_PRICES, MACRO)
-    )
+    funds, prices, macro = (staging.read(warehouse) for staging in (FUND_INFO, FUND_PRICES, MACRO))
     report = warehouse.table("quality_report").replace(staged_checks(funds, prices, macro))
     for check in report.where("NOT passed").drop("passed").collect():
         logger.warning("%s.%s fails the %s check %d times", *check)

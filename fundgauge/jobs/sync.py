@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fundgauge.functions.text import normalize_ticker, read_date
 from fundgauge.operators.latest import latest_per_key
 from fundgauge.plans.feeds import plan_sync
-from fundgauge.session import checkpointed, written
+from fundgauge.session import checkpointed, run_together
 from fundgauge.settings import AS_OF, BACKFILL_START
 from fundgauge.sources import paging
 from fundgauge.sources.live_feed import Pace, PageReader, fetch_histories, url_reader
@@ -50,18 +50,19 @@ def run_sync(
     it holds up no other.
     """
     pages = warehouse.read("price_pages")
-    newest_fetches = latest_per_key(
-        paging.walk_fetches(pages).withColumnRenamed("request_key", "fund_ticker"),
-        ["fund_ticker"],
-        ["fetched_at", "is_complete", "response_ids"],
+    answers, planned = run_together(
+        warehouse.spark,
+        lambda: checkpointed(paging.page_answers(pages)),
+        lambda: checkpointed(_plan(warehouse, today, backfill_start)),
     )
-    plan = written(
-        _plan(warehouse, today, backfill_start).join(newest_fetches, "fund_ticker", "left")
+    newest = latest_per_key(
+        paging.fetch_ends(answers), ["request_key"], ["fetched_at", "last_offset", "is_complete"]
     )
+    plan = planned.join(newest, F.col("fund_ticker") == F.col("request_key"), "left")
     wanted = ["fund_ticker", "from_date", "till_date"]
-    answers = paging.complete_pages(pages, plan.where("needs_request"), keep=wanted)
+    responses = paging.complete_pages(pages, answers, plan.where("needs_request"), keep=wanted)
     quotes = (
-        paging.quote_rows(answers, keep=wanted)
+        paging.quote_rows(responses, keep=wanted)
         .withColumn("day", read_date(F.col("tradedate")))
         .where("day BETWEEN from_date AND till_date")
     )

@@ -32,7 +32,7 @@ _NORMAL_QUARTILE_RANGE = 1.349
 
 def index_levels(index_prices: DataFrame, index_ticker: str = INDEX_TICKER) -> DataFrame:
     """The log of the index's latest positive close, in at most one row per calendar day."""
-    closes = index_prices.where((F.col("index_ticker") == index_ticker) & (F.col("close_price") > 0))
+    closes = index_prices.where(F.col("index_ticker") == index_ticker).where("close_price > 0")
     next_day = F.lead("trade_date").over(Window.partitionBy("index_ticker").orderBy("trade_date"))
     return (
         closes.withColumn("days_held", F.coalesce(F.datediff(next_day, "trade_date"), F.lit(1)))
@@ -126,7 +126,9 @@ def _usual(values: str, prior_scale: float, min_scale: float) -> Column:
     count = F.count(values).over(fund)
     own_scale = (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
     scale = (own_scale * count + prior_scale * PRIOR_QUOTES) / (count + PRIOR_QUOTES)
-    return F.struct(quartiles[1].alias("centre"), F.greatest(scale, F.lit(min_scale)).alias("scale"))
+    return F.struct(
+        quartiles[1].alias("centre"), F.greatest(scale, F.lit(min_scale)).alias("scale")
+    )
 
 
 def _deviations(value: Column, usual: Column) -> Column:

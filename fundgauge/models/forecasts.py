@@ -78,7 +78,7 @@ def predict_beating_inflation(monthly: DataFrame, cutoff: date) -> DataFrame:
 
 
 def probability_quality(scored: DataFrame, base_rate: float) -> dict[str, float | None]:
-    """The ROC area and mean squared error of scored cases, and that of always saying ``base_rate``."""
+    """The ROC area and mean squared error of scored cases, beside that of the ``base_rate``."""
     labelled = scored.withColumn("label", F.col("beat_inflation").cast("double"))
     quality = labelled.agg(
         F.count("*").alias("cases"),
@@ -119,7 +119,7 @@ def turnover_cases(monthly: DataFrame, today: date) -> DataFrame:
 
 
 def predict_turnover(monthly: DataFrame, cutoff: date, today: date) -> DataFrame:
-    """Fit the change in log turnover before ``cutoff`` and give each later case its ``forecast``."""
+    """Fit the change in log turnover before ``cutoff``; give each later case its ``forecast``."""
     training, held_out = _split(turnover_cases(monthly, today), cutoff)
     forecast = F.col("previous_turnover").cast("double")
     if not training.isEmpty():

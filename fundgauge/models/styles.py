@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from datetime import date
 from functools import partial
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -96,12 +95,15 @@ def principal_factors(profiles: DataFrame, today: date, count: int = FACTORS) ->
     The funds are reduced to their twelve-by-twelve covariance matrix, and only that is collected.
     A factor is signed so that its largest loading, the earliest on ties, is positive.
     """
-    cells = list(combinations_with_replacement(range(PROFILE_MONTHS), 2))
-    profile = F.col("profile")
-    moments = profiles.agg(*(F.covar_pop(profile[i], profile[j]) for i, j in cells)).first()
+    cells = (
+        profiles.select("profile", F.posexplode("profile").alias("row", "x"))
+        .select("row", "x", F.posexplode("profile").alias("column", "y"))
+        .groupBy("row", "column")
+        .agg(F.covar_pop("x", "y"))
+    )
     covariance = np.zeros((PROFILE_MONTHS, PROFILE_MONTHS))
-    for (i, j), moment in zip(cells, moments):
-        covariance[i, j] = covariance[j, i] = moment or 0.0
+    for row, column, value in cells.collect():
+        covariance[row, column] = value
 
     variances, directions = np.linalg.eigh(covariance)
     total = covariance.trace()
@@ -142,10 +144,8 @@ def _sum_of_squares(values: Column) -> Column:
 
 def _best_kmeans(shapes: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel | None:
-        kmeans = KMeans(
-            k=clusters, seed=seed, weightCol="funds", predictionCol="cluster_id", maxIter=100, tol=1e-3
-        )
-        model = kmeans.fit(shapes)
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3)
+        model = kmeans.setWeightCol("funds").setPredictionCol("cluster_id").fit(shapes)
         return model if all(model.summary.clusterSizes) else None
 
     for first_seed in range(0, MAX_KMEANS_STARTS, KMEANS_STARTS):

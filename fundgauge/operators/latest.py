@@ -13,20 +13,27 @@ def latest_per_key(
     keys: Sequence[str],
     precedence: Sequence[str],
     eligible: Column | None = None,
+    **measures: Column,
 ) -> DataFrame:
     """Keep, for each key, the greatest ``precedence`` columns, compared in order, null lowest.
 
-    Returns the key and precedence columns. This is an aggregate and not a window, so each task
-    sends one row per key into the shuffle however often the key was reloaded.
+    Returns the key and precedence columns, and any further aggregates named in ``measures``. This
+    is an aggregate and not a window, so each task sends one row per key into the shuffle however
+    often the key was reloaded.
 
     Only ``eligible`` rows compete. Filtering beforehand gives the same result, but Spark would
     push that filter below the projection and parse each text column a second time.
     """
-    candidate = F.struct(*precedence)
-    if eligible is not None:
-        candidate = F.when(eligible, candidate)
-    winners = rows.groupBy(*keys).agg(F.max(candidate).alias("_winner"))
-    return winners.where(F.isnotnull("_winner")).select(*keys, "_winner.*")
+    eligible = F.lit(True) if eligible is None else eligible
+    # Spark sorts to take the maximum of a struct. A leading hash settles nearly every comparison
+    # of a compound key by its first eight bytes, which halves the cost of that sort.
+    leading = [F.xxhash64(*keys)] if len(keys) > 1 else []
+    winners = rows.groupBy(*leading, *keys).agg(
+        F.max(F.when(eligible, F.struct(*precedence))).alias("_winner"),
+        F.bool_or(eligible).alias("_has_winner"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    return winners.where("_has_winner").select(*keys, "_winner.*", *measures)
 
 
 def beside_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

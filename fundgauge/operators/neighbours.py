@@ -36,8 +36,8 @@ def nearest_neighbours(
     if block_size < 2 * (count + 1):
         raise ValueError(f"blocks of {block_size} cannot always supply {count} neighbours")
     blocks = math.ceil(vectors.count() / block_size)
-    signatures = _signatures(F.col("vector"), orders if blocks > 1 else 1)
-    signed = vectors.select("key", "vector", F.posexplode(signatures).alias("order_no", "signature"))
+    signatures = F.posexplode(_signatures(F.col("vector"), orders if blocks > 1 else 1))
+    signed = vectors.select("key", "vector", signatures.alias("order_no", "signature"))
     numbered = with_running_weight(signed, ["order_no"], ["signature", "key"], F.lit(1))
     block = F.floor(F.col("weight_before") / F.col("group_weight") * blocks)
 
@@ -60,7 +60,8 @@ def nearest_neighbours(
         .groupBy("order_no", "block")
         .applyInPandas(search, f"key {key_type}, neighbour {key_type}, similarity double")
     )
-    place = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("similarity"), "neighbour"))
+    closest_first = Window.partitionBy("key").orderBy(F.desc("similarity"), "neighbour")
+    place = F.dense_rank().over(closest_first)
     ranked = candidates.select("key", place.alias("place"), "neighbour", "similarity")
     return ranked.where(F.col("place") <= count).distinct()
 
@@ -69,7 +70,8 @@ def _signatures(vector: Column, orders: int) -> Column:
     @F.pandas_udf("array<bigint>")
     def signatures(batch: pd.Series) -> pd.Series:
         matrix = np.stack(batch)
-        planes = np.random.default_rng(_SEED).normal(size=(matrix.shape[1], orders * _SIGNATURE_BITS))
+        shape = (matrix.shape[1], orders * _SIGNATURE_BITS)
+        planes = np.random.default_rng(_SEED).normal(size=shape)
         packed = np.packbits(matrix @ planes > 0, axis=1)
         return pd.Series(list(packed.view(">i8").astype(np.int64)))
 

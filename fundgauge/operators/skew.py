@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Keep tasks evenly loaded when a few keys or a few files hold most of the rows."""
 
 from __future__ import annotations
 
@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 250_000
+ROWS_PER_SLICE = 10_000
+MAX_SLICES = 20_000
 
 # Bounds the broadcast list of hot keys, a hash and a count each, to less than two megabytes.
 MAX_HOT_KEYS = 100_000
 
+# Compressed bytes that are worth a task of their own, and the usual size of a Parquet row group.
+MIN_TASK_BYTES = 2**18
+ROW_GROUP_BYTES = 2**27
+
 
 def lookup_join(
     rows: DataFrame,
@@ -37,7 +42,7 @@ def lookup_join(
     key_hash = F.xxhash64(*keys)
     hot_keys = F.broadcast(
         rows.groupBy(key_hash.alias("_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_hash")
         .limit(MAX_HOT_KEYS)
@@ -51,3 +56,18 @@ def lookup_join(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
+
+
+def spread_small_scan(
+    rows: DataFrame, by: Sequence[str], task_bytes: int = MIN_TASK_BYTES
+) -> DataFrame:
+    """Hand a scan of a few small files to all cores ahead of costly work on each row.
+
+    Spark cannot split a row group, so that work would otherwise fall to one or two tasks. Larger
+    tables, which split well by themselves, are returned as they are.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // task_bytes, rows.sparkSession.sparkContext.defaultParallelism)
+    if size <= ROW_GROUP_BYTES and tasks > 1 and tasks >= 2 * len(rows.inputFiles()):
+        return rows.repartition(tasks, *by)
+    return rows

@@ -2,49 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundgauge.operators.skew import lookup_join
 
 # A needle is anchored on its opening characters: as many as the largest of these widths that fits.
-ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
+ANCHOR_WIDTHS = (1, 4, 12)
+
+# In this encoding a cut costs the same at any offset, whereas UTF-8 is walked from the start.
+_ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 
 
 def first_containing(needles: DataFrame, texts: DataFrame, limit: int) -> DataFrame:
-    """For each ``needle``, the ``limit`` least keys that have a ``text`` containing it.
+    """For each distinct ``needle``, the ``limit`` least keys that have a ``text`` containing it.
 
     ``texts`` holds ``key`` and ``text``, a few rows per key. Returns ``needle``, ``key`` and
     ``place``. Matching is literal and exact for needles and texts of any length.
 
     The needles are reduced to the lengths asked for after each anchor. Wherever a text shows an
-    anchor, substrings of those lengths are cut out of it. The work for one text therefore depends
-    on its own length and not on the number of needles, however many of them match.
+    anchor, pieces of those lengths are cut out of it, and the pieces meet the needles in an
+    equi-join. The work for one text therefore depends on its own length and not on the number of
+    needles, however many of them match.
     """
     widths = F.lit(list(ANCHOR_WIDTHS))
     length = F.length("needle")
+    needles = needles.where(length > 0).withColumn("piece", F.encode("needle", _ENCODING))
     width = F.array_max(F.filter(widths, lambda candidate: candidate <= length))
-    wanted = (
-        needles.where(length > 0)
-        .groupBy(F.left("needle", width).alias("anchor"))
-        .agg(F.collect_set(length).alias("lengths"))
+    wanted = needles.groupBy(F.xxhash64(_cut("piece", F.lit(0), width)).alias("anchor")).agg(
+        F.collect_set(length).alias("lengths")
     )
 
-    # The look-ahead yields the characters that follow every position, in one pass over the text.
-    following = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{max(ANCHOR_WIDTHS)}}}))."), 1)
-    numbered = texts.withColumn("text_id", F.xxhash64("text"))
+    text_key = ["key", "text_id"]
+    encoded = texts.withColumns(
+        {"text_id": F.xxhash64("text"), "code": F.encode("text", _ENCODING)}
+    )
+    offsets = F.sequence(F.lit(0), F.length("text") - F.col("width"))
+    hashes = F.transform(offsets, lambda offset: F.xxhash64(_cut("code", offset, F.col("width"))))
     anchors = (
-        numbered.select("key", "text_id", F.posexplode(following).alias("offset", "following"))
-        .withColumn("width", F.explode(widths))
-        .where(F.col("width") <= F.length("following"))
-        .select("key", "text_id", "offset", F.left("following", "width").alias("anchor"))
+        encoded.withColumn("width", F.explode(widths))
+        .where(F.col("width") <= F.length("text"))
+        .select(*text_key, F.posexplode(hashes).alias("offset", "anchor"))
     )
-    found = (
-        lookup_join(anchors, wanted, ["anchor"], spread_by=["key", "offset"])
-        .join(numbered, ["key", "text_id"])
+    cut_out = F.transform("cuts", lambda cut: _cut("code", cut["offset"], cut["length"]))
+    pieces = (
+        lookup_join(anchors, wanted, ["anchor"], spread_by=["key"])
         .withColumn("length", F.explode("lengths"))
-        .select("key", F.substr("text", F.col("offset") + 1, "length").alias("needle"))
+        .groupBy(*text_key)
+        .agg(F.collect_list(F.struct("offset", "length")).alias("cuts"))
+        .join(encoded, text_key)
+        .select("key", F.explode(cut_out).alias("piece"))
     )
-    place = F.dense_rank().over(Window.partitionBy("needle").orderBy("key"))
-    first = found.withColumn("place", place).where(F.col("place") <= limit).distinct()
-    return first.join(needles, "needle", "left_semi")
+    place = F.dense_rank().over(Window.partitionBy("piece").orderBy("key"))
+    first = pieces.withColumn("place", place).where(F.col("place") <= limit).distinct()
+    return first.join(needles, "piece").select("needle", "key", "place")
+
+
+def _cut(code: str, offset: Column, length: Column) -> Column:
+    return F.substr(code, offset * _CHARACTER_BYTES + 1, length * _CHARACTER_BYTES)

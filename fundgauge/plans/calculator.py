@@ -16,9 +16,10 @@ from fundgauge.functions.labels import percent_label
 from fundgauge.functions.returns import compound, cumulative_return, final_value, growth_factor
 from fundgauge.functions.savings import plan_balance, steady_log_growth
 from fundgauge.operators.skew import lookup_join
-from fundgauge.plans.monthly import growth_histories, load_returns
+from fundgauge.plans.monthly import growth_histories, load_closes, load_returns
 from fundgauge.plans.requests import OK, accepted, check_investments
-from fundgauge.plans.staging import FUND_INFO, FUND_PRICES
+from fundgauge.plans.staging import FUND_INFO
+from fundgauge.session import checkpointed
 from fundgauge.settings import AS_OF
 from fundgauge.sources.warehouse import read_table
 
@@ -81,14 +82,12 @@ def plan_instalments(requests: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def price_spans(typed_prices: DataFrame) -> DataFrame:
-    """Each fund's first and last day with a price, and its last close."""
-    is_usable = F.col("is_usable")
-    last = F.max(F.when(is_usable, F.struct("trade_date", *FUND_PRICES.precedence)))
-    return typed_prices.groupBy("fund_ticker").agg(
-        F.min(F.when(is_usable, F.col("trade_date"))).alias("first_day"),
-        last["trade_date"].alias("last_day"),
-        last["close_price"].alias("last_close"),
+def price_spans(closes: DataFrame) -> DataFrame:
+    """Each fund's first and last day with a price, and its last close, from month-end closes."""
+    return closes.groupBy("fund_ticker").agg(
+        F.min("first_day").alias("first_day"),
+        F.max("month_end_date").alias("last_day"),
+        F.max_by("month_end_price", "month_end_date").alias("last_close"),
     )
 
 
@@ -136,10 +135,11 @@ def fund_fact_sheets(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
         "from_date": F.add_months(F.lit(today), -PRESET_MONTHS),
         "to_date": F.lit(today),
     }
+    closes = checkpointed(load_closes(spark, data_dir))
     sheets = (
         FUND_INFO.load(spark, data_dir)
-        .join(price_spans(FUND_PRICES.load_typed(spark, data_dir)), "fund_ticker", "left")
-        .join(growth_histories(load_returns(spark, data_dir)), "fund_ticker", "left")
+        .join(price_spans(closes), "fund_ticker", "left")
+        .join(growth_histories(load_returns(spark, data_dir, closes)), "fund_ticker", "left")
         .withColumns(preset)
         .withColumn("months", _months_in_period())
     )

@@ -38,7 +38,7 @@ _CHART_OPTIONS = ("from_date", "to_date", "show_index", "show_inflation")
 
 
 def chart_members(charts: DataFrame, histories: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per accepted chart and listed fund, with its ``history`` cut to the chart's period."""
+    """One row per accepted chart and listed fund, with its ``history`` cut to the period."""
     listed = requests.accepted(charts).select(
         "request_id", *_CHART_OPTIONS, F.explode("ticker_list").alias("fund_ticker")
     )
@@ -190,7 +190,7 @@ def benchmark_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw each chart request's funds, the index and inflation as growth on one month axis."""
-    monthly = load_returns(spark, data_dir)
+    monthly = load_returns(spark, data_dir, reused=True)
     members = chart_members(_load_charts(spark, data_dir), growth_histories(monthly), "left")
     benchmark = benchmark_months(monthly, MACRO.load(spark, data_dir))
     return growth_curves(members, benchmark, "request_id")
@@ -202,7 +202,7 @@ def leader_curves(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Da
     The chart starts on the same day of the month as ``today``, so usually a month after the
     ranking that chose its funds.
     """
-    monthly = load_returns(spark, data_dir)
+    monthly = load_returns(spark, data_dir, reused=True)
     preset = F.col("preset_months")
     options = {
         "from_date": F.when(preset > 0, F.add_months(F.lit(today), -preset)),

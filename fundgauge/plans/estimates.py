@@ -70,10 +70,11 @@ def heavy_tickers(raw_prices: DataFrame, share: float = HEAVY_SHARE) -> DataFram
     most_frequent = F.call_function(
         "approx_top_k", normalize_ticker("secid"), F.lit(int(2 / share)), F.lit(TRACKED_TICKERS)
     )
+    estimates = F.inline("frequent").alias("fund_ticker", "row_estimate")
     return (
         raw_prices.groupBy(month_start(utc_date("ingested_at")).alias("load_month"))
         .agg(most_frequent.alias("frequent"), F.count("*").alias("month_rows"))
-        .select("load_month", F.inline("frequent").alias("fund_ticker", "row_estimate"), "month_rows")
+        .select("load_month", estimates, "month_rows")
         .where(F.col("row_estimate") >= F.col("month_rows") * share)
     )
 

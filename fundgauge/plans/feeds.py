@@ -1,18 +1,22 @@
-"""Reports on the price feed: what landed, what is still to be fetched, and what it has revised."""
+"""Reports on the feeds: what landed, what is still to be fetched, and what was revised."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundgauge.functions.dates import utc_date
 from fundgauge.functions.text import normalize_ticker, read_date
-from fundgauge.operators.latest import beside_stored, change_kind
+from fundgauge.plans.quality import by_table
 from fundgauge.plans.staging import FUND_PRICES
+from fundgauge.session import checkpointed
 from fundgauge.settings import AS_OF, BACKFILL_START
 from fundgauge.sources import paging
-from fundgauge.sources.json_blocks import block_records
+from fundgauge.sources.json_blocks import block_records, with_block
+from fundgauge.sources.listings import SECURITIES_BLOCK
+from fundgauge.sources.macro_reports import decode_reports
 from fundgauge.sources.schemas import QUOTE_FIELDS
 from fundgauge.sources.warehouse import read_table
 
@@ -56,24 +60,58 @@ def plan_sync(
 
 
 def feed_differences(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """The staged feed prices, up to a fund's last stored day, that are missing or stored otherwise."""
-    last_days = stored.groupBy("fund_ticker").agg(F.max("trade_date").alias("last_day"))
-    past = feed.join(last_days, "fund_ticker").where("trade_date <= last_day")
-    kind = change_kind(["close_price", "volume_rub"])
+    """The staged feed prices up to a fund's last stored day that are missing or stored otherwise.
+
+    One shuffle by fund pairs the days and finds the last stored one; joins would need the stored
+    prices twice.
+    """
+    figures = F.struct("close_price", "volume_rub")
+    both = stored.select(*FUND_PRICES.keys, figures.alias("stored")).unionByName(
+        feed.select(*FUND_PRICES.keys, figures.alias("feed")), allowMissingColumns=True
+    )
+    stored_day = F.when(F.isnotnull("stored"), F.col("trade_date"))
     return (
-        beside_stored(past, stored, FUND_PRICES.keys)
-        .where(kind != "unchanged")
+        both.repartition("fund_ticker")
+        .groupBy(*FUND_PRICES.keys)
+        .agg(F.max("stored").alias("stored"), F.max("feed").alias("feed"))
+        .withColumn("last_day", F.max(stored_day).over(Window.partitionBy("fund_ticker")))
+        .where("feed IS NOT NULL AND trade_date <= last_day AND feed IS DISTINCT FROM stored")
         .select(
             *FUND_PRICES.keys,
-            F.when(kind == "inserted", "missing").otherwise("revised").alias("finding"),
+            F.when(F.isnull("stored"), "missing").otherwise("revised").alias("finding"),
             F.col("stored.close_price").alias("stored_close"),
-            F.col("close_price").alias("feed_close"),
+            F.col("feed.close_price").alias("feed_close"),
             F.col("stored.volume_rub").alias("stored_volume_rub"),
-            F.col("volume_rub").alias("feed_volume_rub"),
+            F.col("feed.volume_rub").alias("feed_volume_rub"),
         )
     )
 
 
+def response_counts(responses: DataFrame) -> DataFrame:
+    """Per UTC day, how decoded responses fared; a failed one has null ``records``."""
+    size = F.array_size("records")
+    return responses.groupBy(utc_date("fetched_at").alias("fetch_day")).agg(
+        F.count("*").alias("responses"),
+        F.count_if(size.isNull()).alias("failed_responses"),
+        F.count_if(size == 0).alias("empty_responses"),
+        F.coalesce(F.sum(size), F.lit(0)).alias("record_count"),
+    )
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each feed's failed and empty responses by day, to notice a service going bad."""
+    blocks = {
+        "registry_responses": SECURITIES_BLOCK,
+        "price_pages": paging.HISTORY_BLOCK,
+        "index_pages": paging.HISTORY_BLOCK,
+    }
+    feeds = {name: with_block(read_table(spark, data_dir, name), blocks[name]) for name in blocks}
+    reports = decode_reports(read_table(spark, data_dir, "macro_responses"))
+    accepted = F.when(F.isnull("rejection"), F.col("records"))
+    feeds["macro_responses"] = reports.withColumn("records", accepted)
+    return by_table({name: response_counts(responses) for name, responses in feeds.items()})
+
+
 def json_block_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every record of every landed price response, with its figures as numbers."""
     pages = read_table(spark, data_dir, "price_pages").select("response_id", "error", "body")
@@ -82,7 +120,8 @@ def json_block_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each price fetch through its pages and retries, and tell if it came through whole."""
-    return paging.walk_fetches(read_table(spark, data_dir, "price_pages")).drop("response_ids")
+    pages = read_table(spark, data_dir, "price_pages")
+    return paging.summarize_fetches(checkpointed(paging.page_answers(pages)))
 
 
 def sync_plan(
@@ -97,5 +136,6 @@ def sync_plan(
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find past prices that the feed has revised or added, which a sync would never fetch again."""
     pages = read_table(spark, data_dir, "price_pages")
-    fetched = paging.quote_rows(paging.complete_pages(pages, paging.walk_fetches(pages)))
+    answers = checkpointed(paging.page_answers(pages))
+    fetched = paging.quote_rows(paging.complete_pages(pages, answers, paging.fetch_ends(answers)))
     return feed_differences(FUND_PRICES.load(spark, data_dir), FUND_PRICES.stage(fetched))

@@ -18,6 +18,7 @@ from fundgauge.functions import returns
 from fundgauge.functions.dates import month_number, month_start
 from fundgauge.operators.latest import latest_per_key
 from fundgauge.plans.staging import FUND_PRICES, INDEX_PRICES, MACRO
+from fundgauge.session import checkpointed
 from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources.warehouse import Warehouse
 
@@ -38,17 +39,24 @@ def month_ends(prices: DataFrame, series: Sequence[str] = ("fund_ticker",)) -> D
 
 
 def month_end_closes(typed_prices: DataFrame) -> DataFrame:
-    """Only the month-end closes, straight from typed raw rows.
+    """Each fund month's ``first_day``, last day and close, straight from typed raw rows.
 
     Without turnover no other day needs a winner, so tasks shuffle months instead of days.
     """
+    is_usable = F.col("is_usable")
     closes = latest_per_key(
         typed_prices.withColumn("report_month", month_start("trade_date")),
         MONTH_KEY,
         ["trade_date", *FUND_PRICES.precedence],
-        F.col("is_usable"),
+        is_usable,
+        first_day=F.min(F.when(is_usable, F.col("trade_date"))),
+    )
+    return closes.select(
+        *MONTH_KEY,
+        "first_day",
+        F.col("trade_date").alias("month_end_date"),
+        F.col("close_price").alias("month_end_price"),
     )
-    return closes.select(*MONTH_KEY, F.col("close_price").alias("month_end_price"))
 
 
 def by_month(series: Sequence[str] = ("fund_ticker",)) -> WindowSpec:
@@ -95,7 +103,11 @@ def market_months(
     index = month_ends(benchmark.repartition(*series), series).select(
         *per, "report_month", index_return.alias("index_return")
     )
-    return index.join(monthly_rates(macro, per), [*per, "report_month"], "full")
+    # Merged by an aggregate, the months are known to be unique. Spark then drops the whole
+    # branch from queries that use none of its columns.
+    both = index.unionByName(monthly_rates(macro, per), allowMissingColumns=True)
+    figures = ("index_return", "key_rate", "monthly_inflation")
+    return both.groupBy(*per, "report_month").agg(*(F.max(name).alias(name) for name in figures))
 
 
 def performance(ends: DataFrame, market: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -137,20 +149,20 @@ def fund_histories(monthly: DataFrame, *figures: Column | str) -> DataFrame:
     return with_return.groupBy("fund_ticker").agg(months.alias("history"))
 
 
+def growth_factors() -> list[Column]:
+    """A month's ``nominal`` and ``real`` growth factor."""
+    kinds = ("nominal", "real")
+    return [returns.growth_factor(F.col(f"{kind}_return")).alias(kind) for kind in kinds]
+
+
 def growth_histories(monthly: DataFrame, *figures: Column | str) -> DataFrame:
-    """:func:`fund_histories` with the ``nominal`` and ``real`` growth factor of each month."""
-    return fund_histories(
-        monthly,
-        returns.growth_factor(F.col("nominal_return")).alias("nominal"),
-        returns.growth_factor(F.col("real_return")).alias("real"),
-        *figures,
-    )
+    """:func:`fund_histories` with the :func:`growth_factors` of each month."""
+    return fund_histories(monthly, *growth_factors(), *figures)
 
 
 def load_market(warehouse: Warehouse, index_ticker: str = INDEX_TICKER) -> DataFrame:
     """:func:`market_months` over the raw tables of a warehouse."""
-    index = INDEX_PRICES.stage(warehouse.read(INDEX_PRICES.raw_table))
-    return market_months(index, MACRO.stage(warehouse.read(MACRO.raw_table)), index_ticker)
+    return market_months(INDEX_PRICES.read(warehouse), MACRO.read(warehouse), index_ticker)
 
 
 def load_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,16 +170,29 @@ def load_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.at(spark, data_dir)
     if warehouse.table(MONTHLY_TABLE).exists():
         return warehouse.read(MONTHLY_TABLE)
-    return monthly_table(FUND_PRICES.load(spark, data_dir), load_market(warehouse))
+    return monthly_table(FUND_PRICES.read(warehouse), load_market(warehouse))
+
 
+def load_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`month_end_closes` of the raw prices in ``data_dir``."""
+    return month_end_closes(FUND_PRICES.load_typed(spark, data_dir))
 
-def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`load_monthly` without turnover, which is much cheaper to derive."""
+
+def load_returns(
+    spark: SparkSession, data_dir: str, closes: DataFrame | None = None, reused: bool = False
+) -> DataFrame:
+    """:func:`load_monthly` without turnover, which is much cheaper to derive.
+
+    So that the raw prices are read only once, a caller passes the ``closes`` if it has them
+    already, and sets ``reused`` if it will read the result several times.
+    """
     warehouse = Warehouse.at(spark, data_dir)
     if warehouse.table(MONTHLY_TABLE).exists():
         return warehouse.read(MONTHLY_TABLE).drop(TURNOVER)
-    closes = month_end_closes(FUND_PRICES.load_typed(spark, data_dir))
-    return performance(closes, load_market(warehouse))
+    if closes is None:
+        closes = load_closes(spark, data_dir)
+    derived = performance(closes, load_market(warehouse))
+    return checkpointed(derived) if reused else derived
 
 
 def month_end_trail(prices: DataFrame, ticker: str) -> DataFrame:

@@ -14,9 +14,9 @@ from fundgauge.functions.returns import (
     excess_return,
     growth_factor,
 )
-from fundgauge.plans.monthly import by_month, load_returns, month_end_closes, months_so_far
+from fundgauge.plans.monthly import by_month, load_closes, load_returns, months_so_far
 from fundgauge.plans.rankings import is_covered
-from fundgauge.plans.staging import FUND_PRICES
+from fundgauge.session import checkpointed
 
 HOLDING_MONTHS = (3, 6, 12, 36)
 
@@ -148,9 +148,9 @@ def holding_period_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each fund's monthly returns compound to its price move, which a zero close breaks."""
-    closes = month_end_closes(FUND_PRICES.load_typed(spark, data_dir))
-    return reconcile_returns(load_returns(spark, data_dir), closes)
+    """Check that each fund's monthly returns compound to the move of its price."""
+    closes = checkpointed(load_closes(spark, data_dir))
+    return reconcile_returns(load_returns(spark, data_dir, closes), closes)
 
 
 def _growth(kind: str, counts: Column | None = None) -> Column:

@@ -43,12 +43,10 @@ def full_quotes(typed_prices: DataFrame, figures: Sequence[str]) -> DataFrame:
 
     Unreadable text in these counts as null, and they settle any remaining ties in the order given.
     """
-    extras = {
-        name: read_units(F.col("raw_volume")) if name == "units" else read_price(F.col(f"raw_{name}"))
-        for name in figures
-    }
+    readers = {name: read_price(F.col(f"raw_{name}")) for name in ("open", "high", "low")}
+    readers["units"] = read_units(F.col("raw_volume"))
     precedence = [*FUND_PRICES.precedence, *figures]
-    quotes = typed_prices.withColumns(extras)
+    quotes = typed_prices.withColumns(readers)
     return latest_per_key(quotes, FUND_PRICES.keys, precedence, F.col("is_usable"))
 
 
@@ -105,8 +103,9 @@ def classify_jumps(prices: DataFrame) -> DataFrame:
             "is_month_end": is_month_end(),
         }
     )
+    is_back = F.isnotnull("earlier_close") & ~_far_apart("earlier_close", "close_price")
     kind = (
-        F.when(F.isnotnull("earlier_close") & ~_far_apart("earlier_close", "close_price"), "rebound")
+        F.when(is_back, "rebound")
         .when(F.isnull("next_close"), "open")
         .when(~_far_apart("prev_close", "next_close"), "spike")
         .otherwise("shift")

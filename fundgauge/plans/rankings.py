@@ -13,16 +13,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundgauge.functions.dates import month_number, month_start, within
+from fundgauge.functions.dates import month_number, month_start
 from fundgauge.functions.labels import percent_label
 from fundgauge.functions.returns import comparable, compound, cumulative_return, mean_return
 from fundgauge.operators.ordering import top_per_group, with_rank
 from fundgauge.operators.skew import lookup_join
 from fundgauge.plans import requests
-from fundgauge.plans.monthly import growth_histories, load_returns
+from fundgauge.plans.monthly import by_month, growth_factors, growth_histories, load_returns
 from fundgauge.plans.requests import DEFAULT_LIMIT, DEFAULT_LOOKBACK, MAX_LIMIT, MAX_LOOKBACK
 from fundgauge.plans.staging import FUND_INFO
-from fundgauge.session import checkpointed
 from fundgauge.settings import AS_OF
 from fundgauge.sources.warehouse import read_table
 
@@ -56,24 +55,10 @@ def ranking_histories(monthly: DataFrame) -> DataFrame:
     return growth_histories(monthly, F.isnotnull("real_return").alias("has_real"))
 
 
-def with_totals(histories: DataFrame, first: Column, last: Column | None = None) -> DataFrame:
-    """Compound each ranking history from its ``first`` month to its ``last``, or to the end."""
-    last = F.lit(None) if last is None else last
-    counted = F.filter("history", lambda m: m["has_real"] & within(m["report_month"], first, last))
-    compounded = histories.withColumn("counted", counted).withColumns(
-        {
-            "months_count": F.size("counted").cast("bigint"),
-            "nominal_growth": compound(F.col("counted.nominal")),
-            "real_growth": compound(F.col("counted.real")),
-        }
-    )
-    return compounded.withColumns(
-        {
-            "cumulative_nominal": cumulative_return(F.col("nominal_growth")),
-            "cumulative_real": cumulative_return(F.col("real_growth")),
-            "score": comparable(F.col("real_growth")),
-        }
-    )
+def with_totals(histories: DataFrame, first_month: Column) -> DataFrame:
+    """Compound each ranking history from ``first_month`` to its end."""
+    counted = F.filter("history", lambda m: (m["report_month"] >= first_month) & m["has_real"])
+    return _compounded(histories.withColumn("counted", counted))
 
 
 def leaders(totals: DataFrame, ranking: Sequence[str], limit: int) -> DataFrame:
@@ -82,7 +67,9 @@ def leaders(totals: DataFrame, ranking: Sequence[str], limit: int) -> DataFrame:
     return _best(covered, ranking, limit)
 
 
-def preset_leaders(monthly: DataFrame, today: date, presets: Sequence[int], limit: int) -> DataFrame:
+def preset_leaders(
+    monthly: DataFrame, today: date, presets: Sequence[int], limit: int
+) -> DataFrame:
     """The leaders of each period in ``preset_months``; they still carry their ``history``."""
     preset = F.col("preset_months")
     periods = (
@@ -124,16 +111,21 @@ def answer_rankings(checked: DataFrame, monthly: DataFrame, funds: DataFrame) ->
         "first_month", lookback_start(F.col("today"), F.col("lookback_months"))
     )
     periods = wanted.select(*period).distinct()
-    starts = periods.agg(F.collect_set("first_month")).scalar()
-    last_month = F.element_at("history", -1)["report_month"]
+    starts = periods.groupBy("first_month").agg(F.min("lookback_months").alias("shortest"))
+
+    def is_in_reach(start: Column) -> Column:
+        has_months = start["first_month"] <= F.element_at("history", -1)["report_month"]
+        return has_months & is_covered(F.size("history"), start["shortest"])
+
     started = (
         ranking_histories(monthly)
-        .withColumn("starts", starts)
-        .withColumn("first_month", F.explode(F.filter("starts", lambda s: s <= last_month)))
+        .withColumn("starts", starts.agg(F.collect_list(F.struct("*"))).scalar())
+        .withColumn("first_month", F.explode(F.filter("starts", is_in_reach)["first_month"]))
     )
     totals = with_totals(started, F.col("first_month"))
     candidates = _best(totals, ["first_month", "months_count"], MAX_LIMIT)
-    ranked = with_fund_names(leaders(candidates.join(periods, "first_month"), period, MAX_LIMIT), funds)
+    best = leaders(candidates.join(periods, "first_month"), period, MAX_LIMIT)
+    ranked = with_fund_names(best, funds)
     tables = ranked.groupBy(*period).agg(
         F.sort_array(F.collect_list(F.struct(*_ANSWER))).alias("table")
     )
@@ -142,19 +134,28 @@ def answer_rankings(checked: DataFrame, monthly: DataFrame, funds: DataFrame) ->
 
 
 def past_leaders(monthly: DataFrame, lookback: int, limit: int) -> DataFrame:
-    """The leaders as of each ``ranking_month``, judged without any later month."""
-    first_month = F.element_at("history", 1)["report_month"]
-    span = month_number(F.element_at("history", -1)["report_month"]) - month_number(first_month)
-    # A fund that has stopped stays covered while under a fifth of the window lies past its end.
-    offsets = F.sequence(F.lit(0), span + lookback // 5 + 1)
+    """The leaders as of each ``ranking_month``, judged without any later month.
+
+    ``monthly`` is read twice.
+    """
+    # A fund stays covered for a while after its last usable month, so each such month is followed
+    # by empty ones up to the next, or until over a fifth of the window would be empty.
+    gap = month_number(F.lead("report_month").over(by_month())) - month_number("report_month")
+    factors = F.struct(*growth_factors())
+    window = Window.partitionBy("fund_ticker").orderBy("month_no").rangeBetween(-lookback, 0)
     periods = (
-        ranking_histories(monthly)
-        .withColumn("offset", F.explode(offsets))
-        .withColumn("ranking_month", F.add_months(first_month, "offset"))
-        .withColumn("lookback_months", F.lit(lookback))
+        monthly.where(F.isnotnull("real_return"))
+        .withColumns({"factors": factors, "reach": F.least(gap - 1, F.lit(lookback // 5 + 1))})
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "reach")))
+        .select(
+            "fund_ticker",
+            F.add_months("report_month", "offset").alias("ranking_month"),
+            (month_number("report_month") + F.col("offset")).alias("month_no"),
+            F.when(F.col("offset") == 0, F.col("factors")).alias("factors"),
+            F.lit(lookback).alias("lookback_months"),
+        )
     )
-    month = F.col("ranking_month")
-    totals = with_totals(periods, lookback_start(month, F.col("lookback_months")), month)
+    totals = _compounded(periods.withColumn("counted", F.collect_list("factors").over(window)))
     rankable = monthly.where(F.isnotnull("real_return")).select(
         F.col("report_month").alias("ranking_month")
     )
@@ -164,7 +165,7 @@ def past_leaders(monthly: DataFrame, lookback: int, limit: int) -> DataFrame:
 
 def follow_through(monthly: DataFrame) -> DataFrame:
     """The mean next-month return of each month's leaders, beside that of all funds."""
-    monthly = checkpointed(monthly.where(F.isnotnull("nominal_return")))
+    monthly = monthly.where(F.isnotnull("nominal_return"))
     next_months = monthly.withColumn("ranking_month", F.add_months("report_month", -1))
     count = F.count("nominal_return")
     mean = mean_return(F.sum("nominal_return"), count)
@@ -241,10 +242,10 @@ def compound_by_fund(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
 
 def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the twelve-month top ten of every month, with each fund's place the month before."""
-    ranked = past_leaders(load_returns(spark, data_dir), DEFAULT_LOOKBACK, DEFAULT_LIMIT)
-    month_before = (
-        Window.partitionBy("fund_ticker").orderBy(month_number("ranking_month")).rangeBetween(-1, -1)
-    )
+    monthly = load_returns(spark, data_dir, reused=True)
+    ranked = past_leaders(monthly, DEFAULT_LOOKBACK, DEFAULT_LIMIT)
+    in_order = Window.partitionBy("fund_ticker").orderBy(month_number("ranking_month"))
+    month_before = in_order.rangeBetween(-1, -1)
     return ranked.select(
         "ranking_month",
         "place",
@@ -257,7 +258,25 @@ def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each month's five leaders went on to beat other funds and the index."""
-    return follow_through(load_returns(spark, data_dir))
+    return follow_through(load_returns(spark, data_dir, reused=True))
+
+
+def _compounded(periods: DataFrame) -> DataFrame:
+    """Add the totals of the ``counted`` months, and the ``score`` that funds are ranked by."""
+    compounded = periods.withColumns(
+        {
+            "months_count": F.size("counted").cast("bigint"),
+            "nominal_growth": compound(F.col("counted.nominal")),
+            "real_growth": compound(F.col("counted.real")),
+        }
+    )
+    return compounded.withColumns(
+        {
+            "cumulative_nominal": cumulative_return(F.col("nominal_growth")),
+            "cumulative_real": cumulative_return(F.col("real_growth")),
+            "score": comparable(F.col("real_growth")),
+        }
+    )
 
 
 def _best(totals: DataFrame, group: Sequence[str], limit: int) -> DataFrame:

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from fundgauge.functions.text import is_filled, normalize_input, normalize_ticker
 from fundgauge.operators.components import least_connected
 from fundgauge.operators.latest import latest_per_key
-from fundgauge.operators.skew import lookup_join
+from fundgauge.operators.skew import lookup_join, spread_small_scan
 from fundgauge.operators.substrings import first_containing
 from fundgauge.plans.staging import FUND_INFO
-from fundgauge.session import checkpointed
+from fundgauge.session import checkpointed, written
 from fundgauge.sources import listings
 from fundgauge.sources.warehouse import read_table
 
 SEARCH_RESULTS = 8
 
+# A name is cut into hundreds of pieces, so a few kilobytes of names keep a task busy.
+_NAME_BYTES_PER_TASK = 2**11
+
 
 def answer_searches(requests: DataFrame, funds: DataFrame) -> DataFrame:
     """For each search, the first funds by ticker whose ticker or name contains its text.
@@ -28,8 +31,10 @@ def answer_searches(requests: DataFrame, funds: DataFrame) -> DataFrame:
     searches = requests.select("request_id", normalize_input("search_text").alias("needle")).where(
         is_filled(F.col("needle"))
     )
-    names = checkpointed(funds.select(F.col("fund_ticker").alias("key"), "fund_name_ru"))
-    texts = names.select("key", F.explode(F.array("key", F.upper("fund_name_ru"))).alias("text"))
+    names = written(funds.select(F.col("fund_ticker").alias("key"), "fund_name_ru"))
+    texts = spread_small_scan(names, ["key"], _NAME_BYTES_PER_TASK).select(
+        "key", F.explode(F.array_distinct(F.array("key", F.upper("fund_name_ru")))).alias("text")
+    )
     needles = searches.select("needle").distinct()
     matches = first_containing(needles, texts, SEARCH_RESULTS).join(names, "key")
     return lookup_join(searches, matches, ["needle"], spread_by=["request_id"]).select(

@@ -129,7 +129,7 @@ def weighted_volatility(prices: DataFrame, decay: float = DECAY) -> DataFrame:
 
 
 def fund_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each fund's volatility, its reward over the key rate and its straying from the index."""
+    """Measure each fund's volatility, its reward over the key rate and its tracking error."""
     return risk_measures(load_returns(spark, data_dir))
 
 

@@ -24,9 +24,8 @@ def calculate(
     spark: SparkSession, data_dir: str, ticker: str, amount: float, from_date: date, to_date: date
 ) -> DataFrame:
     """Work out what one investment in one fund became, before and after inflation."""
-    request = _request(
-        spark, "calculator_requests", ticker=ticker, amount=amount, from_date=from_date, to_date=to_date
-    )
+    period = {"from_date": from_date, "to_date": to_date}
+    request = _request(spark, "calculator_requests", ticker=ticker, amount=amount, **period)
     checked = _require_accepted(requests.check_investments(request))
     monthly = load_returns(spark, data_dir).where(F.col("fund_ticker") == checked["ticker"])
     return answer_investments(request, growth_histories(monthly)).drop("request_id")
@@ -72,7 +71,7 @@ def curves(
         show_index=show_index,
         show_inflation=show_inflation,
     )
-    monthly = load_returns(spark, data_dir)
+    monthly = load_returns(spark, data_dir, reused=True)
     members = charts.chart_members(chart, growth_histories(_of_listed(monthly, chart)), "left")
     months = charts.benchmark_months(monthly, MACRO.load(spark, data_dir))
     lines = charts.growth_curves(members, months, "request_id").drop("request_id")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from fundgauge.functions import text
 from fundgauge.operators.latest import latest_per_key
-from fundgauge.sources.warehouse import read_table
+from fundgauge.operators.skew import spread_small_scan
+from fundgauge.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -91,15 +92,26 @@ class Staging:
             for field in self._fallible
         )
         unreadable = self.typed(raw).where("is_unreadable")
-        return unreadable.select(*raw_columns(raw), F.array_compact(F.array(*faults)).alias("faults"))
+        return unreadable.select(
+            *raw_columns(raw), F.array_compact(F.array(*faults)).alias("faults")
+        )
+
+    def read_typed(self, warehouse: Warehouse) -> DataFrame:
+        """The typed rows of a warehouse's raw table."""
+        raw_keys = [field.source for field in self.fields if field.name in self.keys]
+        return self.typed(spread_small_scan(warehouse.read(self.raw_table), raw_keys))
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The staged form of a warehouse's raw table."""
+        return self.winners(self.read_typed(warehouse)).drop("ingested_at")
 
     def load_typed(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The typed rows of the raw table in ``data_dir``."""
-        return self.typed(read_table(spark, data_dir, self.raw_table))
+        """:meth:`read_typed` for the warehouse in ``data_dir``."""
+        return self.read_typed(Warehouse.at(spark, data_dir))
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The staged form of the raw table in ``data_dir``."""
-        return self.stage(read_table(spark, data_dir, self.raw_table))
+        """:meth:`read` for the warehouse in ``data_dir``."""
+        return self.read(Warehouse.at(spark, data_dir))
 
     @property
     def _fallible(self) -> list[Field]:

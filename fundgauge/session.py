@@ -18,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Most jobs start with the same staging code; this lets them share its compiled form.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,8 +51,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/fundgauge-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder, below a folder named for this application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/fundgauge-{application}/{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

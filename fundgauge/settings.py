@@ -1,4 +1,4 @@
-"""Defaults shared by the reports and jobs. Each can be overridden per call."""
+"""Default values of the parameters that reports and jobs share."""
 
 from datetime import date
 

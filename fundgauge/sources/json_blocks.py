@@ -26,9 +26,9 @@ def with_block(responses: DataFrame, block: str) -> DataFrame:
     others = [name for name in responses.columns if name not in ("error", "body")]
     body = F.when(F.isnull("error"), F.col("body"))
     is_list = F.ltrim(body, F.lit(" \t\r\n")).startswith("[")
-    as_list = _defuse_strings(F.when(is_list, body).otherwise(F.concat(F.lit("["), body, F.lit("]"))))
+    as_list = F.when(is_list, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
     # The parser stops after one value, so a mark is put behind the body to expose trailing junk.
-    marked = F.concat(F.lit("["), as_list, F.lit(f',["{_END_MARK}"]]'))
+    marked = F.concat(F.lit("["), _defuse_strings(as_list), F.lit(f',["{_END_MARK}"]]'))
     opened = responses.select(
         *others,
         is_list.alias("_is_list"),
@@ -69,14 +69,13 @@ def block_records(responses: DataFrame, block: str, fields: Sequence[str]) -> Da
             "_values": F.reverse(F.map_values("_record")),
         }
     )
-    return last_first.select(
-        *others,
-        (F.col("_index") + 1).alias("record_no"),
-        *(
-            F.get("_values", F.array_position("_keys", name).cast("int") - 1).alias(name)
-            for name in fields
-        ),
+    texts = (
+        F.get("_values", F.array_position("_keys", name).cast("int") - 1).alias(name)
+        for name in fields
     )
+    # Coming out of a generator, the fields can be filtered on without being decoded once more.
+    record_no = (F.col("_index") + 1).alias("record_no")
+    return last_first.select(*others, record_no, F.inline(F.array(F.struct(*texts))))
 
 
 def _is_object(text: Column) -> Column:

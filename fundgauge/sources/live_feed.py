@@ -31,7 +31,7 @@ class Pace:
 
 
 def url_reader(template: str, timeout: float = 30.0) -> PageReader:
-    """Read pages from a URL with the fields ``{ticker}``, ``{first}``, ``{last}`` and ``{start}``."""
+    """Read pages from a URL that has ``{ticker}``, ``{first}``, ``{last}`` and ``{start}``."""
 
     def read_page(ticker: str, first: date, last: date, start: int) -> str:
         quoted = urllib.parse.quote(ticker, safe="")

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundgauge.functions.text import is_filled, read_double
+from fundgauge.operators.skew import lookup_join
+from fundgauge.session import written
 from fundgauge.sources.json_blocks import block_records, with_block
 from fundgauge.sources.schemas import QUOTE_FIELDS, QUOTE_FIGURES
 
@@ -23,49 +25,72 @@ MAX_ATTEMPTS = 3
 FETCH_KEY = ("request_key", "fetched_at")
 
 
-def walk_fetches(pages: DataFrame) -> DataFrame:
-    """One row per fetch that tells how far it got, and the ``response_ids`` it read on the way.
+def page_answers(pages: DataFrame) -> DataFrame:
+    """Each page that a fetch may come to, with its answer's ``response_id`` and ``size``.
 
-    A page's answer is its earliest attempt that did not fail. The walk is complete at the first
-    short answer and incomplete at the first page without one, its ``failed_page``.
-
-    Bodies are reduced to a count where they are read, and retries and copies to one answer before
-    the shuffle, so a fetch is a few numbers for every hundred days of one history.
+    The answer is the earliest attempt that did not fail. The first page, and the one after each
+    full answer, are there even without an answer, which is how a missing page shows. Bodies are
+    reduced to a count where they are read, and retries and copies to one row before the shuffle.
     """
     start = F.col("page_start")
-    counted = with_block(pages, HISTORY_BLOCK).withColumn("size", F.array_size("records"))
     is_answer = (
         F.isnotnull("size")
         & F.col("attempt").between(1, MAX_ATTEMPTS)
         & (start >= 0)
         & (start % PAGE_SIZE == 0)
     )
-    # Everything else shares a null offset, which keeps a fetch without any answer in the result.
-    answers = counted.groupBy(*FETCH_KEY, F.when(is_answer, start).alias("page_start")).agg(
-        F.min(F.when(is_answer, F.struct("attempt", "response_id", "size"))).alias("answer")
+    following = F.when(is_answer & (F.col("size") >= PAGE_SIZE), F.try_add(start, F.lit(PAGE_SIZE)))
+    offsets = F.array_compact(F.array(F.lit(0), F.when(is_answer, start), following))
+    attempt = F.struct("attempt", "response_id", "size")
+    answer = F.when(is_answer & (start == F.col("offset")), attempt)
+    return (
+        with_block(pages, HISTORY_BLOCK)
+        .withColumn("size", F.array_size("records"))
+        .withColumn("offset", F.explode(offsets))
+        .groupBy(*FETCH_KEY, "offset")
+        .agg(F.min(answer).alias("answer"))
+        .select(*FETCH_KEY, "offset", "answer.response_id", "answer.size")
     )
 
-    # The walk reaches a page exactly if all pages before it were answered in full.
-    earlier = (
-        Window.partitionBy(*FETCH_KEY).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+
+def fetch_ends(answers: DataFrame) -> DataFrame:
+    """One row per fetch: the ``last_offset`` it asked for, and whether it ``is_complete``.
+
+    A fetch is complete at its first short answer, and incomplete at its first page without one.
+    """
+    ends = answers.where(F.isnull("size") | (F.col("size") < PAGE_SIZE))
+    return ends.groupBy(*FETCH_KEY).agg(
+        F.min("offset").alias("last_offset"),
+        F.min_by(F.isnotnull("size"), "offset").alias("is_complete"),
     )
-    full_before = F.count_if(F.col("answer.size") >= PAGE_SIZE).over(earlier)
-    walked = answers.withColumn("read", F.when(full_before * PAGE_SIZE == start, F.col("answer")))
-
-    is_complete = F.count_if(F.col("read.size") < PAGE_SIZE) > 0
-    return walked.groupBy(*FETCH_KEY).agg(
-        is_complete.alias("is_complete"),
-        F.count("read").alias("pages_read"),
-        F.coalesce(F.sum("read.size"), F.lit(0)).alias("records_read"),
-        F.when(~is_complete, F.count("read") * PAGE_SIZE).cast("int").alias("failed_page"),
-        F.collect_list("read.response_id").alias("response_ids"),
+
+
+def walked(answers: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The :func:`page_answers` up to the end of each of the given :func:`fetch_ends`."""
+    beside_end = lookup_join(answers, fetches, FETCH_KEY, spread_by=["offset"])
+    return beside_end.where("offset <= last_offset")
+
+
+def summarize_fetches(answers: DataFrame) -> DataFrame:
+    """How many pages and records each fetch read, and the page at which it failed, if any."""
+    failed_page = F.when(~F.col("is_complete"), F.max("last_offset"))
+    return (
+        walked(answers, fetch_ends(answers))
+        .groupBy(*FETCH_KEY, "is_complete")
+        .agg(
+            F.count("size").alias("pages_read"),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("records_read"),
+            failed_page.alias("failed_page"),
+        )
     )
 
 
-def complete_pages(pages: DataFrame, fetches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The pages that the complete ones among ``fetches`` read, with their ``keep`` columns."""
-    read = fetches.where("is_complete").select(*keep, F.explode("response_ids").alias("response_id"))
-    return pages.join(read, "response_id")
+def complete_pages(
+    pages: DataFrame, answers: DataFrame, fetches: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The responses that the complete ones among ``fetches`` read, with their ``keep`` columns."""
+    read = walked(answers, fetches.where("is_complete")).select("response_id", *keep)
+    return pages.join(written(read), "response_id")
 
 
 def quote_rows(pages: DataFrame, secid: str | None = None, keep: Sequence[str] = ()) -> DataFrame:

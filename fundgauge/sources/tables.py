@@ -10,6 +10,7 @@ with. A table takes one writer at a time.
 from __future__ import annotations
 
 import dataclasses
+import re
 import uuid
 from functools import reduce
 
@@ -24,6 +25,9 @@ MAX_UPSERTS = 16
 
 APPENDED_PATTERN = "*.part.*"
 
+_CHANGE = re.compile(r"\d+\.(full|part)\.")
+_PENDING = "_pending-"
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -83,12 +87,13 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Superseded or unfinished changes, which an operator may delete once nothing runs."""
-        live = self._live_folders()
-        paths = (f"{self.path}/{name}" for name in folders.list_names(self.spark, self.path))
-        return [path for path in paths if path not in live]
+        names = folders.list_names(self.spark, self.path)
+        unfinished = [name for name in names if name.startswith(_PENDING)]
+        paths = {f"{self.path}/{name}" for name in [*unfinished, *self._changes()]}
+        return sorted(paths.difference(self._live_folders()))
 
     def _changes(self) -> list[str]:
-        return [name for name in folders.list_names(self.spark, self.path) if name[0].isdigit()]
+        return [name for name in folders.list_names(self.spark, self.path) if _CHANGE.match(name)]
 
     def _live_folders(self) -> list[str]:
         live = [self.seed] if self.seed and folders.exists(self.spark, self.seed) else []
@@ -107,7 +112,7 @@ class Table:
         if tag and any(name.split(".", 2)[2] == tag for name in changes):
             return rows.limit(0)
         attempt = uuid.uuid4().hex
-        pending = f"{self.path}/_pending-{attempt}"
+        pending = f"{self.path}/{_PENDING}{attempt}"
         rows.write.parquet(pending)
         number = int(changes[-1].split(".")[0]) + 1 if changes else 1
         target = f"{self.path}/{number:010d}.{kind}.{tag or attempt}"

@@ -52,7 +52,7 @@ class Warehouse:
         return table.read()
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table of ``data_dir`` as a stream of the files that land in it or are appended to it."""
+        """A table of ``data_dir`` as a stream of the files that land in it or are appended."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

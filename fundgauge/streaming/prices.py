@@ -121,7 +121,7 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Keep count of each load day's empty, unreadable, late and unregistered price rows."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    funds = checkpointed(FUND_INFO.stage(warehouse.read(FUND_INFO.raw_table)).select("fund_ticker"))
+    funds = checkpointed(FUND_INFO.read(warehouse).select("fund_ticker"))
     counts = warehouse.table("load_counts")
     drain(
         warehouse,

@@ -74,7 +74,9 @@ def _fund_prices(chance):
     records = []
     for ticker in TICKERS[4:]:
         first = date(2020, 1, 1) + timedelta(chance.choice([0, 0, 400, 900, 1300, 1600]))
-        last = chance.choice([date(2024, 6, 18), date(2024, 6, 17), date(2024, 5, 9), date(2024, 1, 9)])
+        last = chance.choice(
+            [date(2024, 6, 18), date(2024, 6, 17), date(2024, 5, 9), date(2024, 1, 9)]
+        )
         halt, price = _any_day(chance), 100.0
         for when in _days(first, last):
             if when.day == 1:
@@ -171,7 +173,9 @@ def _listings(chance):
             records = [
                 {
                     "SECID": chance.choice([None, _retyped(chance, ticker), ticker, ticker]),
-                    "SECNAME": "Plain Ltd" if month in (3, 6) else chance.choice(["ETF", _name(chance)]),
+                    "SECNAME": "Plain Ltd" if month in (3, 6) else chance.choice(
+                        ["ETF", _name(chance)]
+                    ),
                     "ISIN": chance.choice([None, None, None, "", f"XX{chance.randrange(60)}"]),
                     "LISTLEVEL": chance.choice([1, 1, 1, "2", None, 1.5]),
                 }
@@ -228,7 +232,9 @@ def _macro_reports():
     bodies = [
         report(record("1.2024") + f"<G><G>{record(' 02.2024 ', '<![CDATA[ 8 ]]>')}</G></G>"),
         report(record("03.2024") * 2 + record(" ") + "<RI/>", "m:InflationXMLResult"),
-        report('<RI a="1"><G><DTS>9.9</DTS></G><AimVal>4</AimVal><DTS>x.y</DTS><DTS>1.1</DTS></RI>'),
+        report(
+            '<RI a="1"><G><DTS>9.9</DTS></G><AimVal>4</AimVal><DTS>x.y</DTS><DTS>1.1</DTS></RI>'
+        ),
         report(record("04.2024") + record("1.04.2024")),
         report(record("04.2024") + record("2024")),
         report(record("05.2024"))[:-3],
@@ -251,7 +257,9 @@ def _requests(chance):
 
     def investment():
         first = _any_day(chance)
-        amounts = [100000.0, 100000.0, 2.5, 1234.56, 10.0, 0.0, -1.0, None, float("nan"), float("inf")]
+        amounts = [
+            100000.0, 100000.0, 2.5, 1234.56, 10.0, 0.0, -1.0, None, float("nan"), float("inf")
+        ]
         return {
             "ticker": chance.choice([typed_ticker()] * 9 + [None]),
             "amount": chance.choice(amounts[:5] * 4 + amounts),

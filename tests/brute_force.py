@@ -96,7 +96,9 @@ def synced(plan, pages):
         loaded = [
             row
             for row in quotes_of(answers if status == "loaded" else [])
-            if fund["from_date"] <= (readable_day(row["tradedate"]) or date.min) <= fund["till_date"]
+            if fund["from_date"] <= (
+                readable_day(row["tradedate"]) or date.min
+            ) <= fund["till_date"]
         ]
         appended += loaded
         days = [readable_day(row["tradedate"]) for row in loaded]

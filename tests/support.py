@@ -84,7 +84,9 @@ def rows(frame):
 def texts(frame, *columns):
     """Rows as tuples of text, in their order, for comparison with figures worked out by hand."""
     picked = rows(frame.select(*columns) if columns else frame)
-    return [tuple(None if value is None else str(value) for value in row.values()) for row in picked]
+    return [
+        tuple(None if value is None else str(value) for value in row.values()) for row in picked
+    ]
 
 
 def assert_same_rows(actual, expected):

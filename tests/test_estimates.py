@@ -16,7 +16,9 @@ def test_return_quantiles(spark, data_dir):
         if row["daily_return"] is not None:
             months[row["trade_date"].replace(day=1)].append(row["daily_return"])
     found = rows(api.approx_return_quantiles(spark, data_dir))
-    assert {row["report_month"]: row["return_count"] for row in found} == {m: len(months[m]) for m in months}
+    assert {
+        row["report_month"]: row["return_count"] for row in found
+    } == {m: len(months[m]) for m in months}
     for row in found:
         values, count = sorted(months[row["report_month"]]), row["return_count"]
         for name, share in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95)):
@@ -26,12 +28,16 @@ def test_return_quantiles(spark, data_dir):
 
 
 def test_active_funds(spark, data_dir):
-    active = [(row["report_month"], row["fund_ticker"]) for row in defined("fund_month_end", data_dir)]
+    active = [
+        (row["report_month"], row["fund_ticker"]) for row in defined("fund_month_end", data_dir)
+    ]
     found = rows(api.approx_active_funds(spark, data_dir))
     assert sorted(row["report_month"] for row in found) == sorted({month for month, _ in active})
     for row in found:
         for name, days in (("funds_in_month", 1), ("funds_in_year", 350), ("funds_ever", 10**6)):
-            exact = len({fund for month, fund in active if 0 <= (row["report_month"] - month).days < days})
+            exact = len(
+                {fund for month, fund in active if 0 <= (row["report_month"] - month).days < days}
+            )
             assert abs(row[name] - exact) <= max(1, 0.05 * exact)
 
 
@@ -47,7 +53,9 @@ def test_active_funds_beyond_the_size_of_the_sketch(spark):
 
 
 def assert_heavy(found, raw):
-    counts = Counter((r["ingested_at"].date().replace(day=1), r["secid"].strip(" ").upper()) for r in raw)
+    counts = Counter(
+        (r["ingested_at"].date().replace(day=1), r["secid"].strip(" ").upper()) for r in raw
+    )
     totals = Counter(month for month, _ in counts.elements())
     listed = {(row["load_month"], row["fund_ticker"]): row for row in found}
     assert {key for key, count in counts.items() if count >= 0.02 * totals[key[0]]} <= set(listed)
@@ -57,7 +65,9 @@ def assert_heavy(found, raw):
 
 
 def test_heavy_tickers(spark, data_dir):
-    assert_heavy(rows(api.approx_heavy_tickers(spark, data_dir)), given(data_dir, "raw_fund_prices"))
+    assert_heavy(
+        rows(api.approx_heavy_tickers(spark, data_dir)), given(data_dir, "raw_fund_prices")
+    )
 
 
 def test_heavy_tickers_among_more_than_the_sketch_tracks(spark):

@@ -46,7 +46,10 @@ def test_steady_growth_reproduces_each_savings_plan(spark, data_dir):
         if row["plan_value"] <= 0:
             assert rate is None and row["annual_growth"] is None
             continue
-        months = [m["report_month"].year * 12 + m["report_month"].month for m in invested[row["request_id"],]]
+        months = [
+            m["report_month"].year * 12 + m["report_month"].month
+            for m in invested[row["request_id"],]
+        ]
         outcome = sum(plan["instalment"] * rate ** (max(months) - month + 1) for month in months)
         assert outcome == pytest.approx(row["plan_value"], rel=1e-11)
         assert row["annual_growth"] == pytest.approx(rate**12, rel=1e-11)
@@ -55,14 +58,17 @@ def test_steady_growth_reproduces_each_savings_plan(spark, data_dir):
 def test_equal_growth_ties_in_ticker_order_however_it_came_about(spark):
     returns = {"A": ["0.21", "0", "0"], "B": ["0.1", "0.1", "0"], "C": ["0", "0", "0.21"]}
     returns |= {"D": ["0.0123", "0.0457", "-0.0311"], "E": ["-0.0311", "0.0123", "0.0457"]}
-    returns |= {"F": ["0.0457", "-0.0311", "0.0123"], "G": ["0.5", "-1", "0"], "H": ["-1", "9", "0"]}
+    returns |= {
+        "F": ["0.0457", "-0.0311", "0.0123"], "G": ["0.5", "-1", "0"], "H": ["-1", "9", "0"]
+    }
     monthly = spark.createDataFrame(
         [
             (ticker, day(f"2024-0{month}-01"), Decimal(value), Decimal(value))
             for ticker, values in returns.items()
             for month, value in enumerate(values, 3)
         ],
-        "fund_ticker string, report_month date, nominal_return decimal(18,4), real_return decimal(18,4)",
+        "fund_ticker string, report_month date, nominal_return decimal(18,4), "
+        "real_return decimal(18,4)",
     )
     ranked = preset_leaders(monthly, day("2024-06-18"), [3], 10).orderBy("place")
     assert [ticker for (ticker,) in texts(ranked, "fund_ticker")] == sorted(returns)
@@ -76,7 +82,9 @@ def test_equal_growth_ties_in_ticker_order_however_it_came_about(spark):
         (api.benchmark_series, ["request_id", "report_month"]),
     ],
 )
-def test_sorted_reports_stay_sorted_across_partitions(spark, awkward_dir, as_on_a_cluster, report, keys):
+def test_sorted_reports_stay_sorted_across_partitions(
+    spark, awkward_dir, as_on_a_cluster, report, keys
+):
     found = [[row[key] for key in keys] for row in rows(report(spark, awkward_dir))]
     assert found and found == sorted(found)
 
@@ -88,8 +96,14 @@ def test_refused_requests_are_those_without_an_answer(spark, awkward_dir):
 
     expected = {
         "ranking_requests": filter(is_refused, given(awkward_dir, "ranking_requests")),
-        "chart_requests": (r for r in defined("parse_ticker_list", awkward_dir) if r["status"] != "ok"),
-        "calculator_requests": (r for r in defined("checked_investments", awkward_dir) if not r["is_valid"]),
+        "chart_requests": (
+            r for r in defined("parse_ticker_list", awkward_dir) if r["status"] != "ok"
+        ),
+        "calculator_requests": (
+            r for r in defined("checked_investments", awkward_dir) if not r["is_valid"]
+        ),
     }
     found = texts(api.refused_requests(spark, awkward_dir), "table_name", "request_id")
-    assert sorted(found) == sorted((name, str(r["request_id"])) for name in expected for r in expected[name])
+    assert sorted(found) == sorted(
+        (name, str(r["request_id"])) for name in expected for r in expected[name]
+    )

@@ -15,22 +15,30 @@ QUOTE_FIELDS = brute_force.QUOTE_FIELDS
 
 
 def responses(spark, bodies):
-    return spark.createDataFrame([(b, None, b) for b in bodies], "sent string, error string, body string")
+    return spark.createDataFrame(
+        [(b, None, b) for b in bodies], "sent string, error string, body string"
+    )
 
 
 def test_only_strictly_valid_json_is_an_answer(spark):
     invalid = ["", " ", "[{}] x", "{} {}", "{},{}", "[{}],[{}]", "[{},]", "{'a': 1}", '{"a": NaN}']
     invalid += ['{"a": 01}', '{"history": [{}]', "[[]]]", "1],[2", '{"a": "\t"}', "<html/>", None]
     empty = ["[]", "{}", "null", " 7 ", '"text"', '{"History": [{}]}', '{"history": {"a": 1}}']
-    empty += ['{"history": "[{}]"}', '[{"history": null}, {"history": [{}]}]', '[[{"history": [{}]}]]']
+    empty += [
+        '{"history": "[{}]"}', '[{"history": null}, {"history": [{}]}]', '[[{"history": [{}]}]]'
+    ]
     empty += [json.dumps(['{"history": [{}]}']), json.dumps('{"history": [{}]}')]
-    expected = {**dict.fromkeys(invalid), **dict.fromkeys(empty, []), '\n[1, {"history": [{}]}]\n': ["{}"]}
+    expected = {
+        **dict.fromkeys(invalid), **dict.fromkeys(empty, []), '\n[1, {"history": [{}]}]\n': ["{}"]
+    }
     decoded = rows(with_block(responses(spark, expected), "history"))
     assert {row["sent"]: row["records"] for row in decoded} == expected
 
 
 def test_the_last_of_colliding_keys_wins_and_no_record_is_dropped(spark):
-    records = ['{"A": 1, "a": 2}', '{"a": 1, "A": null}', '{"a": 1, "a": " \\u044f"}', "null", "[1]"]
+    records = [
+        '{"A": 1, "a": 2}', '{"a": 1, "A": null}', '{"a": 1, "a": " \\u044f"}', "null", "[1]"
+    ]
     records += [json.dumps('{"a": 1}'), '{"b": {"a": 1}}', '{"b": ["{x"], "a": "{y"}']
     body = f'{{"history": [{", ".join(records)}]}}'
     decoded = block_records(responses(spark, [body]), "history", ["a"]).orderBy("record_no")
@@ -68,7 +76,9 @@ def test_fund_and_index_loads_take_complete_fetches_only(spark, data_dir):
     funds = complete_quotes(given(data_dir, "price_pages"))
     assert_same_rows(api.ingest_fund_prices(spark, data_dir), as_numbers(funds))
     index = complete_quotes(given(data_dir, "index_pages"), "BENCH")
-    assert_same_rows(api.ingest_index_prices(spark, data_dir, index_ticker="BENCH"), as_numbers(index))
+    assert_same_rows(
+        api.ingest_index_prices(spark, data_dir, index_ticker="BENCH"), as_numbers(index)
+    )
 
 
 def test_a_load_keeps_earlier_rows_reports_itself_and_is_not_repeated(spark, awkward_dir, tmp_path):
@@ -76,7 +86,9 @@ def test_a_load_keeps_earlier_rows_reports_itself_and_is_not_repeated(spark, awk
     first, second = (load_quotes(warehouse, "price_pages", "raw_fund_prices") for _ in range(2))
     appended = len(complete_quotes(given(awkward_dir, "price_pages")))
     assert (first.rows_written, second.rows_written) == (appended, 0)
-    assert first.failure_count == api.paged_scan(spark, awkward_dir).where("NOT is_complete").count()
+    assert first.failure_count == api.paged_scan(
+        spark, awkward_dir
+    ).where("NOT is_complete").count()
     stored = len(given(awkward_dir, "raw_fund_prices"))
     assert warehouse.read("raw_fund_prices").count() == stored + appended
 
@@ -107,21 +119,31 @@ def test_listings_without_funds_never_empty_the_registry(spark, tmp_path):
     shares = [listing(number, "Plain share") for number in range(1, 8)]
     folder = write_tables(tmp_path, raw_fund_info=[fund("OLD")], registry_responses=shares)
     warehouse = Warehouse.at(spark, folder)
-    assert (load_registry(warehouse), texts(warehouse.read("raw_fund_info"), "secid")) == (0, [("OLD",)])
+    assert (
+        load_registry(warehouse), texts(warehouse.read("raw_fund_info"), "secid")
+    ) == (0, [("OLD",)])
     write_tables(tmp_path, registry_responses=[listing(0, "Some ETF")])
-    assert (load_registry(warehouse), texts(warehouse.read("raw_fund_info"), "secid")) == (1, [("NEW",)])
+    assert (
+        load_registry(warehouse), texts(warehouse.read("raw_fund_info"), "secid")
+    ) == (1, [("NEW",)])
 
 
 def test_sync_appends_the_planned_days_once(spark, data_dir, tmp_path):
-    outcomes, appended = brute_force.synced(defined("sync_plan", data_dir), given(data_dir, "price_pages"))
+    outcomes, appended = brute_force.synced(
+        defined("sync_plan", data_dir), given(data_dir, "price_pages")
+    )
     assert_same_rows(api.sync_prices(spark, data_dir, str(tmp_path)), outcomes)
-    assert not any(row["rows_loaded"] for row in rows(api.sync_prices(spark, data_dir, str(tmp_path))))
+    assert not any(
+        row["rows_loaded"] for row in rows(api.sync_prices(spark, data_dir, str(tmp_path)))
+    )
     table = Warehouse(spark, data_dir, str(tmp_path)).table("raw_fund_prices")
     assert_same_rows(as_numbers(rows(table.without_seed().read())), as_numbers(appended))
 
 
 def test_reconciliation_finds_what_the_feed_revised_or_added(spark, data_dir):
-    stored = {(row["fund_ticker"], row["trade_date"]): row for row in defined("stg_fund_prices", data_dir)}
+    stored = {
+        (row["fund_ticker"], row["trade_date"]): row for row in defined("stg_fund_prices", data_dir)
+    }
     last_days = dict(sorted(stored))
     fetched = complete_quotes(given(data_dir, "price_pages"))
     expected = []
@@ -141,3 +163,20 @@ def test_reconciliation_finds_what_the_feed_revised_or_added(spark, data_dir):
                 }
             )
     assert_same_rows(api.feed_reconciliation(spark, data_dir), expected)
+
+
+def test_feed_health_counts_every_response(spark, awkward_dir):
+    blocks = {
+        "registry_responses": "securities", "price_pages": "history", "index_pages": "history"
+    }
+    expected = [("macro_responses", "2024-06-18", 11, 6, 2, 5)]
+    for table, block in blocks.items():
+        landed = [{**row, "day": row["fetched_at"].date()} for row in given(awkward_dir, table)]
+        for (when,), members in brute_force.grouped(landed, "day").items():
+            decoded = [records_of(response, block, ()) for response in members]
+            total = sum(len(records or []) for records in decoded)
+            expected.append(
+                (table, when, len(decoded), decoded.count(None), decoded.count([]), total)
+            )
+    found = texts(api.feed_health(spark, awkward_dir))
+    assert sorted(found) == sorted(tuple(map(str, row)) for row in expected)

@@ -34,15 +34,21 @@ def test_dates_must_be_real_and_in_iso_form(evaluate):
 
 
 def test_prices_round_half_away_from_zero_and_must_fit(evaluate):
-    good = {"1.00005": "1.0001", "-1.00005": "-1.0001", " +.5 ": "0.5", "7.": "7", "7.758E1": "77.58"}
+    good = {
+        "1.00005": "1.0001", "-1.00005": "-1.0001", " +.5 ": "0.5", "7.": "7", "7.758E1": "77.58"
+    }
     good |= {"99999999.99994": "99999999.9999", "0e50": "0", "1e-999999999": "0"}
-    bad = ["99999999.99995", "1e999999999", "", " ", "NaN", "Infinity", "12,5", "\t1", "1d", "١٢", "."]
+    bad = [
+        "99999999.99995", "1e999999999", "", " ", "NaN", "Infinity", "12,5", "\t1", "1d", "١٢", "."
+    ]
     expected = {**{key: Decimal(value) for key, value in good.items()}, **dict.fromkeys(bad)}
     assert evaluate(text.read_price, expected) == expected
 
 
 def test_integers_are_plain_digits(evaluate):
-    expected = {" 3 ": 3, "+2": 2, "-2147483648": -(2**31), "2147483648": None, "1.0": None, "": None}
+    expected = {
+        " 3 ": 3, "+2": 2, "-2147483648": -(2**31), "2147483648": None, "1.0": None, "": None
+    }
     assert evaluate(text.read_int, expected) == expected
 
 
@@ -63,12 +69,19 @@ def test_periods_need_exactly_one_dot(evaluate):
 
 
 def test_utc_days_ignore_the_session_zone(evaluate):
-    expected = {utc("2024-05-31 23:59:59"): date(2024, 5, 31), utc("1969-12-31 12:00"): date(1969, 12, 31)}
+    expected = {
+        utc("2024-05-31 23:59:59"): date(2024, 5, 31), utc("1969-12-31 12:00"): date(1969, 12, 31)
+    }
     assert evaluate(dates.utc_date, expected, "timestamp") == expected
 
 
 def test_simple_returns_round_half_away_from_zero(evaluate):
-    cases = {("200.01", "200"): "0.0001", ("199.99", "200"): "-0.0001", ("0", "5"): "-1", ("5", "0"): None}
+    cases = {
+        ("200.01", "200"): "0.0001",
+        ("199.99", "200"): "-0.0001",
+        ("0", "5"): "-1",
+        ("5", "0"): None,
+    }
     expected = {(Decimal(a), Decimal(b)): r and Decimal(r) for (a, b), r in cases.items()}
     assert evaluate(returns.simple_return, expected, text.PRICE, text.PRICE) == expected
 
@@ -95,9 +108,13 @@ def test_products_that_lie_exactly_half_way_round_away_from_zero(evaluate):
     chance = random.Random(1)
     expected = {}
     for _ in range(5_000):
-        a, b = Decimal(chance.randrange(1, 600, 2)) / 200, Decimal(chance.randrange(1, 300, 2)) / 100
+        a, b = Decimal(
+            chance.randrange(1, 600, 2)
+        ) / 200, Decimal(chance.randrange(1, 300, 2)) / 100
         neutral = (0.8, 1.25) * chance.randrange(4)
-        expected[float(a), float(b), *neutral] = (a * b - 1).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        expected[float(a), float(b), *neutral] = (a * b - 1).quantize(
+            Decimal("0.0001"), ROUND_HALF_UP
+        )
 
     def total(factors):
         return returns.cumulative_return(returns.compound(factors))
@@ -111,7 +128,13 @@ def test_final_values_round_half_away_from_zero(evaluate):
 
 
 def test_percent_labels(evaluate):
-    cases = {"0.0125": "+1.3%", "0": "+0.0%", "-0.0004": "-0.0%", "-0.0125": "-1.3%", "12.3456": "+1234.6%"}
+    cases = {
+        "0.0125": "+1.3%",
+        "0": "+0.0%",
+        "-0.0004": "-0.0%",
+        "-0.0125": "-1.3%",
+        "12.3456": "+1234.6%",
+    }
     expected = {**{Decimal(key): label for key, label in cases.items()}, None: "—"}
     assert evaluate(labels.percent_label, expected, returns.RETURN) == expected
 

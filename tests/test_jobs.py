@@ -43,7 +43,9 @@ def assert_refreshed(spark, folder, output, published):
 
 
 def test_daily_refresh(spark, sample_dir, tmp_path):
-    assert_refreshed(spark, sample_dir, str(tmp_path), api.daily_refresh(spark, sample_dir, str(tmp_path)))
+    assert_refreshed(
+        spark, sample_dir, str(tmp_path), api.daily_refresh(spark, sample_dir, str(tmp_path))
+    )
 
 
 def test_daily_refresh_survives_a_stop_at_every_table(spark, awkward_dir, tmp_path, with_stops):
@@ -76,13 +78,19 @@ def test_merge_lists_the_changes_and_equals_a_full_rebuild(spark, data_dir, tmp_
     ]
     assert_same_rows(api.mart_incremental_merge(spark, data_dir, str(tmp_path)), expected)
     assert api.mart_incremental_merge(spark, data_dir, str(tmp_path)).isEmpty()
-    assert_same_rows(Warehouse.at(spark, str(tmp_path)).read("monthly_performance"), list(new.values()))
+    assert_same_rows(
+        Warehouse.at(spark, str(tmp_path)).read("monthly_performance"), list(new.values())
+    )
 
 
 def test_price_merges_survive_stops_and_repeats(spark, sample_dir, tmp_path, with_stops):
-    merged, stops = with_stops(lambda: api.staged_prices_upsert(spark, sample_dir, str(tmp_path)), changes=3)
+    merged, stops = with_stops(
+        lambda: api.staged_prices_upsert(spark, sample_dir, str(tmp_path)), changes=3
+    )
     assert stops == 3
-    assert_same_rows(merged.drop("ingested_at", "change_kind"), defined("stg_fund_prices", sample_dir))
+    assert_same_rows(
+        merged.drop("ingested_at", "change_kind"), defined("stg_fund_prices", sample_dir)
+    )
 
 
 def test_monthly_table_as_known_earlier(spark, data_dir):

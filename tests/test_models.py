@@ -102,7 +102,9 @@ def test_inflation_model_beats_the_base_rate_on_held_out_months(spark, large_dir
     is_training = cases["report_month"] < day("2023-07-01")
     found = api.beat_inflation_model(spark, large_dir).toPandas()
     labels = ["fund_ticker", "report_month", "beat_inflation"]
-    assert_same_rows(found[labels].to_dict("records"), cases[~is_training][labels].to_dict("records"))
+    assert_same_rows(
+        found[labels].to_dict("records"), cases[~is_training][labels].to_dict("records")
+    )
 
     won, chance = found["beat_inflation"], found["probability"]
     assert (chance[won].to_numpy()[:, None] > chance[~won].to_numpy()).mean() > 0.62
@@ -133,14 +135,19 @@ def test_forecasts_do_not_see_their_own_month_or_later_ones(spark, sample_dir):
     is_later = F.col("report_month") >= day("2024-03-01")
     scale = {"real_return": -1, "nominal_return": -1, TURNOVER: 7}
     altered = honest.withColumns(
-        {name: F.col(name) * F.when(is_later, factor).otherwise(1) for name, factor in scale.items()}
+        {
+            name: F.col(name) * F.when(is_later, factor).otherwise(1)
+            for name, factor in scale.items()
+        }
     )
     predictions = [
         lambda m: forecasts.predict_beating_inflation(m, day("2023-07-01")).drop("beat_inflation"),
         lambda m: forecasts.predict_turnover(m, day("2024-01-01"), AS_OF).drop("actual_turnover"),
     ]
     for predict in predictions:
-        assert_same_rows(*(predict(m).where("report_month <= DATE '2024-03-01'") for m in (honest, altered)))
+        assert_same_rows(
+            *(predict(m).where("report_month <= DATE '2024-03-01'") for m in (honest, altered))
+        )
 
 
 def test_forecasts_with_little_or_nothing_to_learn_from(spark, awkward_dir):
@@ -187,7 +194,9 @@ def planted_dir(tmp_path_factory):
             units = round(1000 * chance.lognormal(0, 0.3) * (unit_scale if is_hit else 1))
             prices.append(quote(ticker, when, close, round(close * units, 2), volume=units))
     levels = [quote("IDX", when, round(level, 2)) for when, level in zip(days, index)]
-    return write_tables(tmp_path_factory.mktemp("planted"), raw_fund_prices=prices, raw_index_prices=levels)
+    return write_tables(
+        tmp_path_factory.mktemp("planted"), raw_fund_prices=prices, raw_index_prices=levels
+    )
 
 
 def test_splits_are_told_from_crashes_and_slips(spark, planted_dir):

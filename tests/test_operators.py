@@ -30,7 +30,11 @@ def test_salted_join_equals_a_plain_one(spark, skewed, how):
 
 def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, skewed, as_on_a_cluster):
     joined = lookup_join(skewed, spark.range(500).toDF("key"), ["key"], ["id"], rows_per_slice=50)
-    tasks = [row["task"] for row in rows(joined.withColumn("task", F.spark_partition_id())) if not row["key"]]
+    tasks = [
+        row["task"]
+        for row in rows(joined.withColumn("task", F.spark_partition_id()))
+        if not row["key"]
+    ]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
@@ -40,12 +44,16 @@ def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
 
 
 def test_ranks_are_exact_across_ranges(skewed, as_on_a_cluster):
-    ranked = rows(with_rank(skewed.withColumn("side", F.col("id") < 5_000), ["side"], "key", ["id"]))
+    ranked = rows(
+        with_rank(skewed.withColumn("side", F.col("id") < 5_000), ["side"], "key", ["id"])
+    )
     assert len(ranked) == 6_000
     for members in brute_force.grouped(ranked, "side").values():
         values = sorted((row["key"] for row in members if row["key"] is not None), reverse=True)
         for row in members:
-            expected = (None, None) if row["key"] is None else (values.index(row["key"]) + 1, len(values))
+            expected = (None, None) if row["key"] is None else (
+                values.index(row["key"]) + 1, len(values)
+            )
             assert (row["rank"], row["ranked_count"]) == expected
 
 
@@ -57,7 +65,9 @@ def test_components_of_long_chains_stars_and_random_edges(spark):
     edges += [(chance.randrange(3_000, 3_400), chance.randrange(3_000, 3_400)) for _ in range(220)]
     found = least_connected(spark.createDataFrame(edges * 2, "a int, b int"))
     expected = brute_force.least_connected(edges)
-    assert_same_rows(found, [{"node": n, "root": root} for n, root in expected.items() if n != root])
+    assert_same_rows(
+        found, [{"node": n, "root": root} for n, root in expected.items() if n != root]
+    )
 
 
 def test_substring_join_equals_trying_every_pair(spark):
@@ -68,7 +78,12 @@ def test_substring_join_equals_trying_every_pair(spark):
 
     labels = [(key, word(chance.choice([0, 3, 20, 120]))) for key in range(60) for _ in range(2)]
     needles = {word(length) for length in range(1, 9) for _ in range(30)}
-    needles |= {label[7 : 7 + size] + end for _, label in labels for size in (15, 16, 99) for end in ("", "b")}
+    needles |= {
+        label[7 : 7 + size] + end
+        for _, label in labels
+        for size in (15, 16, 99)
+        for end in ("", "b")
+    }
     needles.discard("")
     found = first_containing(
         spark.createDataFrame([(needle,) for needle in needles], "needle string"),
@@ -78,7 +93,9 @@ def test_substring_join_equals_trying_every_pair(spark):
     expected = [
         {"needle": needle, "key": key, "place": place}
         for needle in needles
-        for place, key in enumerate(sorted({key for key, label in labels if needle in label})[:4], 1)
+        for place, key in enumerate(
+            sorted({key for key, label in labels if needle in label})[:4], 1
+        )
     ]
     assert_same_rows(found, expected)
 
@@ -87,7 +104,9 @@ def test_neighbours_are_nearly_the_best_even_with_a_mass_of_copies(spark):
     points = np.random.default_rng(0).normal(size=(4_500, 11))
     points[:1_500] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = spark.createDataFrame(list(enumerate(points.tolist())), "key int, vector array<double>")
+    vectors = spark.createDataFrame(
+        list(enumerate(points.tolist())), "key int, vector array<double>"
+    )
     found = nearest_neighbours(vectors.checkpoint(), 5).toPandas().sort_values(["key", "place"])
 
     scores = points @ points.T
@@ -101,7 +120,9 @@ def test_neighbours_are_nearly_the_best_even_with_a_mass_of_copies(spark):
 
 def test_checks_find_seeded_faults_and_agree_with_their_counts(spark):
     child = spark.createDataFrame(
-        [("a", 1), ("a", None), ("b", 2), ("b", 3), ("b", 4), (None, 5), (None, 6)], "key string, x int"
+        [
+            ("a", 1), ("a", None), ("b", 2), ("b", 3), ("b", 4), (None, 5), (None, 6)
+        ], "key string, x int"
     )
     parent = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
     assert checks.null_rows(child, "x").count() == 1

@@ -10,7 +10,9 @@ def cleaned(text):
 
 def test_securities_are_classified_by_their_first_keyword(spark, data_dir):
     records = brute_force.securities_of(given(data_dir, "registry_responses"))
-    groups = grouped([{**r, "ticker": cleaned(r["secid"])} for r in records], "ingested_at", "ticker")
+    groups = grouped(
+        [{**r, "ticker": cleaned(r["secid"])} for r in records], "ingested_at", "ticker"
+    )
     expected = [
         {
             "fetched_at": fetched_at,
@@ -26,13 +28,14 @@ def test_securities_are_classified_by_their_first_keyword(spark, data_dir):
 
 def test_changes_between_listings(spark, data_dir):
     listings = grouped(funds_of(given(data_dir, "registry_responses")), "ingested_at")
+    kinds = {(False, True): "added", (True, True): "changed", (True, False): "removed"}
     expected, before = [], {}
     for (fetched_at,), records in sorted(listings.items()):
         staged = defined("stg_fund_info", data_dir, raw_fund_info=records)
         now = {row["fund_ticker"]: row for row in staged} or before
         for ticker, row in {**before, **now}.items():
             if before.get(ticker) != now.get(ticker):
-                kind = "added" if ticker not in before else "changed" if ticker in now else "removed"
+                kind = kinds[ticker in before, ticker in now]
                 expected.append({"fetched_at": fetched_at, "change_kind": kind, **row})
         before = now
     assert_same_rows(api.registry_changes(spark, data_dir), expected)
@@ -48,7 +51,9 @@ def test_tickers_are_linked_through_shared_codes(spark, data_dir):
             "fund_ticker": ticker,
             "family_ticker": root,
             "family_size": list(family.values()).count(root),
-            "isin_count": len({code for member, code in carried if code and family[member] == root}),
+            "isin_count": len(
+                {code for member, code in carried if code and family[member] == root}
+            ),
         }
         for ticker, root in family.items()
     ]

@@ -24,7 +24,9 @@ def test_one_batch(spark, sample_dir, stream, name):
 
 
 @pytest.mark.parametrize(("stream", "name"), STREAMS)
-def test_shuffled_batches_replayed_after_stops(spark, awkward_dir, tmp_path, with_stops, stream, name):
+def test_shuffled_batches_replayed_after_stops(
+    spark, awkward_dir, tmp_path, with_stops, stream, name
+):
     def run():
         return stream(spark, awkward_dir, str(tmp_path), files_per_batch=1)
 
@@ -65,7 +67,9 @@ def test_streams_see_appended_loads_and_files_with_old_dates(spark, tmp_path):
     page = {"response_id": 1, "request_key": "A", "page_start": 0, "attempt": 1}
     page["body"] = '{"history": [{"TRADEDATE": "2024-01-03", "CLOSE": 11}]}'
     page["fetched_at"] = quote("A", None, None)["ingested_at"]
-    folder = write_tables(tmp_path, raw_fund_prices=[quote("A", "2024-01-01", 8)], price_pages=[page])
+    folder = write_tables(
+        tmp_path, raw_fund_prices=[quote("A", "2024-01-01", 8)], price_pages=[page]
+    )
     api.stream_ingest_prices(spark, folder, folder)
     assert texts(api.stream_latest_quotes(spark, folder, folder), "day_return") == [("0.3750",)]
 

@@ -51,7 +51,9 @@ def test_a_failed_write_leaves_no_trace(spark, notes, tmp_path, change):
     assert change(table, notes(5, 6, "c"), "load").count() == 1
 
 
-def test_upserts_write_only_their_rows_and_are_folded_in_now_and_then(spark, notes, tmp_path, monkeypatch):
+def test_upserts_write_only_their_rows_and_are_folded_in_now_and_then(
+    spark, notes, tmp_path, monkeypatch
+):
     monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
     table = Table(spark, str(tmp_path), SCHEMA, keys=("id",))
     steps = [(0, 4, "z"), (1, 3, "y"), (2, 5, "x"), (0, 1, "w")]

@@ -26,14 +26,26 @@ def folder(request, spark, tmp_path_factory):
         quote("CCC", "2024-03-29", 199.99, 3),
     ]
     index = {"01-31": 3000, "02-29": 3060, "03-29": 3029.4, "04-29": 3100, "04-30": None}
-    inflation = [("01", "7.44", LATER), ("02", "7", "2024-05-01"), ("02", "7.69", LATER), ("03", "7.72", LATER)]
+    inflation = [
+        ("01", "7.44", LATER),
+        ("02", "7", "2024-05-01"),
+        ("02", "7.69", LATER),
+        ("03", "7.72", LATER),
+    ]
     path = write_tables(
         tmp_path_factory.mktemp("example"),
-        raw_fund_info=[fund("AAA", "First ETF"), fund("BBB", "Second ETF"), fund("DDD", "Unpriced")],
+        raw_fund_info=[
+            fund("AAA", "First ETF"), fund("BBB", "Second ETF"), fund("DDD", "Unpriced")
+        ],
         raw_fund_prices=prices,
         raw_index_prices=[quote("IDX", f"2024-{when}", close) for when, close in index.items()],
         raw_macro=[
-            {"period": f"2024-{month}-01", "key_rate": "16", "inflation_yoy": rate, "ingested_at": utc(at)}
+            {
+                "period": f"2024-{month}-01",
+                "key_rate": "16",
+                "inflation_yoy": rate,
+                "ingested_at": utc(at),
+            }
             for month, rate, at in inflation
         ],
     )
@@ -78,7 +90,9 @@ def test_calculator(spark, folder):
 
 
 def test_series_and_curves(spark, folder):
-    assert texts(api.series(spark, folder, "bbb,AAA", to_date=day("2024-03-01")), "nominal_return") == [
+    assert texts(
+        api.series(spark, folder, "bbb,AAA", to_date=day("2024-03-01")), "nominal_return"
+    ) == [
         ("0.1000",),
         ("-0.1000",),
         ("0.0001",),
@@ -88,7 +102,9 @@ def test_series_and_curves(spark, folder):
         ("2024-03-01", "-0.0100", "16.00", "0.0062"),
     ]
     lines = {}
-    for name, point in texts(api.curves(spark, folder, "AAA, BBB, ZZZ"), "series", "cumulative_pct"):
+    for name, point in texts(
+        api.curves(spark, folder, "AAA, BBB, ZZZ"), "series", "cumulative_pct"
+    ):
         lines.setdefault(name, []).append(point)
     assert lines == {
         "AAA": ["10.00", "-1.00", "8.90"],
@@ -104,7 +120,9 @@ def test_search(spark, folder):
 
 
 def test_sync_plan(spark, folder):
-    assert sorted(texts(api.sync_plan(spark, folder, TODAY), "fund_ticker", "sync_mode", "from_date")) == [
+    assert sorted(
+        texts(api.sync_plan(spark, folder, TODAY), "fund_ticker", "sync_mode", "from_date")
+    ) == [
         ("AAA", "up_to_date", "2024-05-01"),
         ("BBB", "incremental", "2024-03-30"),
         ("DDD", "backfill", "2018-01-01"),
