@@ -33,11 +33,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and save its result or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     function, save, show = (options.pop(name) for name in ("function", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fundgauge").setLevel(logging.INFO)
-    result = function(SparkSession.getActiveSession() or build_session(), **options)
+    try:
+        result = function(SparkSession.getActiveSession() or build_session(), **options)
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
     if save:
         result.write.parquet(save)
     else:
@@ -57,7 +61,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if parameter.default is parameter.empty:
             option["required"] = True
         else:
-            today = datetime.now(timezone.utc).date()
-            option["default"] = today if name == "today" else parameter.default
-            option["help"] = "default: %(default)s"
+            default = datetime.now(timezone.utc).date() if name == "today" else parameter.default
+            shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
+            option.update(default=default, help=f"default: {shown}")
         command.add_argument(f"--{name.replace('_', '-')}", **option)

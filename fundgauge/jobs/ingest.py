@@ -1,24 +1,24 @@
 """Load landed responses into the raw tables.
 
-Each load is one atomic change, so no fetch or report is ever half written. It is tagged with a
-fingerprint of its responses, and loading the very same responses again appends nothing. For a
-landing folder that keeps growing, use the jobs in :mod:`fundgauge.streaming.ingest`.
+Each load is one atomic change, so no fetch or report is ever half written. The responses it took
+are then noted in a ``loaded_`` table, and later loads leave them out.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundgauge.session import checkpointed
+from fundgauge.session import checkpointed, written
 from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources import paging
 from fundgauge.sources.listings import FUND_KEYWORDS, fund_rows
 from fundgauge.sources.macro_reports import decode_reports, macro_rows
+from fundgauge.sources.schemas import RESPONSE_KEY
 from fundgauge.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -63,17 +63,27 @@ def load_quotes(warehouse: Warehouse, source: str, target: str, secid: str | Non
     pages = warehouse.read(source)
     answers = checkpointed(paging.page_answers(pages))
     fetches = paging.fetch_ends(answers)
-    rows = paging.quote_rows(paging.complete_pages(pages, answers, fetches), secid)
-    failures = fetches.where("NOT is_complete").drop("is_complete")
-    return _append(warehouse, target, rows, pages, failures)
+    return _load_new(
+        warehouse,
+        source,
+        target,
+        wanted=paging.responses_to_load(answers, fetches),
+        decode=lambda new: paging.quote_rows(pages.join(new, RESPONSE_KEY), secid),
+        failures=fetches.where("NOT is_complete").drop("is_complete"),
+    )
 
 
 def load_macro(warehouse: Warehouse) -> Load:
     """Append the records of every acceptable macro report to the raw macro table."""
-    responses = warehouse.read("macro_responses")
-    reports = checkpointed(decode_reports(responses))
-    failures = reports.where(F.isnotnull("rejection")).drop("records")
-    return _append(warehouse, "raw_macro", macro_rows(reports), responses, failures)
+    reports = checkpointed(decode_reports(warehouse.read("macro_responses")))
+    return _load_new(
+        warehouse,
+        "macro_responses",
+        "raw_macro",
+        wanted=reports.where(F.isnull("rejection")).select(RESPONSE_KEY),
+        decode=lambda new: macro_rows(reports.join(new, RESPONSE_KEY)),
+        failures=reports.where(F.isnotnull("rejection")).drop("records"),
+    )
 
 
 def ingest_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,10 +118,19 @@ def ingest_macro(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return load_macro(Warehouse.for_job(spark, data_dir, output_dir)).rows
 
 
-def _append(
-    warehouse: Warehouse, target: str, rows: DataFrame, responses: DataFrame, failures: DataFrame
+def _load_new(
+    warehouse: Warehouse,
+    source: str,
+    target: str,
+    wanted: DataFrame,
+    decode: Callable[[DataFrame], DataFrame],
+    failures: DataFrame,
 ) -> Load:
-    appended = warehouse.table(target).append(rows, tag=_fingerprint(responses))
+    loaded = warehouse.table(f"loaded_{source}")
+    new = written(wanted.join(loaded.read(), RESPONSE_KEY, "left_anti"))
+    # The tag covers a stop between these two changes: the rerun then makes only the second.
+    appended = warehouse.table(target).append(decode(new), tag=_fingerprint(new))
+    loaded.append(new)
     load = Load(appended, appended.count(), failures, failures.count())
     logger.log(
         logging.WARNING if load.failure_count else logging.INFO,
@@ -124,5 +143,5 @@ def _append(
 
 
 def _fingerprint(responses: DataFrame) -> str:
-    digest = F.hex(F.bit_xor(F.xxhash64("response_id", "fetched_at")))
+    digest = F.hex(F.bit_xor(F.xxhash64(*RESPONSE_KEY)))
     return responses.agg(F.concat_ws("-", F.count("*"), digest)).first()[0]

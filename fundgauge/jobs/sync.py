@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundgauge.functions.text import normalize_ticker, read_date
-from fundgauge.operators.latest import latest_per_key
 from fundgauge.plans.feeds import plan_sync
-from fundgauge.session import checkpointed, run_together
+from fundgauge.session import checkpointed, written
 from fundgauge.settings import AS_OF, BACKFILL_START
 from fundgauge.sources import paging
 from fundgauge.sources.live_feed import Pace, PageReader, fetch_histories, url_reader
-from fundgauge.sources.schemas import QUOTE_FIELDS
+from fundgauge.sources.schemas import QUOTE_FIELDS, RESPONSE_KEY
 from fundgauge.sources.tables import Table
 from fundgauge.sources.warehouse import Warehouse
 
@@ -50,19 +49,19 @@ def run_sync(
     it holds up no other.
     """
     pages = warehouse.read("price_pages")
-    answers, planned = run_together(
-        warehouse.spark,
-        lambda: checkpointed(paging.page_answers(pages)),
-        lambda: checkpointed(_plan(warehouse, today, backfill_start)),
-    )
-    newest = latest_per_key(
-        paging.fetch_ends(answers), ["request_key"], ["fetched_at", "last_offset", "is_complete"]
-    )
-    plan = planned.join(newest, F.col("fund_ticker") == F.col("request_key"), "left")
+    newest = pages.groupBy("request_key").agg(F.max("fetched_at").alias("fetched_at"))
+    asked = _plan(warehouse, today, backfill_start).withColumn("request_key", F.col("fund_ticker"))
+    planned = checkpointed(asked.join(newest, "request_key", "left"))
+
+    # As a literal, this bound lets the scan skip the bodies that landed for earlier syncs.
+    since = planned.where("needs_request").agg(F.unix_micros(F.min("fetched_at"))).first()[0]
+    pages = pages.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(since).cast("bigint")))
+    answers = checkpointed(paging.page_answers(pages))
+    plan = planned.join(paging.fetch_ends(answers), list(paging.FETCH_KEY), "left")
     wanted = ["fund_ticker", "from_date", "till_date"]
-    responses = paging.complete_pages(pages, answers, plan.where("needs_request"), keep=wanted)
+    read = written(paging.responses_to_load(answers, plan.where("needs_request"), keep=wanted))
     quotes = (
-        paging.quote_rows(responses, keep=wanted)
+        paging.quote_rows(pages.join(read, RESPONSE_KEY), keep=wanted)
         .withColumn("day", read_date(F.col("tradedate")))
         .where("day BETWEEN from_date AND till_date")
     )

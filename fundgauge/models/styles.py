@@ -28,8 +28,8 @@ STYLES = 6
 FACTORS = 3
 
 # K-means can settle on a poor split, so it is started several times and the best result is kept.
-KMEANS_STARTS = 3
-MAX_KMEANS_STARTS = 30
+KMEANS_STARTS = 4
+MAX_KMEANS_STARTS = 40
 
 # Shares of variance and differences between loadings below this are floating-point noise.
 _NOISE = 1e-9

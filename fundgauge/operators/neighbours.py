@@ -12,10 +12,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundgauge.operators.ordering import with_running_weight
+from fundgauge.operators.ordering import top_per_group, with_running_weight
 
 BLOCK_SIZE = 384
 ORDERS = 10
@@ -50,8 +50,7 @@ def nearest_neighbours(
         wanted = min(count, len(keys) - 1)
         own = np.repeat(np.arange(len(keys)), wanted)
         other = np.argpartition(-scores, wanted, axis=1)[:, :wanted].ravel()
-        # Summed per pair, a similarity comes out the same to the last bit in every block.
-        similarity = (matrix[own] * matrix[other]).sum(axis=1).clip(-1, 1)
+        similarity = scores[own, other].clip(-1, 1)
         return pd.DataFrame({"key": keys[own], "neighbour": keys[other], "similarity": similarity})
 
     key_type = vectors.schema["key"].dataType.simpleString()
@@ -60,10 +59,10 @@ def nearest_neighbours(
         .groupBy("order_no", "block")
         .applyInPandas(search, f"key {key_type}, neighbour {key_type}, similarity double")
     )
-    closest_first = Window.partitionBy("key").orderBy(F.desc("similarity"), "neighbour")
-    place = F.dense_rank().over(closest_first)
-    ranked = candidates.select("key", place.alias("place"), "neighbour", "similarity")
-    return ranked.where(F.col("place") <= count).distinct()
+    pairs = candidates.repartition("key").groupBy("key", "neighbour")
+    distinct = pairs.agg(F.max("similarity").alias("similarity"))
+    best = top_per_group(distinct, ["key"], [F.desc("similarity"), "neighbour"], count)
+    return best.select("key", "place", "neighbour", "similarity")
 
 
 def _signatures(vector: Column, orders: int) -> Column:

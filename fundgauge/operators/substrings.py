@@ -44,14 +44,11 @@ def first_containing(needles: DataFrame, texts: DataFrame, limit: int) -> DataFr
         .where(F.col("width") <= F.length("text"))
         .select(*text_key, F.posexplode(hashes).alias("offset", "anchor"))
     )
-    cut_out = F.transform("cuts", lambda cut: _cut("code", cut["offset"], cut["length"]))
     pieces = (
         lookup_join(anchors, wanted, ["anchor"], spread_by=["key"])
-        .withColumn("length", F.explode("lengths"))
-        .groupBy(*text_key)
-        .agg(F.collect_list(F.struct("offset", "length")).alias("cuts"))
         .join(encoded, text_key)
-        .select("key", F.explode(cut_out).alias("piece"))
+        .withColumn("length", F.explode("lengths"))
+        .select("key", _cut("code", F.col("offset"), F.col("length")).alias("piece"))
     )
     place = F.dense_rank().over(Window.partitionBy("piece").orderBy("key"))
     first = pieces.withColumn("place", place).where(F.col("place") <= limit).distinct()

@@ -11,13 +11,13 @@ from fundgauge.functions.dates import utc_date
 from fundgauge.functions.text import normalize_ticker, read_date
 from fundgauge.plans.quality import by_table
 from fundgauge.plans.staging import FUND_PRICES
-from fundgauge.session import checkpointed
+from fundgauge.session import checkpointed, written
 from fundgauge.settings import AS_OF, BACKFILL_START
 from fundgauge.sources import paging
 from fundgauge.sources.json_blocks import block_records, with_block
 from fundgauge.sources.listings import SECURITIES_BLOCK
 from fundgauge.sources.macro_reports import decode_reports
-from fundgauge.sources.schemas import QUOTE_FIELDS
+from fundgauge.sources.schemas import QUOTE_FIELDS, RESPONSE_KEY
 from fundgauge.sources.warehouse import read_table
 
 
@@ -137,5 +137,6 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find past prices that the feed has revised or added, which a sync would never fetch again."""
     pages = read_table(spark, data_dir, "price_pages")
     answers = checkpointed(paging.page_answers(pages))
-    fetched = paging.quote_rows(paging.complete_pages(pages, answers, paging.fetch_ends(answers)))
+    read = written(paging.responses_to_load(answers, paging.fetch_ends(answers)))
+    fetched = paging.quote_rows(pages.join(read, RESPONSE_KEY))
     return feed_differences(FUND_PRICES.load(spark, data_dir), FUND_PRICES.stage(fetched))

@@ -59,12 +59,20 @@ def carry_forward(prices: DataFrame, days: DataFrame) -> DataFrame:
     """Each fund's latest close on every one of ``days`` from its first price to its last.
 
     A price is spread over the days until the next one, which turns an as-of join into an
-    equi-join with the calendar.
+    equi-join with the calendar. It is never spread beyond the calendar, so a price dated centuries
+    away costs nothing.
     """
-    days_held = F.coalesce(F.datediff(F.lead("trade_date").over(by_day()), "trade_date"), F.lit(1))
+    calendar = days.agg(
+        F.struct(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    )
+    held_until = F.coalesce(F.date_sub(F.lead("trade_date").over(by_day()), 1), "trade_date")
+    least_stale = F.datediff(F.greatest("trade_date", "calendar.first"), "trade_date")
+    most_stale = F.datediff(F.least("held_until", "calendar.last"), "trade_date")
     spread = (
-        prices.withColumn("days_held", days_held)
-        .withColumn("stale_days", F.explode(F.sequence(F.lit(0), F.col("days_held") - 1)))
+        prices.withColumn("held_until", held_until)
+        .withColumn("calendar", calendar.scalar())
+        .where(least_stale <= most_stale)
+        .withColumn("stale_days", F.explode(F.sequence(least_stale, most_stale)))
         .withColumnRenamed("trade_date", "price_date")
         .withColumn("trade_date", F.date_add("price_date", "stale_days"))
     )

@@ -7,7 +7,7 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundgauge.functions.dates import utc_midnight
@@ -16,6 +16,7 @@ from fundgauge.plans.monthly import MONTH_KEY, market_months, month_ends, perfor
 from fundgauge.plans.staging import FUND_PRICES, INDEX_PRICES, MACRO, Staging
 from fundgauge.settings import AUDIT_DAYS, INDEX_TICKER
 
+_RELOAD_SPAN_SECONDS = 600
 _RESTATABLE = ("nominal_return", "index_return", "real_return")
 
 # The known_at that stands for everything loaded so far.
@@ -26,17 +27,18 @@ def price_versions(typed_prices: DataFrame) -> DataFrame:
     """Every version of the daily prices that have several, with the time it was current.
 
     A load opens a version only if it changes the figures. Copies within a load are combined
-    before the shuffle, and a much reloaded fund is spread over its days.
+    before the shuffle. Mere reloads are dropped within short spans of time first, so that even a
+    price which was reloaded without end brings little more than its versions into one task.
     """
     keys = FUND_PRICES.keys
     loads = latest_per_key(
         typed_prices, [*keys, "ingested_at"], FUND_PRICES.tie_break, F.col("is_usable")
     )
+    span = F.floor(F.unix_seconds("ingested_at") / _RELOAD_SPAN_SECONDS)
+    within_span = Window.partitionBy(span, *keys).orderBy("ingested_at")
     by_load = Window.partitionBy(*keys).orderBy("ingested_at")
-    figures = F.struct("close_price", "volume_rub")
     return (
-        loads.withColumn("is_new", ~figures.eqNullSafe(F.lag(figures).over(by_load)))
-        .where("is_new")
+        _without_reloads(_without_reloads(loads, within_span), by_load)
         .select(
             *keys,
             F.row_number().over(by_load).alias("version_no"),
@@ -107,3 +109,9 @@ def mart_as_known_at(
     market = market_months(index, macro, index_ticker, per=["known_at"])
     ends = month_ends(prices, ["known_at", "fund_ticker"])
     return mark_restated(performance(ends, market, per=["known_at"]))
+
+
+def _without_reloads(loads: DataFrame, in_order: WindowSpec) -> DataFrame:
+    figures = F.struct("close_price", "volume_rub")
+    is_new = ~figures.eqNullSafe(F.lag(figures).over(in_order))
+    return loads.withColumn("is_new", is_new).where("is_new").drop("is_new")

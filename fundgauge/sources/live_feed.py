@@ -7,18 +7,18 @@ import json
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import date
 from http.client import HTTPException
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from fundgauge.sources.paging import HISTORY_BLOCK, MAX_ATTEMPTS, PAGE_SIZE
 
-# Returns the body for a ticker, a first and a last day and an offset, or raises OSError.
-PageReader = Callable[[str, date, date, int], str]
+# Returns the body of a request's page at an offset, or raises OSError.
+PageReader = Callable[[Mapping[str, Any], int], str]
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,13 @@ class Pace:
 def url_reader(template: str, timeout: float = 30.0) -> PageReader:
     """Read pages from a URL that has ``{ticker}``, ``{first}``, ``{last}`` and ``{start}``."""
 
-    def read_page(ticker: str, first: date, last: date, start: int) -> str:
-        quoted = urllib.parse.quote(ticker, safe="")
-        url = template.format(ticker=quoted, first=first, last=last, start=start)
+    def read_page(request: Mapping[str, Any], start: int) -> str:
+        url = template.format(
+            ticker=urllib.parse.quote(request["fund_ticker"], safe=""),
+            first=request["from_date"],
+            last=request["till_date"],
+            start=start,
+        )
         try:
             with urllib.request.urlopen(url, timeout=timeout) as response:
                 return response.read().decode("utf-8")
@@ -46,11 +50,11 @@ def url_reader(template: str, timeout: float = 30.0) -> PageReader:
 
 
 def fetch_histories(wanted: DataFrame, read_page: PageReader, pace: Pace) -> DataFrame:
-    """One row per attempt at a page of each ``fund_ticker`` from ``from_date`` to ``till_date``.
+    """One row per attempt at a page of each wanted ``fund_ticker``'s history.
 
-    Each partition is one connection. A history ends at a short page or at one that fails every
-    attempt, which stops no other history. Every evaluation calls the service again, so the result
-    should be written once and read back.
+    The page reader is given the whole wanted row, and each partition is one connection. A history
+    ends at a short page or at one that fails every attempt, which stops no other history. Every
+    evaluation calls the service again, so the result should be written once and read back.
     """
     page_pause, retry_pause = pace.page_pause, pace.retry_pause
 
@@ -62,20 +66,20 @@ def fetch_histories(wanted: DataFrame, read_page: PageReader, pace: Pace) -> Dat
                 return len(part[HISTORY_BLOCK]) if isinstance(part[HISTORY_BLOCK], list) else 0
         return 0
 
-    def walk(ticker: str, first: date, last: date) -> Iterator[tuple]:
+    def walk(request: Mapping[str, Any]) -> Iterator[tuple]:
         page_before = None
         for start in itertools.count(0, PAGE_SIZE):
             for attempt in range(1, MAX_ATTEMPTS + 1):
                 time.sleep(retry_pause if attempt > 1 else page_pause if start else 0)
                 body, error, size = None, None, 0
                 try:
-                    body = read_page(ticker, first, last, start)
+                    body = read_page(request, start)
                     if body == page_before:
                         raise ValueError("the service ignores the offset")
                     size = count_records(body)
                 except (OSError, ValueError) as failure:
                     error = f"{type(failure).__name__}: {failure}"
-                yield ticker, start, attempt, error, body
+                yield request["fund_ticker"], start, attempt, error, body
                 if error is None:
                     break
             if size < PAGE_SIZE:
@@ -84,13 +88,8 @@ def fetch_histories(wanted: DataFrame, read_page: PageReader, pace: Pace) -> Dat
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for request in batch.itertuples(index=False):
-                yield pd.DataFrame(walk(*request))
-
-    return (
-        wanted.select("fund_ticker", "from_date", "till_date")
-        .repartition(pace.connections, "fund_ticker", "from_date")
-        .mapInPandas(
-            fetch, "request_key string, page_start int, attempt int, error string, body string"
-        )
-    )
+            for request in batch.to_dict("records"):
+                yield pd.DataFrame(walk(request))
+
+    schema = "request_key string, page_start int, attempt int, error string, body string"
+    return wanted.repartition(pace.connections, "fund_ticker").mapInPandas(fetch, schema)

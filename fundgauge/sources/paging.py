@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from fundgauge.functions.text import is_filled, read_double
 from fundgauge.operators.skew import lookup_join
-from fundgauge.session import written
 from fundgauge.sources.json_blocks import block_records, with_block
-from fundgauge.sources.schemas import QUOTE_FIELDS, QUOTE_FIGURES
+from fundgauge.sources.schemas import QUOTE_FIELDS, QUOTE_FIGURES, RESPONSE_KEY
 
 # The history service's block name and page length, and the attempts that a page is given.
 HISTORY_BLOCK = "history"
@@ -85,12 +84,11 @@ def summarize_fetches(answers: DataFrame) -> DataFrame:
     )
 
 
-def complete_pages(
-    pages: DataFrame, answers: DataFrame, fetches: DataFrame, keep: Sequence[str] = ()
+def responses_to_load(
+    answers: DataFrame, fetches: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The responses that the complete ones among ``fetches`` read, with their ``keep`` columns."""
-    read = walked(answers, fetches.where("is_complete")).select("response_id", *keep)
-    return pages.join(written(read), "response_id")
+    """The keys of the responses that the complete ``fetches`` read, with their ``keep`` columns."""
+    return walked(answers, fetches.where("is_complete")).select(*RESPONSE_KEY, *keep)
 
 
 def quote_rows(pages: DataFrame, secid: str | None = None, keep: Sequence[str] = ()) -> DataFrame:

@@ -6,16 +6,14 @@ QUOTE_FIELDS = ("secid", "tradedate", *QUOTE_FIGURES)
 SECURITY_FIELDS = ("secid", "secname", "shortname", "isin", "listlevel")
 MACRO_FIELDS = ("period", "key_rate", "inflation_yoy", "target_inflation")
 
-_RESPONSE = "response_id bigint, fetched_at timestamp, error string, body string"
+RESPONSE_KEY = ["response_id", "fetched_at"]
+
+_RESPONSE_KEY = "response_id bigint, fetched_at timestamp"
+_RESPONSE = f"{_RESPONSE_KEY}, error string, body string"
 _PAGE = (
-    "response_id bigint, fetched_at timestamp, request_key string, page_start int, attempt int, "
-    "error string, body string"
+    f"{_RESPONSE_KEY}, request_key string, page_start int, attempt int, error string, body string"
 )
 _REQUEST = "request_id bigint, requested_at timestamp"
-_STORED_PRICE = (
-    "fund_ticker string, trade_date date, ingested_at timestamp, volume_rub decimal(16,2), "
-    "close_price decimal(12,4)"
-)
 
 
 def _raw(fields: tuple[str, ...]) -> str:
@@ -53,7 +51,13 @@ DERIVED_TABLES = {
         "index_return decimal(18,4), real_return decimal(18,4), alpha_vs_index decimal(18,4), "
         "key_rate decimal(5,2), total_monthly_volume_rub decimal(26,2)"
     ),
-    "clean_prices": _STORED_PRICE,
+    "loaded_price_pages": _RESPONSE_KEY,
+    "loaded_index_pages": _RESPONSE_KEY,
+    "loaded_macro_responses": _RESPONSE_KEY,
+    "clean_prices": (
+        "fund_ticker string, trade_date date, close_price decimal(12,4), "
+        "volume_rub decimal(16,2), ingested_at timestamp"
+    ),
     "month_ends": (
         "fund_ticker string, report_month date, month_end_price decimal(12,4), "
         "total_monthly_volume_rub decimal(26,2)"

@@ -5,13 +5,14 @@ from collections import Counter
 
 from fundgauge import api
 from fundgauge.sources.live_feed import Pace, fetch_histories
-from tests.support import day, fund, quote, rows, texts, write_tables
+from tests.support import fund, quote, rows, texts, write_tables
 
 
 def test_paging_and_retries(spark):
     calls = Counter()
 
-    def read_page(ticker, first, last, start):
+    def read_page(request, start):
+        ticker = request["fund_ticker"]
         calls[ticker, start] += 1
         if ticker == "down" and start == 100 or ticker == "flaky" and calls[ticker, start] == 1:
             raise TimeoutError("no answer")
@@ -22,10 +23,7 @@ def test_paging_and_retries(spark):
         return json.dumps([{}, {"history": list(range(length))[offset : offset + 100]}])
 
     tickers = ["0", "99", "100", "250", "flaky", "down", "stuck"]
-    wanted = spark.createDataFrame(
-        [(ticker, day("2024-01-01"), day("2024-06-17")) for ticker in tickers],
-        "fund_ticker string, from_date date, till_date date",
-    )
+    wanted = spark.createDataFrame([(ticker,) for ticker in tickers], "fund_ticker string")
     landed = rows(fetch_histories(wanted, read_page, Pace(3, page_pause=0, retry_pause=0)))
     answered = Counter(row["request_key"] for row in landed if row["error"] is None)
     assert answered == {"0": 1, "99": 1, "100": 2, "250": 3, "flaky": 2, "down": 1, "stuck": 1}
