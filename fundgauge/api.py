@@ -4,12 +4,14 @@ Those that write take an ``output_dir``: pass the data folder itself to update i
 trial run in a scratch folder.
 """
 
+from fundgauge.jobs.fetch import fetch_index, fetch_listing, fetch_macro, fetch_prices
 from fundgauge.jobs.ingest import (
     ingest_fund_prices,
     ingest_index_prices,
     ingest_macro,
     ingest_registry,
 )
+from fundgauge.jobs.journal import journal
 from fundgauge.jobs.maintenance import cast_rejects, compact_raw_prices, obsolete_folders
 from fundgauge.jobs.merge import mart_incremental_merge, staged_prices_upsert
 from fundgauge.jobs.publish import (
@@ -21,7 +23,7 @@ from fundgauge.jobs.publish import (
     stg_macro,
 )
 from fundgauge.jobs.refresh import daily_refresh
-from fundgauge.jobs.sync import fetch_prices, sync_prices
+from fundgauge.jobs.sync import sync_prices
 from fundgauge.models.anomalies import quote_anomaly_scores
 from fundgauge.models.forecasts import beat_inflation_model, turnover_forecast
 from fundgauge.models.splits import split_adjusted_returns, unit_splits
@@ -41,6 +43,7 @@ from fundgauge.plans.charts import (
     leader_curves,
     pair_correlations,
 )
+from fundgauge.plans.distortions import stale_funds, survivorship_bias, twin_funds
 from fundgauge.plans.estimates import (
     approx_active_funds,
     approx_heavy_tickers,
@@ -91,8 +94,12 @@ from fundgauge.plans.registry import (
     ticker_lineage,
 )
 from fundgauge.plans.requests import parse_ticker_list, refused_requests
-from fundgauge.plans.revisions import mart_as_known_at, price_revision_history
-from fundgauge.plans.risk import ewma_volatility, fund_beta, fund_risk, max_drawdown
+from fundgauge.plans.revisions import (
+    macro_revision_history,
+    mart_as_known_at,
+    price_revision_history,
+)
+from fundgauge.plans.risk import capture_ratios, ewma_volatility, fund_beta, fund_risk, max_drawdown
 from fundgauge.plans.single import benchmark, calculate, curves, search, series
 from fundgauge.streaming.calculator import stream_calculator
 from fundgauge.streaming.ingest import incremental_refresh, stream_ingest_prices
@@ -113,6 +120,7 @@ __all__ = [
     "calculate",
     "calculator_vs_benchmark",
     "calendar_year_returns",
+    "capture_ratios",
     "cast_rejects",
     "check_not_null",
     "check_relationships",
@@ -128,6 +136,9 @@ __all__ = [
     "ewma_volatility",
     "feed_health",
     "feed_reconciliation",
+    "fetch_index",
+    "fetch_listing",
+    "fetch_macro",
     "fetch_prices",
     "fund_beta",
     "fund_clusters",
@@ -144,10 +155,12 @@ __all__ = [
     "ingest_macro",
     "ingest_registry",
     "investment_calculator",
+    "journal",
     "json_block_rows",
     "leader_curves",
     "leader_follow_through",
     "list_funds",
+    "macro_revision_history",
     "market_breadth",
     "mart_as_known_at",
     "mart_incremental_merge",
@@ -180,6 +193,7 @@ __all__ = [
     "similar_funds",
     "split_adjusted_returns",
     "staged_prices_upsert",
+    "stale_funds",
     "stg_fund_info",
     "stg_fund_prices",
     "stg_index_prices",
@@ -189,6 +203,7 @@ __all__ = [
     "stream_latest_quotes",
     "stream_load_monitor",
     "stream_monthly_performance",
+    "survivorship_bias",
     "sync_plan",
     "sync_prices",
     "ticker_lineage",
@@ -196,5 +211,6 @@ __all__ = [
     "top_funds_by_request",
     "turnover_forecast",
     "turnover_rollup",
+    "twin_funds",
     "unit_splits",
 ]

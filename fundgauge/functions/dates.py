@@ -20,9 +20,9 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> Column:
     """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))")
 
 
 def utc_midnight(day: date) -> Column:
@@ -30,9 +30,13 @@ def utc_midnight(day: date) -> Column:
     return F.timestamp_seconds(F.lit(int(datetime.combine(day, time(), timezone.utc).timestamp())))
 
 
-def within(day: Column, first: Column, last: Column) -> Column:
-    """Whether a day lies between two inclusive bounds. A null bound is open."""
-    return (first.isNull() | (day >= first)) & (last.isNull() | (day <= last))
+def months_within(months: str, first: str, last: str) -> Column:
+    """The entries of an array whose ``report_month`` lies between two inclusive bounds.
+
+    A null bound is open.
+    """
+    is_outside = f"entry.report_month < {first} OR entry.report_month > {last}"
+    return F.expr(f"filter({months}, entry -> ({is_outside}) IS NOT TRUE)")
 
 
 def period_start_text(period: Column) -> Column:

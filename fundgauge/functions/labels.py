@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 NO_VALUE = "—"
 
 
-def percent_label(fraction: Column) -> Column:
+def percent_label(fraction: str) -> Column:
     """A decimal return as signed percent at one place, such as ``+1.3%``; a dash for null.
 
     The sign is that of the return itself, so a tiny loss reads ``-0.0%``.
     """
-    sign = F.when(fraction < 0, "-").otherwise("+")
-    size = F.round(F.abs(fraction) * 100, 1).cast("string")
-    return F.coalesce(F.concat(sign, size, F.lit("%")), F.lit(NO_VALUE))
+    sign = f"if({fraction} < 0, '-', '+')"
+    size = f"string(round(abs({fraction}) * 100, 1))"
+    return F.expr(f"coalesce({sign} || {size} || '%', '{NO_VALUE}')")
 
 
-def month_label(month: Column) -> Column:
+def month_label(month: str) -> Column:
     """A month as ``yyyy-MM``."""
-    return F.substring_index(month.cast("string"), "-", 2)
+    return F.expr(f"substring_index(string({month}), '-', 2)")

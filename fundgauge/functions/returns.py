@@ -7,83 +7,92 @@ half-way point is taken to lie on it: 1.005 * 1.01 gives 0.0151, as it does on p
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RETURN = "decimal(18,4)"
 PERCENT = "decimal(18,2)"
 
-_BASIS_POINT = Decimal("0.0001")
-
 # Relative error allowed for in a product of doubles: sixteen roundings, all in one direction.
-_PRODUCT_ERROR = 2.0**-49
+_PRODUCT_ERROR = "pow(2, -49)"
 
+# However large a value is, the allowance stays within this share of its last rounded digit.
+_MAX_ALLOWANCE = 0.01
 
-def simple_return(end: Column, start: Column) -> Column:
+
+def simple_return(end: str, start: str) -> Column:
     """The move from one decimal price to another, at four places; null from a price of zero."""
-    return F.try_divide(end - start, start).cast(RETURN)
+    return _as_return(f"try_divide(({end}) - ({start}), {start})")
 
 
-def monthly_inflation(yearly_percent: Column) -> Column:
+def monthly_inflation(yearly_percent: str) -> Column:
     """The monthly rate that compounds to a yearly percentage; null below -100."""
-    yearly_growth = 1 + yearly_percent.cast("double") / 100
-    return F.when(yearly_percent >= -100, F.pow(yearly_growth, 1 / 12) - 1).cast(RETURN)
+    yearly_growth = f"1 + double({yearly_percent}) / 100"
+    return _as_return(f"CASE WHEN {yearly_growth} >= 0 THEN pow({yearly_growth}, 1 / 12) - 1 END")
 
 
-def real_return(nominal: Column, inflation: Column) -> Column:
+def real_return(nominal: str, inflation: str) -> Column:
     """A return after inflation: (1 + nominal) / (1 + inflation) - 1, at four places."""
-    return F.try_divide(nominal - inflation, 1 + inflation).cast(RETURN)
+    return _as_return(f"try_divide(({nominal}) - ({inflation}), 1 + ({inflation}))")
 
 
-def excess_return(own: Column, benchmark: Column) -> Column:
+def excess_return(own: str, benchmark: str) -> Column:
     """The plain difference between a return and that of its benchmark."""
-    return (own - benchmark).cast(RETURN)
+    return _as_return(f"({own}) - ({benchmark})")
 
 
-def mean_return(total: Column, weight: Column) -> Column:
+def mean_return(total: str, weight: str) -> Column:
     """A decimal total over a positive weight, rounded exactly to four places; else null.
 
     Dividing two wide sums keeps only six places, and rounding those again can be off by one, so
     the quotient is taken in whole basis points.
     """
-    points = F.call_function("div", F.abs(total) * 20_000 + weight, weight * 2)
-    signed = F.when(total < 0, -points).otherwise(points)
-    return F.when(weight > 0, signed * _BASIS_POINT).cast(RETURN)
+    points = f"(abs({total}) * 20000 + ({weight})) DIV (({weight}) * 2)"
+    basis_point = f"if({total} < 0, -0.0001, 0.0001)"
+    return _as_return(f"CASE WHEN {weight} > 0 THEN ({points}) * {basis_point} END")
 
 
-def growth_factor(period_return: Column) -> Column:
+def growth_factor(period_return: str) -> Column:
     """One plus a return, as a double. A null return leaves the value unchanged."""
-    return F.coalesce((1 + period_return).cast("double"), F.lit(1.0))
+    return F.expr(f"coalesce(double(1 + ({period_return})), 1D)")
 
 
-def compound(factors: Column) -> Column:
+def compound(factors: str) -> Column:
     """The product of an array of growth factors, identical to the last bit in any order."""
-    return F.aggregate(F.sort_array(factors), F.lit(1.0), lambda growth, step: growth * step)
+    return F.expr(f"aggregate(sort_array({factors}), 1D, (growth, step) -> growth * step)")
 
 
-def comparable(growth: Column) -> Column:
+def comparable(growth: str) -> Column:
     """Growth without floating-point noise, so that 1.1 * 1.1 ties with 1.21 in a ranking."""
-    return F.round(growth, 14)
+    return F.expr(f"round({growth}, 14)")
 
 
-def cumulative_return(growth: Column) -> Column:
+def cumulative_return(growth: str) -> Column:
     """Compounded growth as a return at four places."""
-    return (_basis_points(growth) * _BASIS_POINT).try_cast(RETURN)
+    return F.expr(f"try_cast({_basis_points(growth)} * 0.0001 AS {RETURN})")
 
 
-def cumulative_percent(growth: Column) -> Column:
+def cumulative_percent(growth: str) -> Column:
     """Compounded growth as a gain in percent at two places."""
-    return (_basis_points(growth) * Decimal("0.01")).try_cast(PERCENT)
+    return F.expr(f"try_cast({_basis_points(growth)} * 0.01 AS {PERCENT})")
 
 
-def final_value(amount: Column, growth: Column) -> Column:
+def final_value(amount: str, growth: str) -> Column:
     """What an amount became, at two places, from the unrounded growth."""
-    return F.round(amount * growth * (1 + _PRODUCT_ERROR), 2)
+    value = f"({amount}) * ({growth})"
+    return F.expr(f"round({_with_allowance(value, f'abs({value})', places=2)}, 2)")
+
+
+def _as_return(formula: str) -> Column:
+    return F.expr(f"CAST({formula} AS {RETURN})")
+
+
+def _basis_points(growth: str) -> str:
+    gain = _with_allowance(f"({growth}) - 1", f"greatest(abs({growth}), 1D)", places=4)
+    return f"try_cast(rint(({gain}) * 10000) AS BIGINT)"
 
 
-def _basis_points(growth: Column) -> Column:
-    gain = growth - 1
-    slack = F.greatest(F.abs(growth), F.lit(1.0)) * _PRODUCT_ERROR
-    return F.rint((gain + F.signum(gain) * slack) * 10_000).try_cast("bigint")
+def _with_allowance(value: str, size: str, places: int) -> str:
+    """Move a value away from zero by the error that a product of the given size may carry."""
+    allowance = f"least({size} * {_PRODUCT_ERROR}, {_MAX_ALLOWANCE}E-{places})"
+    return f"{value} + sign({value}) * {allowance}"

@@ -13,12 +13,12 @@ _MAX_NEWTON_STEPS = 100
 _LAST_STEP = 1e-10
 
 
-def plan_balance(factors: Column) -> Column:
+def plan_balance(factors: str) -> Column:
     """The final balance, given the months' growth factors in date order."""
-    return F.aggregate(factors, F.lit(0.0), lambda balance, factor: (balance + 1) * factor)
+    return F.expr(f"aggregate({factors}, 0D, (balance, factor) -> (balance + 1) * factor)")
 
 
-def steady_log_growth(ages: Column, balance: Column) -> Column:
+def steady_log_growth(ages: str, balance: str) -> Column:
     """The x for which the sum of exp(age * x) over ``ages`` is ``balance``; null unless positive.
 
     ``ages`` are the instalments' ages in months, oldest first and ending in 1. The logarithm of

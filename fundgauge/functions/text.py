@@ -7,8 +7,6 @@ date.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +30,9 @@ _MODEST_NUMBER = _MANTISSA + r"[eE][+-]?0*[12]?\d *\z"
 _DOUBTFUL_CHARACTER = "[^ -9]"
 
 
-def is_filled(text: Column) -> Column:
+def is_filled(text: str) -> Column:
     """True if the text is neither null nor empty."""
-    return text.isNotNull() & (text != "")
+    return F.expr(f"{text} IS NOT NULL AND {text} != ''")
 
 
 def normalize_ticker(secid: Column | str) -> Column:
@@ -53,47 +51,53 @@ def ticker_entries(tickers: Column | str) -> Column:
     return F.array_remove(F.transform(entries, normalize_input), "")
 
 
-def read_date(text: Column) -> Column:
+def read_date(text: str) -> Column:
     """A real ``yyyy-MM-dd`` date; a following time of day is ignored."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_cast({text} AS DATE) END")
 
 
-def read_int(text: Column) -> Column:
+def read_int(text: str) -> Column:
     """Digits with an optional sign that fit 32 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS INT) END")
 
 
-def read_decimal(text: Column, decimal_type: str) -> Column:
+def read_decimal(text: str, decimal_type: str) -> Column:
     """A number that fits ``decimal_type`` once rounded half away from zero.
 
     Extreme exponents go through a double, as expanding ``1e-999999999`` would stall the task.
     """
-    is_safe = ~text.rlike(_DOUBTFUL_CHARACTER) | text.rlike(_MODEST_NUMBER)
-    through_double = text.try_cast("double").try_cast(decimal_type)
-    return F.when(is_safe, text.try_cast(decimal_type)).when(text.rlike(_NUMBER), through_double)
+    return F.expr(
+        f"""CASE
+            WHEN {text} NOT RLIKE r'{_DOUBTFUL_CHARACTER}' OR {text} RLIKE r'{_MODEST_NUMBER}'
+                THEN try_cast({text} AS {decimal_type})
+            WHEN {text} RLIKE r'{_NUMBER}'
+                THEN try_cast(try_cast({text} AS DOUBLE) AS {decimal_type})
+        END"""
+    )
 
 
-def read_price(text: Column) -> Column:
+def read_price(text: str) -> Column:
     """A price, at four places."""
     return read_decimal(text, PRICE)
 
 
-def read_money(text: Column) -> Column:
+def read_money(text: str) -> Column:
     """An amount of money, at two places."""
     return read_decimal(text, MONEY)
 
 
-def read_rate(text: Column) -> Column:
+def read_rate(text: str) -> Column:
     """A yearly rate in percent, at two places."""
     return read_decimal(text, RATE)
 
 
-def read_units(text: Column) -> Column:
+def read_units(text: str) -> Column:
     """A number of fund units, rounded to a whole number."""
     return read_decimal(text, "decimal(19,0)").try_cast("bigint")
 
 
-def read_double(text: Column) -> Column:
+def read_double(text: str) -> Column:
     """Any finite number."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) <= sys.float_info.max), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    is_finite = f"abs({number}) < double('inf')"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND {is_finite} THEN {number} END")

@@ -1,19 +1,23 @@
 """Load landed responses into the raw tables.
 
-Each load is one atomic change, so no fetch or report is ever half written. The responses it took
-are then noted in a ``loaded_`` table, and later loads leave them out.
+Each load is one atomic change, so no fetch or report is ever half written. A load first notes the
+responses it is about to take in a ``loaded_`` table, under the tag that its change will carry.
+The note counts only once that change exists, so wherever a run stops, the next one takes every
+response exactly once. What cannot be loaded is listed in a ``failed_`` table.
 """
 
 from __future__ import annotations
 
-import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundgauge.session import checkpointed, written
+from fundgauge.jobs.journal import record
+from fundgauge.operators.skew import lookup_join
+from fundgauge.session import checkpointed, run_together, written
 from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources import paging
 from fundgauge.sources.listings import FUND_KEYWORDS, fund_rows
@@ -21,15 +25,27 @@ from fundgauge.sources.macro_reports import decode_reports, macro_rows
 from fundgauge.sources.schemas import RESPONSE_KEY
 from fundgauge.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 # Older listings are decoded only if none of this many newest ones has a fund.
 RECENT_LISTINGS = 3
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A table of landed responses, its raw table, and the columns of what is loaded as a whole."""
+
+    source: str
+    target: str
+    unit: tuple[str, ...]
+
+
+PRICE_FEED = Feed("price_pages", "raw_fund_prices", paging.FETCH_KEY)
+INDEX_FEED = Feed("index_pages", "raw_index_prices", paging.FETCH_KEY)
+MACRO_FEED = Feed("macro_responses", "raw_macro", tuple(RESPONSE_KEY))
+
+
 @dataclass(frozen=True)
 class Load:
-    """The rows that a load appended, read back, and the fetches or responses that it left out."""
+    """The rows that a load appended and the fetches or responses it left out, both read back."""
 
     rows: DataFrame
     rows_written: int
@@ -42,47 +58,37 @@ def load_registry(warehouse: Warehouse, keywords: Sequence[str] = FUND_KEYWORDS)
 
     If no listing has one, the registry stays as it is and the result is 0.
     """
-    responses = warehouse.read("registry_responses")
-    listed_at = F.unix_micros("fetched_at").alias("listed_at")
-    recent = responses.select(listed_at).distinct().orderBy(F.desc("listed_at"))
-    newest = recent.take(RECENT_LISTINGS)
-    is_recent = F.col("fetched_at") >= F.timestamp_micros(F.lit(newest[-1][0] if newest else 0))
-    for candidates in (is_recent, ~is_recent):
-        funds = checkpointed(fund_rows(responses.where(candidates), keywords))
-        if not funds.isEmpty():
-            is_newest = F.col("ingested_at") == funds.agg(F.max("ingested_at")).scalar()
-            rows_written = warehouse.table("raw_fund_info").replace(funds.where(is_newest)).count()
-            logger.info("raw_fund_info: replaced with %d rows", rows_written)
-            return rows_written
-    logger.warning("raw_fund_info: no listing has a fund, so 0 rows were written")
-    return 0
+    funds = _newest_funds(warehouse.read("registry_responses"), keywords)
+    rows_written = 0 if funds is None else warehouse.table("raw_fund_info").replace(funds).count()
+    record(warehouse, "load", "raw_fund_info", funds is None, rows_written=rows_written)
+    return rows_written
 
 
-def load_quotes(warehouse: Warehouse, source: str, target: str, secid: str | None = None) -> Load:
-    """Append the records of every complete fetch in ``source`` to the raw table ``target``."""
-    pages = warehouse.read(source)
+def load_quotes(warehouse: Warehouse, feed: Feed, secid: str | None = None) -> Load:
+    """Append the records of every new complete fetch of a paged feed to its raw table."""
+    pages = _not_yet_loaded(warehouse, feed)
     answers = checkpointed(paging.page_answers(pages))
     fetches = paging.fetch_ends(answers)
-    return _load_new(
+    return _load(
         warehouse,
-        source,
-        target,
-        wanted=paging.responses_to_load(answers, fetches),
-        decode=lambda new: paging.quote_rows(pages.join(new, RESPONSE_KEY), secid),
-        failures=fetches.where("NOT is_complete").drop("is_complete"),
+        feed,
+        wanted=paging.responses_to_load(answers, fetches, keep=["request_key"]),
+        decode=lambda taken: paging.quote_rows(pages.join(taken, RESPONSE_KEY, "semi"), secid),
+        failures=fetches.where("NOT is_complete").selectExpr(
+            *paging.FETCH_KEY, "last_offset AS failed_page"
+        ),
     )
 
 
 def load_macro(warehouse: Warehouse) -> Load:
-    """Append the records of every acceptable macro report to the raw macro table."""
-    reports = checkpointed(decode_reports(warehouse.read("macro_responses")))
-    return _load_new(
+    """Append the records of every new acceptable macro report to the raw macro table."""
+    reports = checkpointed(decode_reports(_not_yet_loaded(warehouse, MACRO_FEED)))
+    return _load(
         warehouse,
-        "macro_responses",
-        "raw_macro",
-        wanted=reports.where(F.isnull("rejection")).select(RESPONSE_KEY),
-        decode=lambda new: macro_rows(reports.join(new, RESPONSE_KEY)),
-        failures=reports.where(F.isnotnull("rejection")).drop("records"),
+        MACRO_FEED,
+        wanted=reports.where("rejection IS NULL").select(RESPONSE_KEY),
+        decode=lambda _: macro_rows(reports),
+        failures=reports.where("rejection IS NOT NULL").drop("records"),
     )
 
 
@@ -98,7 +104,7 @@ def ingest_fund_prices(
 ) -> DataFrame:
     """Append every complete fetch of fund prices to the raw table; return the appended rows."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    return paging.figures_as_numbers(load_quotes(warehouse, "price_pages", "raw_fund_prices").rows)
+    return paging.figures_as_numbers(load_quotes(warehouse, PRICE_FEED).rows)
 
 
 def ingest_index_prices(
@@ -109,8 +115,7 @@ def ingest_index_prices(
 ) -> DataFrame:
     """Append every complete fetch of the index to the raw table; return the appended rows."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    load = load_quotes(warehouse, "index_pages", "raw_index_prices", secid=index_ticker)
-    return paging.figures_as_numbers(load.rows)
+    return paging.figures_as_numbers(load_quotes(warehouse, INDEX_FEED, index_ticker).rows)
 
 
 def ingest_macro(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,30 +123,60 @@ def ingest_macro(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return load_macro(Warehouse.for_job(spark, data_dir, output_dir)).rows
 
 
-def _load_new(
+def _newest_funds(responses: DataFrame, keywords: Sequence[str]) -> DataFrame | None:
+    listed_at = F.unix_micros("fetched_at").alias("listed_at")
+    recent = responses.select(listed_at).distinct().orderBy(F.desc("listed_at"))
+    newest = recent.take(RECENT_LISTINGS)
+    is_recent = F.col("fetched_at") >= F.timestamp_micros(F.lit(newest[-1][0] if newest else 0))
+    for candidates in (is_recent, ~is_recent):
+        funds = checkpointed(fund_rows(responses.where(candidates), keywords))
+        if not funds.isEmpty():
+            return funds.where(F.col("ingested_at") == funds.agg(F.max("ingested_at")).scalar())
+    return None
+
+
+def _not_yet_loaded(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The responses outside the units that finished loads took, so none is decoded twice.
+
+    They are picked by their keys alone. On an ordinary day those are few enough for Spark to
+    broadcast, and no body is shuffled.
+    """
+    responses = warehouse.read(feed.source)
+    notes = warehouse.table(f"loaded_{feed.source}")
+    finished = notes.tags() & warehouse.table(feed.target).tags()
+    if not finished:
+        return responses
+    taken = notes.read_tagged(finished).select(*feed.unit).distinct()
+    keys = responses.drop("error", "body")
+    new = lookup_join(keys, taken, feed.unit, spread_by=["response_id"], how="left_anti")
+    return responses.join(written(new.select(RESPONSE_KEY)), RESPONSE_KEY, "semi")
+
+
+def _load(
     warehouse: Warehouse,
-    source: str,
-    target: str,
+    feed: Feed,
     wanted: DataFrame,
     decode: Callable[[DataFrame], DataFrame],
     failures: DataFrame,
 ) -> Load:
-    loaded = warehouse.table(f"loaded_{source}")
-    new = written(wanted.join(loaded.read(), RESPONSE_KEY, "left_anti"))
-    # The tag covers a stop between these two changes: the rerun then makes only the second.
-    appended = warehouse.table(target).append(decode(new), tag=_fingerprint(new))
-    loaded.append(new)
-    load = Load(appended, appended.count(), failures, failures.count())
-    logger.log(
-        logging.WARNING if load.failure_count else logging.INFO,
-        "%s: appended %d rows; %d fetches failed or were rejected",
-        target,
-        load.rows_written,
-        load.failure_count,
+    def append_rows() -> tuple[DataFrame, int]:
+        tag = uuid.uuid4().hex
+        taken = warehouse.table(f"loaded_{feed.source}").append(wanted, tag)
+        appended = warehouse.table(feed.target).append(decode(taken), tag)
+        return appended, appended.count()
+
+    def list_failures() -> tuple[DataFrame, int]:
+        listed = warehouse.table(f"failed_{feed.source}").replace(failures)
+        return listed, listed.count()
+
+    appended, failed = run_together(warehouse.spark, append_rows, list_failures)
+    load = Load(*appended, *failed)
+    record(
+        warehouse,
+        "load",
+        feed.target,
+        needs_attention=load.failure_count > 0,
+        rows_written=load.rows_written,
+        failed_fetches=load.failure_count,
     )
     return load
-
-
-def _fingerprint(responses: DataFrame) -> str:
-    digest = F.hex(F.bit_xor(F.xxhash64(*RESPONSE_KEY)))
-    return responses.agg(F.concat_ws("-", F.count("*"), digest)).first()[0]

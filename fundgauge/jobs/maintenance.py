@@ -20,9 +20,9 @@ def compacted_prices(raw: DataFrame) -> DataFrame:
 
     A day without a usable price keeps a row so that the sync does not fetch it again.
     """
-    ranked = FUND_PRICES.typed(raw).withColumn("raw", F.struct(*raw_columns(raw)))
+    ranked = FUND_PRICES.typed(raw).withColumn("raw", F.struct(*map(F.expr, raw_columns(raw))))
     precedence = ["is_usable", *FUND_PRICES.precedence, "raw"]
-    kept = latest_per_key(ranked, FUND_PRICES.keys, precedence, F.isnotnull("trade_date"))
+    kept = latest_per_key(ranked, FUND_PRICES.keys, precedence, "trade_date IS NOT NULL")
     return kept.select("raw.*")
 
 
@@ -49,7 +49,7 @@ def compact_raw_prices(
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     raw = warehouse.read(FUND_PRICES.raw_table)
-    undated = raw.where(read_date(F.col("tradedate")).isNull())
+    undated = raw.where(read_date("tradedate").isNull())
     compacted = compacted_prices(spread_small_scan(raw, ["secid", "tradedate"]))
     kept, quarantined = run_together(
         spark,

@@ -10,6 +10,7 @@ between two tables is therefore completed by running it again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +19,25 @@ from pyspark.sql import functions as F
 from fundgauge.functions.dates import month_start, utc_date, utc_midnight
 from fundgauge.operators.latest import beside_stored, change_kind
 from fundgauge.plans import monthly
-from fundgauge.plans.monthly import FIGURES, MONTH_KEY, MONTHLY_TABLE, TURNOVER
+from fundgauge.plans.monthly import FIGURES, MONTH_KEY, MONTHLY_TABLE
 from fundgauge.plans.staging import FUND_PRICES, INDEX_PRICES, MACRO
 from fundgauge.session import checkpointed, written
 from fundgauge.settings import INDEX_TICKER, MONTHS_MERGED_SINCE, PRICES_MERGED_SINCE
+from fundgauge.sources.tables import Table
 from fundgauge.sources.warehouse import Warehouse
 
 
-def merge_prices(warehouse: Warehouse, typed_batch: DataFrame) -> DataFrame:
-    """Upsert the batch's winners that beat the stored rows, and return all of its winners.
+def merge_prices(warehouse: Warehouse, typed_batch: DataFrame) -> None:
+    """Upsert those winners of a batch into the clean prices that beat the stored rows.
 
     The staging rules decide, not the order of arrival, so batches may come twice or in any order.
     """
     table = warehouse.table("clean_prices")
-    if not table.exists():
-        return table.replace(FUND_PRICES.winners(typed_batch))
-    keys, precedence = list(FUND_PRICES.keys), FUND_PRICES.precedence
-    batch = written(FUND_PRICES.winners(typed_batch))
-    rivals = table.read().join(batch, keys, "left_semi")
-    beats_stored = F.struct(*precedence) > F.struct(*(f"stored.{name}" for name in precedence))
-    better = beside_stored(batch, rivals, keys).where(F.isnull("stored") | beats_stored)
-    table.upsert(better.drop("stored"))
-    return batch
+    batch = FUND_PRICES.winners(typed_batch)
+    if table.exists():
+        batch = written(batch)
+        batch = _improvements(batch, _stored_beside(table, batch, FUND_PRICES.keys))
+    table.upsert(batch)
 
 
 def merge_monthly(warehouse: Warehouse, typed_batch: DataFrame, market: DataFrame) -> DataFrame:
@@ -48,22 +46,25 @@ def merge_monthly(warehouse: Warehouse, typed_batch: DataFrame, market: DataFram
     Returns the rows that changed, with their ``change_kind`` and the struct ``stored`` of their
     earlier figures. ``market`` is used several times and should be cheap to read.
     """
-    touched_ends = _merge_month_ends(warehouse, merge_prices(warehouse, typed_batch))
+    touched = monthly.month_ends(_merge_whole_months(warehouse.table("clean_prices"), typed_batch))
+    touched = warehouse.table("month_ends").upsert(touched.drop("month_end_date", "trading_days"))
+
     ends, stored = warehouse.read("month_ends"), warehouse.read(MONTHLY_TABLE)
     if warehouse.table("market_months").exists():
         # A month end also feeds the fund's next month present, so a fund is relinked as a whole.
         revised = _revised_months(warehouse.read("market_months"), market)
         in_revised = ends.join(F.broadcast(revised), "report_month", "left_semi")
-        funds = written(in_revised.unionByName(touched_ends).select("fund_ticker").distinct())
+        funds = written(in_revised.unionByName(touched).select("fund_ticker").distinct())
         ends, stored = (rows.join(funds, "fund_ticker", "left_semi") for rows in (ends, stored))
-    changes = checkpointed(
-        beside_stored(monthly.performance(ends, market), stored, MONTH_KEY)
-        .withColumn("change_kind", change_kind(FIGURES))
-        .where("change_kind != 'unchanged'")
-    )
-    warehouse.table(MONTHLY_TABLE).upsert(changes.select(*MONTH_KEY, *FIGURES))
+
+    def compared(rows: DataFrame) -> DataFrame:
+        kind = change_kind(FIGURES)
+        return beside_stored(rows, stored, MONTH_KEY).withColumn("change_kind", kind)
+
+    changes = compared(monthly.performance(ends, market)).where("change_kind != 'unchanged'")
+    upserted = warehouse.table(MONTHLY_TABLE).upsert(changes.select(*MONTH_KEY, *FIGURES))
     warehouse.table("market_months").replace(market)
-    return changes
+    return compared(upserted)
 
 
 def staged_prices_upsert(
@@ -86,7 +87,7 @@ def staged_prices_upsert(
         merge_prices(warehouse, typed.where(~is_new))
     before = table.read()
 
-    load_months = raw.where(is_new).select(month_start(utc_date(loaded))).distinct()
+    load_months = raw.where(is_new).select(month_start(utc_date("ingested_at"))).distinct()
     for (month,) in sorted(load_months.collect()):
         next_month = (month + timedelta(days=31)).replace(day=1)
         in_month = (loaded >= utc_midnight(month)) & (loaded < utc_midnight(next_month))
@@ -129,14 +130,31 @@ def mart_incremental_merge(
     )
 
 
-def _merge_month_ends(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """Sum up again, from the clean prices, the fund months that a batch touched; return them."""
-    table = warehouse.table("month_ends")
-    month = month_start("trade_date")
-    days = warehouse.read("clean_prices").withColumn("report_month", month)
-    if table.exists():
-        days = days.join(batch.withColumn("report_month", month), list(MONTH_KEY), "left_semi")
-    return table.upsert(monthly.month_ends(days).select(*MONTH_KEY, "month_end_price", TURNOVER))
+def _merge_whole_months(table: Table, typed_batch: DataFrame) -> DataFrame:
+    """As :func:`merge_prices`; also returns all days of the touched months, from the same scan."""
+    batch = FUND_PRICES.winners(typed_batch)
+    if not table.exists():
+        return table.upsert(batch)
+    batch = written(batch)
+    stored = written(_stored_beside(table, batch, MONTH_KEY))
+    improved = table.upsert(_improvements(batch, stored))
+    return stored.join(improved, list(FUND_PRICES.keys), "left_anti").unionByName(improved)
+
+
+def _stored_beside(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The clean prices of a batch's fund days or fund months. Only their years are read."""
+    years = [year for (year,) in batch.select(F.year("trade_date")).distinct().collect()]
+    month = {"report_month": month_start("trade_date")}
+    stored = table.read(years).withColumns(month)
+    return stored.join(batch.withColumns(month), list(keys), "left_semi").drop(*month)
+
+
+def _improvements(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winners of a batch that are new or beat the stored row of their day."""
+    precedence = FUND_PRICES.precedence
+    beats_stored = F.struct(*precedence) > F.struct(*(f"stored.{name}" for name in precedence))
+    rivals = beside_stored(batch, stored, FUND_PRICES.keys)
+    return rivals.where(F.isnull("stored") | beats_stored).drop("stored")
 
 
 def _revised_months(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fundgauge.jobs.journal import record
 from fundgauge.plans.monthly import MONTHLY_TABLE, market_months, monthly_table
 from fundgauge.plans.quality import staged_checks
 from fundgauge.plans.staging import FUND_INFO, FUND_PRICES, INDEX_PRICES, MACRO, STAGINGS, Staging
 from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
+_MONTHLY_INPUTS = (FUND_PRICES, INDEX_PRICES, MACRO)
 
 
 class UnreadableTextError(ValueError):
@@ -25,22 +26,20 @@ class _WatchedStaging:
     """Staged rows that count the raw rows set aside while they are being computed."""
 
     def __init__(self, warehouse: Warehouse, staging: Staging) -> None:
-        self._name = staging.raw_table
+        self._warehouse, self._name = warehouse, staging.raw_table
         self._typed = staging.read_typed(warehouse)
         self._seen = Observation()
         watched = self._typed.observe(self._seen, F.count_if("is_unreadable").alias("unreadable"))
-        self.rows = staging.winners(watched).drop("ingested_at")
+        self.rows = staging.staged(watched)
 
-    def report(self) -> int:
-        """Log and return the count, once an action has run on ``rows``."""
+    def report(self) -> None:
+        """Add the count to the journal, once an action has run on ``rows``."""
         try:
             count = self._seen.get["unreadable"]
         except (Py4JJavaError, KeyError):
             # Spark discards the metrics of a branch that it finds to be empty or needless.
             count = self._typed.where("is_unreadable").count()
-        level = logging.WARNING if count else logging.INFO
-        logger.log(level, "%s: set aside %d unreadable rows", self._name, count)
-        return count
+        record(self._warehouse, "stage", self._name, count > 0, unreadable_rows=count)
 
 
 def create_staged_views(warehouse: Warehouse) -> None:
@@ -59,7 +58,7 @@ def require_readable(warehouse: Warehouse, staging: Staging) -> None:
 
 
 def publish_staged(warehouse: Warehouse, staging: Staging) -> DataFrame:
-    """Write one staged table, log the rows set aside and return the table read back."""
+    """Write one staged table, report the rows set aside and return the table read back."""
     staged = _WatchedStaging(warehouse, staging)
     published = warehouse.table(staging.name).replace(staged.rows)
     staged.report()
@@ -67,31 +66,40 @@ def publish_staged(warehouse: Warehouse, staging: Staging) -> DataFrame:
 
 
 def publish_monthly(
+    warehouse: Warehouse, staged: Mapping[Staging, DataFrame], index_ticker: str = INDEX_TICKER
+) -> DataFrame:
+    """Write the monthly table of some staged tables and return it read back.
+
+    Readers see the previous table until the new one is complete.
+    """
+    market = market_months(staged[INDEX_PRICES], staged[MACRO], index_ticker)
+    return warehouse.table(MONTHLY_TABLE).replace(monthly_table(staged[FUND_PRICES], market))
+
+
+def rebuild_monthly(
     warehouse: Warehouse, index_ticker: str = INDEX_TICKER, strict: bool = False
 ) -> DataFrame:
-    """Rebuild the monthly table in full and return it read back.
+    """:func:`publish_monthly` in a single pass over the raw tables, without storing staged rows.
 
-    Readers see the previous table until the new one is complete. Unreadable rows are set aside
-    and logged; with ``strict`` they fail the build instead.
+    Unreadable rows are set aside and reported; with ``strict`` they fail the build instead.
     """
-    inputs = (FUND_PRICES, INDEX_PRICES, MACRO)
     if strict:
-        for staging in inputs:
+        for staging in _MONTHLY_INPUTS:
             require_readable(warehouse, staging)
-    prices, index, macro = (_WatchedStaging(warehouse, staging) for staging in inputs)
-    monthly = monthly_table(prices.rows, market_months(index.rows, macro.rows, index_ticker))
-    published = warehouse.table(MONTHLY_TABLE).replace(monthly)
-    for staged in (prices, index, macro):
+    watched = {staging: _WatchedStaging(warehouse, staging) for staging in _MONTHLY_INPUTS}
+    published = publish_monthly(warehouse, {s: watched[s].rows for s in watched}, index_ticker)
+    for staged in watched.values():
         staged.report()
     return published
 
 
-def publish_checks(warehouse: Warehouse) -> DataFrame:
-    """Write the outcome of every data check, log the failed ones and return the report."""
-    funds, prices, macro = (staging.read(warehouse) for staging in (FUND_INFO, FUND_PRICES, MACRO))
-    report = warehouse.table("quality_report").replace(staged_checks(funds, prices, macro))
-    for check in report.where("NOT passed").drop("passed").collect():
-        logger.warning("%s.%s fails the %s check %d times", *check)
+def publish_checks(warehouse: Warehouse, staged: Mapping[Staging, DataFrame]) -> DataFrame:
+    """Write the outcome of every check of some staged tables, and signal the failed ones."""
+    checks = staged_checks(staged[FUND_INFO], staged[FUND_PRICES], staged[MACRO])
+    report = warehouse.table("quality_report").replace(checks)
+    name = F.concat_ws(".", "table_name", "column_name", "check_name")
+    failed = dict(report.where("NOT passed").select(name, "failures").collect())
+    record(warehouse, "check", "quality_report", bool(failed), failed_checks=len(failed), **failed)
     return report
 
 
@@ -127,9 +135,11 @@ def monthly_performance(
     """Publish each fund's monthly returns and turnover, and offer the staged tables as views."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     create_staged_views(warehouse)
-    return publish_monthly(warehouse, index_ticker, strict)
+    return rebuild_monthly(warehouse, index_ticker, strict)
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the eight data checks on the staged tables and publish the failures of each."""
-    return publish_checks(Warehouse.for_job(spark, data_dir, output_dir))
+    warehouse = Warehouse.for_job(spark, data_dir, output_dir)
+    checked = (FUND_INFO, FUND_PRICES, MACRO)
+    return publish_checks(warehouse, {staging: staging.read(warehouse) for staging in checked})

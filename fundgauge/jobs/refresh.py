@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundgauge.jobs.ingest import load_macro, load_quotes, load_registry
-from fundgauge.jobs.publish import publish_checks, publish_monthly
+from fundgauge.jobs.ingest import INDEX_FEED, load_macro, load_quotes, load_registry
+from fundgauge.jobs.publish import publish_checks, publish_monthly, publish_staged
 from fundgauge.jobs.sync import run_sync
+from fundgauge.plans.staging import STAGINGS
 from fundgauge.session import run_together
 from fundgauge.settings import AS_OF, BACKFILL_START, INDEX_TICKER
 from fundgauge.sources.warehouse import Warehouse
@@ -25,8 +27,9 @@ def daily_refresh(
     """Load all four feeds, publish the monthly table, check the data, and return that table.
 
     Prices are planned on the new registry, so a newly listed fund is backfilled and a delisted one
-    keeps its history. Failed tickers, fetches and checks are logged and do not hold back
-    publication. Every step is atomic and repeatable: after a stop, run the job again.
+    keeps its history. The staged tables are stored, so the raw rows are cleaned once for both the
+    monthly table and the checks. Failed tickers, fetches and checks go into the journal and do not
+    hold back publication. Every step is atomic and repeatable: after a stop, run the job again.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
 
@@ -37,9 +40,11 @@ def daily_refresh(
     run_together(
         spark,
         load_funds,
-        lambda: load_quotes(warehouse, "index_pages", "raw_index_prices", secid=index_ticker),
+        lambda: load_quotes(warehouse, INDEX_FEED, index_ticker),
         lambda: load_macro(warehouse),
     )
-    published = publish_monthly(warehouse, index_ticker)
-    publish_checks(warehouse)
+    tables = run_together(spark, *(partial(publish_staged, warehouse, s) for s in STAGINGS))
+    staged = dict(zip(STAGINGS, tables))
+    published = publish_monthly(warehouse, staged, index_ticker)
+    publish_checks(warehouse, staged)
     return published

@@ -1,11 +1,6 @@
-SELECT report_month, inflation_value AS inflation_rate, key_value AS key_rate,
-       target_value AS target_inflation
-FROM typed_macro t
-WHERE report_month IS NOT NULL
-  AND (t.inflation_yoy IS NULL OR inflation_value IS NOT NULL)
-  AND (t.key_rate IS NULL OR key_value IS NOT NULL)
-  AND (t.target_inflation IS NULL OR target_value IS NOT NULL)
+SELECT report_month, inflation_rate, key_rate, target_inflation
+FROM usable_macro
 QUALIFY row_number() OVER (
     PARTITION BY report_month
-    ORDER BY ingested_at DESC, inflation_value DESC NULLS LAST, key_value DESC NULLS LAST,
-             target_value DESC NULLS LAST) = 1
+    ORDER BY ingested_at DESC, inflation_rate DESC NULLS LAST, key_rate DESC NULLS LAST,
+             target_inflation DESC NULLS LAST) = 1

@@ -6,38 +6,26 @@ day, so it can be repeated or restarted at any time.
 
 from __future__ import annotations
 
-import logging
-import time
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundgauge.functions.text import normalize_ticker, read_date
+from fundgauge.jobs.journal import record
 from fundgauge.plans.feeds import plan_sync
 from fundgauge.session import checkpointed, written
 from fundgauge.settings import AS_OF, BACKFILL_START
 from fundgauge.sources import paging
-from fundgauge.sources.live_feed import Pace, PageReader, fetch_histories, url_reader
 from fundgauge.sources.schemas import QUOTE_FIELDS, RESPONSE_KEY
 from fundgauge.sources.tables import Table
 from fundgauge.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
 
-
-def land_pages(
-    warehouse: Warehouse, plan: DataFrame, read_page: PageReader, pace: Pace
-) -> DataFrame:
-    """Fetch every planned range and add the responses to ``price_pages``; return them read back."""
-    pages = warehouse.table("price_pages")
-    first_id = pages.read().agg(F.coalesce(F.max("response_id") + 1, F.lit(0))).first()[0]
-    responses = fetch_histories(plan.where("needs_request"), read_page, pace).select(
-        (F.monotonically_increasing_id() + first_id).alias("response_id"),
-        F.timestamp_micros(F.lit(time.time_ns() // 1_000)).alias("fetched_at"),
-        "*",
-    )
-    return pages.append(responses)
+def current_plan(warehouse: Warehouse, today: date, backfill_start: date) -> DataFrame:
+    """The sync plan for the registry and the prices as they are stored now."""
+    raw_info, raw_prices = warehouse.read("raw_fund_info"), warehouse.read("raw_fund_prices")
+    return plan_sync(raw_info, raw_prices, today, backfill_start)
 
 
 def run_sync(
@@ -50,33 +38,34 @@ def run_sync(
     """
     pages = warehouse.read("price_pages")
     newest = pages.groupBy("request_key").agg(F.max("fetched_at").alias("fetched_at"))
-    asked = _plan(warehouse, today, backfill_start).withColumn("request_key", F.col("fund_ticker"))
-    planned = checkpointed(asked.join(newest, "request_key", "left"))
+    planned = checkpointed(
+        current_plan(warehouse, today, backfill_start)
+        .withColumn("request_key", F.col("fund_ticker"))
+        .join(newest, "request_key", "left")
+    )
 
-    # As a literal, this bound lets the scan skip the bodies that landed for earlier syncs.
-    since = planned.where("needs_request").agg(F.unix_micros(F.min("fetched_at"))).first()[0]
-    pages = pages.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(since).cast("bigint")))
+    # As a literal, this bound lets the scans skip what landed and was loaded for earlier syncs.
+    earliest = planned.where("needs_request").agg(F.unix_micros(F.min("fetched_at"))).first()[0]
+    since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
+    pages = pages.where(F.col("fetched_at") >= since)
     answers = checkpointed(paging.page_answers(pages))
     plan = planned.join(paging.fetch_ends(answers), list(paging.FETCH_KEY), "left")
     wanted = ["fund_ticker", "from_date", "till_date"]
     read = written(paging.responses_to_load(answers, plan.where("needs_request"), keep=wanted))
     quotes = (
         paging.quote_rows(pages.join(read, RESPONSE_KEY), keep=wanted)
-        .withColumn("day", read_date(F.col("tradedate")))
+        .withColumn("day", read_date("tradedate"))
         .where("day BETWEEN from_date AND till_date")
     )
 
     prices = warehouse.table("raw_fund_prices")
-    fresh = _not_yet_appended(checkpointed(quotes), prices.without_seed())
+    fresh = _not_yet_appended(checkpointed(quotes), prices.without_seed(), since)
     outcomes = _outcomes(plan, fresh)
     totals = summarize_sync(outcomes).first()
     if totals.rows_loaded:
         prices.append(fresh.select(*QUOTE_FIELDS, "ingested_at"))
-    logger.log(
-        logging.INFO if totals.tickers_succeeded == totals.tickers else logging.WARNING,
-        "price sync: %d of %d tickers succeeded, %d rows loaded",
-        *totals,
-    )
+    has_failures = totals.tickers_succeeded < totals.tickers
+    record(warehouse, "sync", "raw_fund_prices", has_failures, **totals.asDict())
     return outcomes
 
 
@@ -100,27 +89,7 @@ def sync_prices(
     return run_sync(Warehouse.for_job(spark, data_dir, output_dir), today, backfill_start)
 
 
-def fetch_prices(
-    spark: SparkSession,
-    data_dir: str,
-    url_template: str,
-    output_dir: str | None = None,
-    today: date = AS_OF,
-    backfill_start: date = BACKFILL_START,
-    connections: int = Pace.connections,
-) -> DataFrame:
-    """Fetch all planned price histories from a paged service and land them for the next sync."""
-    warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    plan = _plan(warehouse, today, backfill_start)
-    return land_pages(warehouse, plan, url_reader(url_template), Pace(connections))
-
-
-def _plan(warehouse: Warehouse, today: date, backfill_start: date) -> DataFrame:
-    raw_info, raw_prices = warehouse.read("raw_fund_info"), warehouse.read("raw_fund_prices")
-    return plan_sync(raw_info, raw_prices, today, backfill_start)
-
-
-def _not_yet_appended(quotes: DataFrame, prices: Table) -> DataFrame:
+def _not_yet_appended(quotes: DataFrame, prices: Table, since: Column) -> DataFrame:
     """Drop what an earlier run took from the same fetch under another fund's ticker.
 
     Such rows do not move the bookmark of the fund that was asked for, so they are planned again.
@@ -130,7 +99,8 @@ def _not_yet_appended(quotes: DataFrame, prices: Table) -> DataFrame:
     foreign = quotes.where(is_foreign)
     if not prices.exists() or foreign.isEmpty():
         return quotes
-    unseen = foreign.join(prices.read().select(*identity).distinct(), identity, "left_anti")
+    appended = prices.read().where(F.col("ingested_at") >= since).select(*identity).distinct()
+    unseen = foreign.join(appended, identity, "left_anti")
     return quotes.where(~is_foreign).unionByName(checkpointed(unseen))
 
 

@@ -76,9 +76,8 @@ def restate_months(quotes: DataFrame) -> DataFrame:
         F.count("split_ratio").alias("split_count"),
         F.coalesce(F.product("split_ratio"), F.lit(1.0)).alias("split_ratio"),
     )
-    close, before = F.col("close"), F.col("before")
-    nominal = simple_return(close, before)
-    growth = F.try_divide(close.cast("double") * F.col("split_ratio"), before.cast("double"))
+    nominal = simple_return("close", "before")
+    growth = "try_divide(double(close) * split_ratio, double(before))"
     adjusted = F.when(F.col("split_count") == 0, nominal).otherwise(cumulative_return(growth))
     return months.withColumn("before", previous("close")).select(
         "fund_ticker",

@@ -12,7 +12,7 @@ def latest_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     precedence: Sequence[str],
-    eligible: Column | None = None,
+    eligible: str = "true",
     **measures: Column,
 ) -> DataFrame:
     """Keep, for each key, the greatest ``precedence`` columns, compared in order, null lowest.
@@ -21,16 +21,15 @@ def latest_per_key(
     is an aggregate and not a window, so each task sends one row per key into the shuffle however
     often the key was reloaded.
 
-    Only ``eligible`` rows compete. Filtering beforehand gives the same result, but Spark would
-    push that filter below the projection and parse each text column a second time.
+    Only rows that meet the SQL condition ``eligible`` compete. Filtering beforehand gives the same
+    result, but Spark would push that filter below the projection and parse each text twice.
     """
-    eligible = F.lit(True) if eligible is None else eligible
     # Spark sorts to take the maximum of a struct. A leading hash settles nearly every comparison
     # of a compound key by its first eight bytes, which halves the cost of that sort.
     leading = [F.xxhash64(*keys)] if len(keys) > 1 else []
     winners = rows.groupBy(*leading, *keys).agg(
-        F.max(F.when(eligible, F.struct(*precedence))).alias("_winner"),
-        F.bool_or(eligible).alias("_has_winner"),
+        F.expr(f"max(CASE WHEN {eligible} THEN struct({', '.join(precedence)}) END) AS _winner"),
+        F.expr(f"bool_or({eligible}) AS _has_winner"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
     return winners.where("_has_winner").select(*keys, "_winner.*", *measures)

@@ -39,25 +39,33 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    key_hash = F.xxhash64(*keys)
+    key_hash = f"xxhash64({', '.join(keys)})"
     hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_hash"))
-        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
+        rows.groupBy(F.expr(f"{key_hash} AS _hash"))
+        .agg(F.expr(f"least(ceil(count(*) / {rows_per_slice}), {MAX_SLICES}) AS _slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_hash")
         .limit(MAX_HOT_KEYS)
     )
-    is_hot = key_hash == F.col("_hash")
-    slices = F.coalesce("_slices", F.lit(1))
-    sliced = rows.join(hot_keys, is_hot, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_slice")
+    is_hot, slices = F.expr(f"{key_hash} = _hash"), "coalesce(_slices, 1)"
+    sliced = rows.join(hot_keys, is_hot, "left").selectExpr(
+        *rows.columns, f"pmod(xxhash64({', '.join(spread_by)}), {slices}) AS _slice"
     )
-    repeated = lookup.join(hot_keys, is_hot, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
+    repeated = lookup.join(hot_keys, is_hot, "left").selectExpr(
+        *lookup.columns, f"explode(sequence(0, {slices} - 1)) AS _slice"
     )
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
+def spread_for_unpacking(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to be exploded into many more.
+
+    The number of partitions is stated, since adaptive execution would merge them by the size of
+    the packed rows and leave a few tasks to do all the unpacking.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def spread_small_scan(
     rows: DataFrame, by: Sequence[str], task_bytes: int = MIN_TASK_BYTES
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundgauge.functions.dates import month_number
+from fundgauge.functions.dates import month_number, months_within
 from fundgauge.functions.labels import percent_label
 from fundgauge.functions.returns import compound, cumulative_return, final_value, growth_factor
 from fundgauge.functions.savings import plan_balance, steady_log_growth
@@ -54,7 +54,7 @@ def compare_with_benchmarks(requests: DataFrame, monthly: DataFrame) -> DataFram
     """Each answerable investment's value in the fund, in the index and on deposit, unrounded."""
     histories = growth_histories(
         monthly,
-        F.when(F.isnotnull("index_return"), growth_factor(F.col("index_return"))).alias("index"),
+        F.when(F.isnotnull("index_return"), growth_factor("index_return")).alias("index"),
         (1 + F.col("key_rate").cast("double") / 1200).alias("deposit"),
     )
     known = _answerable(requests, histories).withColumns(
@@ -64,9 +64,9 @@ def compare_with_benchmarks(requests: DataFrame, monthly: DataFrame) -> DataFram
     return known.select(
         "request_id",
         "months_count",
-        (amount * compound(F.col("months.nominal"))).alias("fund_value"),
-        (amount * compound(F.col("index"))).alias("index_value"),
-        (amount * compound(F.col("deposit"))).alias("deposit_value"),
+        (amount * compound("months.nominal")).alias("fund_value"),
+        (amount * compound("index")).alias("index_value"),
+        (amount * compound("deposit")).alias("deposit_value"),
         F.size("index").cast("bigint").alias("index_months"),
         F.size("deposit").cast("bigint").alias("deposit_months"),
     )
@@ -77,7 +77,7 @@ def plan_instalments(requests: DataFrame, monthly: DataFrame) -> DataFrame:
     instalment = F.col("amount") / F.col("months_count")
     return (
         _answerable(requests, growth_histories(monthly))
-        .withColumn("unit_balance", plan_balance(F.col("months.nominal")))
+        .withColumn("unit_balance", plan_balance("months.nominal"))
         .withColumns({"instalment": instalment, "plan_value": instalment * F.col("unit_balance")})
     )
 
@@ -105,7 +105,7 @@ def calculator_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def savings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each requested lump sum with paying the same amount in monthly instalments."""
     plans = plan_instalments(_load_requests(spark, data_dir), load_returns(spark, data_dir))
-    lump_sum = F.col("amount") * compound(F.col("months.nominal"))
+    lump_sum = F.col("amount") * compound("months.nominal")
     return plans.select(
         "request_id", "months_count", "instalment", "plan_value", lump_sum.alias("lump_sum_value")
     )
@@ -117,7 +117,7 @@ def savings_plan_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     last_month = month_number(F.element_at("months", -1)["report_month"])
     ages = F.transform("months.report_month", lambda month: last_month - month_number(month) + 1)
     solved = plans.withColumn("ages", ages).withColumn(
-        "log_growth", steady_log_growth(F.col("ages"), F.col("unit_balance"))
+        "log_growth", steady_log_growth("ages", "unit_balance")
     )
     return solved.select(
         "request_id",
@@ -152,7 +152,7 @@ def fund_fact_sheets(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
         "last_close",
         "months_count",
         *_RESULTS,
-        percent_label(F.col("cumulative_real")).alias("real_label"),
+        percent_label("cumulative_real").alias("real_label"),
     )
 
 
@@ -161,8 +161,7 @@ def _load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _months_in_period() -> Column:
-    first, last = F.col("from_date"), F.col("to_date")
-    return F.filter("history", lambda month: month["report_month"].between(first, last))
+    return months_within("history", "from_date", "to_date")
 
 
 def _with_months(checked: DataFrame, histories: DataFrame, how: str) -> DataFrame:
@@ -182,16 +181,15 @@ def _with_results(investments: DataFrame) -> DataFrame:
     compounded = investments.withColumns(
         {
             "months_count": count,
-            "nominal_growth": F.when(count > 0, compound(F.col("months.nominal"))),
-            "real_growth": F.when(count > 0, compound(F.col("months.real"))),
+            "nominal_growth": F.when(count > 0, compound("months.nominal")),
+            "real_growth": F.when(count > 0, compound("months.real")),
         }
     )
-    amount, nominal, real = F.col("amount"), F.col("nominal_growth"), F.col("real_growth")
     return compounded.withColumns(
         {
-            "cumulative_nominal": cumulative_return(nominal),
-            "cumulative_real": cumulative_return(real),
-            "nominal_final_value": final_value(amount, nominal),
-            "real_final_value": final_value(amount, real),
+            "cumulative_nominal": cumulative_return("nominal_growth"),
+            "cumulative_real": cumulative_return("real_growth"),
+            "nominal_final_value": final_value("amount", "nominal_growth"),
+            "real_final_value": final_value("amount", "real_growth"),
         }
     )

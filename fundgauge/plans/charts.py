@@ -12,11 +12,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundgauge.functions.dates import within
+from fundgauge.functions.dates import months_within
 from fundgauge.functions.labels import month_label
 from fundgauge.functions.returns import cumulative_percent, growth_factor, mean_return
 from fundgauge.functions.statistics import correlation
-from fundgauge.operators.skew import lookup_join
+from fundgauge.operators.skew import lookup_join, spread_for_unpacking
 from fundgauge.plans import requests
 from fundgauge.plans.monthly import (
     fund_histories,
@@ -86,7 +86,8 @@ def growth_curves(
     """
     fund_line = _line("fund", F.col("fund_ticker"), "history", "nominal")
     charts = (
-        members.groupBy(chart)
+        spread_for_unpacking(members, [chart])
+        .groupBy(chart)
         .agg(
             F.collect_list(fund_line).alias("funds"),
             *(F.first(option).alias(option) for option in _CHART_OPTIONS),
@@ -118,7 +119,7 @@ def growth_curves(
     series = [chart, "series_kind", "series"]
     growth = F.product(F.coalesce(step, F.lit(1.0))).over(months_so_far(*series))
     return points.select(*series, "report_month", growth.alias("growth")).select(
-        *series, "report_month", cumulative_percent(F.col("growth")).alias("cumulative_pct")
+        *series, "report_month", cumulative_percent("growth").alias("cumulative_pct")
     )
 
 
@@ -126,17 +127,17 @@ def basket_growth(charts: DataFrame, monthly: DataFrame) -> DataFrame:
     """The mean return of each chart's funds in every month, and its running growth."""
     members = chart_members(charts, fund_histories(monthly, "nominal_return"))
     months = (
-        members.repartition("request_id")
+        spread_for_unpacking(members, ["request_id"])
         .select("request_id", F.inline("history"))
         .groupBy("request_id", "report_month")
         .agg(
             F.count("*").alias("member_count"),
-            mean_return(F.sum("nominal_return"), F.count("*")).alias("basket_return"),
+            mean_return("sum(nominal_return)", "count(*)").alias("basket_return"),
         )
     )
-    growth = F.product(growth_factor(F.col("basket_return"))).over(months_so_far("request_id"))
+    growth = F.product(growth_factor("basket_return")).over(months_so_far("request_id"))
     return months.withColumn("growth", growth).select(
-        *months.columns, cumulative_percent(F.col("growth")).alias("cumulative_pct")
+        *months.columns, cumulative_percent("growth").alias("cumulative_pct")
     )
 
 
@@ -221,7 +222,7 @@ def leader_curves(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Da
         "series_kind",
         "series",
         "report_month",
-        month_label(F.col("report_month")).alias("month_label"),
+        month_label("report_month").alias("month_label"),
         "cumulative_pct",
     )
 
@@ -242,8 +243,7 @@ def _load_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_period(months: str) -> Column:
-    first, last = F.col("from_date"), F.col("to_date")
-    return F.filter(months, lambda month: within(month["report_month"], first, last))
+    return months_within(months, "from_date", "to_date")
 
 
 def _packed(months: DataFrame) -> Column:
@@ -254,8 +254,8 @@ def _packed(months: DataFrame) -> Column:
 def _benchmark_factors(benchmark: DataFrame) -> DataFrame:
     return benchmark.select(
         "report_month",
-        growth_factor(F.col("index_return")).alias("index"),
-        growth_factor(F.col("monthly_inflation")).alias("inflation"),
+        growth_factor("index_return").alias("index"),
+        growth_factor("monthly_inflation").alias("inflation"),
     )
 
 

@@ -14,7 +14,7 @@ from fundgauge.plans.staging import FUND_PRICES
 from fundgauge.session import checkpointed, written
 from fundgauge.settings import AS_OF, BACKFILL_START
 from fundgauge.sources import paging
-from fundgauge.sources.json_blocks import block_records, with_block
+from fundgauge.sources.json_blocks import block_records, with_record_count
 from fundgauge.sources.listings import SECURITIES_BLOCK
 from fundgauge.sources.macro_reports import decode_reports
 from fundgauge.sources.schemas import QUOTE_FIELDS, RESPONSE_KEY
@@ -29,7 +29,7 @@ def registered_tickers(raw_info: DataFrame) -> DataFrame:
 def last_stored_days(raw_prices: DataFrame) -> DataFrame:
     """Each ticker's ``last_day``. A day without a usable close counts, since it was fetched."""
     return raw_prices.groupBy(normalize_ticker("secid").alias("fund_ticker")).agg(
-        F.max(read_date(F.col("tradedate"))).alias("last_day")
+        F.max(read_date("tradedate")).alias("last_day")
     )
 
 
@@ -88,8 +88,8 @@ def feed_differences(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def response_counts(responses: DataFrame) -> DataFrame:
-    """Per UTC day, how decoded responses fared; a failed one has null ``records``."""
-    size = F.array_size("records")
+    """Per UTC day, how responses fared, given their ``size``; a failed one has none."""
+    size = F.col("size")
     return responses.groupBy(utc_date("fetched_at").alias("fetch_day")).agg(
         F.count("*").alias("responses"),
         F.count_if(size.isNull()).alias("failed_responses"),
@@ -105,10 +105,13 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
         "price_pages": paging.HISTORY_BLOCK,
         "index_pages": paging.HISTORY_BLOCK,
     }
-    feeds = {name: with_block(read_table(spark, data_dir, name), blocks[name]) for name in blocks}
+    feeds = {
+        name: with_record_count(read_table(spark, data_dir, name), block)
+        for name, block in blocks.items()
+    }
     reports = decode_reports(read_table(spark, data_dir, "macro_responses"))
-    accepted = F.when(F.isnull("rejection"), F.col("records"))
-    feeds["macro_responses"] = reports.withColumn("records", accepted)
+    accepted = F.when(F.isnull("rejection"), F.array_size("records"))
+    feeds["macro_responses"] = reports.withColumn("size", accepted)
     return by_table({name: response_counts(responses) for name, responses in feeds.items()})
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundgauge.functions.labels import month_label
@@ -37,18 +37,17 @@ def breadth_by_month(monthly: DataFrame) -> DataFrame:
     )
     counted = with_running_weight(histogram, ["report_month"], [value], F.col("funds"))
 
-    def value_at(position: Column) -> Column:
-        offset = F.floor(position) - F.col("weight_before")
-        return F.max(F.when((offset >= 0) & (offset < F.col("funds")), value))
+    def value_at(position: str) -> str:
+        is_there = f"{position} - weight_before BETWEEN 0 AND funds - 1"
+        return f"max(CASE WHEN {is_there} THEN nominal_return END)"
 
-    size = F.col("group_weight")
-    middle_two = value_at((size - 1) / 2) + value_at(size / 2)
+    middle_two = f"{value_at('(group_weight - 1) DIV 2')} + {value_at('group_weight DIV 2')}"
     return counted.groupBy("report_month").agg(
         F.sum("funds").alias("fund_count"),
         F.sum("beat_inflation").alias("beat_inflation"),
         F.sum("beat_index").alias("beat_index"),
-        mean_return(middle_two, F.lit(2)).alias("median_return"),
-        mean_return(F.sum("weighted"), F.sum("turnover")).alias("weighted_return"),
+        mean_return(middle_two, "2").alias("median_return"),
+        mean_return("sum(weighted)", "sum(turnover)").alias("weighted_return"),
     )
 
 
@@ -58,7 +57,7 @@ def turnover_totals(prices: DataFrame, funds: DataFrame) -> DataFrame:
     Periods are rolled up within each fund first. A fund is then one row per period, so counting
     rows counts distinct funds exactly.
     """
-    month = month_label(F.col("report_month"))
+    month = month_label("report_month")
     periods = F.array(month, F.substring_index(month, "-", 1), F.lit(ALL))
     level = F.coalesce(F.col("list_level").cast("string"), F.lit("unknown"))
     tiers = F.array(F.coalesce("level", F.lit("unregistered")), F.lit(ALL))

@@ -43,19 +43,15 @@ def month_end_closes(typed_prices: DataFrame) -> DataFrame:
 
     Without turnover no other day needs a winner, so tasks shuffle months instead of days.
     """
-    is_usable = F.col("is_usable")
     closes = latest_per_key(
         typed_prices.withColumn("report_month", month_start("trade_date")),
         MONTH_KEY,
         ["trade_date", *FUND_PRICES.precedence],
-        is_usable,
-        first_day=F.min(F.when(is_usable, F.col("trade_date"))),
+        "is_usable",
+        first_day=F.expr("min(CASE WHEN is_usable THEN trade_date END)"),
     )
-    return closes.select(
-        *MONTH_KEY,
-        "first_day",
-        F.col("trade_date").alias("month_end_date"),
-        F.col("close_price").alias("month_end_price"),
+    return closes.selectExpr(
+        *MONTH_KEY, "first_day", "trade_date AS month_end_date", "close_price AS month_end_price"
     )
 
 
@@ -69,6 +65,12 @@ def previous(column: Column | str, series: Sequence[str] = ("fund_ticker",)) ->
     return F.lag(column).over(by_month(series))
 
 
+def monthly_return(series: Sequence[str] = ("fund_ticker",)) -> Column:
+    """The move of ``month_end_price`` since the latest earlier month that the series has."""
+    in_order = f"PARTITION BY {', '.join(series)} ORDER BY report_month"
+    return returns.simple_return("month_end_price", f"lag(month_end_price) OVER ({in_order})")
+
+
 def months_so_far(*series: str) -> WindowSpec:
     """The window over a series' months up to and including the current one."""
     return by_month(series).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -76,11 +78,11 @@ def months_so_far(*series: str) -> WindowSpec:
 
 def monthly_rates(macro: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The ``key_rate`` and ``monthly_inflation`` of staged macro rows: one row a month at most."""
-    return macro.where(F.dayofmonth("report_month") == 1).select(
+    return macro.where("day(report_month) = 1").select(
         *per,
         "report_month",
         "key_rate",
-        returns.monthly_inflation(F.col("inflation_rate")).alias("monthly_inflation"),
+        returns.monthly_inflation("inflation_rate").alias("monthly_inflation"),
     )
 
 
@@ -96,12 +98,9 @@ def market_months(
     Years have four digits, so there are under 120,000 rows for each value of the ``per`` columns.
     """
     series = [*per, "index_ticker"]
-    index_return = returns.simple_return(
-        F.col("month_end_price"), previous("month_end_price", series)
-    )
     benchmark = index_prices.where(F.col("index_ticker") == index_ticker)
     index = month_ends(benchmark.repartition(*series), series).select(
-        *per, "report_month", index_return.alias("index_return")
+        *per, "report_month", monthly_return(series).alias("index_return")
     )
     # Merged by an aggregate, the months are known to be unique. Spark then drops the whole
     # branch from queries that use none of its columns.
@@ -115,18 +114,16 @@ def performance(ends: DataFrame, market: DataFrame, per: Sequence[str] = ()) ->
 
     Turnover is passed on if ``ends`` has it. ``per`` columns keep several such tables apart.
     """
-    before = previous("month_end_price", [*per, "fund_ticker"])
-    nominal = F.col("nominal_return")
     return (
-        ends.withColumn("nominal_return", returns.simple_return(F.col("month_end_price"), before))
+        ends.withColumn("nominal_return", monthly_return([*per, "fund_ticker"]))
         .join(F.broadcast(market), [*per, "report_month"], "left")
         .select(
             *per,
             *MONTH_KEY,
-            nominal,
+            "nominal_return",
             "index_return",
-            returns.real_return(nominal, F.col("monthly_inflation")).alias("real_return"),
-            returns.excess_return(nominal, F.col("index_return")).alias("alpha_vs_index"),
+            returns.real_return("nominal_return", "monthly_inflation").alias("real_return"),
+            returns.excess_return("nominal_return", "index_return").alias("alpha_vs_index"),
             "key_rate",
             *([TURNOVER] if TURNOVER in ends.columns else []),
         )
@@ -152,7 +149,7 @@ def fund_histories(monthly: DataFrame, *figures: Column | str) -> DataFrame:
 def growth_factors() -> list[Column]:
     """A month's ``nominal`` and ``real`` growth factor."""
     kinds = ("nominal", "real")
-    return [returns.growth_factor(F.col(f"{kind}_return")).alias(kind) for kind in kinds]
+    return [returns.growth_factor(f"{kind}_return").alias(kind) for kind in kinds]
 
 
 def growth_histories(monthly: DataFrame, *figures: Column | str) -> DataFrame:

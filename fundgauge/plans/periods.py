@@ -44,8 +44,8 @@ def growth_since_launch(monthly: DataFrame) -> DataFrame:
             "fund_ticker",
             F.add_months("report_month", "offset").alias("report_month"),
             (F.col("offset") == 0).alias("has_price"),
-            cumulative_percent(F.col("nominal_growth")).alias("nominal_pct"),
-            cumulative_percent(F.col("real_growth")).alias("real_pct"),
+            cumulative_percent("nominal_growth").alias("nominal_pct"),
+            cumulative_percent("real_growth").alias("real_pct"),
         )
     )
 
@@ -65,7 +65,7 @@ def trailing_years(monthly: DataFrame) -> DataFrame:
 
 def calendar_years(monthly: DataFrame) -> DataFrame:
     """Each fund's returns by calendar year, over its own months only; null returns are skipped."""
-    excess = excess_return(F.col("cumulative_nominal"), F.col("cumulative_index"))
+    excess = excess_return("cumulative_nominal", "cumulative_index")
     return (
         monthly.where(F.isnotnull("nominal_return"))
         .groupBy("fund_ticker", F.year("report_month").alias("report_year"))
@@ -94,11 +94,11 @@ def holding_periods(monthly: DataFrame, lengths: Sequence[int] = HOLDING_MONTHS)
 
     return (
         _numbered(monthly.where(F.isnotnull("real_return")))
-        .withColumn("factor", growth_factor(F.col("real_return")))
+        .withColumn("factor", growth_factor("real_return"))
         .withColumn("periods", F.array(*(period(length) for length in lengths)))
         .select("fund_ticker", "report_month", F.inline("periods"))
         .where(F.isnotnull("growth"))
-        .withColumn("result", cumulative_return(F.col("growth")))
+        .withColumn("result", cumulative_return("growth"))
     )
 
 
@@ -154,13 +154,13 @@ def return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _growth(kind: str, counts: Column | None = None) -> Column:
-    factor = growth_factor(F.col(f"{kind}_return"))
+    factor = growth_factor(f"{kind}_return")
     return F.product(factor if counts is None else F.when(counts, factor))
 
 
 def _cumulative_returns() -> list[Column]:
     return [
-        cumulative_return(F.col(f"{kind}_growth")).alias(f"cumulative_{kind}") for kind in _KINDS
+        cumulative_return(f"{kind}_growth").alias(f"cumulative_{kind}") for kind in _KINDS
     ]
 
 

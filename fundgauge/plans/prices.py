@@ -43,16 +43,18 @@ def full_quotes(typed_prices: DataFrame, figures: Sequence[str]) -> DataFrame:
 
     Unreadable text in these counts as null, and they settle any remaining ties in the order given.
     """
-    readers = {name: read_price(F.col(f"raw_{name}")) for name in ("open", "high", "low")}
-    readers["units"] = read_units(F.col("raw_volume"))
+    readers = {name: read_price(f"raw_{name}") for name in ("open", "high", "low")}
+    readers["units"] = read_units("raw_volume")
     precedence = [*FUND_PRICES.precedence, *figures]
     quotes = typed_prices.withColumns(readers)
-    return latest_per_key(quotes, FUND_PRICES.keys, precedence, F.col("is_usable"))
+    return latest_per_key(quotes, FUND_PRICES.keys, precedence, "is_usable")
 
 
 def trading_days(index_prices: DataFrame, index_ticker: str = INDEX_TICKER) -> DataFrame:
-    """The trading days. Years have four digits, so these are under four million dates."""
-    return index_prices.where(F.col("index_ticker") == index_ticker).select("trade_date")
+    """The trading days, counted in ``day_no``: under four million, as years have four digits."""
+    day_no = F.row_number().over(Window.partitionBy("index_ticker").orderBy("trade_date"))
+    days = index_prices.where(F.col("index_ticker") == index_ticker)
+    return days.select("trade_date", day_no.alias("day_no"))
 
 
 def carry_forward(prices: DataFrame, days: DataFrame) -> DataFrame:
@@ -76,24 +78,28 @@ def carry_forward(prices: DataFrame, days: DataFrame) -> DataFrame:
         .withColumnRenamed("trade_date", "price_date")
         .withColumn("trade_date", F.date_add("price_date", "stale_days"))
     )
-    return spread.join(F.broadcast(days), "trade_date", "left_semi").select(
-        "fund_ticker", "trade_date", "price_date", "close_price", "stale_days"
+    return spread.join(F.broadcast(days), "trade_date").select(
+        "fund_ticker", *days.columns, "price_date", "close_price", "stale_days"
     )
 
 
-def missed_runs(grid: DataFrame) -> DataFrame:
-    """The longest runs of consecutive stale days in the result of :func:`carry_forward`."""
-    so_far = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def missed_runs(prices: DataFrame, days: DataFrame) -> DataFrame:
+    """The longest runs of consecutive :func:`trading_days` that a fund lacks between two prices.
+
+    Only missed days are numbered. Along a run, a day's number among them and its number in the
+    calendar rise together, so their difference names the run.
+    """
     return (
-        grid.withColumn("fresh_days", F.count_if(F.col("stale_days") == 0).over(so_far))
+        carry_forward(prices, days)
         .where("stale_days > 0")
-        .groupBy("fund_ticker", "fresh_days")
+        .withColumn("run", F.col("day_no") - F.row_number().over(by_day()))
+        .groupBy("fund_ticker", "run")
         .agg(
             F.min("trade_date").alias("gap_start"),
             F.max("trade_date").alias("gap_end"),
             F.count("*").alias("missing_days"),
         )
-        .drop("fresh_days")
+        .drop("run")
     )
 
 
@@ -166,12 +172,13 @@ def daily_price_grid(
 ) -> DataFrame:
     """Value every fund on every trading day of its life by carrying its last close forward."""
     days = trading_days(INDEX_PRICES.load(spark, data_dir), index_ticker)
-    return carry_forward(FUND_PRICES.load(spark, data_dir), days)
+    return carry_forward(FUND_PRICES.load(spark, data_dir), days.drop("day_no"))
 
 
 def price_gaps(spark: SparkSession, data_dir: str, index_ticker: str = INDEX_TICKER) -> DataFrame:
     """Find the runs of trading days missing inside each fund's history, as ranges to refetch."""
-    return missed_runs(daily_price_grid(spark, data_dir, index_ticker))
+    days = trading_days(INDEX_PRICES.load(spark, data_dir), index_ticker)
+    return missed_runs(FUND_PRICES.load(spark, data_dir), days)
 
 
 def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,8 @@ def contradictions(raw_quotes: DataFrame) -> DataFrame:
     """Per ticker, the raw quotes whose figures cannot all be true. Unreadable ones are ignored."""
     quotes = raw_quotes.select(
         normalize_ticker("secid").alias("fund_ticker"),
-        *(read_price(F.col(name)).alias(name) for name in ("open", "high", "low", "close")),
-        *(read_money(F.col(name)).alias(name) for name in ("volume", "value")),
+        *(read_price(name).alias(name) for name in ("open", "high", "low", "close")),
+        *(read_money(name).alias(name) for name in ("volume", "value")),
     )
     faults = {
         "high_below_low": "high < low",

@@ -55,12 +55,23 @@ def ranking_histories(monthly: DataFrame) -> DataFrame:
     return growth_histories(monthly, F.isnotnull("real_return").alias("has_real"))
 
 
-def with_totals(histories: DataFrame, first_month: Column) -> DataFrame:
-    """Compound each ranking history from ``first_month`` to its end."""
-    counted = F.filter("history", lambda m: (m["report_month"] >= first_month) & m["has_real"])
+def with_totals(histories: DataFrame) -> DataFrame:
+    """Compound each ranking history from its row's ``first_month`` to its end."""
+    counted = F.expr("filter(history, m -> m.report_month >= first_month AND m.has_real)")
     return _compounded(histories.withColumn("counted", counted))
 
 
+def lookback_totals(periods: DataFrame, today: date) -> DataFrame:
+    """Compound each ranking history over its row's ``lookback_months``."""
+    first_month = lookback_start(F.lit(today), F.col("lookback_months"))
+    return with_totals(periods.withColumn("first_month", first_month))
+
+
+def in_lookback(monthly: DataFrame, today: date, lookback: int) -> DataFrame:
+    """The months that a lookback reaches, as a filter that gets to the published table's scan."""
+    return monthly.where(F.col("report_month") >= lookback_start(F.lit(today), F.lit(lookback)))
+
+
 def leaders(totals: DataFrame, ranking: Sequence[str], limit: int) -> DataFrame:
     """The best funds of each ranking that cover its ``lookback_months``, with their ``place``."""
     covered = totals.where(is_covered(F.col("months_count"), F.col("lookback_months")))
@@ -77,13 +88,12 @@ def preset_leaders(
         .withColumn("preset_months", F.explode(F.lit(list(presets))))
         .withColumn("lookback_months", F.when(preset > 0, preset).otherwise(DEFAULT_LOOKBACK))
     )
-    totals = with_totals(periods, lookback_start(F.lit(today), F.col("lookback_months")))
-    return leaders(totals, ["preset_months"], limit)
+    return leaders(lookback_totals(periods, today), ["preset_months"], limit)
 
 
 def with_fund_names(ranked: DataFrame, funds: DataFrame) -> DataFrame:
     """Add ``fund_name``, which is null for a fund that is not registered."""
-    names = funds.select("fund_ticker", F.col("fund_name_ru").alias("fund_name"))
+    names = funds.selectExpr("fund_ticker", "fund_name_ru AS fund_name")
     return ranked.join(names, "fund_ticker", "left")
 
 
@@ -95,8 +105,8 @@ def rank_funds(
         raise ValueError(f"lookback must be 1 to {MAX_LOOKBACK} months, not {lookback}")
     if not 1 <= limit <= MAX_LIMIT:
         raise ValueError(f"limit must be 1 to {MAX_LIMIT} funds, not {limit}")
-    ranked = with_fund_names(preset_leaders(monthly, today, [lookback], limit), funds)
-    return ranked.select(*_ANSWER).orderBy("place").limit(limit)
+    ranked = preset_leaders(in_lookback(monthly, today, lookback), today, [lookback], limit)
+    return with_fund_names(ranked, funds).select(*_ANSWER).orderBy("place").limit(limit)
 
 
 def answer_rankings(checked: DataFrame, monthly: DataFrame, funds: DataFrame) -> DataFrame:
@@ -122,7 +132,7 @@ def answer_rankings(checked: DataFrame, monthly: DataFrame, funds: DataFrame) ->
         .withColumn("starts", starts.agg(F.collect_list(F.struct("*"))).scalar())
         .withColumn("first_month", F.explode(F.filter("starts", is_in_reach)["first_month"]))
     )
-    totals = with_totals(started, F.col("first_month"))
+    totals = with_totals(started)
     candidates = _best(totals, ["first_month", "months_count"], MAX_LIMIT)
     best = leaders(candidates.join(periods, "first_month"), period, MAX_LIMIT)
     ranked = with_fund_names(best, funds)
@@ -168,7 +178,7 @@ def follow_through(monthly: DataFrame) -> DataFrame:
     monthly = monthly.where(F.isnotnull("nominal_return"))
     next_months = monthly.withColumn("ranking_month", F.add_months("report_month", -1))
     count = F.count("nominal_return")
-    mean = mean_return(F.sum("nominal_return"), count)
+    mean = mean_return("sum(nominal_return)", "count(nominal_return)")
     of_leaders = (
         past_leaders(monthly, DEFAULT_LOOKBACK, CHARTED_PLACES)
         .join(next_months, ["ranking_month", "fund_ticker"], "left")
@@ -204,14 +214,15 @@ def top_funds_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_tables(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Produce the dashboard's top-ten table for each preset period, with returns as labels."""
-    ranked = preset_leaders(load_returns(spark, data_dir), today, PRESETS, DEFAULT_LIMIT)
+    recent = in_lookback(load_returns(spark, data_dir), today, max(*PRESETS, DEFAULT_LOOKBACK))
+    ranked = preset_leaders(recent, today, PRESETS, DEFAULT_LIMIT)
     return with_fund_names(ranked, FUND_INFO.load(spark, data_dir)).select(
         "preset_months",
         "place",
         "fund_ticker",
         F.coalesce("fund_name", F.lit("")).alias("fund_name"),
-        percent_label(F.col("cumulative_nominal")).alias("nominal_label"),
-        percent_label(F.col("cumulative_real")).alias("real_label"),
+        percent_label("cumulative_nominal").alias("nominal_label"),
+        percent_label("cumulative_real").alias("real_label"),
         (F.col("place") <= CHARTED_PLACES).alias("on_chart"),
     )
 
@@ -219,12 +230,13 @@ def ranking_tables(spark: SparkSession, data_dir: str, today: date = AS_OF) -> D
 def compound_by_fund(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Compound every fund over each standard lookback, and rank all that cover it."""
     lookback = F.col("lookback_months")
-    periods = ranking_histories(load_returns(spark, data_dir)).withColumn(
+    recent = in_lookback(load_returns(spark, data_dir), today, max(STANDARD_LOOKBACKS))
+    periods = ranking_histories(recent).withColumn(
         "lookback_months", F.explode(F.lit(list(STANDARD_LOOKBACKS)))
     )
     covered = is_covered(F.col("months_count"), lookback)
     totals = (
-        with_totals(periods, lookback_start(F.lit(today), lookback))
+        lookback_totals(periods, today)
         .where("months_count > 0")
         .select(
             lookback,
@@ -266,15 +278,15 @@ def _compounded(periods: DataFrame) -> DataFrame:
     compounded = periods.withColumns(
         {
             "months_count": F.size("counted").cast("bigint"),
-            "nominal_growth": compound(F.col("counted.nominal")),
-            "real_growth": compound(F.col("counted.real")),
+            "nominal_growth": compound("counted.nominal"),
+            "real_growth": compound("counted.real"),
         }
     )
     return compounded.withColumns(
         {
-            "cumulative_nominal": cumulative_return(F.col("nominal_growth")),
-            "cumulative_real": cumulative_return(F.col("real_growth")),
-            "score": comparable(F.col("real_growth")),
+            "cumulative_nominal": cumulative_return("nominal_growth"),
+            "cumulative_real": cumulative_return("real_growth"),
+            "score": comparable("real_growth"),
         }
     )
 

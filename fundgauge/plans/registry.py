@@ -29,7 +29,7 @@ def answer_searches(requests: DataFrame, funds: DataFrame) -> DataFrame:
     Case is ignored and no character is a wildcard. Equal texts are searched once.
     """
     searches = requests.select("request_id", normalize_input("search_text").alias("needle")).where(
-        is_filled(F.col("needle"))
+        is_filled("needle")
     )
     names = written(funds.select(F.col("fund_ticker").alias("key"), "fund_name_ru"))
     texts = spread_small_scan(names, ["key"], _NAME_BYTES_PER_TASK).select(
@@ -49,7 +49,7 @@ def listing_changes(listed_funds: DataFrame) -> DataFrame:
     """What each listing added, removed or changed, given raw registry rows of many listings."""
     key = ["fetched_at", "fund_ticker"]
     typed = FUND_INFO.typed(listed_funds).withColumnRenamed("ingested_at", "fetched_at")
-    staged = latest_per_key(typed, key, FUND_INFO.tie_break, F.col("is_usable"))
+    staged = latest_per_key(typed, key, FUND_INFO.tie_break, "is_usable")
     now = checkpointed(staged.select(*key, F.struct(*FUND_INFO.tie_break).alias("now")))
     # This orders one timestamp per run of the listing job, whatever the number of securities.
     successors = (
@@ -82,7 +82,7 @@ def ticker_families(registry_rows: DataFrame) -> DataFrame:
         ).distinct()
     )
     # Linking each ticker to the least one with the same code connects them all without pairs.
-    coded = carried.where(is_filled(F.col("code")))
+    coded = carried.where(is_filled("code"))
     owners = coded.groupBy("code").agg(F.min("fund_ticker").alias("owner"))
     owned = checkpointed(lookup_join(carried, owners, ["code"], ["fund_ticker"], "left"))
     roots = least_connected(owned.select("fund_ticker", "owner").dropna())

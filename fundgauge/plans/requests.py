@@ -69,7 +69,7 @@ def check_investments(requests: DataFrame) -> DataFrame:
     amount = F.col("amount")
     is_positive = F.coalesce((amount > 0) & (amount <= sys.float_info.max), F.lit(False))
     status = (
-        F.when(~is_filled(F.col("ticker")), "no_ticker")
+        F.when(~is_filled("ticker"), "no_ticker")
         .when(~is_positive, "bad_amount")
         .when(F.isnull("from_date") | F.isnull("to_date"), "no_period")
         .otherwise(OK)

@@ -23,27 +23,26 @@ _RESTATABLE = ("nominal_return", "index_return", "real_return")
 _PRESENT = date.max
 
 
-def price_versions(typed_prices: DataFrame) -> DataFrame:
-    """Every version of the daily prices that have several, with the time it was current.
+def versions(staging: Staging, typed: DataFrame) -> DataFrame:
+    """Every version of the staged rows that have had several, with the time it was current.
 
     A load opens a version only if it changes the figures. Copies within a load are combined
     before the shuffle. Mere reloads are dropped within short spans of time first, so that even a
-    price which was reloaded without end brings little more than its versions into one task.
+    row which was reloaded without end brings little more than its versions into one task.
     """
-    keys = FUND_PRICES.keys
-    loads = latest_per_key(
-        typed_prices, [*keys, "ingested_at"], FUND_PRICES.tie_break, F.col("is_usable")
-    )
+    keys = staging.keys
+    figures = [name for name in staging.columns if name not in keys]
     span = F.floor(F.unix_seconds("ingested_at") / _RELOAD_SPAN_SECONDS)
     within_span = Window.partitionBy(span, *keys).orderBy("ingested_at")
     by_load = Window.partitionBy(*keys).orderBy("ingested_at")
     return (
-        _without_reloads(_without_reloads(loads, within_span), by_load)
+        latest_per_key(typed, [*keys, "ingested_at"], staging.tie_break, "is_usable")
+        .transform(_without_reloads, figures, within_span)
+        .transform(_without_reloads, figures, by_load)
         .select(
             *keys,
             F.row_number().over(by_load).alias("version_no"),
-            "close_price",
-            "volume_rub",
+            *figures,
             F.col("ingested_at").alias("valid_from"),
             F.lead("ingested_at").over(by_load).alias("valid_to"),
         )
@@ -66,7 +65,7 @@ def staged_as_known(staging: Staging, typed: DataFrame, days: Sequence[date]) ->
         typed.withColumn("first_known", first_known),
         [*staging.keys, "first_known"],
         staging.precedence,
-        F.col("is_usable"),
+        "is_usable",
     )
     visible = (
         winners.repartition(staging.keys[0])
@@ -92,7 +91,12 @@ def mark_restated(snapshots: DataFrame) -> DataFrame:
 
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of each revised daily price with the span in which it was current."""
-    return price_versions(FUND_PRICES.load_typed(spark, data_dir))
+    return versions(FUND_PRICES, FUND_PRICES.load_typed(spark, data_dir))
+
+
+def macro_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every version of each month's revised rates, which restate all funds' real returns."""
+    return versions(MACRO, MACRO.load_typed(spark, data_dir))
 
 
 def mart_as_known_at(
@@ -111,7 +115,7 @@ def mart_as_known_at(
     return mark_restated(performance(ends, market, per=["known_at"]))
 
 
-def _without_reloads(loads: DataFrame, in_order: WindowSpec) -> DataFrame:
-    figures = F.struct("close_price", "volume_rub")
-    is_new = ~figures.eqNullSafe(F.lag(figures).over(in_order))
+def _without_reloads(loads: DataFrame, figures: Sequence[str], in_order: WindowSpec) -> DataFrame:
+    loaded = F.struct(*figures)
+    is_new = ~loaded.eqNullSafe(F.lag(loaded).over(in_order))
     return loads.withColumn("is_new", is_new).where("is_new").drop("is_new")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundgauge.functions.dates import month_start
 from fundgauge.functions.returns import simple_return
 from fundgauge.functions.statistics import correlation, slope, spread
-from fundgauge.plans.monthly import load_returns, months_so_far
+from fundgauge.plans.monthly import load_returns, months_so_far, previous
 from fundgauge.plans.prices import by_day, with_daily_return
 from fundgauge.plans.staging import FUND_PRICES
 
@@ -60,6 +60,32 @@ def market_lines(monthly: DataFrame) -> DataFrame:
     )
 
 
+def market_captures(monthly: DataFrame) -> DataFrame:
+    """Each fund's mean return over that of the index, in the months it rose and in those it fell.
+
+    A return across a gap is left out, as the index return beside it covers only one of its months.
+    A fund needs twelve other months.
+    """
+
+    def capture(side: str, condition: str) -> list[Column]:
+        months = f"FILTER (WHERE {condition})"
+        fund, index = (f"double(sum({kind}_return) {months})" for kind in ("nominal", "index"))
+        return [
+            F.expr(f"count(*) {months} AS {side}_months"),
+            F.expr(f"{fund} / {index} AS {side}_capture"),
+        ]
+
+    sides = [*capture("up", "index_return > 0"), *capture("down", "index_return < 0")]
+    return (
+        monthly.withColumn("month_before", previous("report_month"))
+        .where("alpha_vs_index IS NOT NULL AND month_before = add_months(report_month, -1)")
+        .groupBy("fund_ticker")
+        .agg(F.count("*").alias("months_count"), *sides)
+        .where(F.col("months_count") >= MIN_MONTHS)
+        .drop("months_count")
+    )
+
+
 def drawdowns(prices: DataFrame) -> DataFrame:
     """One row per day on which a fund stood at its highest close yet, with the low that followed.
 
@@ -89,7 +115,7 @@ def deepest_drawdowns(prices: DataFrame) -> DataFrame:
     deepest = drawdowns(prices).groupBy("fund_ticker").agg(worst.alias("worst"))
     return deepest.select("fund_ticker", "worst.*").select(
         "fund_ticker",
-        simple_return(trough, peak).alias("max_drawdown"),
+        simple_return("trough_close", "peak_close").alias("max_drawdown"),
         *(F.when(trough < peak, F.col(name)).alias(name) for name in dates),
     )
 
@@ -138,6 +164,11 @@ def fund_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_lines(load_returns(spark, data_dir))
 
 
+def capture_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of the index's gains each fund caught, and how much of its losses."""
+    return market_captures(load_returns(spark, data_dir))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each fund's deepest fall from an earlier peak and the day it recovered."""
     return deepest_drawdowns(FUND_PRICES.load(spark, data_dir))

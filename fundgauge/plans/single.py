@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundgauge.functions.dates import within
 from fundgauge.plans import charts, requests
 from fundgauge.plans.calculator import answer_investments
 from fundgauge.plans.monthly import growth_histories, load_returns
@@ -49,8 +48,11 @@ def benchmark(
 ) -> DataFrame:
     """Return the monthly index return, key rate and inflation for one period."""
     months = charts.benchmark_months(load_returns(spark, data_dir), MACRO.load(spark, data_dir))
-    in_period = within(F.col("report_month"), F.lit(from_date), F.lit(to_date))
-    return months.where(in_period).orderBy("report_month")
+    if from_date:
+        months = months.where(F.col("report_month") >= from_date)
+    if to_date:
+        months = months.where(F.col("report_month") <= to_date)
+    return months.orderBy("report_month")
 
 
 def curves(

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +25,13 @@ class Field:
 
     name: str
     source: str
-    read: Callable[[Column], Column]
+    read: Callable[[str], Column]
     can_fail: bool = True
 
     @property
-    def is_unreadable(self) -> Column:
-        """In typed rows: whether there was text that gave no value."""
-        return F.isnotnull(f"raw_{self.source}") & F.isnull(self.name)
+    def is_unreadable(self) -> str:
+        """A condition on typed rows: there was text, but it gave no value."""
+        return f"(raw_{self.source} IS NOT NULL AND {self.name} IS NULL)"
 
 
 @dataclass(frozen=True)
@@ -47,6 +45,11 @@ class Staging:
     tie_break: tuple[str, ...]
     required: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the staged table."""
+        return [field.name for field in self.fields]
+
     @property
     def precedence(self) -> tuple[str, ...]:
         """The columns that decide between rows of one key; the greatest wins."""
@@ -58,43 +61,39 @@ class Staging:
         ``is_usable`` marks the rows that compete for their key and ``is_unreadable`` those set
         aside. A row without the ``required`` text is neither. Works on streams too.
         """
-        texts = [name for name in raw.columns if name != "ingested_at"]
-        rows = raw.select(
-            *(field.read(F.col(field.source)).alias(field.name) for field in self.fields),
-            "ingested_at",
-            *(F.col(name).alias(f"raw_{name}") for name in texts),
-        )
-        is_wanted = F.isnotnull(f"raw_{self.required}") if self.required else F.lit(True)
-        is_unreadable = is_wanted & reduce(or_, (field.is_unreadable for field in self._fallible))
-        return rows.withColumns(
-            {"is_unreadable": is_unreadable, "is_usable": is_wanted & ~is_unreadable}
+        is_wanted = f"raw_{self.required} IS NOT NULL" if self.required else "true"
+        has_fault = " OR ".join(field.is_unreadable for field in self._fallible)
+        return (
+            raw.toDF(*map(_typed_name, raw.columns))
+            .withColumns({field.name: field.read(f"raw_{field.source}") for field in self.fields})
+            .selectExpr(
+                "*",
+                f"{is_wanted} AND ({has_fault}) AS is_unreadable",
+                f"{is_wanted} AND NOT ({has_fault}) AS is_usable",
+            )
         )
 
     def winners(self, typed: DataFrame) -> DataFrame:
         """The winning typed row of each key: the staged columns and ``ingested_at``."""
-        chosen = latest_per_key(typed, self.keys, self.precedence, F.col("is_usable"))
-        return chosen.select(*(field.name for field in self.fields), "ingested_at")
+        return self._chosen(typed).select(*self.columns, "ingested_at")
+
+    def staged(self, typed: DataFrame) -> DataFrame:
+        """The staged table of some typed rows."""
+        return self._chosen(typed).select(*self.columns)
 
     def stage(self, raw: DataFrame) -> DataFrame:
         """The staged table of some raw rows."""
-        return self.winners(self.typed(raw)).drop("ingested_at")
+        return self.staged(self.typed(raw))
 
     def set_aside(self, raw: DataFrame) -> DataFrame:
         """The unreadable raw rows, whole, with ``faults``: each bad column and its text."""
-        faults = (
-            F.when(
-                field.is_unreadable,
-                F.struct(
-                    F.lit(field.source).alias("column_name"),
-                    F.col(f"raw_{field.source}").alias("bad_text"),
-                ),
-            )
+        faults = ", ".join(
+            f"CASE WHEN {field.is_unreadable} "
+            f"THEN struct('{field.source}' AS column_name, raw_{field.source} AS bad_text) END"
             for field in self._fallible
         )
         unreadable = self.typed(raw).where("is_unreadable")
-        return unreadable.select(
-            *raw_columns(raw), F.array_compact(F.array(*faults)).alias("faults")
-        )
+        return unreadable.selectExpr(*raw_columns(raw), f"array_compact(array({faults})) AS faults")
 
     def read_typed(self, warehouse: Warehouse) -> DataFrame:
         """The typed rows of a warehouse's raw table."""
@@ -103,7 +102,7 @@ class Staging:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The staged form of a warehouse's raw table."""
-        return self.winners(self.read_typed(warehouse)).drop("ingested_at")
+        return self.staged(self.read_typed(warehouse))
 
     def load_typed(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """:meth:`read_typed` for the warehouse in ``data_dir``."""
@@ -117,12 +116,17 @@ class Staging:
     def _fallible(self) -> list[Field]:
         return [field for field in self.fields if field.can_fail]
 
+    def _chosen(self, typed: DataFrame) -> DataFrame:
+        return latest_per_key(typed, self.keys, self.precedence, "is_usable")
+
+
+def raw_columns(raw: DataFrame) -> list[str]:
+    """The SQL selection that turns typed rows back into rows of ``raw``."""
+    return [f"{_typed_name(name)} AS {name}" for name in raw.columns]
+
 
-def raw_columns(raw: DataFrame) -> list[Column]:
-    """The selection that turns typed rows back into rows of ``raw``."""
-    return [
-        F.col(name if name == "ingested_at" else f"raw_{name}").alias(name) for name in raw.columns
-    ]
+def _typed_name(raw_column: str) -> str:
+    return raw_column if raw_column == "ingested_at" else f"raw_{raw_column}"
 
 
 # volume_rub is the money traded, which the feed calls value; its volume counts units.

@@ -21,6 +21,7 @@ SESSION_DEFAULTS = {
     # Most jobs start with the same staging code; this lets them share its compiled form.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

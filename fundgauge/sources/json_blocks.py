@@ -1,51 +1,50 @@
 """Decode JSON responses that hold a named block of records, with built-in functions only.
 
-A body is one object or a list of objects, such as ``[{}, {"history": [{...}, {...}]}]``. It is
-opened one level at a time, keeping the next level as text, because a single nested schema would
-discard the whole response for one odd element.
+A body is one object or a list of objects, such as ``[{}, {"history": [{...}, {...}]}]``. Nearly
+all bodies fit that schema and are parsed once. The schema would discard a whole response for one
+odd element, though, so the others are opened again a level at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_RECORD = "map<string, string>"
+_SKIPPED_RECORD = "struct<unread: string>"
+
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+
+# The parser stops after one value, so this mark is put behind the body to expose trailing junk.
 _END_MARK = "end of body 5f0c1d7e"
 
 
-def with_block(responses: DataFrame, block: str) -> DataFrame:
-    """Replace ``error`` and ``body`` with ``records``, the block's records as JSON texts.
+def with_record_count(responses: DataFrame, block: str) -> DataFrame:
+    """Replace ``error`` and ``body`` with the block's ``size``; null if the response failed."""
+    blocks = with_block(responses, block, _SKIPPED_RECORD)
+    return blocks.selectExpr("* EXCEPT (records)", "array_size(records) AS size")
+
+
+def with_block(responses: DataFrame, block: str, record_type: str = _RECORD) -> DataFrame:
+    """Replace ``error`` and ``body`` with ``records``, the block's records; null for a non-object.
 
     ``records`` is null if the response failed: it has an error, or no valid JSON. The first
     object with the block's name as a key supplies the block. Without one, or if the block is not
     a list, ``records`` is empty.
     """
-    others = [name for name in responses.columns if name not in ("error", "body")]
-    body = F.when(F.isnull("error"), F.col("body"))
-    is_list = F.ltrim(body, F.lit(" \t\r\n")).startswith("[")
-    as_list = F.when(is_list, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
-    # The parser stops after one value, so a mark is put behind the body to expose trailing junk.
-    marked = F.concat(F.lit("["), _defuse_strings(as_list), F.lit(f',["{_END_MARK}"]]'))
-    opened = responses.select(
-        *others,
-        is_list.alias("_is_list"),
-        F.from_json(marked, "array<array<string>>", _STRICT).alias("_parsed"),
-    )
-
-    elements = F.get("_parsed", 0)
-    is_valid = (
-        (F.size("_parsed") == 2)
-        & (F.get("_parsed", 1) == F.lit([_END_MARK]))
-        & (F.col("_is_list") | (F.size(elements) == 1))
+    listed = responses.selectExpr(
+        "* EXCEPT (error, body)",
+        r"body RLIKE r'^[ \t\r\n]*\[' AS _is_list",
+        "CASE WHEN error IS NULL THEN if(_is_list, body, '[' || body || ']') END AS _list",
     )
-    holders = F.filter(
-        elements, lambda text: _is_object(text) & F.array_contains(F.json_object_keys(text), block)
+    opened = _open_by_levels(_open_by_schema(listed, block, record_type), block, record_type)
+    return opened.selectExpr(
+        *(name for name in responses.columns if name not in ("error", "body")),
+        "CASE WHEN _length = 1 OR _is_list AND _length >= 0 "
+        "THEN coalesce(_records, array()) END AS records",
     )
-    records = F.from_json(F.get(holders, 0), f"`{block}` array<string>", _STRICT)[block]
-    return opened.select(*others, F.when(is_valid, F.coalesce(records, F.array())).alias("records"))
 
 
 def block_records(responses: DataFrame, block: str, fields: Sequence[str]) -> DataFrame:
@@ -55,34 +54,76 @@ def block_records(responses: DataFrame, block: str, fields: Sequence[str]) -> Da
     absent key, a JSON null and a record that is no object give null. A fraction keeps the value it
     has as a double, though not always its spelling.
     """
-    blocks = with_block(responses, block)
-    others = [name for name in blocks.columns if name != "records"]
-    # An inner explode makes Spark filter out empty lists first, by decoding every body again.
-    records = blocks.select(*others, F.posexplode_outer("records").alias("_index", "_text"))
-    text = F.col("_text")
-    parsed = records.where(F.isnotnull("_index")).withColumn(
-        "_record", F.from_json(F.when(_is_object(text), text), "map<string,string>")
+    others = [name for name in responses.columns if name not in ("error", "body")]
+    texts = ", ".join(
+        f"get(_values, int(array_position(_keys, '{name}')) - 1) AS {name}" for name in fields
     )
-    last_first = parsed.withColumns(
-        {
-            "_keys": F.reverse(F.transform(F.map_keys("_record"), F.lower)),
-            "_values": F.reverse(F.map_values("_record")),
-        }
+    return (
+        with_block(responses, block)
+        # An inner explode makes Spark filter out empty lists first, by decoding every body again.
+        .selectExpr(*others, "posexplode_outer(records) AS (_index, _record)")
+        .where("_index IS NOT NULL")
+        .selectExpr(
+            *others,
+            "_index + 1 AS record_no",
+            "reverse(transform(map_keys(_record), key -> lower(key))) AS _keys",
+            "reverse(map_values(_record)) AS _values",
+        )
+        # Coming out of a generator, the fields can be filtered on without being decoded once more.
+        .selectExpr(*others, "record_no", f"inline(array(struct({texts})))")
     )
-    texts = (
-        F.get("_values", F.array_position("_keys", name).cast("int") - 1).alias(name)
-        for name in fields
+
+
+def _open_by_schema(bodies: DataFrame, block: str, record_type: str) -> DataFrame:
+    """Add the ``_length`` and ``_records`` of each ``_list`` that has the usual shape.
+
+    A schema cannot tell a null block from a missing one, which matters if a second block follows.
+    Bodies that name the block twice, or might do so with escaped letters, are thus not usual.
+    """
+    part = f"struct<`{block}`: array<{record_type}>, mark: string>"
+    schema = f"lists array<array<{part}>>, misfit string"
+    options = f"map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit')"
+    marked = f"""'{{"lists": [' || _list || ', [{{"mark": "{_END_MARK}"}}]]}}'"""
+    name = f'"{block}"'
+    is_usual = rf"""
+        _whole.misfit IS NULL
+        AND size(_whole.lists) = 2 AND get(_whole.lists, 1).mark = array('{_END_MARK}')
+        AND octet_length(_list) - octet_length(replace(_list, '{name}')) <= {len(name)}
+        AND NOT contains(_list, r'\u00')"""
+    parsed = bodies.withColumn("_whole", F.expr(f"from_json({marked}, '{schema}', {options})"))
+    return parsed.selectExpr(
+        "* EXCEPT (_whole)",
+        f"CASE WHEN {is_usual} THEN size(get(_whole.lists, 0)) END AS _length",
+        f"get(array_compact(get(_whole.lists, 0).`{block}`), 0) AS _records",
     )
-    # Coming out of a generator, the fields can be filtered on without being decoded once more.
-    record_no = (F.col("_index") + 1).alias("record_no")
-    return last_first.select(*others, record_no, F.inline(F.array(F.struct(*texts))))
 
 
-def _is_object(text: Column) -> Column:
-    return text.startswith("{")
+def _open_by_levels(bodies: DataFrame, block: str, record_type: str) -> DataFrame:
+    """Fill in ``_length`` and ``_records`` for the other valid lists, each level read as text."""
+    # A listed string that opens with a brace gets a space, lest it pass for an object.
+    defused = r"""regexp_replace(_list, r'([\[,]\s*")\{', '$1 {')"""
+    marked = f"""CASE WHEN _length IS NULL THEN '[' || {defused} || ',["{_END_MARK}"]]' END"""
+    levels = f"from_json({marked}, 'array<array<string>>', map({_STRICT}))"
+    is_valid = f"size(_levels) = 2 AND get(_levels, 1) = array('{_END_MARK}')"
+    has_block = f"startswith(part, '{{') AND array_contains(json_object_keys(part), '{block}')"
+    records = _listed_records("_holder", block, record_type)
+    return (
+        bodies.withColumn("_levels", F.expr(levels))
+        .withColumn("_holder", F.expr(f"get(filter(get(_levels, 0), part -> {has_block}), 0)"))
+        .selectExpr(
+            "* EXCEPT (_length, _records)",
+            f"if({is_valid}, size(get(_levels, 0)), _length) AS _length",
+            f"if(_length IS NULL, {records}, _records) AS _records",
+        )
+    )
 
 
-def _defuse_strings(body: Column) -> Column:
-    """Put a space into listed strings that open with a brace, lest they pass for objects."""
-    defused = F.regexp_replace(body, r'([\[,]\s*")\{', "$1 {")
-    return F.when(body.contains('"{'), defused).otherwise(body)
+def _listed_records(holder: str, block: str, record_type: str) -> str:
+    """The records of an object's block, if its last value under that name is a list."""
+    # A string value that opens with a bracket gets a space, lest it pass for a list.
+    defused = rf"""regexp_replace({holder}, r'(:\s*")\[', '$1 [')"""
+    entries = f"map_entries(from_json({defused}, 'map<string, string>'))"
+    last = f"try_element_at(filter({entries}, entry -> entry.key = '{block}'), -1).value"
+    texts = f"from_json({holder}, '`{block}` array<string>', map({_STRICT})).`{block}`"
+    record = f"from_json(CASE WHEN startswith(text, '{{') THEN text END, '{record_type}')"
+    return f"CASE WHEN startswith({last}, '[') THEN transform({texts}, text -> {record}) END"

@@ -6,6 +6,7 @@ so they are recognised by their names.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ FUND_KEYWORDS = ("etf", "бпиф", "ипиф", "зпиф", "фонд", "пай"
 def securities(responses: DataFrame) -> DataFrame:
     """Every listed record that has a ticker, as received, with its ``fetched_at``."""
     records = block_records(responses, SECURITIES_BLOCK, SECURITY_FIELDS)
-    return records.where(is_filled(F.col("secid"))).select(*SECURITY_FIELDS, "fetched_at")
+    return records.where(is_filled("secid")).select(*SECURITY_FIELDS, "fetched_at")
 
 
 def keyword_number(keywords: Sequence[str] = FUND_KEYWORDS) -> Column:
@@ -39,5 +40,7 @@ def keyword_number(keywords: Sequence[str] = FUND_KEYWORDS) -> Column:
 
 def fund_rows(responses: DataFrame, keywords: Sequence[str] = FUND_KEYWORDS) -> DataFrame:
     """The funds of all listings as raw registry rows, loaded at the time of their listing."""
-    funds = securities(responses).where(keyword_number(keywords).isNotNull())
-    return funds.withColumnRenamed("fetched_at", "ingested_at")
+    # One pattern for all keywords, since a filter would lower-case the names again for each.
+    pattern = "|".join(map(re.escape, keywords))
+    is_fund = F.lower("secname").rlike(pattern) | F.lower("shortname").rlike(pattern)
+    return securities(responses).where(is_fund).withColumnRenamed("fetched_at", "ingested_at")

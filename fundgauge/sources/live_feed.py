@@ -1,4 +1,4 @@
-"""Ask a remote paged service for many price histories at once."""
+"""Call remote services from the executors, with pauses and retries, and keep every answer."""
 
 from __future__ import annotations
 
@@ -14,12 +14,18 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundgauge.sources.paging import HISTORY_BLOCK, MAX_ATTEMPTS, PAGE_SIZE
 
 # Returns the body of a request's page at an offset, or raises OSError.
 PageReader = Callable[[Mapping[str, Any], int], str]
 
+# A task hands its responses on in batches of this many, however long one history is.
+RESPONSES_PER_BATCH = 256
+
+_SCHEMA = "request_key string, page_start int, attempt int, error string, body string"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,18 +36,28 @@ class Pace:
     retry_pause: float = 5.0
 
 
-def url_reader(template: str, timeout: float = 30.0) -> PageReader:
-    """Read pages from a URL that has ``{ticker}``, ``{first}``, ``{last}`` and ``{start}``."""
+def url_reader(
+    template: str,
+    payload_template: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    timeout: float = 30.0,
+) -> PageReader:
+    """Read pages from a URL, by POST if there is a payload.
+
+    Both templates may hold ``{ticker}``, the days ``{first}`` and ``{last}``, and ``{start}``.
+    """
 
     def read_page(request: Mapping[str, Any], start: int) -> str:
-        url = template.format(
-            ticker=urllib.parse.quote(request["fund_ticker"], safe=""),
-            first=request["from_date"],
-            last=request["till_date"],
-            start=start,
-        )
+        values = {
+            "ticker": urllib.parse.quote(request["fund_ticker"], safe=""),
+            "first": request["from_date"],
+            "last": request["till_date"],
+            "start": start,
+        }
+        payload = payload_template.format(**values).encode("utf-8") if payload_template else None
+        call = urllib.request.Request(template.format(**values), payload, dict(headers or {}))
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as response:
+            with urllib.request.urlopen(call, timeout=timeout) as response:
                 return response.read().decode("utf-8")
         except (HTTPException, UnicodeDecodeError) as error:
             raise OSError(f"broken response: {error!r}") from error
@@ -49,18 +65,21 @@ def url_reader(template: str, timeout: float = 30.0) -> PageReader:
     return read_page
 
 
-def fetch_histories(wanted: DataFrame, read_page: PageReader, pace: Pace) -> DataFrame:
-    """One row per attempt at a page of each wanted ``fund_ticker``'s history.
+def fetch_responses(
+    wanted: DataFrame, read_page: PageReader, pace: Pace, is_json: bool = True
+) -> DataFrame:
+    """One row per attempt at a page of each wanted row, whose ``fund_ticker`` is the request key.
 
-    The page reader is given the whole wanted row, and each partition is one connection. A history
-    ends at a short page or at one that fails every attempt, which stops no other history. Every
-    evaluation calls the service again, so the result should be written once and read back.
+    The page reader is given the whole wanted row, and each partition is one connection. Only a
+    JSON answer with a full block of history is followed by another page. A page that fails every
+    attempt ends its own request and no other. Every evaluation calls the service again, so the
+    result should be written once and read back.
     """
     page_pause, retry_pause = pace.page_pause, pace.retry_pause
 
     # These are nested, so that they are shipped by value and executors need not have this package.
     def count_records(body: str) -> int:
-        payload = json.loads(body)
+        payload = json.loads(body) if is_json else []
         for part in payload if isinstance(payload, list) else [payload]:
             if isinstance(part, dict) and HISTORY_BLOCK in part:
                 return len(part[HISTORY_BLOCK]) if isinstance(part[HISTORY_BLOCK], list) else 0
@@ -87,9 +106,11 @@ def fetch_histories(wanted: DataFrame, read_page: PageReader, pace: Pace) -> Dat
             page_before = body
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for request in batch.to_dict("records"):
-                yield pd.DataFrame(walk(request))
-
-    schema = "request_key string, page_start int, attempt int, error string, body string"
-    return wanted.repartition(pace.connections, "fund_ticker").mapInPandas(fetch, schema)
+        requests = (request for batch in batches for request in batch.to_dict("records"))
+        responses = itertools.chain.from_iterable(map(walk, requests))
+        while answered := list(itertools.islice(responses, RESPONSES_PER_BATCH)):
+            yield pd.DataFrame(answered)
+
+    # By the ticker itself, Spark might reuse the partitions of an earlier join and merge them.
+    connections = wanted.repartition(pace.connections, F.xxhash64("fund_ticker"))
+    return connections.mapInPandas(fetch, _SCHEMA)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundgauge.functions.text import is_filled, read_double
 from fundgauge.operators.skew import lookup_join
-from fundgauge.sources.json_blocks import block_records, with_block
+from fundgauge.sources.json_blocks import block_records, with_record_count
 from fundgauge.sources.schemas import QUOTE_FIELDS, QUOTE_FIGURES, RESPONSE_KEY
 
 # The history service's block name and page length, and the attempts that a page is given.
@@ -31,23 +31,18 @@ def page_answers(pages: DataFrame) -> DataFrame:
     full answer, are there even without an answer, which is how a missing page shows. Bodies are
     reduced to a count where they are read, and retries and copies to one row before the shuffle.
     """
-    start = F.col("page_start")
     is_answer = (
-        F.isnotnull("size")
-        & F.col("attempt").between(1, MAX_ATTEMPTS)
-        & (start >= 0)
-        & (start % PAGE_SIZE == 0)
+        f"size IS NOT NULL AND attempt BETWEEN 1 AND {MAX_ATTEMPTS} "
+        f"AND page_start >= 0 AND page_start % {PAGE_SIZE} = 0"
     )
-    following = F.when(is_answer & (F.col("size") >= PAGE_SIZE), F.try_add(start, F.lit(PAGE_SIZE)))
-    offsets = F.array_compact(F.array(F.lit(0), F.when(is_answer, start), following))
-    attempt = F.struct("attempt", "response_id", "size")
-    answer = F.when(is_answer & (start == F.col("offset")), attempt)
+    following = f"CASE WHEN size >= {PAGE_SIZE} THEN try_add(answered, {PAGE_SIZE}) END"
+    attempt = "CASE WHEN answered = offset THEN struct(attempt, response_id, size) END"
     return (
-        with_block(pages, HISTORY_BLOCK)
-        .withColumn("size", F.array_size("records"))
-        .withColumn("offset", F.explode(offsets))
+        with_record_count(pages, HISTORY_BLOCK)
+        .withColumn("answered", F.expr(f"CASE WHEN {is_answer} THEN page_start END"))
+        .withColumn("offset", F.expr(f"explode(array_compact(array(0, answered, {following})))"))
         .groupBy(*FETCH_KEY, "offset")
-        .agg(F.min(answer).alias("answer"))
+        .agg(F.expr(f"min({attempt}) AS answer"))
         .select(*FETCH_KEY, "offset", "answer.response_id", "answer.size")
     )
 
@@ -100,7 +95,7 @@ def quote_rows(pages: DataFrame, secid: str | None = None, keep: Sequence[str] =
     own_secid = F.coalesce(F.nullif("secid", F.lit("")), "request_key")
     return (
         block_records(pages, HISTORY_BLOCK, QUOTE_FIELDS)
-        .where(is_filled(F.col("tradedate")))
+        .where(is_filled("tradedate"))
         .select(
             (own_secid if secid is None else F.lit(secid)).alias("secid"),
             "tradedate",
@@ -113,4 +108,4 @@ def quote_rows(pages: DataFrame, secid: str | None = None, keep: Sequence[str] =
 
 def figures_as_numbers(quotes: DataFrame) -> DataFrame:
     """Show the six figures of raw quotes as doubles, null where the text is not a number."""
-    return quotes.withColumns({name: read_double(F.col(name)) for name in QUOTE_FIGURES})
+    return quotes.withColumns({name: read_double(name) for name in QUOTE_FIGURES})

@@ -10,9 +10,8 @@ RESPONSE_KEY = ["response_id", "fetched_at"]
 
 _RESPONSE_KEY = "response_id bigint, fetched_at timestamp"
 _RESPONSE = f"{_RESPONSE_KEY}, error string, body string"
-_PAGE = (
-    f"{_RESPONSE_KEY}, request_key string, page_start int, attempt int, error string, body string"
-)
+_PAGE_KEY = f"{_RESPONSE_KEY}, request_key string"
+_PAGE = f"{_PAGE_KEY}, page_start int, attempt int, error string, body string"
 _REQUEST = "request_id bigint, requested_at timestamp"
 
 
@@ -51,8 +50,8 @@ DERIVED_TABLES = {
         "index_return decimal(18,4), real_return decimal(18,4), alpha_vs_index decimal(18,4), "
         "key_rate decimal(5,2), total_monthly_volume_rub decimal(26,2)"
     ),
-    "loaded_price_pages": _RESPONSE_KEY,
-    "loaded_index_pages": _RESPONSE_KEY,
+    "loaded_price_pages": _PAGE_KEY,
+    "loaded_index_pages": _PAGE_KEY,
     "loaded_macro_responses": _RESPONSE_KEY,
     "clean_prices": (
         "fund_ticker string, trade_date date, close_price decimal(12,4), "
@@ -92,3 +91,6 @@ KEYS = {
     "month_ends": ("fund_ticker", "report_month"),
     "latest_quotes": ("fund_ticker",),
 }
+
+# Tables that are partitioned by the year of a date, so that a merge reads only the years it needs.
+DATED_BY = {"clean_prices": "trade_date"}

@@ -12,6 +12,7 @@ from __future__ import annotations
 import dataclasses
 import re
 import uuid
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ MAX_UPSERTS = 16
 
 APPENDED_PATTERN = "*.part.*"
 
-_CHANGE = re.compile(r"\d+\.(full|part)\.")
+_CHANGE = re.compile(r"(?P<number>\d+)\.(?P<kind>full|part)\.(?P<tag>.*)")
 _PENDING = "_pending-"
 
 
@@ -34,7 +35,8 @@ class Table:
     """A folder of changes: the newest ``full`` one and each ``part`` after it make up the rows.
 
     ``seed`` is an existing Parquet file or folder with the rows that the table starts from. It is
-    read where it lies and never copied or changed. ``keys`` identify a row for upserts.
+    read where it lies and never copied or changed. ``keys`` identify a row for upserts. If one of
+    them is named in ``dated_by``, the files are partitioned by the year of that date.
 
     A change may carry a ``tag`` that names its input. A second change with the same tag is
     skipped, which makes reruns and replayed stream batches harmless.
@@ -45,27 +47,36 @@ class Table:
     schema: str | None = None
     keys: tuple[str, ...] = ()
     seed: str | None = None
+    dated_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the table has a seed or was ever written."""
         return bool(self._live_folders())
 
+    def tags(self) -> set[str]:
+        """The tags of all finished changes."""
+        return {change["tag"] for change in self._changes()}
+
     def without_seed(self) -> Table:
         """The table of only those rows that were written here."""
         return dataclasses.replace(self, seed=None)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes do not affect the returned frame."""
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """The current rows, which later changes do not affect; of a dated table some ``years``."""
         live = self._live_folders()
         if not self.keys or len(live) < 2:
-            return self._scan(*live)
-        base = self._scan(live[0])
-        upserts = [self._scan(path).withColumn("_no", F.lit(n)) for n, path in enumerate(live[1:])]
-        changed = reduce(DataFrame.unionByName, upserts)
+            return self._scan(live, years)
+        base, *upserts = (self._scan([path], years) for path in live)
+        numbered = (rows.withColumn("_no", F.lit(number)) for number, rows in enumerate(upserts))
+        changed = reduce(DataFrame.unionByName, numbered)
         values = [name for name in base.columns if name not in self.keys]
-        newest = latest_per_key(changed, self.keys, ["_no", *values]).drop("_no")
-        untouched = base.join(changed.select(*self.keys), list(self.keys), "left_anti")
-        return untouched.unionByName(newest).select(*base.columns)
+        newest = latest_per_key(changed, self.keys, ["_no", *values]) if upserts[1:] else changed
+        untouched = base.join(changed, list(self.keys), "left_anti")
+        return untouched.unionByName(newest.drop("_no")).select(*base.columns)
+
+    def read_tagged(self, tags: Collection[str]) -> DataFrame:
+        """The rows that were written under any of ``tags``."""
+        return self._scan([self._folder(c) for c in self._changes() if c["tag"] in tags])
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns the rows written, read back."""
@@ -81,40 +92,56 @@ class Table:
         """Insert or replace one row per key, writing only those. Returns them, read back."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        if len(self._live_folders()) > MAX_UPSERTS:
+        live = self._live_folders()
+        if len(live) > MAX_UPSERTS:
             self.replace(self.read())
-        return self._commit(rows, "part" if self.exists() else "full", None)
+        return self._commit(rows, "part" if live else "full", None)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded or unfinished changes, which an operator may delete once nothing runs."""
         names = folders.list_names(self.spark, self.path)
-        unfinished = [name for name in names if name.startswith(_PENDING)]
-        paths = {f"{self.path}/{name}" for name in [*unfinished, *self._changes()]}
-        return sorted(paths.difference(self._live_folders()))
+        own = (name for name in names if name.startswith(_PENDING) or _CHANGE.match(name))
+        return sorted({f"{self.path}/{name}" for name in own}.difference(self._live_folders()))
+
+    def _changes(self) -> list[re.Match]:
+        return list(filter(None, map(_CHANGE.match, folders.list_names(self.spark, self.path))))
 
-    def _changes(self) -> list[str]:
-        return [name for name in folders.list_names(self.spark, self.path) if _CHANGE.match(name)]
+    def _folder(self, change: re.Match) -> str:
+        return f"{self.path}/{change.string}"
 
     def _live_folders(self) -> list[str]:
         live = [self.seed] if self.seed and folders.exists(self.spark, self.seed) else []
-        for name in self._changes():
-            if name.split(".")[1] == "full":
+        for change in self._changes():
+            if change["kind"] == "full":
                 live = []
-            live.append(f"{self.path}/{name}")
+            live.append(self._folder(change))
         return live
 
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*paths)
+    def _scan(self, paths: list[str], years: Collection[int] | None = None) -> DataFrame:
+        if not self.dated_by:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*paths)
+        rows = self.spark.read.schema(f"{self.schema}, year int").parquet(*paths)
+        year = F.year(self.dated_by) if paths == [self.seed] else F.col("year")
+        return (rows if years is None else rows.where(year.isin(list(years)))).drop("year")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.dated_by:
+            by_year = rows.withColumn("year", F.year(self.dated_by)).write.partitionBy("year")
+            by_year.parquet(path)
+        else:
+            rows.write.parquet(path)
 
     def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         changes = self._changes()
-        if tag and any(name.split(".", 2)[2] == tag for name in changes):
+        if any(change["tag"] == tag for change in changes):
             return rows.limit(0)
         attempt = uuid.uuid4().hex
         pending = f"{self.path}/{_PENDING}{attempt}"
-        rows.write.parquet(pending)
-        number = int(changes[-1].split(".")[0]) + 1 if changes else 1
+        self._write(rows, pending)
+        number = int(changes[-1]["number"]) + 1 if changes else 1
         target = f"{self.path}/{number:010d}.{kind}.{tag or attempt}"
         folders.rename(self.spark, pending, target)
-        return self.spark.read.schema(self.schema or rows.schema).parquet(target)
+        if self.schema:
+            return self._scan([target])
+        return self.spark.read.schema(rows.schema).parquet(target)

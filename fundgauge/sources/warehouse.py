@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundgauge.session import scratch_folder
 from fundgauge.sources import folders
-from fundgauge.sources.schemas import KEYS, LANDED_TABLES, SCHEMAS
+from fundgauge.sources.schemas import DATED_BY, KEYS, LANDED_TABLES, SCHEMAS
 from fundgauge.sources.tables import APPENDED_PATTERN, Table
 
 
@@ -41,8 +41,14 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A handle for changing a table."""
-        path, given = f"{self.output_dir}/{name}", f"{self.data_dir}/{name}.parquet"
-        return Table(self.spark, path, SCHEMAS.get(name), KEYS.get(name, ()), seed=given)
+        return Table(
+            self.spark,
+            f"{self.output_dir}/{name}",
+            SCHEMAS.get(name),
+            KEYS.get(name, ()),
+            seed=f"{self.data_dir}/{name}.parquet",
+            dated_by=DATED_BY.get(name),
+        )
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Stored tables start empty; a missing landed one is an error."""

@@ -12,7 +12,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundgauge.jobs.publish import publish_monthly
+from fundgauge.jobs.ingest import INDEX_FEED, MACRO_FEED, PRICE_FEED, Feed
+from fundgauge.jobs.publish import rebuild_monthly
 from fundgauge.session import run_together
 from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources.macro_reports import decode_reports, macro_rows
@@ -23,14 +24,13 @@ from fundgauge.streaming.runner import drain
 
 def append_landed(
     warehouse: Warehouse,
-    source: str,
-    target: str,
+    feed: Feed,
     decode: Callable[[DataFrame], DataFrame],
     files_per_batch: int | None = None,
 ) -> None:
-    """Decode the responses in ``source`` that are new and append their rows to ``target``."""
-    rows = decode(warehouse.read_stream(source, files_per_batch))
-    drain(warehouse, source, rows, warehouse.table(target).append)
+    """Decode the responses of a feed that are new and append their rows to its raw table."""
+    rows = decode(warehouse.read_stream(feed.source, files_per_batch))
+    drain(warehouse, feed.source, rows, warehouse.table(feed.target).append)
 
 
 def stream_ingest_prices(
@@ -41,8 +41,8 @@ def stream_ingest_prices(
 ) -> DataFrame:
     """Append the records of newly landed price responses; return all rows appended so far."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    append_landed(warehouse, "price_pages", "raw_fund_prices", quote_rows, files_per_batch)
-    return figures_as_numbers(warehouse.table("raw_fund_prices").without_seed().read())
+    append_landed(warehouse, PRICE_FEED, quote_rows, files_per_batch)
+    return figures_as_numbers(warehouse.table(PRICE_FEED.target).without_seed().read())
 
 
 def incremental_refresh(
@@ -55,9 +55,9 @@ def incremental_refresh(
     """Take in only the new price, index and macro responses, then republish the monthly table."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     feeds = (
-        ("price_pages", "raw_fund_prices", quote_rows),
-        ("index_pages", "raw_index_prices", partial(quote_rows, secid=index_ticker)),
-        ("macro_responses", "raw_macro", lambda responses: macro_rows(decode_reports(responses))),
+        (PRICE_FEED, quote_rows),
+        (INDEX_FEED, partial(quote_rows, secid=index_ticker)),
+        (MACRO_FEED, lambda responses: macro_rows(decode_reports(responses))),
     )
     run_together(spark, *(partial(append_landed, warehouse, *f, files_per_batch) for f in feeds))
-    return publish_monthly(warehouse, index_ticker)
+    return rebuild_monthly(warehouse, index_ticker)

@@ -52,7 +52,7 @@ def changed_quotes(typed_batch: DataFrame, stored: DataFrame) -> DataFrame:
             "last.close_price",
             F.col("prev.trade_date").alias("prev_date"),
             F.col("prev.close_price").alias("prev_close"),
-            simple_return(F.col("last.close_price"), F.col("prev.close_price")).alias("day_return"),
+            simple_return("last.close_price", "prev.close_price").alias("day_return"),
             "last_days",
         )
     )

@@ -169,13 +169,12 @@ def _numbered(responses):
 def _listings(chance):
     responses = []
     for month in range(1, 7):
+        has_funds = month not in (3, 6)
         for _ in range(4):
             records = [
                 {
                     "SECID": chance.choice([None, _retyped(chance, ticker), ticker, ticker]),
-                    "SECNAME": "Plain Ltd" if month in (3, 6) else chance.choice(
-                        ["ETF", _name(chance)]
-                    ),
+                    "SECNAME": chance.choice(["ETF", _name(chance)]) if has_funds else "Plain Ltd",
                     "ISIN": chance.choice([None, None, None, "", f"XX{chance.randrange(60)}"]),
                     "LISTLEVEL": chance.choice([1, 1, 1, "2", None, 1.5]),
                 }
@@ -257,12 +256,11 @@ def _requests(chance):
 
     def investment():
         first = _any_day(chance)
-        amounts = [
-            100000.0, 100000.0, 2.5, 1234.56, 10.0, 0.0, -1.0, None, float("nan"), float("inf")
-        ]
+        good = [100000.0, 100000.0, 2.5, 1234.56, 10.0]
+        bad = [0.0, -1.0, None, float("nan"), float("inf")]
         return {
             "ticker": chance.choice([typed_ticker()] * 9 + [None]),
-            "amount": chance.choice(amounts[:5] * 4 + amounts),
+            "amount": chance.choice(good * 5 + bad),
             "from_date": chance.choice([first] * 9 + [None]),
             "to_date": first + timedelta(chance.choice([-40, 31, 62, 92, 400, 4000])),
         }

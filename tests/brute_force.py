@@ -93,12 +93,11 @@ def synced(plan, pages):
         own = [key for key in fetches if key[0] == fund["fund_ticker"]]
         answers, whole = walk(fetches[max(own)] if own else [])
         status = "skipped" if not fund["needs_request"] else "loaded" if whole else "failed"
+        first, last = fund["from_date"], fund["till_date"]
         loaded = [
             row
             for row in quotes_of(answers if status == "loaded" else [])
-            if fund["from_date"] <= (
-                readable_day(row["tradedate"]) or date.min
-            ) <= fund["till_date"]
+            if first <= (readable_day(row["tradedate"]) or date.min) <= last
         ]
         appended += loaded
         days = [readable_day(row["tradedate"]) for row in loaded]

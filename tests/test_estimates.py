@@ -16,9 +16,8 @@ def test_return_quantiles(spark, data_dir):
         if row["daily_return"] is not None:
             months[row["trade_date"].replace(day=1)].append(row["daily_return"])
     found = rows(api.approx_return_quantiles(spark, data_dir))
-    assert {
-        row["report_month"]: row["return_count"] for row in found
-    } == {m: len(months[m]) for m in months}
+    counts = {row["report_month"]: row["return_count"] for row in found}
+    assert counts == {month: len(values) for month, values in months.items()}
     for row in found:
         values, count = sorted(months[row["report_month"]]), row["return_count"]
         for name, share in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95)):

@@ -58,9 +58,8 @@ def test_steady_growth_reproduces_each_savings_plan(spark, data_dir):
 def test_equal_growth_ties_in_ticker_order_however_it_came_about(spark):
     returns = {"A": ["0.21", "0", "0"], "B": ["0.1", "0.1", "0"], "C": ["0", "0", "0.21"]}
     returns |= {"D": ["0.0123", "0.0457", "-0.0311"], "E": ["-0.0311", "0.0123", "0.0457"]}
-    returns |= {
-        "F": ["0.0457", "-0.0311", "0.0123"], "G": ["0.5", "-1", "0"], "H": ["-1", "9", "0"]
-    }
+    returns |= {"F": ["0.0457", "-0.0311", "0.0123"]}
+    returns |= {"G": ["0.5", "-1", "0"], "H": ["-1", "9", "0"]}
     monthly = spark.createDataFrame(
         [
             (ticker, day(f"2024-0{month}-01"), Decimal(value), Decimal(value))

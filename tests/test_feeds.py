@@ -1,50 +1,101 @@
 """Decoding and loading of the feeds. The corrupted bodies are made up for the tests."""
 
 import json
+import random
 from collections import Counter
 
+import pytest
+
 from fundgauge import api
-from fundgauge.jobs.ingest import load_macro, load_quotes, load_registry
-from fundgauge.sources.json_blocks import block_records, with_block
+from fundgauge.jobs.ingest import PRICE_FEED, load_macro, load_quotes, load_registry
+from fundgauge.sources import folders
+from fundgauge.sources.json_blocks import block_records, with_block, with_record_count
 from fundgauge.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import as_numbers, complete_quotes, records_of
-from tests.support import assert_same_rows, defined, fund, given, rows, texts, utc, write_tables
+from tests.support import (
+    assert_same_rows,
+    defined,
+    fund,
+    given,
+    land,
+    rows,
+    texts,
+    utc,
+    write_tables,
+)
 
 QUOTE_FIELDS = brute_force.QUOTE_FIELDS
 
 
 def responses(spark, bodies):
-    return spark.createDataFrame(
-        [(b, None, b) for b in bodies], "sent string, error string, body string"
-    )
+    schema = "sent string, error string, body string"
+    return spark.createDataFrame([(body, None, body) for body in bodies], schema)
 
 
 def test_only_strictly_valid_json_is_an_answer(spark):
     invalid = ["", " ", "[{}] x", "{} {}", "{},{}", "[{}],[{}]", "[{},]", "{'a': 1}", '{"a": NaN}']
     invalid += ['{"a": 01}', '{"history": [{}]', "[[]]]", "1],[2", '{"a": "\t"}', "<html/>", None]
+    invalid += ['[{}], "a": 1', '[]], "a": [[]']
     empty = ["[]", "{}", "null", " 7 ", '"text"', '{"History": [{}]}', '{"history": {"a": 1}}']
-    empty += [
-        '{"history": "[{}]"}', '[{"history": null}, {"history": [{}]}]', '[[{"history": [{}]}]]'
-    ]
+    empty += ['{"history": "[{}]"}', '[{"history": null}, {"history": [{}]}]']
+    empty += ['[[{"history": [{}]}]]', r'[{"histor\u0079": null}, {"history": [{}]}]']
     empty += [json.dumps(['{"history": [{}]}']), json.dumps('{"history": [{}]}')]
-    expected = {
-        **dict.fromkeys(invalid), **dict.fromkeys(empty, []), '\n[1, {"history": [{}]}]\n': ["{}"]
-    }
-    decoded = rows(with_block(responses(spark, expected), "history"))
-    assert {row["sent"]: row["records"] for row in decoded} == expected
+    single = ['\n[1, {"history": [{}]}]\n', '[null, {"history": [{}]}]']
+    single += [r'{"histor\u0079": [{}]}']
+    expected = {**dict.fromkeys(invalid), **dict.fromkeys(empty, []), **dict.fromkeys(single, [{}])}
+    assert dict(with_block(responses(spark, expected), "history").collect()) == expected
 
 
 def test_the_last_of_colliding_keys_wins_and_no_record_is_dropped(spark):
-    records = [
-        '{"A": 1, "a": 2}', '{"a": 1, "A": null}', '{"a": 1, "a": " \\u044f"}', "null", "[1]"
-    ]
-    records += [json.dumps('{"a": 1}'), '{"b": {"a": 1}}', '{"b": ["{x"], "a": "{y"}']
+    records = ['{"A": 1, "a": 2}', '{"a": 1, "A": null}', r'{"a": 1, "a": " \u044f"}', "null"]
+    records += ["[1]", json.dumps('{"a": 1}'), '{"b": {"a": 1}}', '{"b": ["{x"], "a": "{y"}']
     body = f'{{"history": [{", ".join(records)}]}}'
     decoded = block_records(responses(spark, [body]), "history", ["a"]).orderBy("record_no")
     assert [row["a"] for row in rows(decoded)] == ["2", None, " я", None, None, None, None, "{y"]
 
 
+def random_body(chance):
+    """A response that mostly has the usual shape, and now and then an oddity at some level."""
+
+    def or_odd(usual):
+        odd = ["null", "7", '""', '"{}"', "[]", "[{}]", "{}", "true"]
+        return chance.choice(odd) if chance.random() < 0.1 else usual
+
+    def listed(element):
+        return or_odd("[" + ", ".join(element() for _ in range(chance.randrange(4))) + "]")
+
+    def keyed(keys, value):
+        names = chance.choices(keys, k=chance.randrange(3))
+        return or_odd("{" + ", ".join(f'"{name}": {value()}' for name in names) + "}")
+
+    def record():
+        return keyed("aAb", lambda: chance.choice(["null", "1", '"x"', '"{"', '"history"']))
+
+    def part():
+        return keyed(["history", "history", "other", "mark"], lambda: listed(record))
+
+    body = listed(part) if chance.random() < 0.7 else part()
+    return chance.choice([body[:-1], body + "]", f"{body},{body}", *[body] * 17])
+
+
+def test_random_bodies_decode_as_with_a_plain_parser(spark):
+    chance = random.Random(11)
+    bodies = {random_body(chance) for _ in range(6_000)}
+    expected = {body: records_of({"error": None, "body": body}, "history", "a") for body in bodies}
+    sent = responses(spark, bodies)
+    sizes = {body: None if found is None else len(found) for body, found in expected.items()}
+    assert dict(with_record_count(sent, "history").collect()) == sizes
+    assert_same_rows(
+        block_records(sent, "history", ["a"]),
+        [
+            {"sent": body, "record_no": number, **record}
+            for body, records in expected.items()
+            for number, record in enumerate(records or [], 1)
+        ],
+    )
+
+
 def test_block_rows(spark, data_dir):
     expected = [
         {"response_id": page["response_id"], "record_no": number, **record}
@@ -83,15 +134,42 @@ def test_fund_and_index_loads_take_complete_fetches_only(spark, data_dir):
 
 def test_a_load_keeps_earlier_rows_reports_itself_and_is_not_repeated(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, awkward_dir, str(tmp_path))
-    first, second = (load_quotes(warehouse, "price_pages", "raw_fund_prices") for _ in range(2))
+    first, second = (load_quotes(warehouse, PRICE_FEED) for _ in range(2))
     appended = len(complete_quotes(given(awkward_dir, "price_pages")))
     assert (first.rows_written, second.rows_written) == (appended, 0)
-    assert first.failure_count == api.paged_scan(
-        spark, awkward_dir
-    ).where("NOT is_complete").count()
     stored = len(given(awkward_dir, "raw_fund_prices"))
     assert warehouse.read("raw_fund_prices").count() == stored + appended
 
+    failed = api.paged_scan(spark, awkward_dir).where("NOT is_complete")
+    failed = rows(failed.select("request_key", "fetched_at", "failed_page"))
+    assert_same_rows(warehouse.read("failed_price_pages"), failed)
+    assert [entry["counts"] for entry in api.journal(spark, str(tmp_path)).collect()] == [
+        {"rows_written": 0, "failed_fetches": len(failed)},
+        {"rows_written": appended, "failed_fetches": len(failed)},
+    ]
+
+
+@pytest.mark.parametrize("last_changed", ["loaded_price_pages", "raw_fund_prices"])
+def test_fetches_that_land_after_a_stop_cause_no_loss_or_repeat(
+    spark, awkward_dir, tmp_path, monkeypatch, last_changed
+):
+    pages = given(awkward_dir, "price_pages")
+    folder = write_tables(tmp_path, price_pages=[p for p in pages if p["request_key"] < "F10"])
+    rename = folders.rename
+
+    def stopping_rename(spark, source, target):
+        rename(spark, source, target)
+        if f"/{last_changed}/" in target:
+            raise OSError("planned stop")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned stop"):
+        patch.setattr(folders, "rename", stopping_rename)
+        api.ingest_fund_prices(spark, folder, folder)
+    land(folder, "price_pages", [p for p in pages if p["request_key"] >= "F10"])
+    api.ingest_fund_prices(spark, folder, folder)
+    loaded = rows(Warehouse.at(spark, folder).read("raw_fund_prices"))
+    assert_same_rows(as_numbers(loaded), as_numbers(complete_quotes(pages)))
+
 
 def test_macro_reports_are_loaded_whole_or_rejected(spark, awkward_dir, tmp_path):
     load = load_macro(Warehouse(spark, awkward_dir, str(tmp_path)))
@@ -119,13 +197,11 @@ def test_listings_without_funds_never_empty_the_registry(spark, tmp_path):
     shares = [listing(number, "Plain share") for number in range(1, 8)]
     folder = write_tables(tmp_path, raw_fund_info=[fund("OLD")], registry_responses=shares)
     warehouse = Warehouse.at(spark, folder)
-    assert (
-        load_registry(warehouse), texts(warehouse.read("raw_fund_info"), "secid")
-    ) == (0, [("OLD",)])
+    assert load_registry(warehouse) == 0
+    assert texts(warehouse.read("raw_fund_info"), "secid") == [("OLD",)]
     write_tables(tmp_path, registry_responses=[listing(0, "Some ETF")])
-    assert (
-        load_registry(warehouse), texts(warehouse.read("raw_fund_info"), "secid")
-    ) == (1, [("NEW",)])
+    assert load_registry(warehouse) == 1
+    assert texts(warehouse.read("raw_fund_info"), "secid") == [("NEW",)]
 
 
 def test_sync_appends_the_planned_days_once(spark, data_dir, tmp_path):
@@ -167,7 +243,9 @@ def test_reconciliation_finds_what_the_feed_revised_or_added(spark, data_dir):
 
 def test_feed_health_counts_every_response(spark, awkward_dir):
     blocks = {
-        "registry_responses": "securities", "price_pages": "history", "index_pages": "history"
+        "registry_responses": "securities",
+        "price_pages": "history",
+        "index_pages": "history",
     }
     expected = [("macro_responses", "2024-06-18", 11, 6, 2, 5)]
     for table, block in blocks.items():

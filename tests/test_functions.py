@@ -19,7 +19,7 @@ def evaluate(spark):
         types = types or ["string"]
         schema = ", ".join(f"c{number} {kind}" for number, kind in enumerate(types))
         frame = spark.createDataFrame([x if len(types) > 1 else (x,) for x in inputs], schema)
-        results = frame.select(function(*map(F.col, frame.columns)).alias("result"))
+        results = frame.select(function(*frame.columns).alias("result"))
         return dict(zip(inputs, (row["result"] for row in rows(results))))
 
     return run
@@ -34,21 +34,17 @@ def test_dates_must_be_real_and_in_iso_form(evaluate):
 
 
 def test_prices_round_half_away_from_zero_and_must_fit(evaluate):
-    good = {
-        "1.00005": "1.0001", "-1.00005": "-1.0001", " +.5 ": "0.5", "7.": "7", "7.758E1": "77.58"
-    }
-    good |= {"99999999.99994": "99999999.9999", "0e50": "0", "1e-999999999": "0"}
-    bad = [
-        "99999999.99995", "1e999999999", "", " ", "NaN", "Infinity", "12,5", "\t1", "1d", "١٢", "."
-    ]
+    good = {"1.00005": "1.0001", "-1.00005": "-1.0001", "99999999.99994": "99999999.9999"}
+    good |= {" +.5 ": "0.5", "7.": "7", "7.758E1": "77.58", "0e50": "0", "1e-999999999": "0"}
+    bad = ["99999999.99995", "1e999999999", "NaN", "Infinity"]
+    bad += ["", " ", "12,5", "\t1", "1d", "١٢", "."]
     expected = {**{key: Decimal(value) for key, value in good.items()}, **dict.fromkeys(bad)}
     assert evaluate(text.read_price, expected) == expected
 
 
 def test_integers_are_plain_digits(evaluate):
-    expected = {
-        " 3 ": 3, "+2": 2, "-2147483648": -(2**31), "2147483648": None, "1.0": None, "": None
-    }
+    expected = {" 3 ": 3, "+2": 2, "-2147483648": -(2**31)}
+    expected |= dict.fromkeys(["2147483648", "1.0", ""])
     assert evaluate(text.read_int, expected) == expected
 
 
@@ -70,7 +66,8 @@ def test_periods_need_exactly_one_dot(evaluate):
 
 def test_utc_days_ignore_the_session_zone(evaluate):
     expected = {
-        utc("2024-05-31 23:59:59"): date(2024, 5, 31), utc("1969-12-31 12:00"): date(1969, 12, 31)
+        utc("2024-05-31 23:59:59"): date(2024, 5, 31),
+        utc("1969-12-31 12:00"): date(1969, 12, 31),
     }
     assert evaluate(dates.utc_date, expected, "timestamp") == expected
 
@@ -89,7 +86,7 @@ def test_simple_returns_round_half_away_from_zero(evaluate):
 def test_monthly_inflation_is_exact_for_every_possible_rate(spark):
     rates = spark.range(-10_001, 100_000).select((F.col("id") / 100).cast(text.RATE).alias("rate"))
     half = Decimal("0.00005")
-    for row in rows(rates.withColumn("monthly", returns.monthly_inflation(F.col("rate")))):
+    for row in rows(rates.withColumn("monthly", returns.monthly_inflation("rate"))):
         if row["rate"] <= -100:
             assert row["monthly"] == (-1 if row["rate"] == -100 else None)
         else:
@@ -104,22 +101,21 @@ def test_means_are_not_rounded_twice(evaluate):
     assert evaluate(returns.mean_return, expected, "decimal(38,6)", "decimal(36,2)") == expected
 
 
-def test_products_that_lie_exactly_half_way_round_away_from_zero(evaluate):
+def test_products_that_lie_exactly_half_way_round_away_from_zero(spark):
     chance = random.Random(1)
     expected = {}
     for _ in range(5_000):
-        a, b = Decimal(
-            chance.randrange(1, 600, 2)
-        ) / 200, Decimal(chance.randrange(1, 300, 2)) / 100
-        neutral = (0.8, 1.25) * chance.randrange(4)
-        expected[float(a), float(b), *neutral] = (a * b - 1).quantize(
-            Decimal("0.0001"), ROUND_HALF_UP
-        )
+        a = Decimal(chance.randrange(1, 600, 2)) / 200
+        b = Decimal(chance.randrange(1, 300, 2)) / 100
+        factors = (float(a), float(b), *(0.8, 1.25) * chance.randrange(4))
+        expected[factors] = (a * b - 1).quantize(Decimal("0.0001"), ROUND_HALF_UP)
 
-    def total(factors):
-        return returns.cumulative_return(returns.compound(factors))
-
-    assert evaluate(total, expected, "array<double>") == expected
+    totals = (
+        spark.createDataFrame([(factors,) for factors in expected], "factors array<double>")
+        .withColumn("growth", returns.compound("factors"))
+        .withColumn("total", returns.cumulative_return("growth"))
+    )
+    assert {tuple(row["factors"]): row["total"] for row in rows(totals)} == expected
 
 
 def test_final_values_round_half_away_from_zero(evaluate):
@@ -127,6 +123,12 @@ def test_final_values_round_half_away_from_zero(evaluate):
     assert evaluate(returns.final_value, expected, "double", "double") == expected
 
 
+def test_very_large_values_keep_their_last_digit(evaluate):
+    assert evaluate(returns.final_value, [(1e15, 1.5)], "double", "double") == {(1e15, 1.5): 1.5e15}
+    expected = {1e11 + 1.25: Decimal("100000000000.25"), 1e20: None}
+    assert evaluate(returns.cumulative_return, expected, "double") == expected
+
+
 def test_percent_labels(evaluate):
     cases = {
         "0.0125": "+1.3%",

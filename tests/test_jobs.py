@@ -1,7 +1,5 @@
 """Jobs that change several tables, run whole and stopped before each of their changes in turn."""
 
-import logging
-
 import pytest
 
 from fundgauge import api
@@ -50,15 +48,15 @@ def test_daily_refresh(spark, sample_dir, tmp_path):
 
 def test_daily_refresh_survives_a_stop_at_every_table(spark, awkward_dir, tmp_path, with_stops):
     published, stops = with_stops(lambda: api.daily_refresh(spark, awkward_dir, str(tmp_path)))
-    assert stops == 6
+    assert stops == 14
     assert_refreshed(spark, awkward_dir, str(tmp_path), published)
 
 
-def test_builds_report_unreadable_rows_or_fail_on_them(spark, awkward_dir, tmp_path, caplog):
-    with caplog.at_level(logging.INFO, "fundgauge"):
-        published = rows(api.monthly_performance(spark, awkward_dir, str(tmp_path)))
+def test_builds_report_unreadable_rows_or_fail_on_them(spark, awkward_dir, tmp_path):
+    published = rows(api.monthly_performance(spark, awkward_dir, str(tmp_path)))
     unreadable = sum(row["unreadable_rows"] for row in defined("load_counts", awkward_dir))
-    assert f"raw_fund_prices: set aside {unreadable} unreadable rows" in caplog.messages
+    (entry,) = api.journal(spark, str(tmp_path)).where("table_name = 'raw_fund_prices'").collect()
+    assert entry["counts"] == {"unreadable_rows": unreadable} and entry["needs_attention"]
     with pytest.raises(UnreadableTextError, match="raw_fund_prices"):
         api.monthly_performance(spark, awkward_dir, str(tmp_path), strict=True)
     assert_same_rows(Warehouse.at(spark, str(tmp_path)).read("monthly_performance"), published)
@@ -83,6 +81,18 @@ def test_merge_lists_the_changes_and_equals_a_full_rebuild(spark, data_dir, tmp_
     )
 
 
+def test_a_merge_that_is_stopped_between_its_tables_ends_as_a_full_rebuild(
+    spark, awkward_dir, tmp_path, with_stops
+):
+    def run():
+        return api.mart_incremental_merge(spark, awkward_dir, str(tmp_path))
+
+    _, stops = with_stops(run, changes=2)
+    assert stops == 8
+    merged = Warehouse.at(spark, str(tmp_path)).read("monthly_performance")
+    assert_same_rows(merged, defined("monthly_performance", awkward_dir))
+
+
 def test_price_merges_survive_stops_and_repeats(spark, sample_dir, tmp_path, with_stops):
     merged, stops = with_stops(
         lambda: api.staged_prices_upsert(spark, sample_dir, str(tmp_path)), changes=3

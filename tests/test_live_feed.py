@@ -1,11 +1,15 @@
 """The connector against made-up services: files behind a URL, and functions that misbehave."""
 
+import io
 import json
+import urllib.request
 from collections import Counter
 
+from pyspark import TaskContext
+
 from fundgauge import api
-from fundgauge.sources.live_feed import Pace, fetch_histories
-from tests.support import fund, quote, rows, texts, write_tables
+from fundgauge.sources.live_feed import Pace, fetch_responses, url_reader
+from tests.support import day, fund, quote, rows, texts, write_tables
 
 
 def test_paging_and_retries(spark):
@@ -24,13 +28,58 @@ def test_paging_and_retries(spark):
 
     tickers = ["0", "99", "100", "250", "flaky", "down", "stuck"]
     wanted = spark.createDataFrame([(ticker,) for ticker in tickers], "fund_ticker string")
-    landed = rows(fetch_histories(wanted, read_page, Pace(3, page_pause=0, retry_pause=0)))
+    landed = rows(fetch_responses(wanted, read_page, Pace(3, page_pause=0, retry_pause=0)))
     answered = Counter(row["request_key"] for row in landed if row["error"] is None)
     assert answered == {"0": 1, "99": 1, "100": 2, "250": 3, "flaky": 2, "down": 1, "stuck": 1}
     failed = Counter(row["request_key"] for row in landed if row["error"])
     assert failed == {"flaky": 4, "down": 3, "stuck": 3}
 
 
+def test_every_connection_is_used_even_after_a_shuffle_by_ticker(spark):
+    def read_page(request, start):
+        return str(TaskContext.get().partitionId())
+
+    connections = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = spark.range(200).selectExpr("string(id) AS fund_ticker").distinct()
+    landed = rows(fetch_responses(wanted, read_page, Pace(connections)))
+    assert len({row["body"] for row in landed}) == connections
+
+
+def test_a_payload_is_posted_with_the_requested_days(monkeypatch):
+    def echo(call, timeout):
+        return io.BytesIO(f"{call.get_method()} {call.headers} {call.data.decode()}".encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", echo)
+    read_page = url_reader("https://feed.invalid/", "<ask>{first} {last}</ask>", {"Action": "a"})
+    request = {"fund_ticker": "", "from_date": day("2018-01-01"), "till_date": day("2024-06-18")}
+    assert read_page(request, 0) == "POST {'Action': 'a'} <ask>2018-01-01 2024-06-18</ask>"
+
+
+def test_an_empty_folder_is_filled_from_the_four_services(spark, tmp_path):
+    def history(april, may):
+        closes = {"2024-04-30": april, "2024-05-31": may}
+        return json.dumps({"history": [{"TRADEDATE": d, "CLOSE": c} for d, c in closes.items()]})
+
+    month = "<RI><DTS>05.2024</DTS><KeyRate>16</KeyRate><infVal>0</infVal></RI>"
+    answers = {
+        api.fetch_listing: json.dumps({"securities": [{"SECID": "AAA", "SECNAME": "An ETF"}]}),
+        api.fetch_index: history(100, 104),
+        api.fetch_macro: f"<a><InflationXMLResult>{month}</InflationXMLResult></a>",
+        api.fetch_prices: history(10, 11),
+    }
+    folder = str(tmp_path)
+    for fetch, body in answers.items():
+        service = tmp_path / f"{fetch.__name__}.txt"
+        service.write_text(body)
+        fetch(spark, folder, service.as_uri(), folder)
+        if fetch is api.fetch_listing:
+            api.ingest_registry(spark, folder, folder)
+    published = api.daily_refresh(spark, folder, folder).where("report_month = '2024-05-01'")
+    assert texts(published) == [
+        ("AAA", "2024-05-01", "0.1000", "0.0400", "0.1000", "0.0600", "16.00", None)
+    ]
+
+
 def test_fetched_pages_feed_the_next_sync(spark, tmp_path):
     service = tmp_path / "service"
     service.mkdir()

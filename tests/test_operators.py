@@ -51,9 +51,8 @@ def test_ranks_are_exact_across_ranges(skewed, as_on_a_cluster):
     for members in brute_force.grouped(ranked, "side").values():
         values = sorted((row["key"] for row in members if row["key"] is not None), reverse=True)
         for row in members:
-            expected = (None, None) if row["key"] is None else (
-                values.index(row["key"]) + 1, len(values)
-            )
+            is_ranked = row["key"] is not None
+            expected = (values.index(row["key"]) + 1, len(values)) if is_ranked else (None, None)
             assert (row["rank"], row["ranked_count"]) == expected
 
 
@@ -119,11 +118,8 @@ def test_neighbours_are_nearly_the_best_even_with_a_mass_of_copies(spark):
 
 
 def test_checks_find_seeded_faults_and_agree_with_their_counts(spark):
-    child = spark.createDataFrame(
-        [
-            ("a", 1), ("a", None), ("b", 2), ("b", 3), ("b", 4), (None, 5), (None, 6)
-        ], "key string, x int"
-    )
+    records = [("a", 1), ("a", None), ("b", 2), ("b", 3), ("b", 4), (None, 5), (None, 6)]
+    child = spark.createDataFrame(records, "key string, x int")
     parent = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
     assert checks.null_rows(child, "x").count() == 1
     assert sorted(texts(checks.repeated_keys(child, ["key"]))) == [("a", "2"), ("b", "3")]

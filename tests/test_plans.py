@@ -68,6 +68,13 @@ def test_one_request_reads_only_its_fund_from_the_published_table(spark, tmp_pat
     assert "EqualTo(fund_ticker,AAA)" in plan and not price_scans(plan)
 
 
+def test_a_ranking_reads_only_its_months_from_the_published_table(spark, tmp_path, plans_of):
+    folder = write_tables(tmp_path, raw_fund_prices=[quote("AAA", "2024-01-31", 1)])
+    api.monthly_performance(spark, folder, folder)
+    plan = plan_of(api.top_funds(spark, folder, day("2024-06-18"), lookback=3))
+    assert "GreaterThanOrEqual(report_month,2024-03-01)" in plan
+
+
 def test_a_fund_with_most_of_the_rows_is_staged_by_all_tasks(spark, as_on_a_cluster):
     number = F.col("id")
     raw = spark.range(200_000).select(

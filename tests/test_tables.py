@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from fundgauge.sources.tables import Table
 from fundgauge.sources.warehouse import Warehouse, read_table
 
 SCHEMA = "id bigint, note string"
+DATED_SCHEMA = "id date, note string"
 
 
 @pytest.fixture
@@ -18,8 +20,8 @@ def notes(spark):
     return lambda first, end, note: spark.range(first, end).withColumn("note", F.lit(note))
 
 
-def content(table):
-    return "".join(row.note for row in table.read().orderBy("id").collect())
+def content(table, years=None):
+    return "".join(row.note for row in table.read(years).orderBy("id").collect())
 
 
 def test_appends_continue_from_a_seed_until_it_is_replaced(spark, notes, tmp_path):
@@ -62,6 +64,23 @@ def test_upserts_write_only_their_rows_and_are_folded_in_now_and_then(
     assert len(table.obsolete_folders()) == 3
 
 
+def test_a_dated_table_opens_only_the_years_asked_for(spark, tmp_path):
+    def days(note, *years):
+        return spark.createDataFrame([(date(year, 6, 1), note) for year in years], DATED_SCHEMA)
+
+    days("s", 2021, 2022).write.parquet(f"{tmp_path}/seed")
+    table = Table(spark, f"{tmp_path}/t", DATED_SCHEMA, ("id",), f"{tmp_path}/seed", dated_by="id")
+    table.upsert(days("a", 2022, 2023, 2024))
+    table.upsert(days("b"))
+    table.upsert(days("c", 2024))
+    assert content(table) == "saac"
+
+    # Made-up damage, which only a scan of that year would run into.
+    for path in tmp_path.glob("t/*/year=2023/*.parquet"):
+        path.write_bytes(b"damaged")
+    assert content(table, years=[2021, 2024]) == "sc"
+
+
 def test_a_new_warehouse_is_empty_but_a_missing_input_is_an_error(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "raw_fund_prices").count() == 0
     with pytest.raises(FileNotFoundError):

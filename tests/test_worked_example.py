@@ -32,11 +32,10 @@ def folder(request, spark, tmp_path_factory):
         ("02", "7.69", LATER),
         ("03", "7.72", LATER),
     ]
+    funds = [fund("AAA", "First ETF"), fund("BBB", "Second ETF"), fund("DDD", "Unpriced")]
     path = write_tables(
         tmp_path_factory.mktemp("example"),
-        raw_fund_info=[
-            fund("AAA", "First ETF"), fund("BBB", "Second ETF"), fund("DDD", "Unpriced")
-        ],
+        raw_fund_info=funds,
         raw_fund_prices=prices,
         raw_index_prices=[quote("IDX", f"2024-{when}", close) for when, close in index.items()],
         raw_macro=[
@@ -90,21 +89,15 @@ def test_calculator(spark, folder):
 
 
 def test_series_and_curves(spark, folder):
-    assert texts(
-        api.series(spark, folder, "bbb,AAA", to_date=day("2024-03-01")), "nominal_return"
-    ) == [
-        ("0.1000",),
-        ("-0.1000",),
-        ("0.0001",),
-    ]
+    series = api.series(spark, folder, "bbb,AAA", to_date=day("2024-03-01"))
+    assert texts(series, "nominal_return") == [("0.1000",), ("-0.1000",), ("0.0001",)]
     assert texts(api.benchmark(spark, folder)) == [
         ("2024-02-01", "0.0200", "16.00", "0.0062"),
         ("2024-03-01", "-0.0100", "16.00", "0.0062"),
     ]
     lines = {}
-    for name, point in texts(
-        api.curves(spark, folder, "AAA, BBB, ZZZ"), "series", "cumulative_pct"
-    ):
+    curves = api.curves(spark, folder, "AAA, BBB, ZZZ")
+    for name, point in texts(curves, "series", "cumulative_pct"):
         lines.setdefault(name, []).append(point)
     assert lines == {
         "AAA": ["10.00", "-1.00", "8.90"],
@@ -119,10 +112,30 @@ def test_search(spark, folder):
     assert texts(api.search(spark, folder, " d e")) == [("1", "BBB", "Second ETF")]
 
 
+def test_stale_funds(spark, folder):
+    assert sorted(texts(api.stale_funds(spark, folder))) == [
+        ("BBB", "Second ETF", "2024-03-29", "32"),
+        ("DDD", "Unpriced", None, None),
+    ]
+
+
+def test_survivorship_bias(spark, folder):
+    assert texts(api.survivorship_bias(spark, folder)) == [
+        ("2024", "4", "3", "-0.0062", "-0.0061", "0.0001")
+    ]
+
+
+def test_revised_inflation(spark, folder):
+    history = api.macro_revision_history(spark, folder).orderBy("version_no")
+    assert texts(history, "report_month", "inflation_rate") == [
+        ("2024-02-01", "7.00"),
+        ("2024-02-01", "7.69"),
+    ]
+
+
 def test_sync_plan(spark, folder):
-    assert sorted(
-        texts(api.sync_plan(spark, folder, TODAY), "fund_ticker", "sync_mode", "from_date")
-    ) == [
+    plan = api.sync_plan(spark, folder, TODAY)
+    assert sorted(texts(plan, "fund_ticker", "sync_mode", "from_date")) == [
         ("AAA", "up_to_date", "2024-05-01"),
         ("BBB", "incremental", "2024-03-30"),
         ("DDD", "backfill", "2018-01-01"),
