@@ -1,4 +1,4 @@
-"""A lasting record of what each step of a job did: rows written, set aside or failed.
+"""A lasting record of what each step of a job did: rows written or set aside, model errors.
 
 Logs are gone with the cluster. The journal lies beside the tables, as one small JSON file per
 step, so that alerts and dashboards can be built on it.
@@ -23,15 +23,19 @@ JOURNAL_FOLDER = "journal"
 
 _SCHEMA = (
     "recorded_at timestamp, application_id string, step string, table_name string, "
-    "needs_attention boolean, counts map<string, bigint>"
+    "needs_attention boolean, figures map<string, double>"
 )
 
 
 def record(
-    warehouse: Warehouse, step: str, table_name: str, needs_attention: bool = False, **counts: int
+    warehouse: Warehouse,
+    step: str,
+    table_name: str,
+    needs_attention: bool = False,
+    **figures: float | None,
 ) -> None:
-    """Log the ``counts`` of a step that worked on a table, and add them to the journal."""
-    summary = ", ".join(f"{name}={count}" for name, count in counts.items())
+    """Log the ``figures`` of a step that worked on a table, and add them to the journal."""
+    summary = ", ".join(f"{name}={value}" for name, value in figures.items())
     level = logging.WARNING if needs_attention else logging.INFO
     logger.log(level, "%s %s: %s", step, table_name, summary)
     now = datetime.now(timezone.utc)
@@ -41,7 +45,7 @@ def record(
         "step": step,
         "table_name": table_name,
         "needs_attention": needs_attention,
-        "counts": counts,
+        "figures": figures,
     }
     path = f"{warehouse.output_dir}/{JOURNAL_FOLDER}/{now:%Y%m%d-%H%M%S}-{uuid.uuid4().hex}.json"
     folders.write_text(warehouse.spark, path, json.dumps(entry) + "\n")

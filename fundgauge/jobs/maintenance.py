@@ -50,7 +50,7 @@ def compact_raw_prices(
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     raw = warehouse.read(FUND_PRICES.raw_table)
     undated = raw.where(read_date("tradedate").isNull())
-    compacted = compacted_prices(spread_small_scan(raw, ["secid", "tradedate"]))
+    compacted = compacted_prices(spread_small_scan(raw))
     kept, quarantined = run_together(
         spark,
         lambda: warehouse.table("compacted_fund_prices").replace(compacted),

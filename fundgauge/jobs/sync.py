@@ -33,8 +33,8 @@ def run_sync(
 ) -> DataFrame:
     """Append each fund's planned days from its newest landed fetch; return one outcome per fund.
 
-    A fund whose newest fetch is missing or incomplete has failed. Nothing is written for it, and
-    it holds up no other.
+    A fund whose newest fetch is missing or incomplete has failed. No price is written for it, and
+    it holds up no other. The outcomes are kept in ``sync_outcomes``, unless the registry is empty.
     """
     pages = warehouse.read("price_pages")
     newest = pages.groupBy("request_key").agg(F.max("fetched_at").alias("fetched_at"))
@@ -43,27 +43,22 @@ def run_sync(
         .withColumn("request_key", F.col("fund_ticker"))
         .join(newest, "request_key", "left")
     )
+    fund_count, earliest_fetch = planned.selectExpr(
+        "count(*)", "unix_micros(min(fetched_at) FILTER (WHERE needs_request))"
+    ).first()
 
     # As a literal, this bound lets the scans skip what landed and was loaded for earlier syncs.
-    earliest = planned.where("needs_request").agg(F.unix_micros(F.min("fetched_at"))).first()[0]
-    since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
-    pages = pages.where(F.col("fetched_at") >= since)
-    answers = checkpointed(paging.page_answers(pages))
-    plan = planned.join(paging.fetch_ends(answers), list(paging.FETCH_KEY), "left")
-    wanted = ["fund_ticker", "from_date", "till_date"]
-    read = written(paging.responses_to_load(answers, plan.where("needs_request"), keep=wanted))
-    quotes = (
-        paging.quote_rows(pages.join(read, RESPONSE_KEY), keep=wanted)
-        .withColumn("day", read_date("tradedate"))
-        .where("day BETWEEN from_date AND till_date")
-    )
-
+    since = F.timestamp_micros(F.lit(earliest_fetch).cast("bigint"))
+    plan, quotes = _answer_plan(planned, pages.where(F.col("fetched_at") >= since))
     prices = warehouse.table("raw_fund_prices")
-    fresh = _not_yet_appended(checkpointed(quotes), prices.without_seed(), since)
+    fresh = _not_yet_appended(quotes, prices.without_seed(), since)
+    if not fresh.isEmpty():
+        prices.append(fresh.select(*QUOTE_FIELDS, "ingested_at"))
+
     outcomes = _outcomes(plan, fresh)
+    if fund_count:
+        outcomes = warehouse.table("sync_outcomes").replace(outcomes)
     totals = summarize_sync(outcomes).first()
-    if totals.rows_loaded:
-        prices.append(fresh.select(*QUOTE_FIELDS, "ingested_at"))
     has_failures = totals.tickers_succeeded < totals.tickers
     record(warehouse, "sync", "raw_fund_prices", has_failures, **totals.asDict())
     return outcomes
@@ -89,6 +84,20 @@ def sync_prices(
     return run_sync(Warehouse.for_job(spark, data_dir, output_dir), today, backfill_start)
 
 
+def _answer_plan(planned: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The plan with the end of each fund's fetch, and the planned days of the complete fetches."""
+    answers = checkpointed(paging.page_answers(pages))
+    plan = planned.join(paging.fetch_ends(answers), list(paging.FETCH_KEY), "left")
+    wanted = ["fund_ticker", "from_date", "till_date"]
+    read = written(paging.responses_to_load(answers, plan.where("needs_request"), keep=wanted))
+    quotes = (
+        paging.quote_rows(pages.join(read, RESPONSE_KEY), keep=wanted)
+        .withColumn("day", read_date("tradedate"))
+        .where("day BETWEEN from_date AND till_date")
+    )
+    return plan, checkpointed(quotes)
+
+
 def _not_yet_appended(quotes: DataFrame, prices: Table, since: Column) -> DataFrame:
     """Drop what an earlier run took from the same fetch under another fund's ticker.
 

@@ -1,12 +1,12 @@
 """Forecasts of a fund's next month.
 
 Features come from earlier months only and models are fitted before a cut-off, so the months from
-the cut-off on are a true test. The quality on them is logged beside that of a naive baseline.
+the cut-off on are a true test. The error on them goes into the journal beside a naive baseline's.
 """
 
 from __future__ import annotations
 
-import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundgauge.functions.dates import month_start
+from fundgauge.jobs.journal import record
 from fundgauge.plans.monthly import MONTH_KEY, TURNOVER, by_month, load_monthly, load_returns
 from fundgauge.session import checkpointed
 from fundgauge.settings import AS_OF, INFLATION_MODEL_CUTOFF, TURNOVER_MODEL_CUTOFF
-
-logger = logging.getLogger(__name__)
+from fundgauge.sources.warehouse import Warehouse
 
 MIN_EARLIER_MONTHS = 3
 MEMORY_MONTHS = 12
@@ -36,6 +36,20 @@ SPREAD_FLOOR = 0.001
 MAX_LOG_CHANGE = 30.0
 
 
+@dataclass(frozen=True)
+class Forecast:
+    """Predictions for the held-out cases, and their ``error`` beside the ``baseline_error``."""
+
+    rows: DataFrame
+    quality: dict[str, float | None]
+
+    @property
+    def beats_baseline(self) -> bool:
+        """Whether there were cases, and the model erred less on them than the naive rule."""
+        quality = self.quality
+        return quality["cases"] > 0 and quality["error"] < quality["baseline_error"]
+
+
 def inflation_cases(monthly: DataFrame) -> DataFrame:
     """The fund months with enough history: whether each ``beat_inflation``, and its ``signals``.
 
@@ -61,7 +75,7 @@ def inflation_cases(monthly: DataFrame) -> DataFrame:
     )
 
 
-def predict_beating_inflation(monthly: DataFrame, cutoff: date) -> DataFrame:
+def predict_beating_inflation(monthly: DataFrame, cutoff: date) -> Forecast:
     """Fit a logistic regression before ``cutoff`` and give each later case its ``probability``."""
     training, held_out = _split(inflation_cases(monthly), cutoff)
     if training.isEmpty():
@@ -72,9 +86,7 @@ def predict_beating_inflation(monthly: DataFrame, cutoff: date) -> DataFrame:
         scored = held_out.withColumn("probability", 1 / (1 + F.exp(-_linear_score(model))))
     result = scored.select(*MONTH_KEY, "beat_inflation", "probability")
     base_rate = training.agg(F.avg(F.col("beat_inflation").cast("double"))).first()[0]
-    quality = probability_quality(result, 0.5 if base_rate is None else base_rate)
-    logger.info("chance of beating inflation, on held-out months: %s", quality)
-    return result
+    return Forecast(result, probability_quality(result, 0.5 if base_rate is None else base_rate))
 
 
 def probability_quality(scored: DataFrame, base_rate: float) -> dict[str, float | None]:
@@ -82,8 +94,8 @@ def probability_quality(scored: DataFrame, base_rate: float) -> dict[str, float
     labelled = scored.withColumn("label", F.col("beat_inflation").cast("double"))
     quality = labelled.agg(
         F.count("*").alias("cases"),
-        F.avg((F.col("label") - F.col("probability")) ** 2).alias("squared_error"),
-        F.avg((F.col("label") - base_rate) ** 2).alias("baseline_squared_error"),
+        F.avg((F.col("label") - F.col("probability")) ** 2).alias("error"),
+        F.avg((F.col("label") - base_rate) ** 2).alias("baseline_error"),
     ).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     return {**quality.asDict(), "roc_area": evaluator.evaluate(labelled) if quality.cases else None}
@@ -118,7 +130,7 @@ def turnover_cases(monthly: DataFrame, today: date) -> DataFrame:
     )
 
 
-def predict_turnover(monthly: DataFrame, cutoff: date, today: date) -> DataFrame:
+def predict_turnover(monthly: DataFrame, cutoff: date, today: date) -> Forecast:
     """Fit the change in log turnover before ``cutoff``; give each later case its ``forecast``."""
     training, held_out = _split(turnover_cases(monthly, today), cutoff)
     forecast = F.col("previous_turnover").cast("double")
@@ -129,8 +141,7 @@ def predict_turnover(monthly: DataFrame, cutoff: date, today: date) -> DataFrame
     result = held_out.select(
         *MONTH_KEY, "actual_turnover", "previous_turnover", forecast.alias("forecast")
     )
-    logger.info("turnover forecast, on held-out months: %s", forecast_quality(result))
-    return result
+    return Forecast(result, forecast_quality(result))
 
 
 def forecast_quality(forecasts: DataFrame) -> dict[str, float | None]:
@@ -144,17 +155,32 @@ def forecast_quality(forecasts: DataFrame) -> dict[str, float | None]:
 
 
 def beat_inflation_model(
-    spark: SparkSession, data_dir: str, cutoff: date = INFLATION_MODEL_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = INFLATION_MODEL_CUTOFF,
 ) -> DataFrame:
     """Learn from months before ``cutoff`` the chance that a fund beats inflation in a later one."""
-    return predict_beating_inflation(load_returns(spark, data_dir), cutoff)
+    forecast = predict_beating_inflation(load_returns(spark, data_dir), cutoff)
+    _report(Warehouse.for_job(spark, data_dir, output_dir), "beat_inflation_model", forecast)
+    return forecast.rows
 
 
 def turnover_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = TURNOVER_MODEL_CUTOFF, today: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TURNOVER_MODEL_CUTOFF,
+    today: date = AS_OF,
 ) -> DataFrame:
     """Learn from months before ``cutoff`` how much money a fund will trade in a later one."""
-    return predict_turnover(load_monthly(spark, data_dir), cutoff, today)
+    forecast = predict_turnover(load_monthly(spark, data_dir), cutoff, today)
+    _report(Warehouse.for_job(spark, data_dir, output_dir), "turnover_forecast", forecast)
+    return forecast.rows
+
+
+def _report(warehouse: Warehouse, name: str, forecast: Forecast) -> None:
+    record(warehouse, "evaluate", name, not forecast.beats_baseline, **forecast.quality)
 
 
 def _split(cases: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 10_000
+# A hot key is cut into slices of about this many rows, though never more than tasks can use.
+ROWS_PER_SLICE = 1_000
 MAX_SLICES = 20_000
 
 # Bounds the broadcast list of hot keys, a hash and a count each, to less than two megabytes.
@@ -66,16 +67,15 @@ def spread_for_unpacking(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
-def spread_small_scan(
-    rows: DataFrame, by: Sequence[str], task_bytes: int = MIN_TASK_BYTES
-) -> DataFrame:
-    """Hand a scan of a few small files to all cores ahead of costly work on each row.
+def spread_small_scan(scan: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
+    """Hand a scan of a few small Parquet files to all cores ahead of costly work on each row.
 
-    Spark cannot split a row group, so that work would otherwise fall to one or two tasks. Larger
-    tables, which split well by themselves, are returned as they are.
+    Spark cannot split a row group, so that work would otherwise fall to one or two tasks. Rows are
+    dealt out by their position in the file, which no key can skew. Larger tables, which split well
+    by themselves, are returned as they are.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(size // task_bytes, rows.sparkSession.sparkContext.defaultParallelism)
-    if size <= ROW_GROUP_BYTES and tasks > 1 and tasks >= 2 * len(rows.inputFiles()):
-        return rows.repartition(tasks, *by)
-    return rows
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // task_bytes, scan.sparkSession.sparkContext.defaultParallelism)
+    if size <= ROW_GROUP_BYTES and tasks > 1 and tasks >= 2 * len(scan.inputFiles()):
+        return scan.repartition(tasks, "_metadata.row_index")
+    return scan

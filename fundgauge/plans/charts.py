@@ -48,10 +48,12 @@ def chart_members(charts: DataFrame, histories: DataFrame, how: str = "inner") -
 
 def benchmark_months(monthly: DataFrame, macro: DataFrame) -> DataFrame:
     """The index return, key rate and inflation of each month with a fund price and index return."""
-    months = monthly.where(F.isnotnull("index_return"))
-    inflation = monthly_rates(macro).drop("key_rate")
-    distinct = months.select("report_month", "index_return", "key_rate").distinct()
-    return distinct.join(F.broadcast(inflation), "report_month", "left")
+    return (
+        monthly.groupBy("report_month")
+        .agg(F.max("index_return").alias("index_return"), F.max("key_rate").alias("key_rate"))
+        .where(F.isnotnull("index_return"))
+        .join(F.broadcast(monthly_rates(macro).drop("key_rate")), "report_month", "left")
+    )
 
 
 def fund_series(charts: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundgauge.functions.dates import month_start
 from fundgauge.functions.returns import excess_return, mean_return
 from fundgauge.operators.skew import lookup_join
-from fundgauge.plans.monthly import load_returns
+from fundgauge.plans.monthly import MONTH_KEY, load_returns
 from fundgauge.plans.prices import trading_days
 from fundgauge.plans.staging import FUND_INFO, FUND_PRICES, INDEX_PRICES
 from fundgauge.session import checkpointed
@@ -21,8 +22,8 @@ from fundgauge.settings import INDEX_TICKER
 # A fund is stale once its last price is more than this many days older than the index's last day.
 STALE_AFTER_DAYS = 7
 
-# Shorter histories, like those that never move, can be equal by chance.
-MIN_TWIN_DAYS = 20
+# Two funds' months with fewer different closes than this can be equal by chance.
+MIN_DIFFERENT_CLOSES = 10
 
 
 def funds_behind(
@@ -40,28 +41,26 @@ def funds_behind(
     )
 
 
-def twin_groups(prices: DataFrame, min_days: int = MIN_TWIN_DAYS) -> DataFrame:
-    """The tickers that share all their days and closes with another, and the least of each group.
+def copied_months(prices: DataFrame) -> DataFrame:
+    """The months in which a fund has exactly the days and closes of a lesser ``twin_ticker``.
 
-    Each history is reduced to a SHA-256 digest and equal digests are counted, so no two funds are
-    ever compared, however many copies there are.
+    Months are compared one by one, since even twins lose different days. Each is reduced to a
+    SHA-256 digest and tied to the least ticker with that digest, so no pairs are formed however
+    many copies there are.
     """
-    history = "sort_array(collect_list(struct(trade_date, close_price)))"
-    digests = checkpointed(
+    closes = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))
+    months = checkpointed(
         prices.repartition("fund_ticker")
-        .groupBy("fund_ticker")
-        .agg(
-            F.expr(f"sha2(string({history}), 256) AS digest"),
-            F.count("*").alias("price_days"),
-            F.expr("min(close_price) < max(close_price) AS has_moved"),
-        )
-        .where(f"has_moved AND price_days >= {min_days}")
+        .groupBy("fund_ticker", month_start("trade_date").alias("report_month"))
+        .agg(closes.alias("closes"))
+        .where(f"size(array_distinct(closes.close_price)) >= {MIN_DIFFERENT_CLOSES}")
+        .selectExpr(*MONTH_KEY, "sha2(string(closes), 256) AS digest")
     )
-    groups = digests.groupBy("digest").agg(
-        F.min("fund_ticker").alias("group_ticker"), F.count("*").alias("group_size")
+    originals = months.groupBy("digest").agg(
+        F.min("fund_ticker").alias("twin_ticker"), F.count("*").alias("copies")
     )
-    twins = lookup_join(digests, groups.where("group_size > 1"), ["digest"], ["fund_ticker"])
-    return twins.select("fund_ticker", "group_ticker", "group_size", "price_days")
+    copied = lookup_join(months, originals.where("copies > 1"), ["digest"], ["fund_ticker"])
+    return copied.where("fund_ticker != twin_ticker").select(*MONTH_KEY, "twin_ticker")
 
 
 def survivor_returns(monthly: DataFrame, funds: DataFrame) -> DataFrame:
@@ -97,9 +96,14 @@ def stale_funds(
     return funds_behind(funds, prices, days, after_days)
 
 
-def twin_funds(spark: SparkSession, data_dir: str, min_days: int = MIN_TWIN_DAYS) -> DataFrame:
-    """Find the tickers with identical price histories, which crowd other funds out of rankings."""
-    return twin_groups(FUND_PRICES.load(spark, data_dir), min_days)
+def twin_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tickers that repeat another's prices, and so crowd other funds out of rankings."""
+    copied = copied_months(FUND_PRICES.load(spark, data_dir))
+    return copied.groupBy("fund_ticker", "twin_ticker").agg(
+        F.count("*").alias("shared_months"),
+        F.min("report_month").alias("first_month"),
+        F.max("report_month").alias("last_month"),
+    )
 
 
 def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:

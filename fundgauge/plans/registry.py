@@ -32,7 +32,7 @@ def answer_searches(requests: DataFrame, funds: DataFrame) -> DataFrame:
         is_filled("needle")
     )
     names = written(funds.select(F.col("fund_ticker").alias("key"), "fund_name_ru"))
-    texts = spread_small_scan(names, ["key"], _NAME_BYTES_PER_TASK).select(
+    texts = spread_small_scan(names, _NAME_BYTES_PER_TASK).select(
         "key", F.explode(F.array_distinct(F.array("key", F.upper("fund_name_ru")))).alias("text")
     )
     needles = searches.select("needle").distinct()

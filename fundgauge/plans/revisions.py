@@ -7,16 +7,16 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundgauge.functions.dates import utc_midnight
+from fundgauge.operators.changes import value_changes
 from fundgauge.operators.latest import latest_per_key
 from fundgauge.plans.monthly import MONTH_KEY, market_months, month_ends, performance
 from fundgauge.plans.staging import FUND_PRICES, INDEX_PRICES, MACRO, Staging
 from fundgauge.settings import AUDIT_DAYS, INDEX_TICKER
 
-_RELOAD_SPAN_SECONDS = 600
 _RESTATABLE = ("nominal_return", "index_return", "real_return")
 
 # The known_at that stands for everything loaded so far.
@@ -26,27 +26,19 @@ _PRESENT = date.max
 def versions(staging: Staging, typed: DataFrame) -> DataFrame:
     """Every version of the staged rows that have had several, with the time it was current.
 
-    A load opens a version only if it changes the figures. Copies within a load are combined
-    before the shuffle. Mere reloads are dropped within short spans of time first, so that even a
-    row which was reloaded without end brings little more than its versions into one task.
+    A load counts with the row that staging would pick from it, and opens a version only if that
+    changes the figures.
     """
     keys = staging.keys
-    figures = [name for name in staging.columns if name not in keys]
-    span = F.floor(F.unix_seconds("ingested_at") / _RELOAD_SPAN_SECONDS)
-    within_span = Window.partitionBy(span, *keys).orderBy("ingested_at")
-    by_load = Window.partitionBy(*keys).orderBy("ingested_at")
+    figures = F.struct(*(name for name in staging.columns if name not in keys))
+    picks = latest_per_key(typed, [*keys, "ingested_at"], staging.tie_break, "is_usable")
+    loads = picks.select(*keys, F.col("ingested_at").alias("valid_from"), figures.alias("figures"))
     return (
-        latest_per_key(typed, [*keys, "ingested_at"], staging.tie_break, "is_usable")
-        .transform(_without_reloads, figures, within_span)
-        .transform(_without_reloads, figures, by_load)
-        .select(
-            *keys,
-            F.row_number().over(by_load).alias("version_no"),
-            *figures,
-            F.col("ingested_at").alias("valid_from"),
-            F.lead("ingested_at").over(by_load).alias("valid_to"),
+        value_changes(loads, keys, "valid_from", "figures")
+        .where("change_no > 1 OR until IS NOT NULL")
+        .selectExpr(
+            *keys, "int(change_no) AS version_no", "figures.*", "valid_from", "until AS valid_to"
         )
-        .where("version_no > 1 OR valid_to IS NOT NULL")
     )
 
 
@@ -113,9 +105,3 @@ def mart_as_known_at(
     market = market_months(index, macro, index_ticker, per=["known_at"])
     ends = month_ends(prices, ["known_at", "fund_ticker"])
     return mark_restated(performance(ends, market, per=["known_at"]))
-
-
-def _without_reloads(loads: DataFrame, figures: Sequence[str], in_order: WindowSpec) -> DataFrame:
-    loaded = F.struct(*figures)
-    is_new = ~loaded.eqNullSafe(F.lag(loaded).over(in_order))
-    return loads.withColumn("is_new", is_new).where("is_new").drop("is_new")

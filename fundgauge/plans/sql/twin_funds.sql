@@ -1,12 +1,12 @@
-SELECT fund_ticker,
-       min(fund_ticker) OVER alike AS group_ticker,
-       count(*) OVER alike AS group_size,
-       len(history) AS price_days
-FROM (
-    SELECT fund_ticker, list((trade_date, close_price) ORDER BY trade_date) AS history
+WITH months AS (
+    SELECT fund_ticker, date_trunc('month', trade_date)::DATE AS report_month,
+           list((trade_date, close_price) ORDER BY trade_date) AS closes
     FROM stg_fund_prices
-    GROUP BY fund_ticker
-    HAVING count(*) >= 20 AND count(DISTINCT close_price) > 1
+    GROUP BY ALL
+    HAVING count(DISTINCT close_price) >= 10
 )
-WINDOW alike AS (PARTITION BY history)
-QUALIFY group_size > 1
+SELECT fund_ticker, twin_ticker, count(*) AS shared_months,
+       min(report_month) AS first_month, max(report_month) AS last_month
+FROM (SELECT *, min(fund_ticker) OVER (PARTITION BY closes) AS twin_ticker FROM months)
+WHERE fund_ticker <> twin_ticker
+GROUP BY ALL

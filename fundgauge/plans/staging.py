@@ -97,8 +97,7 @@ class Staging:
 
     def read_typed(self, warehouse: Warehouse) -> DataFrame:
         """The typed rows of a warehouse's raw table."""
-        raw_keys = [field.source for field in self.fields if field.name in self.keys]
-        return self.typed(spread_small_scan(warehouse.read(self.raw_table), raw_keys))
+        return self.typed(spread_small_scan(warehouse.read(self.raw_table)))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The staged form of a warehouse's raw table."""

@@ -29,6 +29,9 @@ APPENDED_PATTERN = "*.part.*"
 _CHANGE = re.compile(r"(?P<number>\d+)\.(?P<kind>full|part)\.(?P<tag>.*)")
 _PENDING = "_pending-"
 
+# The number of the change that a scanned row came from, read off the folder of its file.
+_NUMBER_OF_ROW = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '.', 1))"
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -36,7 +39,7 @@ class Table:
 
     ``seed`` is an existing Parquet file or folder with the rows that the table starts from. It is
     read where it lies and never copied or changed. ``keys`` identify a row for upserts. If one of
-    them is named in ``dated_by``, the files are partitioned by the year of that date.
+    them is named in ``dated_by``, a ``full`` change is partitioned by the year of that date.
 
     A change may carry a ``tag`` that names its input. A second change with the same tag is
     skipped, which makes reruns and replayed stream batches harmless.
@@ -66,13 +69,13 @@ class Table:
         live = self._live_folders()
         if not self.keys or len(live) < 2:
             return self._scan(live, years)
-        base, *upserts = (self._scan([path], years) for path in live)
-        numbered = (rows.withColumn("_no", F.lit(number)) for number, rows in enumerate(upserts))
-        changed = reduce(DataFrame.unionByName, numbered)
-        values = [name for name in base.columns if name not in self.keys]
-        newest = latest_per_key(changed, self.keys, ["_no", *values]) if upserts[1:] else changed
-        untouched = base.join(changed, list(self.keys), "left_anti")
-        return untouched.unionByName(newest.drop("_no")).select(*base.columns)
+        base, upserted = self._scan(live[:1], years), self._scan(live[1:], years)
+        untouched = base.join(upserted, list(self.keys), "left_anti")
+        if len(live) > 2:
+            values = [name for name in base.columns if name not in self.keys]
+            numbered = upserted.withColumn("_number", F.expr(_NUMBER_OF_ROW))
+            upserted = latest_per_key(numbered, self.keys, ["_number", *values]).drop("_number")
+        return untouched.unionByName(upserted).select(*base.columns)
 
     def read_tagged(self, tags: Collection[str]) -> DataFrame:
         """The rows that were written under any of ``tags``."""
@@ -117,30 +120,31 @@ class Table:
             live.append(self._folder(change))
         return live
 
+    def _is_partitioned(self, folder: str) -> bool:
+        change = _CHANGE.match(folder.rpartition("/")[2])
+        return bool(self.dated_by and change and change["kind"] == "full")
+
     def _scan(self, paths: list[str], years: Collection[int] | None = None) -> DataFrame:
-        if not self.dated_by:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*paths)
-        rows = self.spark.read.schema(f"{self.schema}, year int").parquet(*paths)
-        year = F.year(self.dated_by) if paths == [self.seed] else F.col("year")
-        return (rows if years is None else rows.where(year.isin(list(years)))).drop("year")
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        if self.dated_by:
-            by_year = rows.withColumn("year", F.year(self.dated_by)).write.partitionBy("year")
-            by_year.parquet(path)
-        else:
-            rows.write.parquet(path)
+        reader = self.spark.read
+        if any(map(self._is_partitioned, paths)):
+            rows = reader.schema(f"{self.schema}, year int").parquet(*paths)
+            return (rows if years is None else rows.where(F.col("year").isin(*years))).drop("year")
+        rows = (reader.schema(self.schema) if self.schema else reader).parquet(*paths)
+        return rows if years is None else rows.where(F.year(self.dated_by).isin(*years))
 
     def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         changes = self._changes()
         if any(change["tag"] == tag for change in changes):
             return rows.limit(0)
         attempt = uuid.uuid4().hex
-        pending = f"{self.path}/{_PENDING}{attempt}"
-        self._write(rows, pending)
         number = int(changes[-1]["number"]) + 1 if changes else 1
+        pending = f"{self.path}/{_PENDING}{attempt}"
         target = f"{self.path}/{number:010d}.{kind}.{tag or attempt}"
+        if self._is_partitioned(target):
+            by_year = rows.withColumn("year", F.year(self.dated_by))
+            by_year.write.partitionBy("year").parquet(pending)
+        else:
+            rows.write.parquet(pending)
         folders.rename(self.spark, pending, target)
         if self.schema:
             return self._scan([target])

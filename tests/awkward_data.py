@@ -89,6 +89,10 @@ def _fund_prices(chance):
         loaded = str(when + timedelta(1))
         records += [quote(twin, when, 100 + number**2, 5, loaded) for twin in TICKERS[:2]]
         records.append(quote(TICKERS[2], when, 7, None, loaded))
+    # Three copies of one daily series, each of which lost another day.
+    for number, when in enumerate(_days(date(2024, 1, 15), date(2024, 4, 5))):
+        copies = [f"COPY{copy}" for copy in range(3) if number != copy * 10]
+        records += [quote(copy, when, 50 + number, 5, "2024-04-06") for copy in copies]
     return [*records, quote(TICKERS[3], "2024-02-29", 1)]
 
 

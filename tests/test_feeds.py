@@ -143,7 +143,7 @@ def test_a_load_keeps_earlier_rows_reports_itself_and_is_not_repeated(spark, awk
     failed = api.paged_scan(spark, awkward_dir).where("NOT is_complete")
     failed = rows(failed.select("request_key", "fetched_at", "failed_page"))
     assert_same_rows(warehouse.read("failed_price_pages"), failed)
-    assert [entry["counts"] for entry in api.journal(spark, str(tmp_path)).collect()] == [
+    assert [entry["figures"] for entry in api.journal(spark, str(tmp_path)).collect()] == [
         {"rows_written": 0, "failed_fetches": len(failed)},
         {"rows_written": appended, "failed_fetches": len(failed)},
     ]
@@ -209,6 +209,11 @@ def test_sync_appends_the_planned_days_once(spark, data_dir, tmp_path):
         defined("sync_plan", data_dir), given(data_dir, "price_pages")
     )
     assert_same_rows(api.sync_prices(spark, data_dir, str(tmp_path)), outcomes)
+    assert api.journal(spark, str(tmp_path)).first()["figures"] == {
+        "tickers_succeeded": sum(outcome["status"] != "failed" for outcome in outcomes),
+        "tickers": len(outcomes),
+        "rows_loaded": len(appended),
+    }
     assert not any(
         row["rows_loaded"] for row in rows(api.sync_prices(spark, data_dir, str(tmp_path)))
     )

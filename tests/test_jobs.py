@@ -48,7 +48,7 @@ def test_daily_refresh(spark, sample_dir, tmp_path):
 
 def test_daily_refresh_survives_a_stop_at_every_table(spark, awkward_dir, tmp_path, with_stops):
     published, stops = with_stops(lambda: api.daily_refresh(spark, awkward_dir, str(tmp_path)))
-    assert stops == 14
+    assert stops == 15
     assert_refreshed(spark, awkward_dir, str(tmp_path), published)
 
 
@@ -56,7 +56,7 @@ def test_builds_report_unreadable_rows_or_fail_on_them(spark, awkward_dir, tmp_p
     published = rows(api.monthly_performance(spark, awkward_dir, str(tmp_path)))
     unreadable = sum(row["unreadable_rows"] for row in defined("load_counts", awkward_dir))
     (entry,) = api.journal(spark, str(tmp_path)).where("table_name = 'raw_fund_prices'").collect()
-    assert entry["counts"] == {"unreadable_rows": unreadable} and entry["needs_attention"]
+    assert entry["figures"] == {"unreadable_rows": unreadable} and entry["needs_attention"]
     with pytest.raises(UnreadableTextError, match="raw_fund_prices"):
         api.monthly_performance(spark, awkward_dir, str(tmp_path), strict=True)
     assert_same_rows(Warehouse.at(spark, str(tmp_path)).read("monthly_performance"), published)

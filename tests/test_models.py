@@ -112,7 +112,7 @@ def test_inflation_model_beats_the_base_rate_on_held_out_months(spark, large_dir
     assert ((chance - won) ** 2).mean() < ((base_rate - won) ** 2).mean()
 
 
-def test_turnover_forecast_beats_repeating_last_month(spark, large_dir, monthly):
+def test_turnover_forecast_beats_repeating_last_month(spark, large_dir, monthly, tmp_path):
     traded = {
         (row.fund_ticker, row.report_month.year * 12 + row.report_month.month): row
         for row in monthly.rename(columns={TURNOVER: "turnover"}).itertuples()
@@ -124,10 +124,12 @@ def test_turnover_forecast_beats_repeating_last_month(spark, large_dir, monthly)
         if day("2024-01-01") <= row.report_month < day("2024-06-01")
         and all((ticker, month - back) in traded for back in (1, 2, 3))
     ]
-    found = api.turnover_forecast(spark, large_dir)
+    found = api.turnover_forecast(spark, large_dir, str(tmp_path))
     assert sorted(map(tuple, found.drop("forecast").collect())) == sorted(expected)
     quality = forecasts.forecast_quality(found)
     assert quality["error"] < 0.9 * quality["baseline_error"]
+    entry = api.journal(spark, str(tmp_path)).first()
+    assert entry["figures"] == pytest.approx(quality) and not entry["needs_attention"]
 
 
 def test_forecasts_do_not_see_their_own_month_or_later_ones(spark, sample_dir):
@@ -141,26 +143,25 @@ def test_forecasts_do_not_see_their_own_month_or_later_ones(spark, sample_dir):
         }
     )
     predictions = [
-        lambda m: forecasts.predict_beating_inflation(m, day("2023-07-01")).drop("beat_inflation"),
-        lambda m: forecasts.predict_turnover(m, day("2024-01-01"), AS_OF).drop("actual_turnover"),
+        lambda monthly: forecasts.predict_beating_inflation(monthly, day("2023-07-01")),
+        lambda monthly: forecasts.predict_turnover(monthly, day("2024-01-01"), AS_OF),
     ]
     for predict in predictions:
-        assert_same_rows(
-            *(predict(m).where("report_month <= DATE '2024-03-01'") for m in (honest, altered))
-        )
+        known = (predict(m).rows.where("report_month <= '2024-03-01'") for m in (honest, altered))
+        assert_same_rows(*(cases.drop("beat_inflation", "actual_turnover") for cases in known))
 
 
 def test_forecasts_with_little_or_nothing_to_learn_from(spark, awkward_dir):
     monthly = load_monthly(spark, awkward_dir).checkpoint()
-    untrained = rows(forecasts.predict_beating_inflation(monthly, day("2000-01-01")))
+    untrained = rows(forecasts.predict_beating_inflation(monthly, day("2000-01-01")).rows)
     assert {row["probability"] for row in untrained} == {0.5}
-    naive = rows(forecasts.predict_turnover(monthly, day("2000-01-01"), AS_OF))
+    naive = rows(forecasts.predict_turnover(monthly, day("2000-01-01"), AS_OF).rows)
     assert naive and all(row["forecast"] == float(row["previous_turnover"]) for row in naive)
 
     steady = monthly.where("fund_ticker = 'F00'").withColumn("real_return", F.lit(Decimal("0.01")))
-    sure = rows(forecasts.predict_beating_inflation(steady, day("2023-07-01")))
+    sure = rows(forecasts.predict_beating_inflation(steady, day("2023-07-01")).rows)
     assert sure and all(0.9 < row["probability"] <= 1 for row in sure)
-    flat = rows(forecasts.predict_turnover(steady, day("2021-05-01"), AS_OF))
+    flat = rows(forecasts.predict_turnover(steady, day("2021-05-01"), AS_OF).rows)
     assert flat and all(0 < row["forecast"] < 100 for row in flat)
 
 

@@ -1,10 +1,12 @@
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fundgauge.operators import checks
+from fundgauge.operators.changes import value_changes
 from fundgauge.operators.components import least_connected
 from fundgauge.operators.neighbours import nearest_neighbours
 from fundgauge.operators.ordering import with_rank
@@ -56,6 +58,24 @@ def test_ranks_are_exact_across_ranges(skewed, as_on_a_cluster):
             assert (row["rank"], row["ranked_count"]) == expected
 
 
+@pytest.mark.parametrize("max_window_rows", [100, 10_000])
+def test_changes_are_the_same_in_long_and_short_histories(spark, as_on_a_cluster, max_window_rows):
+    chance = random.Random(2)
+    lengths = {0: 3_000, 1: 101, 2: 100, 3: 2, 4: 1}
+    histories = {key: chance.choices([None, 1, 2], [1, 1, 8], k=lengths[key]) for key in lengths}
+    histories[5] = [7] * 2_000
+    expected = []
+    for key, values in histories.items():
+        starts = [next(run) for _, run in groupby(range(len(values)), values.__getitem__)]
+        expected += [
+            {"key": key, "at": at, "value": values[at], "change_no": number, "until": until}
+            for number, (at, until) in enumerate(zip(starts, [*starts[1:], None]), 1)
+        ]
+    records = [(key, *entry) for key in histories for entry in enumerate(histories[key])]
+    loads = spark.createDataFrame(records, "key int, at int, value int")
+    assert_same_rows(value_changes(loads, ["key"], "at", "value", max_window_rows), expected)
+
+
 def test_components_of_long_chains_stars_and_random_edges(spark):
     chance = random.Random(3)
     shuffled = chance.sample(range(400), 400)
