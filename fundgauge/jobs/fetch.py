@@ -6,7 +6,9 @@ asked for in full every time, so that revisions of any age arrive.
 
 from __future__ import annotations
 
+import math
 import time
+import uuid
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -15,12 +17,15 @@ from pyspark.sql import functions as F
 
 from fundgauge.jobs.journal import record
 from fundgauge.jobs.sync import current_plan
+from fundgauge.session import checkpointed
 from fundgauge.settings import AS_OF, BACKFILL_START, INDEX_TICKER
 from fundgauge.sources.live_feed import Pace, PageReader, fetch_responses, url_reader
 from fundgauge.sources.warehouse import Warehouse
 
 
-def land(warehouse: Warehouse, name: str, responses: DataFrame) -> DataFrame:
+def land(
+    warehouse: Warehouse, name: str, responses: DataFrame, tag: str | None = None
+) -> DataFrame:
     """Add fetched responses to a landed table under new ids, and return them read back."""
     table = warehouse.table(name)
     earlier = table.read()
@@ -29,7 +34,7 @@ def land(warehouse: Warehouse, name: str, responses: DataFrame) -> DataFrame:
         "response_id": F.monotonically_increasing_id() + first_id,
         "fetched_at": F.timestamp_micros(F.lit(time.time_ns() // 1_000)),
     }
-    landed = table.append(responses.withColumns(stamps).select(*earlier.columns))
+    landed = table.append(responses.withColumns(stamps).select(*earlier.columns), tag)
     attempts, failed = landed.agg(F.count("*"), F.count("error")).first()
     record(warehouse, "fetch", name, failed > 0, attempts=attempts, failed_attempts=failed)
     return landed
@@ -38,9 +43,18 @@ def land(warehouse: Warehouse, name: str, responses: DataFrame) -> DataFrame:
 def land_pages(
     warehouse: Warehouse, plan: DataFrame, read_page: PageReader, pace: Pace
 ) -> DataFrame:
-    """Fetch every range of a sync plan into ``price_pages``; return the responses read back."""
-    responses = fetch_responses(plan.where("needs_request"), read_page, pace)
-    return land(warehouse, "price_pages", responses)
+    """Fetch every range of a sync plan into ``price_pages``; return the responses read back.
+
+    A backfill can take days, so the funds are fetched and landed in waves. A lost executor then
+    repeats one short task, and a stopped job keeps its finished waves for the next sync.
+    """
+    wanted = checkpointed(plan.where("needs_request"))
+    waves = math.ceil(wanted.count() / (pace.connections * pace.requests_per_task))
+    tags = [uuid.uuid4().hex for _ in range(waves)]
+    for wave, tag in enumerate(tags):
+        funds = wanted.where(F.pmod(F.hash("fund_ticker"), waves) == wave)
+        land(warehouse, "price_pages", fetch_responses(funds, read_page, pace), tag)
+    return warehouse.table("price_pages").read_tagged(set(tags))
 
 
 def fetch_prices(

@@ -143,7 +143,7 @@ def _not_yet_loaded(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """
     responses = warehouse.read(feed.source)
     notes = warehouse.table(f"loaded_{feed.source}")
-    finished = notes.tags() & warehouse.table(feed.target).tags()
+    finished = set(notes.tags()).intersection(warehouse.table(feed.target).tags())
     if not finished:
         return responses
     taken = notes.read_tagged(finished).select(*feed.unit).distinct()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fundgauge.functions.dates import month_start, utc_date, utc_midnight
 from fundgauge.operators.latest import beside_stored, change_kind
 from fundgauge.plans import monthly
-from fundgauge.plans.monthly import FIGURES, MONTH_KEY, MONTHLY_TABLE
+from fundgauge.plans.monthly import FIGURES, MONTH_KEY, MONTHLY_TABLE, TURNOVER
 from fundgauge.plans.staging import FUND_PRICES, INDEX_PRICES, MACRO
 from fundgauge.session import checkpointed, written
 from fundgauge.settings import INDEX_TICKER, MONTHS_MERGED_SINCE, PRICES_MERGED_SINCE
@@ -46,8 +46,9 @@ def merge_monthly(warehouse: Warehouse, typed_batch: DataFrame, market: DataFram
     Returns the rows that changed, with their ``change_kind`` and the struct ``stored`` of their
     earlier figures. ``market`` is used several times and should be cheap to read.
     """
-    touched = monthly.month_ends(_merge_whole_months(warehouse.table("clean_prices"), typed_batch))
-    touched = warehouse.table("month_ends").upsert(touched.drop("month_end_date", "trading_days"))
+    days = _merge_whole_months(warehouse.table("clean_prices"), typed_batch)
+    summed = monthly.month_ends(days).select(*MONTH_KEY, "month_end_price", TURNOVER)
+    touched = warehouse.table("month_ends").upsert(summed)
 
     ends, stored = warehouse.read("month_ends"), warehouse.read(MONTHLY_TABLE)
     if warehouse.table("market_months").exists():

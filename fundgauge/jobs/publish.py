@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
@@ -59,8 +60,9 @@ def require_readable(warehouse: Warehouse, staging: Staging) -> None:
 
 def publish_staged(warehouse: Warehouse, staging: Staging) -> DataFrame:
     """Write one staged table, report the rows set aside and return the table read back."""
+    tag = staging.source_tag(warehouse) + uuid.uuid4().hex
     staged = _WatchedStaging(warehouse, staging)
-    published = warehouse.table(staging.name).replace(staged.rows)
+    published = warehouse.table(staging.name).replace(staged.rows, tag)
     staged.report()
     return published
 

@@ -29,8 +29,9 @@ FIGURES = ("nominal_return", "index_return", "real_return", "alpha_vs_index", "k
 
 
 def month_ends(prices: DataFrame, series: Sequence[str] = ("fund_ticker",)) -> DataFrame:
-    """Each month's last day and close, its number of days and its turnover, from staged prices."""
+    """Each month's first and last day, close, number of days and turnover, from staged prices."""
     return prices.groupBy(*series, month_start("trade_date").alias("report_month")).agg(
+        F.min("trade_date").alias("first_day"),
         F.max("trade_date").alias("month_end_date"),
         F.max_by("close_price", "trade_date").alias("month_end_price"),
         F.count("*").alias("trading_days"),
@@ -171,8 +172,11 @@ def load_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`month_end_closes` of the raw prices in ``data_dir``."""
-    return month_end_closes(FUND_PRICES.load_typed(spark, data_dir))
+    """The :func:`month_end_closes` of ``data_dir``, from the staged prices if they are stored."""
+    warehouse = Warehouse.at(spark, data_dir)
+    if FUND_PRICES.is_published(warehouse):
+        return month_ends(warehouse.read(FUND_PRICES.name)).drop("trading_days", TURNOVER)
+    return month_end_closes(FUND_PRICES.read_typed(warehouse))
 
 
 def load_returns(

@@ -1,6 +1,7 @@
 SELECT *,
        lag(month_end_price) OVER by_month AS prev_month_end_price,
-       date_diff('month', lag(report_month) OVER by_month, report_month)::INTEGER AS months_since_prev
+       date_diff('month', lag(report_month) OVER by_month, report_month)::INTEGER
+           AS months_since_prev
 FROM (
     SELECT fund_ticker, date_trunc('month', trade_date)::DATE AS report_month,
            max(trade_date) AS month_end_date, arg_max(close_price, trade_date) AS month_end_price,

@@ -5,7 +5,8 @@ WITH members AS (
     FROM preset_places
     WHERE place <= 5
 ), market AS (
-    SELECT DISTINCT preset_months, b.* FROM members JOIN benchmark_months b ON report_month >= first_day
+    SELECT DISTINCT preset_months, b.*
+    FROM members JOIN benchmark_months b ON report_month >= first_day
 ), steps AS (
     SELECT preset_months, 'fund' AS series_kind, members.fund_ticker AS series, report_month,
            nominal_return AS step
@@ -14,7 +15,8 @@ WITH members AS (
       ON m.fund_ticker = members.fund_ticker AND report_month >= first_day
      AND nominal_return IS NOT NULL
     UNION ALL SELECT preset_months, 'index', 'IDX', report_month, index_return FROM market
-    UNION ALL SELECT preset_months, 'inflation', 'inflation', report_month, monthly_inflation FROM market
+    UNION ALL SELECT preset_months, 'inflation', 'inflation', report_month, monthly_inflation
+              FROM market
 )
 SELECT preset_months, series_kind, series, report_month,
        strftime(report_month, '%Y-%m') AS month_label,

@@ -10,7 +10,8 @@ WITH lists AS (
     GROUP BY request_id
 )
 SELECT request_id,
-       CASE WHEN entries IS NULL THEN 'empty' WHEN entries > 20 THEN 'too_many' ELSE 'ok' END AS status,
+       CASE WHEN entries IS NULL THEN 'empty' WHEN entries > 20 THEN 'too_many' ELSE 'ok' END
+           AS status,
        coalesce(entries, 0)::INTEGER AS entry_count,
        coalesce(listed, []) AS ticker_list,
        coalesce(strangers, []) AS unknown_tickers

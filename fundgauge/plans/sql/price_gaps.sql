@@ -1,4 +1,5 @@
-SELECT fund_ticker, min(trade_date) AS gap_start, max(trade_date) AS gap_end, count(*) AS missing_days
+SELECT fund_ticker, min(trade_date) AS gap_start, max(trade_date) AS gap_end,
+       count(*) AS missing_days
 FROM (
     SELECT *, day_no - row_number() OVER (PARTITION BY fund_ticker ORDER BY trade_date) AS run
     FROM (SELECT *, row_number() OVER (PARTITION BY fund_ticker ORDER BY trade_date) AS day_no

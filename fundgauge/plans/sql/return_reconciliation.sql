@@ -1,5 +1,6 @@
 SELECT *,
-       coalesce(abs(chained_growth - direct_growth) <= 0.0001 * months_count * abs(direct_growth), false)
+       coalesce(abs(chained_growth - direct_growth) <= 0.0001 * months_count * abs(direct_growth),
+                false)
            AS reconciles
 FROM (
     SELECT fund_ticker, count(nominal_return) AS months_count,

@@ -1,7 +1,8 @@
 SELECT m.fund_ticker, m.report_month, count(*) AS months_count,
        round((product(1 + u.nominal_return) - 1)::DECIMAL(38, 12), 4)::DECIMAL(18, 4)
            AS cumulative_nominal,
-       round((product(1 + u.real_return) - 1)::DECIMAL(38, 12), 4)::DECIMAL(18, 4) AS cumulative_real,
+       round((product(1 + u.real_return) - 1)::DECIMAL(38, 12), 4)::DECIMAL(18, 4)
+           AS cumulative_real,
        round((product(1 + coalesce(u.index_return, 0)) - 1)::DECIMAL(38, 12), 4)::DECIMAL(18, 4)
            AS cumulative_index
 FROM monthly_performance m

@@ -7,4 +7,5 @@ SELECT fund_ticker, last_day,
        from_date <= till_date AS needs_request
 FROM (SELECT DISTINCT fund_ticker FROM typed_fund_info)
 LEFT JOIN (SELECT ticker AS fund_ticker, max(trade_date) AS last_day
-           FROM typed_quotes WHERE table_name = 'raw_fund_prices' GROUP BY ticker) USING (fund_ticker)
+           FROM typed_quotes WHERE table_name = 'raw_fund_prices'
+           GROUP BY ticker) USING (fund_ticker)

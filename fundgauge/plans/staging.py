@@ -99,8 +99,19 @@ class Staging:
         """The typed rows of a warehouse's raw table."""
         return self.typed(spread_small_scan(warehouse.read(self.raw_table)))
 
+    def source_tag(self, warehouse: Warehouse) -> str:
+        """How the tag begins of a staged table that is made from the raw table as it is now."""
+        return f"raw-{warehouse.table(self.raw_table).version()}-"
+
+    def is_published(self, warehouse: Warehouse) -> bool:
+        """Whether the staged table is stored, and no raw row has arrived since."""
+        tags = warehouse.table(self.name).tags()
+        return bool(tags) and tags[-1].startswith(self.source_tag(warehouse))
+
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The staged form of a warehouse's raw table."""
+        """The staged form of a warehouse's raw table, derived unless it is published already."""
+        if self.is_published(warehouse):
+            return warehouse.read(self.name)
         return self.staged(self.read_typed(warehouse))
 
     def load_typed(self, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was written or a folder last gained or lost an entry; 0 if it is not there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -29,11 +29,12 @@ _SCHEMA = "request_key string, page_start int, attempt int, error string, body s
 
 @dataclass(frozen=True)
 class Pace:
-    """How hard the service is pressed: parallel connections, and pauses in seconds."""
+    """How hard the service is pressed: parallel connections, pauses in seconds, and task size."""
 
     connections: int = 8
     page_pause: float = 0.2
     retry_pause: float = 5.0
+    requests_per_task: int = 500
 
 
 def url_reader(

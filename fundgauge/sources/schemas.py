@@ -13,6 +13,7 @@ _RESPONSE = f"{_RESPONSE_KEY}, error string, body string"
 _PAGE_KEY = f"{_RESPONSE_KEY}, request_key string"
 _PAGE = f"{_PAGE_KEY}, page_start int, attempt int, error string, body string"
 _REQUEST = "request_id bigint, requested_at timestamp"
+_STAGED_QUOTE = "trade_date date, close_price decimal(12,4), volume_rub decimal(16,2)"
 
 
 def _raw(fields: tuple[str, ...]) -> str:
@@ -45,6 +46,16 @@ LANDED_TABLES = {
 
 # Tables that the jobs write and later read again.
 DERIVED_TABLES = {
+    "stg_fund_info": (
+        "fund_ticker string, fund_name_ru string, fund_short_name string, isin string, "
+        "list_level int"
+    ),
+    "stg_fund_prices": f"fund_ticker string, {_STAGED_QUOTE}",
+    "stg_index_prices": f"index_ticker string, {_STAGED_QUOTE}",
+    "stg_macro": (
+        "report_month date, inflation_rate decimal(5,2), key_rate decimal(5,2), "
+        "target_inflation decimal(5,2)"
+    ),
     "monthly_performance": (
         "fund_ticker string, report_month date, nominal_return decimal(18,4), "
         "index_return decimal(18,4), real_return decimal(18,4), alpha_vs_index decimal(18,4), "
@@ -53,10 +64,7 @@ DERIVED_TABLES = {
     "loaded_price_pages": _PAGE_KEY,
     "loaded_index_pages": _PAGE_KEY,
     "loaded_macro_responses": _RESPONSE_KEY,
-    "clean_prices": (
-        "fund_ticker string, trade_date date, close_price decimal(12,4), "
-        "volume_rub decimal(16,2), ingested_at timestamp"
-    ),
+    "clean_prices": f"fund_ticker string, {_STAGED_QUOTE}, ingested_at timestamp",
     "month_ends": (
         "fund_ticker string, report_month date, month_end_price decimal(12,4), "
         "total_monthly_volume_rub decimal(26,2)"

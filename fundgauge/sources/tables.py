@@ -13,7 +13,6 @@ import dataclasses
 import re
 import uuid
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +55,14 @@ class Table:
         """Whether the table has a seed or was ever written."""
         return bool(self._live_folders())
 
-    def tags(self) -> set[str]:
-        """The tags of all finished changes."""
-        return {change["tag"] for change in self._changes()}
+    def tags(self) -> list[str]:
+        """The tags of all finished changes, oldest first."""
+        return [change["tag"] for change in self._changes()]
+
+    def version(self) -> str:
+        """A name for the current rows, which each change and each file added to the seed alters."""
+        seeded_at = folders.modified_at(self.spark, self.seed) if self.seed else 0
+        return f"{seeded_at}-{_last_number(self._changes())}"
 
     def without_seed(self) -> Table:
         """The table of only those rows that were written here."""
@@ -137,9 +141,8 @@ class Table:
         if any(change["tag"] == tag for change in changes):
             return rows.limit(0)
         attempt = uuid.uuid4().hex
-        number = int(changes[-1]["number"]) + 1 if changes else 1
         pending = f"{self.path}/{_PENDING}{attempt}"
-        target = f"{self.path}/{number:010d}.{kind}.{tag or attempt}"
+        target = f"{self.path}/{_last_number(changes) + 1:010d}.{kind}.{tag or attempt}"
         if self._is_partitioned(target):
             by_year = rows.withColumn("year", F.year(self.dated_by))
             by_year.write.partitionBy("year").parquet(pending)
@@ -149,3 +152,7 @@ class Table:
         if self.schema:
             return self._scan([target])
         return self.spark.read.schema(rows.schema).parquet(target)
+
+
+def _last_number(changes: list[re.Match]) -> int:
+    return int(changes[-1]["number"]) if changes else 0

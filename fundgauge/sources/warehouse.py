@@ -11,6 +11,9 @@ from fundgauge.sources import folders
 from fundgauge.sources.schemas import DATED_BY, KEYS, LANDED_TABLES, SCHEMAS
 from fundgauge.sources.tables import APPENDED_PATTERN, Table
 
+# A stream works off a backlog in batches of this size, so that a stop loses only one of them.
+BYTES_PER_BATCH = 2**40
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -62,6 +65,8 @@ class Warehouse:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # By default Spark ignores files dated over a week before the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet,{name}/{APPENDED_PATTERN}}}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundgauge.plans.calculator import answer_investments
 from fundgauge.plans.monthly import growth_histories, load_returns
+from fundgauge.plans.requests import check_investments
 from fundgauge.session import written
 from fundgauge.sources.warehouse import Warehouse
 from fundgauge.streaming.runner import drain
@@ -24,10 +25,13 @@ def stream_calculator(
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     histories = written(growth_histories(load_returns(spark, data_dir)))
     answers = warehouse.table("calculator_answers")
-    drain(
-        warehouse,
-        "calculator_answers",
-        warehouse.read_stream("calculator_requests", files_per_batch),
-        lambda batch, tag: answers.append(answer_investments(batch, histories), tag),
-    )
+
+    def answer(batch: DataFrame, tag: str) -> None:
+        # Without this, even a batch of one request would shuffle every fund's history.
+        asked = check_investments(batch).selectExpr("ticker AS fund_ticker").distinct()
+        needed = histories.join(asked, "fund_ticker", "left_semi")
+        answers.append(answer_investments(batch, needed), tag)
+
+    requests = warehouse.read_stream("calculator_requests", files_per_batch)
+    drain(warehouse, "calculator_answers", requests, answer)
     return answers.read()

@@ -1,5 +1,6 @@
 SELECT *,
-       round((close_price / nullif(prev_close, 0) - 1)::DECIMAL(38, 13), 4)::DECIMAL(18, 4) AS day_return
+       round((close_price / nullif(prev_close, 0) - 1)::DECIMAL(38, 13), 4)::DECIMAL(18, 4)
+           AS day_return
 FROM (
     SELECT fund_ticker, trade_date, close_price, lag(trade_date) OVER by_day AS prev_date,
            lag(close_price) OVER by_day AS prev_close

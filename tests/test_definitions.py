@@ -1,9 +1,12 @@
 """Every report that has a SQL definition returns exactly its rows."""
 
+import shutil
+
 import pytest
 
 from fundgauge import api
 from fundgauge.definitions import definition_names
+from fundgauge.plans.staging import STAGINGS
 from tests.support import assert_same_rows, defined
 
 DEFINED = [name for name in definition_names() if name in api.__all__]
@@ -14,3 +17,11 @@ def test_report_matches_its_definition(spark, data_dir, name):
     expected = defined(name, data_dir)
     assert expected
     assert_same_rows(getattr(api, name)(spark, data_dir), expected)
+
+
+def test_reports_are_the_same_on_published_tables(spark, awkward_dir, tmp_path):
+    folder = str(shutil.copytree(awkward_dir, tmp_path / "published"))
+    for name in [*(staging.name for staging in STAGINGS), "monthly_performance"]:
+        getattr(api, name)(spark, folder, folder)
+    for name in ("fund_fact_sheets", "return_reconciliation", "leader_curves", "price_gaps"):
+        assert_same_rows(getattr(api, name)(spark, folder), defined(name, folder))

@@ -8,7 +8,9 @@ from collections import Counter
 from pyspark import TaskContext
 
 from fundgauge import api
+from fundgauge.jobs.fetch import land_pages
 from fundgauge.sources.live_feed import Pace, fetch_responses, url_reader
+from fundgauge.sources.warehouse import Warehouse
 from tests.support import day, fund, quote, rows, texts, write_tables
 
 
@@ -45,6 +47,16 @@ def test_every_connection_is_used_even_after_a_shuffle_by_ticker(spark):
     assert len({row["body"] for row in landed}) == connections
 
 
+def test_a_long_plan_is_landed_in_waves_that_cover_each_fund_once(spark, tmp_path):
+    plan = spark.range(40).selectExpr("string(id) AS fund_ticker", "id < 30 AS needs_request")
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    pace = Pace(connections=2, requests_per_task=5)
+    landed = rows(land_pages(warehouse, plan, lambda request, start: "{}", pace))
+    assert sorted(int(row["request_key"]) for row in landed) == list(range(30))
+    assert len({row["response_id"] for row in landed}) == 30
+    assert len(warehouse.table("price_pages").tags()) == 3
+
+
 def test_a_payload_is_posted_with_the_requested_days(monkeypatch):
     def echo(call, timeout):
         return io.BytesIO(f"{call.get_method()} {call.headers} {call.data.decode()}".encode())

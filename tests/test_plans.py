@@ -10,7 +10,8 @@ from pyspark.sql.readwriter import DataFrameWriter
 from fundgauge import api
 from fundgauge.definitions import definition_names
 from fundgauge.plans.staging import FUND_PRICES
-from tests.support import day, quote, utc, write_tables
+from fundgauge.sources.warehouse import Warehouse
+from tests.support import day, land, quote, utc, write_tables
 
 REPORTS = [
     name
@@ -75,6 +76,23 @@ def test_a_ranking_reads_only_its_months_from_the_published_table(spark, tmp_pat
     assert "GreaterThanOrEqual(report_month,2024-03-01)" in plan
 
 
+def test_published_prices_are_used_only_until_raw_rows_arrive(spark, tmp_path, plans_of):
+    def state():
+        returns = api.daily_returns(spark, folder)
+        return returns.count(), "derived" if price_scans(plan_of(returns)) else "published"
+
+    folder = write_tables(tmp_path, raw_fund_prices=[quote("AAA", "2024-01-29", 1)])
+    api.stg_fund_prices(spark, folder, folder)
+    assert state() == (1, "published")
+    land(folder, "raw_fund_prices", [quote("AAA", "2024-01-30", 2)])
+    assert state() == (2, "derived")
+    api.stg_fund_prices(spark, folder, folder)
+    assert state() == (2, "published")
+    raw = Warehouse.at(spark, folder).table("raw_fund_prices")
+    raw.append(raw.read().withColumn("secid", F.lit("BBB")))
+    assert state() == (4, "derived")
+
+
 def test_a_fund_with_most_of_the_rows_is_staged_by_all_tasks(spark, as_on_a_cluster):
     number = F.col("id")
     raw = spark.range(200_000).select(
