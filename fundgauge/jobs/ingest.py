@@ -93,7 +93,11 @@ def load_macro(warehouse: Warehouse) -> Load:
 
 
 def ingest_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the registry with the funds of the newest usable listing; return it as stored."""
+    """Replace the registry with the funds of the newest usable listing; return it as stored.
+
+    The registry is a snapshot, so it never mixes listings. A listing without any fund is more
+    likely a broken feed than an empty market, and is passed over.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     load_registry(warehouse)
     return warehouse.read("raw_fund_info")
@@ -102,7 +106,11 @@ def ingest_registry(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_fund_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append every complete fetch of fund prices to the raw table; return the appended rows."""
+    """Append every complete fetch of fund prices to the raw table; return the appended rows.
+
+    Half a history would pass for a gap in trading, so a fetch with a missing page adds nothing.
+    Records are stored as text, repeats and all; only the returned rows show numbers.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     return paging.figures_as_numbers(load_quotes(warehouse, PRICE_FEED).rows)
 
@@ -113,13 +121,20 @@ def ingest_index_prices(
     output_dir: str | None = None,
     index_ticker: str = INDEX_TICKER,
 ) -> DataFrame:
-    """Append every complete fetch of the index to the raw table; return the appended rows."""
+    """Append every complete fetch of the index to the raw table; return the appended rows.
+
+    Each row is stored under ``index_ticker``, whatever the service calls the index.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     return paging.figures_as_numbers(load_quotes(warehouse, INDEX_FEED, index_ticker).rows)
 
 
 def ingest_macro(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the XML reports of inflation and key rate to the raw table; return the new rows."""
+    """Append the XML reports of inflation and key rate to the raw table; return the new rows.
+
+    A malformed report, or one with a period that is not ``month.year``, is rejected as a whole and
+    stops no other. Rates are stored as text for staging to judge.
+    """
     return load_macro(Warehouse.for_job(spark, data_dir, output_dir)).rows
 
 

@@ -27,7 +27,11 @@ def compacted_prices(raw: DataFrame) -> DataFrame:
 
 
 def cast_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the raw rows that staging cannot read, and count each offending text."""
+    """Quarantine the raw rows that staging cannot read, and count each offending text.
+
+    Staging only counts such rows, so this is where a change of the feed's format shows. The
+    rows go whole into ``unreadable_rows``; the result has one row per table, column and text.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     rejects = by_table({s.raw_table: s.set_aside(warehouse.read(s.raw_table)) for s in STAGINGS})
     return (

@@ -106,24 +106,37 @@ def publish_checks(warehouse: Warehouse, staged: Mapping[Staging, DataFrame]) ->
 
 
 def stg_fund_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the raw registry into one typed row per fund."""
+    """Clean the raw registry into one typed row per fund.
+
+    Ties within a load go to the greater name, so that the choice never depends on row order.
+    """
     return publish_staged(Warehouse.for_job(spark, data_dir, output_dir), FUND_INFO)
 
 
 def stg_fund_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean raw fund prices into one typed row per fund and day, the newest load winning."""
+    """Clean raw fund prices into one typed row per fund and day, the newest load winning.
+
+    Of two boards in one load the busier wins. A reload without a close, or with unreadable text,
+    leaves the earlier price in place.
+    """
     return publish_staged(Warehouse.for_job(spark, data_dir, output_dir), FUND_PRICES)
 
 
 def stg_index_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean raw index values into one typed row per index and day, the newest load winning."""
+    """Clean raw index values into one typed row per index and day, the newest load winning.
+
+    Unlike a fund's, a newer null close does erase the value, as the index provider withdrew it.
+    """
     return publish_staged(Warehouse.for_job(spark, data_dir, output_dir), INDEX_PRICES)
 
 
 def stg_macro(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean raw inflation and key rates into one typed row per month, the newest load winning."""
+    """Clean raw inflation and key rates into one typed row per month, the newest load winning.
+
+    Rates stay in percent a year. A month that was never published stays missing.
+    """
     return publish_staged(Warehouse.for_job(spark, data_dir, output_dir), MACRO)
 
 
@@ -134,14 +147,22 @@ def monthly_performance(
     index_ticker: str = INDEX_TICKER,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish each fund's monthly returns and turnover, and offer the staged tables as views."""
+    """Publish each fund's monthly returns and turnover, and offer the staged tables as views.
+
+    One row per fund and month with a price, registered or not. Rankings, charts and the calculator
+    all read this table. With ``strict``, unreadable raw text fails the build.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     create_staged_views(warehouse)
     return rebuild_monthly(warehouse, index_ticker, strict)
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the eight data checks on the staged tables and publish the failures of each."""
+    """Run the eight data checks on the staged tables and publish the failures of each.
+
+    Five columns must be filled, two must be unique, and every price must belong to a registered
+    fund. A failed check is signalled in the journal and changes no table.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     checked = (FUND_INFO, FUND_PRICES, MACRO)
     return publish_checks(warehouse, {staging: staging.read(warehouse) for staging in checked})

@@ -80,7 +80,11 @@ def sync_prices(
     today: date = AS_OF,
     backfill_start: date = BACKFILL_START,
 ) -> DataFrame:
-    """Bring every registered fund's prices up to yesterday; return how each fund fared."""
+    """Bring every registered fund's prices up to yesterday; return how each fund fared.
+
+    The landed ``price_pages`` stand for the service. Each fund's ``status`` is loaded, skipped if
+    it had no day to ask for, or failed.
+    """
     return run_sync(Warehouse.for_job(spark, data_dir, output_dir), today, backfill_start)
 
 

@@ -107,7 +107,11 @@ def score_quotes(prices: DataFrame, levels: DataFrame) -> DataFrame:
 def quote_anomaly_scores(
     spark: SparkSession, data_dir: str, index_ticker: str = INDEX_TICKER
 ) -> DataFrame:
-    """Score each daily quote for review; a bad one at a month end would distort the rankings."""
+    """Score each daily quote for review; a bad one at a month end would distort the rankings.
+
+    One row per staged price. Scores count the fund's own standard deviations, after the index's
+    move is taken out; from eight on a quote ``needs_review``.
+    """
     levels = index_levels(INDEX_PRICES.load(spark, data_dir), index_ticker)
     return score_quotes(FUND_PRICES.load(spark, data_dir), levels)
 

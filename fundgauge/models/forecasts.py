@@ -160,7 +160,11 @@ def beat_inflation_model(
     output_dir: str | None = None,
     cutoff: date = INFLATION_MODEL_CUTOFF,
 ) -> DataFrame:
-    """Learn from months before ``cutoff`` the chance that a fund beats inflation in a later one."""
+    """Learn from months before ``cutoff`` the chance that a fund beats inflation in a later one.
+
+    One row per fund and held-out month, with the outcome and the predicted ``probability``. The ROC
+    area and the squared error go into the journal, beside that of the base rate.
+    """
     forecast = predict_beating_inflation(load_returns(spark, data_dir), cutoff)
     _report(Warehouse.for_job(spark, data_dir, output_dir), "beat_inflation_model", forecast)
     return forecast.rows
@@ -173,7 +177,11 @@ def turnover_forecast(
     cutoff: date = TURNOVER_MODEL_CUTOFF,
     today: date = AS_OF,
 ) -> DataFrame:
-    """Learn from months before ``cutoff`` how much money a fund will trade in a later one."""
+    """Learn from months before ``cutoff`` how much money a fund will trade in a later one.
+
+    One row per fund and finished held-out month. The mean log error goes into the journal, beside
+    that of simply repeating the month before.
+    """
     forecast = predict_turnover(load_monthly(spark, data_dir), cutoff, today)
     _report(Warehouse.for_job(spark, data_dir, output_dir), "turnover_forecast", forecast)
     return forecast.rows

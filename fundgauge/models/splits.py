@@ -90,7 +90,10 @@ def restate_months(quotes: DataFrame) -> DataFrame:
 
 
 def unit_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the inferred splits and mergers of fund units, to be checked against announcements."""
+    """List the inferred splits and mergers of fund units, to be checked against announcements.
+
+    ``split_ratio`` is the new units per old one: 10 for a split into ten, 0.2 for a merger of five.
+    """
     return (
         with_split_ratio(full_quotes(FUND_PRICES.load_typed(spark, data_dir), ["units"]))
         .withColumn("prev_close", F.lag("close_price").over(by_day()))
@@ -100,7 +103,10 @@ def unit_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate each fund's monthly returns without the effect of unit splits and mergers."""
+    """Restate each fund's monthly returns without the effect of unit splits and mergers.
+
+    One row per fund and month, with the return as published and as a holder had it.
+    """
     quotes = full_quotes(FUND_PRICES.load_typed(spark, data_dir), ["units"])
     return restate_months(with_split_ratio(quotes))
 

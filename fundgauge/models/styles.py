@@ -124,17 +124,28 @@ def principal_factors(profiles: DataFrame, today: date, count: int = FACTORS) ->
 
 
 def similar_funds(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Find for every fund five others whose last twelve monthly returns moved most alike."""
+    """Find for every fund five others whose last twelve monthly returns moved most alike.
+
+    One row per fund and place, for suggesting substitutes. The correlations are exact, but the
+    search may miss a slightly better peer.
+    """
     return closest_peers(return_profiles(load_returns(spark, data_dir), today))
 
 
 def fund_clusters(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Group funds into six styles by the shape of their last twelve monthly returns."""
+    """Group funds into six styles by the shape of their last twelve monthly returns.
+
+    One row per fund with all twelve months. A large ``distance`` marks one that fits no style well.
+    """
     return cluster_profiles(return_profiles(load_returns(spark, data_dir), today))
 
 
 def return_factors(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Extract the three main patterns in which funds' last twelve monthly returns differ."""
+    """Extract the three main patterns in which funds' last twelve monthly returns differ.
+
+    One row per factor and month. ``variance_share`` tells how much of the differences between funds
+    the factor accounts for.
+    """
     return principal_factors(return_profiles(load_returns(spark, data_dir), today), today)
 
 

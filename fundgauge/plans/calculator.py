@@ -92,18 +92,30 @@ def price_spans(closes: DataFrame) -> DataFrame:
 
 
 def investment_calculator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out what each requested investment became, before and after inflation."""
+    """Work out what each requested investment became, before and after inflation.
+
+    One row per request. Its ``status`` is invalid if a parameter is missing or the amount is not
+    positive, no_data if the period has no monthly return, and otherwise ok.
+    """
     histories = growth_histories(load_returns(spark, data_dir))
     return answer_investments(_load_requests(spark, data_dir), histories)
 
 
 def calculator_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each requested investment with the index and with a deposit at the key rate."""
+    """Compare each requested investment with the index and with a deposit at the key rate.
+
+    One row per answerable request. All three values run over the fund's own months, so that they
+    compare like with like; the counts tell in how many the index and the rate were known.
+    """
     return compare_with_benchmarks(_load_requests(spark, data_dir), load_returns(spark, data_dir))
 
 
 def savings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each requested lump sum with paying the same amount in monthly instalments."""
+    """Compare each requested lump sum with paying the same amount in monthly instalments.
+
+    One row per answerable request. An instalment is paid at the start of each month that has a
+    return, so a total loss takes only what was paid in until then.
+    """
     plans = plan_instalments(_load_requests(spark, data_dir), load_returns(spark, data_dir))
     lump_sum = F.col("amount") * compound("months.nominal")
     return plans.select(
@@ -112,7 +124,11 @@ def savings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def savings_plan_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the steady growth that would have given each savings plan the same outcome."""
+    """Find the steady growth that would have given each savings plan the same outcome.
+
+    Instalments are invested for different lengths of time, so only such a rate makes plans
+    comparable. Growth of 1 means no gain; it is null for a plan that ended with nothing.
+    """
     plans = plan_instalments(_load_requests(spark, data_dir), load_returns(spark, data_dir))
     last_month = month_number(F.element_at("months", -1)["report_month"])
     ages = F.transform("months.report_month", lambda month: last_month - month_number(month) + 1)
@@ -129,7 +145,10 @@ def savings_plan_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fund_fact_sheets(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Give every registered fund its latest price and what 100000 invested a year ago became."""
+    """Give every registered fund its latest price and what 100000 invested a year ago became.
+
+    One row per fund, with or without prices. The results are those that the calculator gives.
+    """
     preset = {
         "amount": F.lit(PRESET_AMOUNT),
         "from_date": F.add_months(F.lit(today), -PRESET_MONTHS),

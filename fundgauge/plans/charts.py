@@ -179,20 +179,31 @@ def correlate_pairs(pairs: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def fund_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the monthly series of the funds in each chart request; log the refused requests."""
+    """Return the monthly series of the funds in each chart request; log the refused requests.
+
+    One row per request, listed fund and month with a return, in that order. A request must list one
+    to twenty tickers; unknown ones simply have no rows.
+    """
     charts = _load_charts(spark, data_dir)
     requests.log_refused(charts, "chart")
     return fund_series(charts, load_returns(spark, data_dir))
 
 
 def benchmark_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the index return, key rate and inflation for the period of each chart request."""
+    """Return the index return, key rate and inflation for the period of each chart request.
+
+    One row per accepted request and month, in that order. The months are those in which any fund
+    has a price and the index a return, whichever funds the request lists.
+    """
     benchmark = benchmark_months(load_returns(spark, data_dir), MACRO.load(spark, data_dir))
     return benchmark_rows(_load_charts(spark, data_dir), benchmark)
 
 
 def comparison_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw each chart request's funds, the index and inflation as growth on one month axis."""
+    """Draw each chart request's funds, the index and inflation as growth on one month axis.
+
+    One row per request, line and month, with the gain in percent since the chart's start.
+    """
     monthly = load_returns(spark, data_dir, reused=True)
     members = chart_members(_load_charts(spark, data_dir), growth_histories(monthly), "left")
     benchmark = benchmark_months(monthly, MACRO.load(spark, data_dir))
@@ -230,12 +241,19 @@ def leader_curves(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Da
 
 
 def basket_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the growth of an equal-weight basket of each chart's funds, rebalanced monthly."""
+    """Draw the growth of an equal-weight basket of each chart's funds, rebalanced monthly.
+
+    One row per request and month. A fund without a return in a month has no weight in it.
+    """
     return basket_growth(_load_charts(spark, data_dir), load_returns(spark, data_dir))
 
 
 def pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely the funds that people chart together move together, over all history."""
+    """Measure how closely the funds that people chart together move together, over all history.
+
+    One row per pair that shares an accepted chart and twelve months of returns. A high correlation
+    means that holding both spreads little risk.
+    """
     pairs = charted_pairs(_load_charts(spark, data_dir))
     return correlate_pairs(pairs, load_returns(spark, data_dir))
 

@@ -90,14 +90,20 @@ def stale_funds(
     after_days: int = STALE_AFTER_DAYS,
     index_ticker: str = INDEX_TICKER,
 ) -> DataFrame:
-    """List the registered funds whose prices never came or have fallen behind the index."""
+    """List the registered funds whose prices never came or have fallen behind the index.
+
+    One row per such fund, with its last priced day and the calendar days by which that lags.
+    """
     days = trading_days(INDEX_PRICES.load(spark, data_dir), index_ticker)
     funds, prices = FUND_INFO.load(spark, data_dir), FUND_PRICES.load_typed(spark, data_dir)
     return funds_behind(funds, prices, days, after_days)
 
 
 def twin_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tickers that repeat another's prices, and so crowd other funds out of rankings."""
+    """Find the tickers that repeat another's prices, and so crowd other funds out of rankings.
+
+    One row per fund and the lesser ticker that it matches, with the months they have in common.
+    """
     copied = copied_months(FUND_PRICES.load(spark, data_dir))
     return copied.groupBy("fund_ticker", "twin_ticker").agg(
         F.count("*").alias("shared_months"),
@@ -107,5 +113,8 @@ def twin_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by year how much better the still registered funds did than all funds together."""
+    """Measure by year how much better the still registered funds did than all funds together.
+
+    Returns are means of monthly real returns. A positive bias means that the leavers did worse.
+    """
     return survivor_returns(load_returns(spark, data_dir), FUND_INFO.load(spark, data_dir))

@@ -80,15 +80,26 @@ def heavy_tickers(raw_prices: DataFrame, share: float = HEAVY_SHARE) -> DataFram
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the tails and the middle of daily returns across all funds for each month."""
+    """Estimate the tails and the middle of daily returns across all funds for each month.
+
+    The 5% and 95% points show how rough a month was. Each estimate's rank is off by at most 0.1% of
+    the month's returns, which are counted exactly.
+    """
     return return_quantiles(FUND_PRICES.load(spark, data_dir))
 
 
 def approx_active_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many funds were priced in each month, in the year up to it, and ever."""
+    """Estimate how many funds were priced in each month, in the year up to it, and ever.
+
+    One row per month with any price. A sudden fall points to a load that lost funds.
+    """
     return active_funds(FUND_PRICES.load_typed(spark, data_dir))
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tickers that flood the raw price table in each load month, such as by reloads."""
+    """Find the tickers that flood the raw price table in each load month, such as by reloads.
+
+    A ticker is listed if it is estimated to hold 1.5% of the rows loaded in a UTC month, readable
+    or not. These are the ones that compaction would shrink most.
+    """
     return heavy_tickers(read_table(spark, data_dir, "raw_fund_prices"))

@@ -99,7 +99,10 @@ def response_counts(responses: DataFrame) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feed's failed and empty responses by day, to notice a service going bad."""
+    """Count each feed's failed and empty responses by day, to notice a service going bad.
+
+    One row per feed and UTC day of fetching, with the number of records that came through.
+    """
     blocks = {
         "registry_responses": SECURITIES_BLOCK,
         "price_pages": paging.HISTORY_BLOCK,
@@ -116,13 +119,21 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_block_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every record of every landed price response, with its figures as numbers."""
+    """Show every record of every landed price response, with its figures as numbers.
+
+    One row per response and record, in list order and with none dropped, for tracing a stored price
+    back to what the service sent. A failed response has no rows.
+    """
     pages = read_table(spark, data_dir, "price_pages").select("response_id", "error", "body")
     return paging.figures_as_numbers(block_records(pages, paging.HISTORY_BLOCK, QUOTE_FIELDS))
 
 
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each price fetch through its pages and retries, and tell if it came through whole."""
+    """Follow each price fetch through its pages and retries, and tell if it came through whole.
+
+    One row per fetch. Only complete fetches are loaded; ``failed_page`` is the offset at which
+    another broke off.
+    """
     pages = read_table(spark, data_dir, "price_pages")
     return paging.summarize_fetches(checkpointed(paging.page_answers(pages)))
 
@@ -130,14 +141,21 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_plan(
     spark: SparkSession, data_dir: str, today: date = AS_OF, backfill_start: date = BACKFILL_START
 ) -> DataFrame:
-    """Find each registered fund's last stored day and the range of days still to fetch."""
+    """Find each registered fund's last stored day and the range of days still to fetch.
+
+    One row per fund. This is what the next fetch will ask for, and it changes nothing.
+    """
     raw_info = read_table(spark, data_dir, "raw_fund_info")
     raw_prices = read_table(spark, data_dir, "raw_fund_prices")
     return plan_sync(raw_info, raw_prices, today, backfill_start)
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find past prices that the feed has revised or added, which a sync would never fetch again."""
+    """Find past prices that the feed has revised or added, which a sync would never fetch again.
+
+    One row per fund and day that is missing from the stored prices or stored otherwise. Running
+    ``ingest_fund_prices`` takes them in.
+    """
     pages = read_table(spark, data_dir, "price_pages")
     answers = checkpointed(paging.page_answers(pages))
     read = written(paging.responses_to_load(answers, paging.fetch_ends(answers)))

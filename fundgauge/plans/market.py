@@ -105,15 +105,27 @@ def quintile_moves(monthly: DataFrame) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each month how many funds beat inflation and the index, with typical returns."""
+    """Count for each month how many funds beat inflation and the index, with typical returns.
+
+    One row per month. The median tells how the usual fund did, and the mean weighted by turnover
+    how the usual money did. A count is null while its benchmark is unknown.
+    """
     return breadth_by_month(load_monthly(spark, data_dir))
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the money traded by listing level, year and month, with subtotals and a grand total."""
+    """Total the money traded by listing level, year and month, with subtotals and a grand total.
+
+    One row per ``tier`` and ``period_label``, either of which may be all. Funds without a level
+    count as unknown and those outside the registry as unregistered.
+    """
     return turnover_totals(FUND_PRICES.load(spark, data_dir), FUND_INFO.load(spark, data_dir))
 
 
 def rank_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how funds move between fifths of the real-return ranking from year to year."""
+    """Show how funds move between fifths of the real-return ranking from year to year.
+
+    One row per year and move. If past returns said nothing about future ones, each fifth would
+    spread evenly over the next year's. A fund needs ten months of a year to be ranked.
+    """
     return quintile_moves(load_returns(spark, data_dir))

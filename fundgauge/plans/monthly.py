@@ -211,7 +211,11 @@ def month_end_trail(prices: DataFrame, ticker: str) -> DataFrame:
 
 
 def fund_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the two closes behind each monthly return of a fund, and the gap between them."""
+    """Show the two closes behind each monthly return of a fund, and the gap between them.
+
+    One row per fund and month with a price. Where ``months_since_prev`` exceeds 1, the month's
+    return holds the move of several.
+    """
     return month_end_trail(FUND_PRICES.load(spark, data_dir), "fund_ticker")
 
 

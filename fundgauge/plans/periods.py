@@ -120,22 +120,36 @@ def reconcile_returns(monthly: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def fund_growth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw every fund's growth since its first price, before and after inflation, without gaps."""
+    """Draw every fund's growth since its first price, before and after inflation, without gaps.
+
+    One row per fund and calendar month of its life; ``has_price`` is false for those filled in.
+    """
     return growth_since_launch(load_returns(spark, data_dir))
 
 
 def rolling_year_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each fund's trailing twelve-month return at every month that has ten usable ones."""
+    """Give each fund's trailing twelve-month return at every month that has ten usable ones.
+
+    The window is twelve calendar months, and a month is usable if it has a real return. Nominal,
+    real and index returns cover the same months, so they can be set side by side.
+    """
     return trailing_years(load_returns(spark, data_dir))
 
 
 def calendar_year_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each fund's return for every year, before and after inflation and against the index."""
+    """Give each fund's return for every year, before and after inflation and against the index.
+
+    Unfinished years are included, so read the returns together with ``months_count``.
+    """
     return calendar_years(load_returns(spark, data_dir))
 
 
 def holding_period_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try every start month for each fund and holding period; tell how often it beat inflation."""
+    """Try every start month for each fund and holding period; tell how often it beat inflation.
+
+    One row per fund and length of 3, 6, 12 or 36 months, with the worst and the best outcome. This
+    shows how much of a fund's record hangs on a lucky start.
+    """
     best_then_earliest = F.min(F.struct(-F.col("result"), "report_month"))
     periods = holding_periods(load_returns(spark, data_dir))
     return periods.groupBy("fund_ticker", "holding_months").agg(
@@ -148,7 +162,11 @@ def holding_period_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each fund's monthly returns compound to the move of its price."""
+    """Check that each fund's monthly returns compound to the move of its price.
+
+    One row per fund with a return. The two may differ by what rounding each month explains; a zero
+    close along the way breaks the chain and shows here.
+    """
     closes = checkpointed(load_closes(spark, data_dir))
     return reconcile_returns(load_returns(spark, data_dir, closes), closes)
 

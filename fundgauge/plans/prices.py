@@ -136,7 +136,11 @@ def classify_jumps(prices: DataFrame) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each fund's day-to-day return with twenty-day averages of its close and turnover."""
+    """Compute each fund's day-to-day return with twenty-day averages of its close and turnover.
+
+    One row per staged price. Days are the fund's own, so returns and averages reach across gaps;
+    the averages are null until it has twenty.
+    """
     recent = by_day().rowsBetween(1 - MOVING_DAYS, Window.currentRow)
     is_full = F.row_number().over(by_day()) >= MOVING_DAYS
 
@@ -154,7 +158,11 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll daily quotes up into monthly open, high, low and close, with units and money traded."""
+    """Roll daily quotes up into monthly open, high, low and close, with units and money traded.
+
+    One row per fund and month. Each day counts once, by the row that wins in staging, and figures
+    that contradict one another are left as they came.
+    """
     quotes = full_quotes(FUND_PRICES.load_typed(spark, data_dir), ["open", "high", "low", "units"])
     return quotes.groupBy("fund_ticker", month_start("trade_date").alias("report_month")).agg(
         F.min_by("open", F.when(F.isnotnull("open"), F.col("trade_date"))).alias("open_price"),
@@ -170,19 +178,30 @@ def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_price_grid(
     spark: SparkSession, data_dir: str, index_ticker: str = INDEX_TICKER
 ) -> DataFrame:
-    """Value every fund on every trading day of its life by carrying its last close forward."""
+    """Value every fund on every trading day of its life by carrying its last close forward.
+
+    One row per fund and day, for valuing holdings on a common calendar. ``stale_days`` is the age
+    of the close; none is carried past the fund's last.
+    """
     days = trading_days(INDEX_PRICES.load(spark, data_dir), index_ticker)
     return carry_forward(FUND_PRICES.load(spark, data_dir), days.drop("day_no"))
 
 
 def price_gaps(spark: SparkSession, data_dir: str, index_ticker: str = INDEX_TICKER) -> DataFrame:
-    """Find the runs of trading days missing inside each fund's history, as ranges to refetch."""
+    """Find the runs of trading days missing inside each fund's history, as ranges to refetch.
+
+    A sync only ever asks for days after the last stored one, so it never closes these by itself.
+    """
     days = trading_days(INDEX_PRICES.load(spark, data_dir), index_ticker)
     return missed_runs(FUND_PRICES.load(spark, data_dir), days)
 
 
 def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag closes that doubled or halved in one step, and whether they enter a monthly return."""
+    """Flag closes that doubled or halved in one step, and whether they enter a monthly return.
+
+    A spike is usually a mistyped close and a shift an unadjusted split. At a month end either one
+    reaches the rankings.
+    """
     return classify_jumps(FUND_PRICES.load(spark, data_dir))
 
 

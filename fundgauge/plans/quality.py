@@ -76,24 +76,38 @@ def contradictions(raw_quotes: DataFrame) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and the blank values in every column of the four raw tables."""
+    """Count the null and the blank values in every column of the four raw tables.
+
+    One row per table and column, even for an empty table. Only nulls fail the check.
+    """
     names = [staging.raw_table for staging in STAGINGS]
     return by_table({name: missing_values(read_table(spark, data_dir, name)) for name in names})
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that occur more than once in the four raw tables."""
+    """List the keys that occur more than once in the four raw tables.
+
+    Repeats are normal in raw tables. More rows than loads mean that a single load held a key twice,
+    as when a fund trades on two boards.
+    """
     return by_table(
         {s.raw_table: reloaded_keys(s, read_table(spark, data_dir, s.raw_table)) for s in STAGINGS}
     )
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the staged prices of funds that are not registered, such as delisted ones."""
+    """Return the staged prices of funds that are not registered, such as delisted ones.
+
+    These are the rows behind the relationships check of the quality report.
+    """
     prices, funds = FUND_PRICES.load(spark, data_dir), FUND_INFO.load(spark, data_dir)
     return orphan_rows(prices, funds, "fund_ticker")
 
 
 def quote_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per fund, the raw quotes whose open, high, low, close and volume contradict."""
+    """Count, per fund, the raw quotes whose open, high, low, close and volume contradict.
+
+    Every raw row counts, superseded ones too, since this judges the feed and not the staged prices.
+    A row may count under several faults.
+    """
     return contradictions(read_table(spark, data_dir, "raw_fund_prices"))

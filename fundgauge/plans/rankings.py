@@ -200,20 +200,31 @@ def top_funds(
     lookback: int = DEFAULT_LOOKBACK,
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
-    """Rank the funds with the best return after inflation over the last ``lookback`` months."""
+    """Rank the funds with the best return after inflation over the last ``lookback`` months.
+
+    One row per place, best first. The lookback may be 1 to 60 months and the limit 1 to 50. A fund
+    needs real returns for four fifths of the lookback, so that a short lucky run does not lead.
+    """
     monthly, funds = load_returns(spark, data_dir), FUND_INFO.load(spark, data_dir)
     return rank_funds(monthly, funds, today, lookback, limit)
 
 
 def top_funds_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every ranking request with its own day, lookback and limit; log the refused ones."""
+    """Answer every ranking request with its own day, lookback and limit; log the refused ones.
+
+    One row per request and place. The UTC day of a request sets where its lookback starts, but not
+    where it ends: all requests see every month that is known now.
+    """
     checked = requests.check_rankings(read_table(spark, data_dir, "ranking_requests"))
     requests.log_refused(checked, "ranking")
     return answer_rankings(checked, load_returns(spark, data_dir), FUND_INFO.load(spark, data_dir))
 
 
 def ranking_tables(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Produce the dashboard's top-ten table for each preset period, with returns as labels."""
+    """Produce the dashboard's top-ten table for each preset period, with returns as labels.
+
+    One row per period and place. ``on_chart`` marks the five funds that the chart opens with.
+    """
     recent = in_lookback(load_returns(spark, data_dir), today, max(*PRESETS, DEFAULT_LOOKBACK))
     ranked = preset_leaders(recent, today, PRESETS, DEFAULT_LIMIT)
     return with_fund_names(ranked, FUND_INFO.load(spark, data_dir)).select(
@@ -228,7 +239,11 @@ def ranking_tables(spark: SparkSession, data_dir: str, today: date = AS_OF) -> D
 
 
 def compound_by_fund(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Compound every fund over each standard lookback, and rank all that cover it."""
+    """Compound every fund over each standard lookback, and rank all that cover it.
+
+    One row per lookback and fund, for telling where any fund stands. Equal rounded returns share a
+    rank, and a fund with too few months has none.
+    """
     lookback = F.col("lookback_months")
     recent = in_lookback(load_returns(spark, data_dir), today, max(STANDARD_LOOKBACKS))
     periods = ranking_histories(recent).withColumn(
@@ -253,7 +268,10 @@ def compound_by_fund(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
 
 
 def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the twelve-month top ten of every month, with each fund's place the month before."""
+    """Backfill the twelve-month top ten of every month, with each fund's place the month before.
+
+    One row per month and place. Later months are ignored, but figures are those known today.
+    """
     monthly = load_returns(spark, data_dir, reused=True)
     ranked = past_leaders(monthly, DEFAULT_LOOKBACK, DEFAULT_LIMIT)
     in_order = Window.partitionBy("fund_ticker").orderBy(month_number("ranking_month"))
@@ -269,7 +287,11 @@ def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leader_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether each month's five leaders went on to beat other funds and the index."""
+    """Test whether each month's five leaders went on to beat other funds and the index.
+
+    One row per ranking month, with the mean returns of the month after it. This is the evidence for
+    or against choosing funds by the ranking.
+    """
     return follow_through(load_returns(spark, data_dir, reused=True))
 
 

@@ -102,13 +102,20 @@ def ticker_families(registry_rows: DataFrame) -> DataFrame:
 
 
 def list_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all registered funds in ticker order, with name, security code and listing level."""
+    """List all registered funds in ticker order, with name, security code and listing level.
+
+    A fund is listed whether or not it has prices.
+    """
     funds = FUND_INFO.load(spark, data_dir).withColumnRenamed("fund_name_ru", "fund_name")
     return funds.select("fund_ticker", "fund_name", "isin", "list_level").orderBy("fund_ticker")
 
 
 def search_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find up to eight funds by a piece of their ticker or name for every search request."""
+    """Find up to eight funds by a piece of their ticker or name for every search request.
+
+    One row per request and match, in ticker order. Case and outer white space are ignored, and a
+    blank text finds nothing.
+    """
     requests = read_table(spark, data_dir, "search_requests")
     return answer_searches(requests, FUND_INFO.load(spark, data_dir))
 
@@ -116,7 +123,11 @@ def search_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_funds(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = listings.FUND_KEYWORDS
 ) -> DataFrame:
-    """Tell for every security of every listing whether it is a fund, and by which keyword."""
+    """Tell for every security of every listing whether it is a fund, and by which keyword.
+
+    One row per listing and ticker. A keyword may stand inside a word, so this is where to look when
+    a share was taken for a fund.
+    """
     securities = listings.securities(read_table(spark, data_dir, "registry_responses"))
     first_hit = F.min(listings.keyword_number(keywords))
     return securities.groupBy("fetched_at", normalize_ticker("secid").alias("ticker")).agg(
@@ -127,11 +138,18 @@ def classify_funds(
 
 
 def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track which funds were added, removed or changed from each listing to the next."""
+    """Track which funds were added, removed or changed from each listing to the next.
+
+    The registry keeps only the newest listing; this is its history. A removed fund shows its last
+    values, and listings without any fund are passed over.
+    """
     return listing_changes(listings.fund_rows(read_table(spark, data_dir, "registry_responses")))
 
 
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the tickers that are one fund under changed tickers or codes, through any chain."""
+    """Link the tickers that are one fund under changed tickers or codes, through any chain.
+
+    One row per ticker that was ever listed as a fund. A family is named after its least ticker.
+    """
     listed = listings.fund_rows(read_table(spark, data_dir, "registry_responses"))
     return ticker_families(read_table(spark, data_dir, "raw_fund_info").unionByName(listed))

@@ -110,7 +110,11 @@ def with_unknown_tickers(charts: DataFrame, funds: DataFrame) -> DataFrame:
 
 
 def parse_ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each chart request's ticker list was read, and which tickers are not registered."""
+    """Show how each chart request's ticker list was read, and which tickers are not registered.
+
+    One row per request, with the ``status`` ok, empty or too_many. An unknown ticker is no reason
+    to refuse a request, but explains a flat line on its chart.
+    """
     charts = check_charts(read_table(spark, data_dir, "chart_requests"))
     return with_unknown_tickers(charts, FUND_INFO.load(spark, data_dir)).select(
         "request_id", "status", "entry_count", "ticker_list", "unknown_tickers"

@@ -82,7 +82,11 @@ def mark_restated(snapshots: DataFrame) -> DataFrame:
 
 
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every version of each revised daily price with the span in which it was current."""
+    """List every version of each revised daily price with the span in which it was current.
+
+    One row per fund, day and version; ``valid_to`` is null for the one in force. A reload of the
+    same figures is no new version, but a return to earlier ones is.
+    """
     return versions(FUND_PRICES, FUND_PRICES.load_typed(spark, data_dir))
 
 
@@ -97,7 +101,11 @@ def mart_as_known_at(
     days: Sequence[date] = AUDIT_DAYS,
     index_ticker: str = INDEX_TICKER,
 ) -> DataFrame:
-    """Rebuild the monthly table as it stood on earlier days and mark the returns restated since."""
+    """Rebuild the monthly table as it stood on earlier days and mark the returns restated since.
+
+    One row per day in ``days``, fund and month, from the loads before that day began in UTC. This
+    tells what users were shown then. A figure that was merely missing is not restated.
+    """
     prices, index, macro = (
         staged_as_known(staging, staging.load_typed(spark, data_dir), days)
         for staging in (FUND_PRICES, INDEX_PRICES, MACRO)

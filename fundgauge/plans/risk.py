@@ -155,25 +155,41 @@ def weighted_volatility(prices: DataFrame, decay: float = DECAY) -> DataFrame:
 
 
 def fund_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each fund's volatility, its reward over the key rate and its tracking error."""
+    """Measure each fund's volatility, its reward over the key rate and its tracking error.
+
+    One row per fund with twelve monthly returns or more, over all its history and scaled to a year.
+    """
     return risk_measures(load_returns(spark, data_dir))
 
 
 def fund_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each fund's monthly return to that of the index to get its market sensitivity."""
+    """Fit each fund's monthly return to that of the index to get its market sensitivity.
+
+    One row per fund with twelve months or more beside the index. A beta of 1 moves with the market,
+    and ``r_squared`` is the share of the fund's variance that the market explains.
+    """
     return market_lines(load_returns(spark, data_dir))
 
 
 def capture_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of the index's gains each fund caught, and how much of its losses."""
+    """Measure how much of the index's gains each fund caught, and how much of its losses.
+
+    One row per fund. Ratios of 1 follow the index; a high up and a low down capture beat it.
+    """
     return market_captures(load_returns(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each fund's deepest fall from an earlier peak and the day it recovered."""
+    """Find each fund's deepest fall from an earlier peak and the day it recovered.
+
+    One row per fund, from daily closes. ``recovery_date`` is null while the peak is not regained.
+    """
     return deepest_drawdowns(FUND_PRICES.load(spark, data_dir))
 
 
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each fund's exponentially weighted daily volatility, annualised, at every month end."""
+    """Track each fund's exponentially weighted daily volatility, annualised, at every month end.
+
+    Each new return takes 6% of the weight, so the figure follows a change of regime within weeks.
+    """
     return weighted_volatility(FUND_PRICES.load(spark, data_dir))

@@ -13,12 +13,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was written or a folder last gained or lost an entry; 0 if it is not there."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """The modification time and total size of a file or folder; zeros if it is not there."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return 0
-    return file_system.getFileStatus(location).getModificationTime()
+        return "0-0"
+    modified_at = file_system.getFileStatus(location).getModificationTime()
+    return f"{modified_at}-{file_system.getContentSummary(location).getLength()}"
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -61,8 +61,8 @@ class Table:
 
     def version(self) -> str:
         """A name for the current rows, which each change and each file added to the seed alters."""
-        seeded_at = folders.modified_at(self.spark, self.seed) if self.seed else 0
-        return f"{seeded_at}-{_last_number(self._changes())}"
+        seed = folders.fingerprint(self.spark, self.seed) if self.seed else ""
+        return f"{seed}-{_last_number(self._changes())}"
 
     def without_seed(self) -> Table:
         """The table of only those rows that were written here."""

@@ -39,7 +39,11 @@ def stream_ingest_prices(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append the records of newly landed price responses; return all rows appended so far."""
+    """Append the records of newly landed price responses; return all rows appended so far.
+
+    Pages are not held back until their fetch is complete, so prices arrive sooner than by
+    ``ingest_fund_prices`` but may leave gaps.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     append_landed(warehouse, PRICE_FEED, quote_rows, files_per_batch)
     return figures_as_numbers(warehouse.table(PRICE_FEED.target).without_seed().read())
@@ -52,7 +56,11 @@ def incremental_refresh(
     index_ticker: str = INDEX_TICKER,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Take in only the new price, index and macro responses, then republish the monthly table."""
+    """Take in only the new price, index and macro responses, then republish the monthly table.
+
+    No sync plan limits the days, so revisions of old prices take effect. A run that finds nothing
+    new appends nothing.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     feeds = (
         (PRICE_FEED, quote_rows),

@@ -82,7 +82,11 @@ def stream_latest_quotes(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each fund's latest close and its change on the day before current; return them."""
+    """Keep each fund's latest close and its change on the day before current; return them.
+
+    One row per fund. The trade date decides what is latest, so a reload of old history never moves
+    a quote back.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     quotes = warehouse.table("latest_quotes")
     drain(
@@ -101,7 +105,10 @@ def stream_monthly_performance(
     index_ticker: str = INDEX_TICKER,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the monthly table current, applying late and revised prices at any age; return it."""
+    """Keep the monthly table current, applying late and revised prices at any age; return it.
+
+    Each batch upserts the fund months that it changes, and the table then equals a full rebuild.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     market = checkpointed(load_market(warehouse, index_ticker))
     drain(
@@ -119,7 +126,11 @@ def stream_load_monitor(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep count of each load day's empty, unreadable, late and unregistered price rows."""
+    """Keep count of each load day's empty, unreadable, late and unregistered price rows.
+
+    One row per UTC day of loading, for spotting a bad load while it is still coming in. A row is
+    late if it is loaded over a week after its trading day.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     funds = checkpointed(FUND_INFO.read(warehouse).select("fund_ticker"))
     counts = warehouse.table("load_counts")

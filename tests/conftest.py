@@ -12,14 +12,17 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any reliance on its time zone fails a test."""
+    """A session far from UTC, so that any reliance on its time zone fails a test.
+
+    As on a cluster, a task that fails is tried again.
+    """
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*, 2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

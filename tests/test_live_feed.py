@@ -57,6 +57,21 @@ def test_a_long_plan_is_landed_in_waves_that_cover_each_fund_once(spark, tmp_pat
     assert len(warehouse.table("price_pages").tags()) == 3
 
 
+def test_pages_land_once_when_tasks_are_lost_midway(spark, tmp_path):
+    asked = []
+
+    def read_page(request, start):
+        asked.append(request)
+        if TaskContext.get().attemptNumber() == 0 and len(asked) == 300:
+            raise RuntimeError("made-up loss of an executor")
+        return str(TaskContext.get().attemptNumber())
+
+    plan = spark.range(900).selectExpr("string(id) AS fund_ticker", "true AS needs_request")
+    landed = rows(land_pages(Warehouse.at(spark, str(tmp_path)), plan, read_page, Pace(2)))
+    assert sorted(int(row["request_key"]) for row in landed) == list(range(900))
+    assert {row["body"] for row in landed} == {"1"}
+
+
 def test_a_payload_is_posted_with_the_requested_days(monkeypatch):
     def echo(call, timeout):
         return io.BytesIO(f"{call.get_method()} {call.headers} {call.data.decode()}".encode())

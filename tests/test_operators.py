@@ -10,7 +10,7 @@ from fundgauge.operators.changes import value_changes
 from fundgauge.operators.components import least_connected
 from fundgauge.operators.neighbours import nearest_neighbours
 from fundgauge.operators.ordering import with_rank
-from fundgauge.operators.skew import lookup_join
+from fundgauge.operators.skew import lookup_join, spread_small_scan
 from fundgauge.operators.substrings import first_containing
 from tests import brute_force
 from tests.support import assert_same_rows, rows, texts
@@ -45,6 +45,15 @@ def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
         lookup_join(skewed, skewed, ["key"], ["id"], "full")
 
 
+def test_a_small_file_of_equal_rows_is_dealt_out_evenly(spark, tmp_path):
+    spark.range(8_000, numPartitions=1).select(F.lit("same")).write.parquet(f"{tmp_path}/t")
+    scan = spark.read.parquet(f"{tmp_path}/t")
+    assert spread_small_scan(scan) is scan
+    tasks = spread_small_scan(scan, task_bytes=1).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 1.5 * 8_000 / spark.sparkContext.defaultParallelism
+
+
 def test_ranks_are_exact_across_ranges(skewed, as_on_a_cluster):
     ranked = rows(
         with_rank(skewed.withColumn("side", F.col("id") < 5_000), ["side"], "key", ["id"])

@@ -1,5 +1,7 @@
 """Three funds over four months, with every figure worked out by hand."""
 
+from pathlib import Path
+
 import pytest
 
 from fundgauge import api, cli
@@ -159,6 +161,16 @@ def test_parameters_out_of_range_are_refused(spark, folder, function, arguments)
         function(spark, folder, **arguments)
 
 
+def test_every_command_has_help_and_is_in_the_readme(capsys):
+    parser = cli.build_parser()
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name in api.__all__:
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert "data_dir" in capsys.readouterr().out
+        assert f"`{name}`" in readme
+
+
 def test_command_line(spark, folder, tmp_path, capsys):
     command = ["top_funds", folder, "--today", "2024-04-30", "--lookback", "1", "--limit", "1"]
     cli.main(command)
