@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundgauge.operators.skew import lookup_join
 
+# Needles shorter than LONG_NEEDLE are sought in sections of a text that overlap by that length,
+# so that no step has to carry a whole long text for each of its characters.
+LONG_NEEDLE = 128
+SECTION_LENGTH = 1_024
+
 # A needle is anchored on its opening characters: as many as the largest of these widths that fits.
-ANCHOR_WIDTHS = (1, 4, 12)
+ANCHOR_WIDTHS = (1, 4, 12, LONG_NEEDLE)
 
 # In this encoding a cut costs the same at any offset, whereas UTF-8 is walked from the start.
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 
+_PART_KEY = ["key", "part_id"]
+
 
 def first_containing(needles: DataFrame, texts: DataFrame, limit: int) -> DataFrame:
     """For each distinct ``needle``, the ``limit`` least keys that have a ``text`` containing it.
@@ -25,35 +32,50 @@ def first_containing(needles: DataFrame, texts: DataFrame, limit: int) -> DataFr
     equi-join. The work for one text therefore depends on its own length and not on the number of
     needles, however many of them match.
     """
-    widths = F.lit(list(ANCHOR_WIDTHS))
-    length = F.length("needle")
-    needles = needles.where(length > 0).withColumn("piece", F.encode("needle", _ENCODING))
-    width = F.array_max(F.filter(widths, lambda candidate: candidate <= length))
-    wanted = needles.groupBy(F.xxhash64(_cut("piece", F.lit(0), width)).alias("anchor")).agg(
-        F.collect_set(length).alias("lengths")
-    )
-
-    text_key = ["key", "text_id"]
-    encoded = texts.withColumns(
-        {"text_id": F.xxhash64("text"), "code": F.encode("text", _ENCODING)}
-    )
-    offsets = F.sequence(F.lit(0), F.length("text") - F.col("width"))
-    hashes = F.transform(offsets, lambda offset: F.xxhash64(_cut("code", offset, F.col("width"))))
-    anchors = (
-        encoded.withColumn("width", F.explode(widths))
-        .where(F.col("width") <= F.length("text"))
-        .select(*text_key, F.posexplode(hashes).alias("offset", "anchor"))
+    needles = needles.where("needle != ''").withColumn("piece", F.encode("needle", _ENCODING))
+    width = f"array_max(filter(array{ANCHOR_WIDTHS}, width -> width <= length(needle)))"
+    wanted = needles.groupBy(F.expr(f"xxhash64({_cut('piece', '0', width)}) AS anchor")).agg(
+        F.collect_set(F.length("needle")).alias("lengths")
     )
+    parts = _parts(texts)
     pieces = (
-        lookup_join(anchors, wanted, ["anchor"], spread_by=["key"])
-        .join(encoded, text_key)
+        lookup_join(_anchors(parts), wanted, ["anchor"], spread_by=_PART_KEY)
+        .join(parts, _PART_KEY)
         .withColumn("length", F.explode("lengths"))
-        .select("key", _cut("code", F.col("offset"), F.col("length")).alias("piece"))
+        .where("offset + length <= characters")
+        .selectExpr("key", f"{_cut('code', 'offset', 'length')} AS piece")
     )
     place = F.dense_rank().over(Window.partitionBy("piece").orderBy("key"))
     first = pieces.withColumn("place", place).where(F.col("place") <= limit).distinct()
     return first.join(needles, "piece").select("needle", "key", "place")
 
 
-def _cut(code: str, offset: Column, length: Column) -> Column:
-    return F.substr(code, offset * _CHARACTER_BYTES + 1, length * _CHARACTER_BYTES)
+def _parts(texts: DataFrame) -> DataFrame:
+    """Each text, and the sections of a long one, as ``code`` of so many ``characters``."""
+    # Each match looks ahead at a section and then steps on by all of it but the overlap.
+    section = f"(?s)(?=(.{{1,{SECTION_LENGTH}}})).{{1,{SECTION_LENGTH - LONG_NEEDLE}}}"
+    sections = f"regexp_extract_all(text, '{section}')"
+    parts = texts.selectExpr("key", f"explode(array_union({sections}, array(text))) AS part")
+    return parts.selectExpr(
+        "key",
+        "xxhash64(part) AS part_id",
+        f"encode(part, '{_ENCODING}') AS code",
+        "length(part) AS characters",
+    )
+
+
+def _anchors(parts: DataFrame) -> DataFrame:
+    """The ``anchor`` of each width at each ``offset``; for a whole long text only the widest."""
+    anchor = f"xxhash64({_cut('whole', 'offset', 'width')})"
+    hashes = f"transform(sequence(0, characters - width), offset -> {anchor})"
+    # A binary column is copied each time it is read, but the argument of a function is not.
+    in_one_read = f"flatten(transform(array(code), whole -> {hashes}))"
+    return (
+        parts.withColumn("width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
+        .where(f"width <= characters AND (characters <= {SECTION_LENGTH} OR width = {LONG_NEEDLE})")
+        .selectExpr(*_PART_KEY, f"posexplode({in_one_read}) AS (offset, anchor)")
+    )
+
+
+def _cut(code: str, offset: str, length: str) -> str:
+    return f"substr({code}, {offset} * {_CHARACTER_BYTES} + 1, {length} * {_CHARACTER_BYTES})"

@@ -11,7 +11,7 @@ from fundgauge.operators.components import least_connected
 from fundgauge.operators.neighbours import nearest_neighbours
 from fundgauge.operators.ordering import with_rank
 from fundgauge.operators.skew import lookup_join, spread_small_scan
-from fundgauge.operators.substrings import first_containing
+from fundgauge.operators.substrings import LONG_NEEDLE, SECTION_LENGTH, first_containing
 from tests import brute_force
 from tests.support import assert_same_rows, rows, texts
 
@@ -128,6 +128,22 @@ def test_substring_join_equals_trying_every_pair(spark):
     assert_same_rows(found, expected)
 
 
+def test_needles_are_found_across_every_section_border_of_a_long_text(spark):
+    chance = random.Random(8)
+    whole = "".join(chance.choices("abcdefя😀", k=2 * SECTION_LENGTH))
+    ends = [SECTION_LENGTH, SECTION_LENGTH + 1, 2 * SECTION_LENGTH - LONG_NEEDLE + 1, len(whole)]
+    labels = [(key, whole[:end]) for key, end in enumerate(ends)]
+    sizes = (9, LONG_NEEDLE - 1, LONG_NEEDLE, LONG_NEEDLE + 2, SECTION_LENGTH + 1)
+    needles = {whole[start : start + size] for start in range(len(whole)) for size in sizes}
+    found = first_containing(
+        spark.createDataFrame([(needle,) for needle in {*needles, whole + "a"}], "needle string"),
+        spark.createDataFrame(labels, "key int, text string"),
+        limit=len(labels),
+    )
+    expected = [(needle, key) for needle in needles for key, label in labels if needle in label]
+    assert sorted(map(tuple, found.drop("place").collect())) == sorted(expected)
+
+
 def test_neighbours_are_nearly_the_best_even_with_a_mass_of_copies(spark):
     points = np.random.default_rng(0).normal(size=(4_500, 11))
     points[:1_500] = points[0]
