@@ -30,11 +30,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark takes it to have."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file in UTF-8."""
+    write_bytes(spark, path, text.encode("utf-8"))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
