@@ -34,7 +34,7 @@ def compile_lexicon(entries: Mapping[bytes, tuple[int, ...]]) -> bytes:
             certain = os.path.commonprefix([entries[word] for word in group])
             target = state_of(group, read + 1, len(certain)) if head else 0
             arcs.append((head[0] if head else _END, target, packed(certain[emitted:])))
-        return states.setdefault(tuple(arcs), len(states))
+        return states.setdefault(tuple(sorted(arcs)), len(states))
 
     state_of(sorted(entries), 0, 0)
     columns = [
