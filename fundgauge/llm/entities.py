@@ -52,7 +52,7 @@ FORMS = {
         "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
     ),
     "access_key": Form(r"(?:AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-)", r"[A-Za-z0-9][\w-]{15,}"),
-    "card": Form("", r"(?:[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
+    "card": Form("", r"(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
     "ip_address": Form("", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     "national_id": Form("", r"\d{3}-\d\d-\d{4}"),
     "phone": Form(

@@ -40,8 +40,9 @@ def replace_with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text``, and add ``n_entities`` and the ``surrogates`` (kind, value) in their order.
 
     Names keep their script and gender, numbers their layout, cards their issuer digits and a valid
-    check digit, and addresses and secrets the class of each character. A number that fails the card
-    checksum is left alone. Labels such as ``password=``, titles and country codes stay.
+    check digit, and addresses and secrets the class of each character. Groups of digits that fail
+    the card checksum are taken for separate numbers and left alone; a single run of a card's length
+    is always replaced. Labels such as ``password=``, titles and country codes stay.
 
     The same ``key`` gives the same surrogates in every run, but for entities that collide. Keep it
     secret, and Spark's plans and scratch folder too: they hold what is derived from it.
@@ -114,8 +115,9 @@ def _mentions(rows: DataFrame) -> DataFrame:
     found = written(rows.select("key", F.posexplode(matches).alias("place", "mention")))
     parts = found.distinct().select("key", "place", F.inline(F.array(classified(F.col("mention")))))
     kind, digits = F.col("kind"), F.regexp_replace("value", r"\D", "")
+    is_one_number = (digits == F.col("value")) | F.call_function("luhn_check", digits)
     entity = (
-        F.when((kind == "card") & ~F.call_function("luhn_check", digits), None)
+        F.when((kind == "card") & ~is_one_number, None)
         .when(kind.isin(*_NUMBERS), digits)
         .when(kind.isin(*_CASELESS), F.lower("value"))
         .otherwise(F.col("value"))
