@@ -6,6 +6,8 @@ and scales are medians, so the faults being sought do not widen the yardstick th
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,8 @@ from fundgauge.plans.prices import by_day, is_month_end
 from fundgauge.plans.staging import FUND_PRICES, INDEX_PRICES
 from fundgauge.settings import INDEX_TICKER
 
-# Scores count standard deviations. A close that is not positive gets the highest.
+# Scores count standard deviations. That of a close that is not positive is infinite.
 REVIEW_SCORE = 8.0
-MAX_SCORE = 1_000.0
 
 # Daily log moves beyond this size are left out when a fund is fitted to the index.
 FITTED_MOVE = 0.2
@@ -30,25 +31,27 @@ PRIOR_TURNOVER_SCALE, MIN_TURNOVER_SCALE = 1.0, 0.25
 _NORMAL_QUARTILE_RANGE = 1.349
 
 
-def index_levels(index_prices: DataFrame, index_ticker: str = INDEX_TICKER) -> DataFrame:
-    """The log of the index's latest positive close, in at most one row per calendar day."""
-    closes = index_prices.where(F.col("index_ticker") == index_ticker).where("close_price > 0")
-    next_day = F.lead("trade_date").over(Window.partitionBy("index_ticker").orderBy("trade_date"))
-    return (
-        closes.withColumn("days_held", F.coalesce(F.datediff(next_day, "trade_date"), F.lit(1)))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days_held") - 1)))
-        .select(
-            F.date_add("trade_date", "offset").alias("trade_date"),
-            F.log("close_price").alias("index_level"),
-        )
+def index_levels(
+    index_prices: DataFrame, days: DataFrame, index_ticker: str = INDEX_TICKER
+) -> DataFrame:
+    """The log of the index's latest positive close on each distinct ``trade_date`` of ``days``."""
+    closes = index_prices.where(F.col("index_ticker") == index_ticker)
+    levels = (
+        closes.select("trade_date", F.log("close_price").alias("level"))
+        .unionByName(days.select("trade_date"), allowMissingColumns=True)
+        .groupBy("trade_date")
+        .agg(F.max("level").alias("level"))
     )
+    latest = F.last("level", ignorenulls=True).over(Window.orderBy("trade_date"))
+    return levels.select("trade_date", latest.alias("index_level"))
 
 
 def score_quotes(prices: DataFrame, levels: DataFrame) -> DataFrame:
     """Score every staged price, given the :func:`index_levels`.
 
     A close is judged against the two before it and the nearer one counts, so that the return to
-    normal after a bad close is not blamed too. ``reason`` is set where a quote needs review.
+    normal after a bad close is not blamed too. Where it has no two before it, those after it stand
+    in. ``reason`` is set where a quote needs review.
     """
     fund = Window.partitionBy("fund_ticker")
     moves = (
@@ -76,9 +79,11 @@ def score_quotes(prices: DataFrame, levels: DataFrame) -> DataFrame:
             "usual_trade": _usual("traded", PRIOR_TURNOVER_SCALE, MIN_TURNOVER_SCALE),
         }
     )
-    near, far = F.col("residual_1"), F.col("residual_2")
+    ahead = [-F.lead(f"residual_{n}", n).over(by_day()) for n in (1, 2)]
+    known = F.array_compact(F.array("residual_1", "residual_2", *ahead))
+    near, far = F.get("known", 0), F.get("known", 1)
     residual = F.when(F.abs(far) < F.abs(near), far).otherwise(near)
-    scored = habits.withColumns(
+    scored = habits.withColumn("known", known).withColumns(
         {
             "price_score": _deviations(residual, F.col("usual_move")),
             "turnover_score": _deviations(F.col("traded"), F.col("usual_trade")),
@@ -87,7 +92,7 @@ def score_quotes(prices: DataFrame, levels: DataFrame) -> DataFrame:
 
     is_impossible = F.col("close_price") <= 0
     worst = F.greatest(F.abs("price_score"), F.abs("turnover_score"), F.lit(0.0))
-    score = F.when(is_impossible, MAX_SCORE).otherwise(F.least(worst, F.lit(MAX_SCORE)))
+    score = F.when(is_impossible, math.inf).otherwise(worst)
     reason = (
         F.when(is_impossible, "no_positive_close")
         .when(F.abs("price_score") >= REVIEW_SCORE, "price")
@@ -112,7 +117,8 @@ def quote_anomaly_scores(
     One row per staged price. Scores count the fund's own standard deviations, after the index's
     move is taken out; from eight on a quote ``needs_review``.
     """
-    levels = index_levels(INDEX_PRICES.load(spark, data_dir), index_ticker)
+    days = FUND_PRICES.load_typed(spark, data_dir)
+    levels = index_levels(INDEX_PRICES.load(spark, data_dir), days, index_ticker)
     return score_quotes(FUND_PRICES.load(spark, data_dir), levels)
 
 

@@ -97,7 +97,7 @@ def probability_quality(scored: DataFrame, base_rate: float) -> dict[str, float
         F.avg((F.col("label") - F.col("probability")) ** 2).alias("error"),
         F.avg((F.col("label") - base_rate) ** 2).alias("baseline_error"),
     ).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     return {**quality.asDict(), "roc_area": evaluator.evaluate(labelled) if quality.cases else None}
 
 

@@ -1,27 +1,34 @@
 """Infer unit splits and mergers, which the feed does not announce or adjust for.
 
 A ten-for-one split looks like a loss of 90% in the monthly table. It differs from a crash or a
-mistyped close in three ways: the price moves by a customary ratio, it stays there, and the number
-of units traded moves the opposite way.
+mistyped close in three ways: the price moves by a ratio of whole numbers, it stays there, and the
+number of units traded moves the opposite way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundgauge.functions.dates import month_start
-from fundgauge.functions.returns import cumulative_return, simple_return
+from fundgauge.functions.returns import RETURN, simple_return
 from fundgauge.plans.monthly import previous
 from fundgauge.plans.prices import by_day, full_quotes
 from fundgauge.plans.staging import FUND_PRICES
 
-CUSTOMARY_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 40, 50, 100, 200, 500, 1000)
+# The market itself may move a fund by up to this factor between two quotes. A smaller step counts
+# as a split only if it stands out, by this many standard errors, in both price and units traded.
+MARKET_MOVE = 1.4
+PRICE_ERRORS = 5
+UNITS_ERRORS = 3
+
+# The least daily volatility that a fund is taken to have.
+MIN_VOLATILITY = 0.002
 
-# How far, in logarithms, the market may move the price off the ratio: a fixed part, and one that
-# grows with the square root of the days between the two quotes.
-RATIO_TOLERANCE = 0.06
-DAILY_DRIFT = 0.015
+# The median of the absolute value of a standard normal variable.
+_NORMAL_MEDIAN_SIZE = 0.6745
 
 # Units traded are compared over this many quotes on each side.
 VOLUME_QUOTES = 10
@@ -31,7 +38,7 @@ def with_split_ratio(quotes: DataFrame) -> DataFrame:
     """Add ``split_ratio``, the new units per old unit, on the first day after a split; else null.
 
     ``quotes`` are staged prices with ``units``. A split is confirmed by two quotes on each side,
-    so one on a fund's last day shows up a day later. Without any volume, prices alone decide.
+    so one on a fund's last day shows up a day later. Without volumes only large ones show.
     """
     level = F.log(F.col("close_price").cast("double"))
     units = F.coalesce(F.log("units"), F.log(F.col("volume_rub").cast("double")) - level)
@@ -40,32 +47,38 @@ def with_split_ratio(quotes: DataFrame) -> DataFrame:
     def level_at(offset: int) -> Column:
         return F.lead("level", offset).over(by_day())
 
-    def units_over(first: int, last: int) -> Column:
-        return F.avg("log_units").over(by_day().rowsBetween(first, last))
-
+    after = by_day().rowsBetween(0, VOLUME_QUOTES - 1)
+    before = by_day().rowsBetween(-VOLUME_QUOTES, -1)
+    mean_variances = (
+        F.try_divide(F.variance("log_units").over(side), F.count("log_units").over(side))
+        for side in (before, after)
+    )
     steps = logged.withColumns(
         {
             "fall": level_at(-1) - F.col("level"),
             "wider_fall": level_at(-2) - level_at(1),
-            "units_rise": units_over(0, VOLUME_QUOTES - 1) - units_over(-VOLUME_QUOTES, -1),
+            "units_rise": F.avg("log_units").over(after) - F.avg("log_units").over(before),
+            "units_error": F.sqrt(sum(mean_variances)),
             "days_apart": F.datediff("trade_date", F.lag("trade_date").over(by_day())),
         }
     )
-    fall = F.col("fall")
+    fall, noise = F.col("fall"), F.col("noise")
+    volatility = F.median(F.abs(fall)).over(Window.partitionBy("fund_ticker")) / _NORMAL_MEDIAN_SIZE
+    usual_move = F.greatest(volatility, F.lit(MIN_VOLATILITY)) * F.sqrt("days_apart")
 
     def backs_up(evidence: str) -> Column:
         return F.abs(F.col(evidence) - fall) < F.abs(evidence)
 
-    is_lasting_step = (
-        (F.abs(fall) > F.log(F.lit(CUSTOMARY_RATIOS[0])) - RATIO_TOLERANCE)
+    stands_out = (F.abs(fall) > PRICE_ERRORS * noise) & (
+        F.least(F.abs("units_rise"), F.abs(fall)) > UNITS_ERRORS * F.col("units_error")
+    )
+    is_split = (
+        ((F.abs(fall) > math.log(MARKET_MOVE)) | stands_out)
         & backs_up("wider_fall")
         & F.coalesce(backs_up("units_rise"), F.lit(True))
     )
-    tolerance = RATIO_TOLERANCE + DAILY_DRIFT * F.sqrt("days_apart")
-    nearest = F.col("nearest")
-    return steps.withColumn("nearest", F.when(is_lasting_step, _nearest_ratio(fall))).select(
-        *quotes.columns,
-        F.when(F.abs(F.log(nearest) - fall) <= tolerance, nearest).alias("split_ratio"),
+    return steps.withColumn("noise", usual_move).select(
+        *quotes.columns, F.when(is_split, _simplest_ratio(fall, noise)).alias("split_ratio")
     )
 
 
@@ -77,8 +90,8 @@ def restate_months(quotes: DataFrame) -> DataFrame:
         F.coalesce(F.product("split_ratio"), F.lit(1.0)).alias("split_ratio"),
     )
     nominal = simple_return("close", "before")
-    growth = "try_divide(double(close) * split_ratio, double(before))"
-    adjusted = F.when(F.col("split_count") == 0, nominal).otherwise(cumulative_return(growth))
+    restated = F.expr("try_divide(double(close) * split_ratio, double(before)) - 1")
+    adjusted = F.when(F.col("split_count") == 0, nominal).otherwise(restated.try_cast(RETURN))
     return months.withColumn("before", previous("close")).select(
         "fund_ticker",
         "report_month",
@@ -111,10 +124,27 @@ def split_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_months(with_split_ratio(quotes))
 
 
-def _nearest_ratio(log_ratio: Column) -> Column:
-    """The customary ratio, or the inverse of one, that is closest on a log scale."""
-    ratios = F.lit([float(ratio) for ratio in CUSTOMARY_RATIOS])
-    misses = F.transform(
-        ratios, lambda ratio: F.struct(F.abs(F.log(ratio) - F.abs(log_ratio)), ratio.alias("ratio"))
+def _simplest_ratio(log_ratio: Column, noise: Column) -> Column:
+    """The ratio of whole numbers that best explains a step, given the ``noise`` of one move.
+
+    The step is rounded to whole numbers, halves, thirds and so on as far as the noise can tell them
+    apart, and to fives, tens, fifties and so on up to its own size. A ratio is the less likely the
+    more it misses and the larger its terms are, so 249.3 is read as 250 and 1.248 as 5 for 4.
+    """
+    size = F.exp(F.abs(log_ratio))
+    tens = F.transform(F.sequence(F.lit(0), F.floor(F.log10(size))), lambda power: 10**power)
+    round_steps = F.concat(tens, F.transform(tens, lambda ten: 5 * ten))
+
+    def candidate(step: Column | int, old_units: Column | int) -> Column:
+        count = F.greatest(F.rint(size * old_units / step), F.lit(1.0))
+        new_units = count * step
+        miss = F.log(new_units / old_units / size) / noise
+        ratio = F.when(log_ratio > 0, new_units / old_units).otherwise(old_units / new_units)
+        cost = miss**2 / 2 + 2 * F.log(count * old_units)
+        return F.struct(cost.alias("cost"), ratio.alias("ratio"))
+
+    candidates = F.concat(
+        F.transform(F.sequence(F.lit(1), F.ceil(1 / noise)), lambda units: candidate(1, units)),
+        F.transform(round_steps, lambda step: candidate(step, 1)),
     )
-    return F.pow(F.array_min(misses)["ratio"], F.signum(log_ratio))
+    return F.array_min(candidates)["ratio"]

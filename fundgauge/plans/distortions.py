@@ -7,6 +7,8 @@ may look better than the market did, if it was the poor ones that left.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,12 @@ from fundgauge.plans.monthly import MONTH_KEY, load_returns
 from fundgauge.plans.prices import trading_days
 from fundgauge.plans.staging import FUND_INFO, FUND_PRICES, INDEX_PRICES
 from fundgauge.session import checkpointed
-from fundgauge.settings import INDEX_TICKER
+from fundgauge.settings import AS_OF, INDEX_TICKER
 
 # A fund is stale once its last price is more than this many days older than the index's last day.
 STALE_AFTER_DAYS = 7
 
-# Two funds' months with fewer different closes than this can be equal by chance.
+# Two funds' shared months can be equal by chance if they hold fewer different closes than this.
 MIN_DIFFERENT_CLOSES = 10
 
 
@@ -41,26 +43,40 @@ def funds_behind(
     )
 
 
-def copied_months(prices: DataFrame) -> DataFrame:
-    """The months in which a fund has exactly the days and closes of a lesser ``twin_ticker``.
+def twins(prices: DataFrame, min_closes: int = MIN_DIFFERENT_CLOSES) -> DataFrame:
+    """The funds with months in which they have exactly the days and closes of a lesser ticker.
 
     Months are compared one by one, since even twins lose different days. Each is reduced to a
-    SHA-256 digest and tied to the least ticker with that digest, so no pairs are formed however
-    many copies there are.
+    SHA-256 digest and points to the least ticker with that digest, so a fund has few suspects
+    however many copies there are. All months shared with a suspect then count as evidence, and must
+    hold ``min_closes`` different closes together.
     """
     closes = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))
     months = checkpointed(
         prices.repartition("fund_ticker")
         .groupBy("fund_ticker", month_start("trade_date").alias("report_month"))
-        .agg(closes.alias("closes"))
-        .where(f"size(array_distinct(closes.close_price)) >= {MIN_DIFFERENT_CLOSES}")
-        .selectExpr(*MONTH_KEY, "sha2(string(closes), 256) AS digest")
+        .agg(closes.alias("days"))
+        .selectExpr(*MONTH_KEY, "sha2(string(days), 256) AS digest", "days.close_price AS closes")
     )
     originals = months.groupBy("digest").agg(
         F.min("fund_ticker").alias("twin_ticker"), F.count("*").alias("copies")
     )
     copied = lookup_join(months, originals.where("copies > 1"), ["digest"], ["fund_ticker"])
-    return copied.where("fund_ticker != twin_ticker").select(*MONTH_KEY, "twin_ticker")
+    suspects = copied.where("fund_ticker != twin_ticker").select("fund_ticker", "twin_ticker")
+    ours = checkpointed(months.join(suspects.distinct(), "fund_ticker"))
+    theirs = months.selectExpr("fund_ticker AS twin_ticker", "digest")
+    return (
+        lookup_join(ours, theirs, ["twin_ticker", "digest"], ["fund_ticker"], "left_semi")
+        .groupBy("fund_ticker", "twin_ticker")
+        .agg(
+            F.count("*").alias("shared_months"),
+            F.min("report_month").alias("first_month"),
+            F.max("report_month").alias("last_month"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("closes")))).alias("evidence"),
+        )
+        .where(F.col("evidence") >= min_closes)
+        .drop("evidence")
+    )
 
 
 def survivor_returns(monthly: DataFrame, funds: DataFrame) -> DataFrame:
@@ -89,27 +105,29 @@ def stale_funds(
     data_dir: str,
     after_days: int = STALE_AFTER_DAYS,
     index_ticker: str = INDEX_TICKER,
+    today: date = AS_OF,
 ) -> DataFrame:
     """List the registered funds whose prices never came or have fallen behind the index.
 
-    One row per such fund, with its last priced day and the calendar days by which that lags.
+    One row per such fund, with its last priced day and the calendar days by which that lags. Days
+    after ``today`` can only be mistyped, and are ignored on both sides.
     """
-    days = trading_days(INDEX_PRICES.load(spark, data_dir), index_ticker)
-    funds, prices = FUND_INFO.load(spark, data_dir), FUND_PRICES.load_typed(spark, data_dir)
-    return funds_behind(funds, prices, days, after_days)
+    has_come = F.col("trade_date") <= today
+    days = trading_days(INDEX_PRICES.load(spark, data_dir), index_ticker).where(has_come)
+    prices = FUND_PRICES.load_typed(spark, data_dir)
+    prices = prices.withColumn("is_usable", F.col("is_usable") & has_come)
+    return funds_behind(FUND_INFO.load(spark, data_dir), prices, days, after_days)
 
 
-def twin_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+def twin_funds(
+    spark: SparkSession, data_dir: str, min_closes: int = MIN_DIFFERENT_CLOSES
+) -> DataFrame:
     """Find the tickers that repeat another's prices, and so crowd other funds out of rankings.
 
     One row per fund and the lesser ticker that it matches, with the months they have in common.
+    Together those months must hold ``min_closes`` different closes.
     """
-    copied = copied_months(FUND_PRICES.load(spark, data_dir))
-    return copied.groupBy("fund_ticker", "twin_ticker").agg(
-        F.count("*").alias("shared_months"),
-        F.min("report_month").alias("first_month"),
-        F.max("report_month").alias("last_month"),
-    )
+    return twins(FUND_PRICES.load(spark, data_dir), min_closes)
 
 
 def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,43 @@ def test_capture_ratios_leave_out_a_return_across_a_gap(run):
     assert (found["up_capture"], found["down_capture"]) == pytest.approx((1 / 0.25, 0.5 / 0.2))
 
 
+def test_thinly_traded_twins_are_found_and_chance_matches_are_not(run):
+    prices = monthly("B", range(1, 13)) + monthly("C", range(1, 13)) + monthly("A", [7, 12])
+    assert texts(run(api.twin_funds, prices)) == [("C", "B", "12", "2023-06-01", "2024-05-01")]
+
+
+def test_a_mistyped_future_day_makes_no_fund_stale(run):
+    index = [quote("IDX", "2024-06-17", 1), quote("IDX", "2042-06-17", None)]
+    prices = [quote("A", "2024-06-17", 1), quote("B", "2024-06-01", 1), quote("B", "2042-06-01", 1)]
+    tables = {"raw_index_prices": index, "raw_fund_info": [fund("A"), fund("B")]}
+    assert texts(run(api.stale_funds, prices, **tables)) == [("B", None, "2024-06-01", "16")]
+
+
+def test_a_slip_on_the_first_day_is_blamed_and_worse_slips_score_higher(run):
+    prices = daily("FIRST", [1000] + [100] * 200)
+    for ticker, slip in {"TEN": 1000, "THOUSAND": 100_000}.items():
+        prices += daily(ticker, [100] * 100 + [slip] + [100] * 100)
+    flagged = run(api.quote_anomaly_scores, prices).where("needs_review")
+    found = {row["fund_ticker"]: row for row in rows(flagged)}
+    assert flagged.count() == 3 and found["FIRST"]["trade_date"] == date(2024, 1, 1)
+    assert found["THOUSAND"]["anomaly_score"] > 2 * found["TEN"]["anomaly_score"]
+
+
+def test_splits_of_any_ratio_are_restated_and_a_crash_is_not(run):
+    ratios = [(5, 4), (11, 10), (9, 1), (12, 1), (60, 1), (250, 1), (2000, 1), (2, 7)]
+    events = {f"{new}:{old}": (old / new, new / old) for new, old in ratios}
+    events |= {"CRASH": (0.8, 1), "PANIC": (0.1, 1)}
+    prices = [
+        quote(ticker, date(2024, 1, 20) + timedelta(n), f"{close:.4f}", volume=round(700 * units))
+        for ticker, event in events.items()
+        for n, (scale, units) in enumerate([(1, 1)] * 20 + [event] * 20)
+        for close in [19_800 * scale]
+    ]
+    restated = run(api.split_adjusted_returns, prices).where("adjusted_return IS NOT NULL")
+    expected = dict.fromkeys(events, "0.0000") | {"CRASH": "-0.2000", "PANIC": "-0.9000"}
+    assert dict(texts(restated, "fund_ticker", "adjusted_return")) == expected
+
+
 def test_search_characters_are_never_wildcards(run):
     requests = [
         {"request_id": number, "requested_at": utc("2024-06-01"), "search_text": text}
