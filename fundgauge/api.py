@@ -23,6 +23,7 @@ from fundgauge.jobs.publish import (
     stg_macro,
 )
 from fundgauge.jobs.refresh import daily_refresh
+from fundgauge.jobs.reload import reload_price_ranges
 from fundgauge.jobs.sync import sync_prices
 from fundgauge.models.anomalies import quote_anomaly_scores
 from fundgauge.models.forecasts import beat_inflation_model, turnover_forecast
@@ -56,6 +57,7 @@ from fundgauge.plans.feeds import (
     paged_scan,
     sync_plan,
 )
+from fundgauge.plans.lineage import lineage_returns
 from fundgauge.plans.market import market_breadth, rank_transitions, turnover_rollup
 from fundgauge.plans.monthly import fund_month_end, index_month_end
 from fundgauge.plans.periods import (
@@ -68,6 +70,7 @@ from fundgauge.plans.periods import (
 from fundgauge.plans.prices import (
     daily_price_grid,
     daily_returns,
+    fund_liquidity,
     monthly_price_bars,
     price_gaps,
     price_jumps,
@@ -102,7 +105,7 @@ from fundgauge.plans.revisions import (
 from fundgauge.plans.risk import capture_ratios, ewma_volatility, fund_beta, fund_risk, max_drawdown
 from fundgauge.plans.single import benchmark, calculate, curves, search, series
 from fundgauge.streaming.calculator import stream_calculator
-from fundgauge.streaming.ingest import incremental_refresh, stream_ingest_prices
+from fundgauge.streaming.ingest import incremental_checks, incremental_refresh, stream_ingest_prices
 from fundgauge.streaming.prices import (
     stream_latest_quotes,
     stream_load_monitor,
@@ -144,10 +147,12 @@ __all__ = [
     "fund_clusters",
     "fund_fact_sheets",
     "fund_growth_curve",
+    "fund_liquidity",
     "fund_month_end",
     "fund_performance",
     "fund_risk",
     "holding_period_outcomes",
+    "incremental_checks",
     "incremental_refresh",
     "index_month_end",
     "ingest_fund_prices",
@@ -159,6 +164,7 @@ __all__ = [
     "json_block_rows",
     "leader_curves",
     "leader_follow_through",
+    "lineage_returns",
     "list_funds",
     "macro_revision_history",
     "market_breadth",
@@ -182,6 +188,7 @@ __all__ = [
     "ranking_tables",
     "refused_requests",
     "registry_changes",
+    "reload_price_ranges",
     "return_factors",
     "return_reconciliation",
     "rolling_year_returns",

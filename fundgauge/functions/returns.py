@@ -1,8 +1,8 @@
 """The arithmetic of returns. Every rounding is half away from zero.
 
-Returns of a single period are decimals and exact. Compounded growth has more digits than any
-decimal holds, so it is a double. When it is rounded, a value within floating-point error of a
-half-way point is taken to lie on it: 1.005 * 1.01 gives 0.0151, as it does on paper.
+Returns of a single period are decimals and exact. Growth is compounded in doubles, which decide the
+rounding unless the result lies within their error of a half-way point. Those few results are
+multiplied out digit by digit, so every rounded figure is the one that paper and pencil give.
 """
 
 from __future__ import annotations
@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fundgauge.functions.exact import exact_product
+
 RETURN = "decimal(18,4)"
 PERCENT = "decimal(18,2)"
 
-# Relative error allowed for in a product of doubles: sixteen roundings, all in one direction.
-_PRODUCT_ERROR = "pow(2, -49)"
-
-# However large a value is, the allowance stays within this share of its last rounded digit.
-_MAX_ALLOWANCE = 0.01
+# The most that one factor adds to the relative error of a product: its own rounding and the step's.
+_ERROR_PER_FACTOR = 2.0**-52
 
 
 def simple_return(end: str, start: str) -> Column:
@@ -25,6 +24,17 @@ def simple_return(end: str, start: str) -> Column:
     return _as_return(f"try_divide(({end}) - ({start}), {start})")
 
 
+def chained_return(first: tuple[str, str], second: tuple[str, str]) -> Column:
+    """The exact return of two moves, each from one decimal price to another, at four places.
+
+    It is null from a price of zero, and if it is too large for a return.
+    """
+    start, end = (f"({one}) * ({other})" for one, other in zip(first, second))
+    gain = f"({end} - {start}) * tinyint(sign({start}))"
+    fits = F.expr(f"abs(double({gain})) < 1E13 * abs(double({start}))")
+    return F.when(fits, mean_return(gain, f"abs({start})"))
+
+
 def monthly_inflation(yearly_percent: str) -> Column:
     """The monthly rate that compounds to a yearly percentage; null below -100."""
     yearly_growth = f"1 + double({yearly_percent}) / 100"
@@ -63,36 +73,44 @@ def compound(factors: str) -> Column:
 
 
 def comparable(growth: str) -> Column:
-    """Growth without floating-point noise, so that 1.1 * 1.1 ties with 1.21 in a ranking."""
-    return F.expr(f"round({growth}, 14)")
+    """Growth to fourteen significant digits, so that 1.1 * 1.1 ties with 1.21 in a ranking."""
+    return F.expr(f"double(format_string('%.13e', {growth}))")
 
 
-def cumulative_return(growth: str) -> Column:
-    """Compounded growth as a return at four places."""
-    return F.expr(f"try_cast({_basis_points(growth)} * 0.0001 AS {RETURN})")
+def cumulative_return(factors: str) -> Column:
+    """The compounded return of an array of growth factors, at four places."""
+    return F.expr(f"try_cast({_basis_points(factors)} * 0.0001 AS {RETURN})")
 
 
-def cumulative_percent(growth: str) -> Column:
-    """Compounded growth as a gain in percent at two places."""
-    return F.expr(f"try_cast({_basis_points(growth)} * 0.01 AS {PERCENT})")
+def cumulative_percent(factors: str) -> Column:
+    """The compounded gain of an array of growth factors, in percent at two places."""
+    return F.expr(f"try_cast({_basis_points(factors)} * 0.01 AS {PERCENT})")
 
 
-def final_value(amount: str, growth: str) -> Column:
-    """What an amount became, at two places, from the unrounded growth."""
-    value = f"({amount}) * ({growth})"
-    return F.expr(f"round({_with_allowance(value, f'abs({value})', places=2)}, 2)")
+def final_value(amount: str, factors: str) -> Column:
+    """What an amount became under an array of growth factors, at two places."""
+    terms = f"array_append({factors}, {amount})"
+    exact = f"coalesce(double(round({exact_product(terms)}, 2)), growth)"
+    is_close = _is_too_close_to_call("growth * 100", "abs(growth) * 100", terms)
+    return F.expr(_of_growth(terms, f"if({is_close}, {exact}, rint(growth * 100) / 100 + 0D)"))
 
 
 def _as_return(formula: str) -> Column:
     return F.expr(f"CAST({formula} AS {RETURN})")
 
 
-def _basis_points(growth: str) -> str:
-    gain = _with_allowance(f"({growth}) - 1", f"greatest(abs({growth}), 1D)", places=4)
-    return f"try_cast(rint(({gain}) * 10000) AS BIGINT)"
+def _basis_points(factors: str) -> str:
+    points = "(growth - 1) * 10000"
+    exact = f"bigint(try_cast({exact_product(factors)} - 1 AS {RETURN}) * 10000)"
+    is_close = _is_too_close_to_call(points, "greatest(abs(growth), 1D) * 10000", factors)
+    return _of_growth(factors, f"if({is_close}, {exact}, try_cast(rint({points}) AS BIGINT))")
+
+
+def _of_growth(factors: str, result: str) -> str:
+    """A ``result`` in terms of ``growth``, the product of the factors as a double."""
+    return f"aggregate({factors}, 1D, (growth, step) -> growth * step, growth -> {result})"
 
 
-def _with_allowance(value: str, size: str, places: int) -> str:
-    """Move a value away from zero by the error that a product of the given size may carry."""
-    allowance = f"least({size} * {_PRODUCT_ERROR}, {_MAX_ALLOWANCE}E-{places})"
-    return f"{value} + sign({value}) * {allowance}"
+def _is_too_close_to_call(units: str, size: str, factors: str) -> str:
+    error = f"{size} * (array_size({factors}) + 2) * {_ERROR_PER_FACTOR}D"
+    return f"0.5D - abs({units} - rint({units})) < {error}"

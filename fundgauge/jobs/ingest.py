@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundgauge.jobs.journal import record
+from fundgauge.operators.membership import probably_among
 from fundgauge.operators.skew import lookup_join
 from fundgauge.session import checkpointed, run_together, written
 from fundgauge.settings import INDEX_TICKER
@@ -66,8 +67,8 @@ def load_registry(warehouse: Warehouse, keywords: Sequence[str] = FUND_KEYWORDS)
 
 def load_quotes(warehouse: Warehouse, feed: Feed, secid: str | None = None) -> Load:
     """Append the records of every new complete fetch of a paged feed to its raw table."""
-    pages = _not_yet_loaded(warehouse, feed)
-    answers = checkpointed(paging.page_answers(pages))
+    pages = _decode_new(warehouse, feed, paging.decode_pages)
+    answers = paging.page_answers(pages)
     fetches = paging.fetch_ends(answers)
     return _load(
         warehouse,
@@ -81,14 +82,22 @@ def load_quotes(warehouse: Warehouse, feed: Feed, secid: str | None = None) -> L
 
 
 def load_macro(warehouse: Warehouse) -> Load:
-    """Append the records of every new acceptable macro report to the raw macro table."""
-    reports = checkpointed(decode_reports(_not_yet_loaded(warehouse, MACRO_FEED)))
+    """Append the records of every new acceptable macro report to the raw macro table.
+
+    A report that is accepted but gives no rows, or fewer than it seems to hold, is listed in
+    ``doubtful_macro_responses``. That comes first, as a loaded report is not looked at again.
+    """
+    reports = _decode_new(warehouse, MACRO_FEED, decode_reports)
+    doubtful = reports.where("warning IS NOT NULL").select(*RESPONSE_KEY, "warning")
+    if count := doubtful.count():
+        warehouse.table("doubtful_macro_responses").append(doubtful)
+        record(warehouse, "warn", "doubtful_macro_responses", True, responses=count)
     return _load(
         warehouse,
         MACRO_FEED,
         wanted=reports.where("rejection IS NULL").select(RESPONSE_KEY),
         decode=lambda _: macro_rows(reports),
-        failures=reports.where("rejection IS NOT NULL").drop("records"),
+        failures=reports.where("rejection IS NOT NULL").select(*RESPONSE_KEY, "rejection"),
     )
 
 
@@ -133,7 +142,8 @@ def ingest_macro(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Append the XML reports of inflation and key rate to the raw table; return the new rows.
 
     A malformed report, or one with a period that is not ``month.year``, is rejected as a whole and
-    stops no other. Rates are stored as text for staging to judge.
+    stops no other. One without records, or with records in a foreign namespace, raises a warning in
+    the journal. Rates are stored as text for staging to judge.
     """
     return load_macro(Warehouse.for_job(spark, data_dir, output_dir)).rows
 
@@ -150,21 +160,24 @@ def _newest_funds(responses: DataFrame, keywords: Sequence[str]) -> DataFrame |
     return None
 
 
-def _not_yet_loaded(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The responses outside the units that finished loads took, so none is decoded twice.
+def _decode_new(
+    warehouse: Warehouse, feed: Feed, decode: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Decode, once, the responses outside the units that finished loads took.
 
-    They are picked by their keys alone. On an ordinary day those are few enough for Spark to
-    broadcast, and no body is shuffled.
+    They are picked by their keys alone, so no body is shuffled.
     """
     responses = warehouse.read(feed.source)
     notes = warehouse.table(f"loaded_{feed.source}")
     finished = set(notes.tags()).intersection(warehouse.table(feed.target).tags())
     if not finished:
-        return responses
+        return written(decode(responses))
     taken = notes.read_tagged(finished).select(*feed.unit).distinct()
     keys = responses.drop("error", "body")
     new = lookup_join(keys, taken, feed.unit, spread_by=["response_id"], how="left_anti")
-    return responses.join(written(new.select(RESPONSE_KEY)), RESPONSE_KEY, "semi")
+    new = written(new.select(RESPONSE_KEY))
+    decoded = written(decode(probably_among(responses, new, RESPONSE_KEY)))
+    return decoded.join(new, RESPONSE_KEY, "semi")
 
 
 def _load(
@@ -175,9 +188,11 @@ def _load(
     failures: DataFrame,
 ) -> Load:
     def append_rows() -> tuple[DataFrame, int]:
+        target, notes = warehouse.table(feed.target), warehouse.table(f"loaded_{feed.source}")
+        if notes.exists() and wanted.isEmpty():
+            return target.read().limit(0), 0
         tag = uuid.uuid4().hex
-        taken = warehouse.table(f"loaded_{feed.source}").append(wanted, tag)
-        appended = warehouse.table(feed.target).append(decode(taken), tag)
+        appended = target.append(decode(notes.append(wanted, tag)), tag)
         return appended, appended.count()
 
     def list_failures() -> tuple[DataFrame, int]:

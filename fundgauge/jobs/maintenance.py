@@ -12,6 +12,7 @@ from fundgauge.plans.quality import by_table
 from fundgauge.plans.staging import FUND_PRICES, STAGINGS, raw_columns
 from fundgauge.session import run_together
 from fundgauge.sources import folders
+from fundgauge.sources.bookmarks import Bookmark
 from fundgauge.sources.warehouse import Warehouse
 
 
@@ -48,18 +49,20 @@ def compact_raw_prices(
 ) -> DataFrame:
     """Write a raw price table with one row per fund and day; count each fund's rows by fate.
 
-    Staging and the sync plan give the same results on it. Rows without a readable date go to a
-    quarantine.
+    Staging gives the same result on it, and from then on reads it in place of the files that it
+    covers. Those stay, for the reports on revisions. Rows without a readable date are quarantined.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
+    covered = Bookmark(warehouse, FUND_PRICES.raw_table, FUND_PRICES.compacted_table)
     raw = warehouse.read(FUND_PRICES.raw_table)
     undated = raw.where(read_date("tradedate").isNull())
     compacted = compacted_prices(spread_small_scan(raw))
     kept, quarantined = run_together(
         spark,
-        lambda: warehouse.table("compacted_fund_prices").replace(compacted),
+        lambda: warehouse.table(FUND_PRICES.compacted_table).replace(compacted),
         lambda: warehouse.table("undated_fund_prices").replace(undated),
     )
+    covered.advance()
     fates = {"rows_before": raw, "rows_kept": kept, "rows_quarantined": quarantined}
     return (
         by_table({fate: rows.select("secid") for fate, rows in fates.items()})

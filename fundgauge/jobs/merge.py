@@ -1,15 +1,17 @@
 """Merge new raw rows into stored tables without reading the older raw rows again.
 
-Besides the monthly table three tables are kept: ``clean_prices`` with each day's winning row,
-``month_ends`` with each fund month's close and turnover, and ``market_months`` with the index and
-macro figures that the monthly table was built on. Only rows that change are written.
+Besides the monthly table four tables are kept: ``clean_prices`` with each day's winning row,
+``month_ends`` with each fund month's close and turnover, ``fund_calendars`` with the months that
+each fund has, and ``market_months`` with the index and macro figures last merged. Only the
+partitions that a batch touches are read, and only the rows that change are written.
 
-What is recomputed follows from the batch itself, not from what it changed. A merge that stopped
-between two tables is therefore completed by running it again.
+What is recomputed follows from the batch itself, not from what it changed, and a bookmark moves
+past the batch only at the very end. A merge that stopped anywhere is completed by running it again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -18,53 +20,66 @@ from pyspark.sql import functions as F
 
 from fundgauge.functions.dates import month_start, utc_date, utc_midnight
 from fundgauge.operators.latest import beside_stored, change_kind
+from fundgauge.operators.skew import spread_small_scan
 from fundgauge.plans import monthly
 from fundgauge.plans.monthly import FIGURES, MONTH_KEY, MONTHLY_TABLE, TURNOVER
 from fundgauge.plans.staging import FUND_PRICES, INDEX_PRICES, MACRO
-from fundgauge.session import checkpointed, written
+from fundgauge.session import written
 from fundgauge.settings import INDEX_TICKER, MONTHS_MERGED_SINCE, PRICES_MERGED_SINCE
+from fundgauge.sources.bookmarks import Bookmark
 from fundgauge.sources.tables import Table
 from fundgauge.sources.warehouse import Warehouse
 
+_PRICE_FIGURES = ("close_price", "volume_rub")
 
-def merge_prices(warehouse: Warehouse, typed_batch: DataFrame) -> None:
+
+def merge_prices(
+    warehouse: Warehouse, typed_batch: DataFrame, run_no: int | None = None, tag: str | None = None
+) -> None:
     """Upsert those winners of a batch into the clean prices that beat the stored rows.
 
     The staging rules decide, not the order of arrival, so batches may come twice or in any order.
+    An upserted row notes the ``run_no`` and, in ``before_run``, the figures that this run found.
+    The first batch is the starting table and belongs to no run.
     """
     table = warehouse.table("clean_prices")
-    batch = FUND_PRICES.winners(typed_batch)
-    if table.exists():
-        batch = written(batch)
-        batch = _improvements(batch, _stored_beside(table, batch, FUND_PRICES.keys))
-    table.upsert(batch)
+    if not table.exists():
+        table.replace(FUND_PRICES.winners(typed_batch), tag)
+    elif tag not in table.tags():
+        batch = written(FUND_PRICES.winners(typed_batch))
+        stored = _stored_days(table, batch, FUND_PRICES.keys)
+        table.upsert(_improvements(batch, stored, run_no), tag)
 
 
-def merge_monthly(warehouse: Warehouse, typed_batch: DataFrame, market: DataFrame) -> DataFrame:
+def merge_monthly(
+    warehouse: Warehouse, typed_batch: DataFrame, market: DataFrame, source: str = ""
+) -> DataFrame:
     """Apply a batch of typed prices and the current market months to the monthly table.
 
     Returns the rows that changed, with their ``change_kind`` and the struct ``stored`` of their
-    earlier figures. ``market`` is used several times and should be cheap to read.
+    earlier figures. ``market`` is used several times and should be cheap to read. ``source`` begins
+    the tags of the changes, and says which raw rows the table stands for after them.
     """
+    month_ends, table = warehouse.table("month_ends"), warehouse.table(MONTHLY_TABLE)
     days = _merge_whole_months(warehouse.table("clean_prices"), typed_batch)
     summed = monthly.month_ends(days).select(*MONTH_KEY, "month_end_price", TURNOVER)
-    touched = warehouse.table("month_ends").upsert(summed)
+    touched = month_ends.upsert(summed)
 
-    ends, stored = warehouse.read("month_ends"), warehouse.read(MONTHLY_TABLE)
-    if warehouse.table("market_months").exists():
-        # A month end also feeds the fund's next month present, so a fund is relinked as a whole.
-        revised = _revised_months(warehouse.read("market_months"), market)
-        in_revised = ends.join(F.broadcast(revised), "report_month", "left_semi")
-        funds = written(in_revised.unionByName(touched).select("fund_ticker").distinct())
-        ends, stored = (rows.join(funds, "fund_ticker", "left_semi") for rows in (ends, stored))
+    revised = _revised_months(warehouse.read("market_months"), market)
+    needed = _months_to_read(warehouse.table("fund_calendars"), touched, revised)
+    affected = needed.where("is_affected")
+    ends = month_ends.read_near(needed).join(needed, list(MONTH_KEY), "left_semi")
+    redone = monthly.performance(ends, market).join(affected, list(MONTH_KEY), "left_semi")
+    stored = table.read_near(affected).join(affected, list(MONTH_KEY), "left_semi")
 
     def compared(rows: DataFrame) -> DataFrame:
         kind = change_kind(FIGURES)
         return beside_stored(rows, stored, MONTH_KEY).withColumn("change_kind", kind)
 
-    changes = compared(monthly.performance(ends, market)).where("change_kind != 'unchanged'")
-    upserted = warehouse.table(MONTHLY_TABLE).upsert(changes.select(*MONTH_KEY, *FIGURES))
-    warehouse.table("market_months").replace(market)
+    tag = source + uuid.uuid4().hex
+    changes = compared(redone).where("change_kind != 'unchanged'")
+    upserted = table.upsert(changes.select(*MONTH_KEY, *FIGURES), tag)
+    warehouse.table("market_months").replace(market, tag)
     return compared(upserted)
 
 
@@ -74,30 +89,31 @@ def staged_prices_upsert(
     output_dir: str | None = None,
     since: date = PRICES_MERGED_SINCE,
 ) -> DataFrame:
-    """Merge the raw prices loaded from ``since`` on into the clean prices, a load month at a time.
+    """Merge all raw prices that are new into the clean prices, a load month at a time.
 
-    If there are no clean prices yet, they are first built from the earlier loads. Returns the
-    final table, with each row's ``change_kind`` against the table as it was before the merges.
+    Loads before ``since`` go in as one batch, which on the first run makes the starting table.
+    Returns the final table. A row's ``change_kind`` compares it with the table as it was before the
+    latest run that had anything to merge, however often that run was stopped.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    raw = warehouse.read(FUND_PRICES.raw_table)
-    typed, loaded = FUND_PRICES.read_typed(warehouse), F.col("ingested_at")
-    is_new = loaded >= utc_midnight(since)
-    table = warehouse.table("clean_prices")
-    if not table.exists():
-        merge_prices(warehouse, typed.where(~is_new))
-    before = table.read()
-
-    load_months = raw.where(is_new).select(month_start(utc_date("ingested_at"))).distinct()
-    for (month,) in sorted(load_months.collect()):
-        next_month = (month + timedelta(days=31)).replace(day=1)
-        in_month = (loaded >= utc_midnight(month)) & (loaded < utc_midnight(next_month))
-        merge_prices(warehouse, typed.where(is_new & in_month))
-
-    figures = ["close_price", "volume_rub"]
-    return beside_stored(table.read(), before, FUND_PRICES.keys).select(
-        *FUND_PRICES.keys, *figures, "ingested_at", change_kind(figures).alias("change_kind")
-    )
+    arrived = Bookmark(warehouse, FUND_PRICES.raw_table, "clean_prices")
+    run_no = arrived.finished_runs + arrived.has_news
+    typed, loaded = FUND_PRICES.typed(spread_small_scan(arrived.rows)), F.col("ingested_at")
+    is_old = loaded < utc_midnight(since)
+
+    load_month = F.when(~is_old, month_start(utc_date("ingested_at")))
+    months = {month for (month,) in arrived.rows.select(load_month).distinct().collect()}
+    if None in months or not warehouse.table("clean_prices").exists():
+        merge_prices(warehouse, typed.where(is_old), run_no, f"{arrived.tag}-before-{since}")
+    for month in sorted(months - {None}):
+        first, end = max(month, since), (month + timedelta(days=31)).replace(day=1)
+        batch = typed.where((loaded >= utc_midnight(first)) & (loaded < utc_midnight(end)))
+        merge_prices(warehouse, batch, run_no, f"{arrived.tag}-from-{first}")
+    arrived.advance()
+
+    merged = warehouse.read("clean_prices").withColumnRenamed("before_run", "stored")
+    kind = F.when(F.col("run_no") == run_no, change_kind(_PRICE_FIGURES)).otherwise("unchanged")
+    return merged.select(*FUND_PRICES.columns, "ingested_at", kind.alias("change_kind"))
 
 
 def mart_incremental_merge(
@@ -107,22 +123,31 @@ def mart_incremental_merge(
     since: date = MONTHS_MERGED_SINCE,
     index_ticker: str = INDEX_TICKER,
 ) -> DataFrame:
-    """Merge all loads from ``since`` on into the monthly table; return the rows that changed.
+    """Merge all loads that are new into the monthly table; return the rows that changed.
 
-    If nothing was merged here before, the table is first built from the earlier loads.
+    If nothing was merged here before, the table is first built from the loads before ``since``.
+    Later runs go by their bookmark alone.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    prices, index, macro = (s.read_typed(warehouse) for s in (FUND_PRICES, INDEX_PRICES, MACRO))
+    source = monthly.source_tag(warehouse, index_ticker)
+    arrived = Bookmark(warehouse, FUND_PRICES.raw_table, MONTHLY_TABLE)
+    prices = FUND_PRICES.typed(spread_small_scan(arrived.rows))
+    index, macro = INDEX_PRICES.read_typed(warehouse), MACRO.read_typed(warehouse)
 
     def market(index_rows: DataFrame, macro_rows: DataFrame) -> DataFrame:
         staged = INDEX_PRICES.winners(index_rows), MACRO.winners(macro_rows)
-        return checkpointed(monthly.market_months(*staged, index_ticker))
+        return written(monthly.market_months(*staged, index_ticker))
 
-    is_old = F.col("ingested_at") < utc_midnight(since)
-    if not warehouse.table("market_months").exists():
+    is_old, first_build = F.col("ingested_at") < utc_midnight(since), f"{arrived.tag}-{since}-"
+    merges = warehouse.table("market_months")
+    if not merges.exists():
         old_market = market(index.where(is_old), macro.where(is_old))
-        merge_monthly(warehouse, prices.where(is_old), old_market)
-    return merge_monthly(warehouse, prices.where(~is_old), market(index, macro)).select(
+        merge_monthly(warehouse, prices.where(is_old), old_market, first_build)
+    if any(tag.startswith(first_build) for tag in merges.tags()):
+        prices = prices.where(~is_old)
+    changes = merge_monthly(warehouse, prices, market(index, macro), source)
+    arrived.advance()
+    return changes.select(
         *MONTH_KEY,
         *FIGURES,
         "change_kind",
@@ -135,30 +160,62 @@ def _merge_whole_months(table: Table, typed_batch: DataFrame) -> DataFrame:
     """As :func:`merge_prices`; also returns all days of the touched months, from the same scan."""
     batch = FUND_PRICES.winners(typed_batch)
     if not table.exists():
-        return table.upsert(batch)
+        return table.replace(batch)
     batch = written(batch)
-    stored = written(_stored_beside(table, batch, MONTH_KEY))
+    stored = written(_stored_days(table, batch, MONTH_KEY))
     improved = table.upsert(_improvements(batch, stored))
     return stored.join(improved, list(FUND_PRICES.keys), "left_anti").unionByName(improved)
 
 
-def _stored_beside(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The clean prices of a batch's fund days or fund months. Only their years are read."""
-    years = [year for (year,) in batch.select(F.year("trade_date")).distinct().collect()]
+def _stored_days(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The clean prices of a batch's fund days or fund months. Only their partitions are read."""
     month = {"report_month": month_start("trade_date")}
-    stored = table.read(years).withColumns(month)
+    stored = table.read_near(batch).withColumns(month)
     return stored.join(batch.withColumns(month), list(keys), "left_semi").drop(*month)
 
 
-def _improvements(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _improvements(batch: DataFrame, stored: DataFrame, run_no: int | None = None) -> DataFrame:
     """The winners of a batch that are new or beat the stored row of their day."""
-    precedence = FUND_PRICES.precedence
+    precedence, this_run = FUND_PRICES.precedence, F.lit(run_no).cast("int")
     beats_stored = F.struct(*precedence) > F.struct(*(f"stored.{name}" for name in precedence))
+    before_run = F.when(F.col("stored.run_no") == this_run, F.col("stored.before_run")).when(
+        F.isnotnull("stored"), F.struct(*(f"stored.{name}" for name in _PRICE_FIGURES))
+    )
     rivals = beside_stored(batch, stored, FUND_PRICES.keys)
-    return rivals.where(F.isnull("stored") | beats_stored).drop("stored")
+    return rivals.where(F.isnull("stored") | beats_stored).select(
+        *batch.columns, this_run.alias("run_no"), before_run.alias("before_run")
+    )
 
 
-def _revised_months(before: DataFrame, after: DataFrame) -> DataFrame:
+def _revised_months(before: DataFrame, after: DataFrame) -> list[date]:
     """The months, at most all of the calendar's, whose row is not the same in both tables."""
     versions = before.unionByName(after).groupBy(*after.columns).count()
-    return versions.where("count = 1").select("report_month")
+    return sorted({row.report_month for row in versions.where("count = 1").collect()})
+
+
+def _months_to_read(calendars: Table, touched: DataFrame, revised: list[date]) -> DataFrame:
+    """Enter the ``touched`` fund months in the calendars, and list the month ends that are needed.
+
+    A month ``is_affected`` if it is touched, follows a touched one, or has ``revised`` market
+    figures. The month before an affected one is needed too, however long ago that was.
+    """
+    no_months = F.array().cast("array<date>")
+    reached = written(
+        touched.groupBy("fund_ticker")
+        .agg(F.collect_list("report_month").alias("touched"))
+        .join(calendars.read().toDF("fund_ticker", "known"), "fund_ticker", "full")
+        .withColumns({name: F.coalesce(name, no_months) for name in ("touched", "known")})
+        .withColumn("months", F.sort_array(F.array_union("known", "touched")))
+        .withColumn("revised", F.array_intersect("months", F.lit(revised).cast("array<date>")))
+        .where("size(touched) + size(revised) > 0")
+    )
+    calendars.upsert(reached.where("months != known").select("fund_ticker", "months"))
+    affected = """filter(months, (month, place) -> array_contains(revised, month)
+        OR array_contains(touched, month) OR array_contains(touched, get(months, place - 1)))"""
+    needed = """filter(months, (month, place) ->
+        array_contains(affected, month) OR array_contains(affected, get(months, place + 1)))"""
+    return written(
+        reached.withColumn("affected", F.expr(affected))
+        .withColumn("report_month", F.explode(F.expr(needed)))
+        .selectExpr(*MONTH_KEY, "array_contains(affected, report_month) AS is_affected")
+    )

@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundgauge.jobs.journal import record
-from fundgauge.plans.monthly import MONTHLY_TABLE, market_months, monthly_table
+from fundgauge.plans.monthly import (
+    MONTHLY_INPUTS,
+    MONTHLY_TABLE,
+    market_months,
+    monthly_table,
+    source_tag,
+)
 from fundgauge.plans.quality import staged_checks
 from fundgauge.plans.staging import FUND_INFO, FUND_PRICES, INDEX_PRICES, MACRO, STAGINGS, Staging
 from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources.warehouse import Warehouse
 
-_MONTHLY_INPUTS = (FUND_PRICES, INDEX_PRICES, MACRO)
-
 
 class UnreadableTextError(ValueError):
     """A strict build met raw text that is not the date or number it should be."""
@@ -28,7 +32,7 @@ class _WatchedStaging:
 
     def __init__(self, warehouse: Warehouse, staging: Staging) -> None:
         self._warehouse, self._name = warehouse, staging.raw_table
-        self._typed = staging.read_typed(warehouse)
+        self._typed = staging.read_contenders(warehouse)
         self._seen = Observation()
         watched = self._typed.observe(self._seen, F.count_if("is_unreadable").alias("unreadable"))
         self.rows = staging.staged(watched)
@@ -68,14 +72,16 @@ def publish_staged(warehouse: Warehouse, staging: Staging) -> DataFrame:
 
 
 def publish_monthly(
-    warehouse: Warehouse, staged: Mapping[Staging, DataFrame], index_ticker: str = INDEX_TICKER
+    warehouse: Warehouse, staged: Mapping[Staging, DataFrame], source: str, index_ticker: str
 ) -> DataFrame:
     """Write the monthly table of some staged tables and return it read back.
 
-    Readers see the previous table until the new one is complete.
+    ``source`` is the :func:`source_tag` from before they were read. Readers see the previous table
+    until the new one is complete.
     """
     market = market_months(staged[INDEX_PRICES], staged[MACRO], index_ticker)
-    return warehouse.table(MONTHLY_TABLE).replace(monthly_table(staged[FUND_PRICES], market))
+    rows = monthly_table(staged[FUND_PRICES], market)
+    return warehouse.table(MONTHLY_TABLE).replace(rows, source + uuid.uuid4().hex)
 
 
 def rebuild_monthly(
@@ -86,19 +92,25 @@ def rebuild_monthly(
     Unreadable rows are set aside and reported; with ``strict`` they fail the build instead.
     """
     if strict:
-        for staging in _MONTHLY_INPUTS:
+        for staging in MONTHLY_INPUTS:
             require_readable(warehouse, staging)
-    watched = {staging: _WatchedStaging(warehouse, staging) for staging in _MONTHLY_INPUTS}
-    published = publish_monthly(warehouse, {s: watched[s].rows for s in watched}, index_ticker)
+    source = source_tag(warehouse, index_ticker)
+    watched = {staging: _WatchedStaging(warehouse, staging) for staging in MONTHLY_INPUTS}
+    rows = {staging: staged.rows for staging, staged in watched.items()}
+    published = publish_monthly(warehouse, rows, source, index_ticker)
     for staged in watched.values():
         staged.report()
     return published
 
 
-def publish_checks(warehouse: Warehouse, staged: Mapping[Staging, DataFrame]) -> DataFrame:
-    """Write the outcome of every check of some staged tables, and signal the failed ones."""
-    checks = staged_checks(staged[FUND_INFO], staged[FUND_PRICES], staged[MACRO])
-    report = warehouse.table("quality_report").replace(checks)
+def current_checks(warehouse: Warehouse) -> DataFrame:
+    """The outcome of every check on the staged form of the raw tables as they are."""
+    return staged_checks(*(staging.read(warehouse) for staging in (FUND_INFO, FUND_PRICES, MACRO)))
+
+
+def publish_checks(warehouse: Warehouse) -> DataFrame:
+    """Write the :func:`current_checks`, and signal the failed ones."""
+    report = warehouse.table("quality_report").replace(current_checks(warehouse))
     name = F.concat_ws(".", "table_name", "column_name", "check_name")
     failed = dict(report.where("NOT passed").select(name, "failures").collect())
     record(warehouse, "check", "quality_report", bool(failed), failed_checks=len(failed), **failed)
@@ -163,6 +175,4 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     Five columns must be filled, two must be unique, and every price must belong to a registered
     fund. A failed check is signalled in the journal and changes no table.
     """
-    warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    checked = (FUND_INFO, FUND_PRICES, MACRO)
-    return publish_checks(warehouse, {staging: staging.read(warehouse) for staging in checked})
+    return publish_checks(Warehouse.for_job(spark, data_dir, output_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundgauge.jobs.ingest import INDEX_FEED, load_macro, load_quotes, load_registry
 from fundgauge.jobs.publish import publish_checks, publish_monthly, publish_staged
 from fundgauge.jobs.sync import run_sync
+from fundgauge.plans.monthly import source_tag
 from fundgauge.plans.staging import STAGINGS
 from fundgauge.session import run_together
 from fundgauge.settings import AS_OF, BACKFILL_START, INDEX_TICKER
@@ -43,8 +44,8 @@ def daily_refresh(
         lambda: load_quotes(warehouse, INDEX_FEED, index_ticker),
         lambda: load_macro(warehouse),
     )
+    source = source_tag(warehouse, index_ticker)
     tables = run_together(spark, *(partial(publish_staged, warehouse, s) for s in STAGINGS))
-    staged = dict(zip(STAGINGS, tables))
-    published = publish_monthly(warehouse, staged, index_ticker)
-    publish_checks(warehouse, staged)
+    published = publish_monthly(warehouse, dict(zip(STAGINGS, tables)), source, index_ticker)
+    publish_checks(warehouse)
     return published

@@ -1,7 +1,7 @@
 """Bring each registered fund's stored prices up to yesterday.
 
-The stored prices are the only bookmark: a run asks for what lies after each fund's last stored
-day, so it can be repeated or restarted at any time.
+A run asks for what lies after each fund's last stored day, so it can be repeated or restarted at
+any time. Those days are kept in ``last_days``, so that only raw files that are new are scanned.
 """
 
 from __future__ import annotations
@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 
 from fundgauge.functions.text import normalize_ticker, read_date
 from fundgauge.jobs.journal import record
-from fundgauge.plans.feeds import plan_sync
-from fundgauge.session import checkpointed, written
+from fundgauge.plans.feeds import last_stored_days, plan_sync
+from fundgauge.session import written
 from fundgauge.settings import AS_OF, BACKFILL_START
 from fundgauge.sources import paging
-from fundgauge.sources.schemas import QUOTE_FIELDS, RESPONSE_KEY
+from fundgauge.sources.bookmarks import Bookmark
+from fundgauge.sources.schemas import QUOTE_FIELDS
 from fundgauge.sources.tables import Table
 from fundgauge.sources.warehouse import Warehouse
 
 
 def current_plan(warehouse: Warehouse, today: date, backfill_start: date) -> DataFrame:
     """The sync plan for the registry and the prices as they are stored now."""
-    raw_info, raw_prices = warehouse.read("raw_fund_info"), warehouse.read("raw_fund_prices")
-    return plan_sync(raw_info, raw_prices, today, backfill_start)
+    arrived = Bookmark(warehouse, "raw_fund_prices", "last_days")
+    last_days = warehouse.table("last_days")
+    if arrived.has_news:
+        known = last_stored_days(arrived.rows).unionByName(last_days.read())
+        last_days.replace(known.groupBy("fund_ticker").agg(F.max("last_day").alias("last_day")))
+        arrived.advance()
+    return plan_sync(warehouse.read("raw_fund_info"), last_days.read(), today, backfill_start)
 
 
 def run_sync(
@@ -36,12 +42,11 @@ def run_sync(
     A fund whose newest fetch is missing or incomplete has failed. No price is written for it, and
     it holds up no other. The outcomes are kept in ``sync_outcomes``, unless the registry is empty.
     """
-    pages = warehouse.read("price_pages")
-    newest = pages.groupBy("request_key").agg(F.max("fetched_at").alias("fetched_at"))
-    planned = checkpointed(
+    pages, prices = warehouse.read("price_pages"), warehouse.table("raw_fund_prices")
+    planned = written(
         current_plan(warehouse, today, backfill_start)
         .withColumn("request_key", F.col("fund_ticker"))
-        .join(newest, "request_key", "left")
+        .join(paging.newest_fetches(pages), "request_key", "left")
     )
     fund_count, earliest_fetch = planned.selectExpr(
         "count(*)", "unix_micros(min(fetched_at) FILTER (WHERE needs_request))"
@@ -49,13 +54,18 @@ def run_sync(
 
     # As a literal, this bound lets the scans skip what landed and was loaded for earlier syncs.
     since = F.timestamp_micros(F.lit(earliest_fetch).cast("bigint"))
-    plan, quotes = _answer_plan(planned, pages.where(F.col("fetched_at") >= since))
-    prices = warehouse.table("raw_fund_prices")
-    fresh = _not_yet_appended(quotes, prices.without_seed(), since)
+    fetches, quotes = paging.read_fetches(
+        pages.where(F.col("fetched_at") >= since),
+        planned.where("needs_request"),
+        keep=["from_date", "till_date"],
+    )
+    quotes = quotes.withColumn("day", read_date("tradedate"))
+    in_plan = written(quotes.where("day BETWEEN from_date AND till_date"))
+    fresh = _not_yet_appended(in_plan, prices.without_seed(), since)
     if not fresh.isEmpty():
         prices.append(fresh.select(*QUOTE_FIELDS, "ingested_at"))
 
-    outcomes = _outcomes(plan, fresh)
+    outcomes = _outcomes(planned, fetches, fresh)
     if fund_count:
         outcomes = warehouse.table("sync_outcomes").replace(outcomes)
     totals = summarize_sync(outcomes).first()
@@ -88,45 +98,30 @@ def sync_prices(
     return run_sync(Warehouse.for_job(spark, data_dir, output_dir), today, backfill_start)
 
 
-def _answer_plan(planned: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The plan with the end of each fund's fetch, and the planned days of the complete fetches."""
-    answers = checkpointed(paging.page_answers(pages))
-    plan = planned.join(paging.fetch_ends(answers), list(paging.FETCH_KEY), "left")
-    wanted = ["fund_ticker", "from_date", "till_date"]
-    read = written(paging.responses_to_load(answers, plan.where("needs_request"), keep=wanted))
-    quotes = (
-        paging.quote_rows(pages.join(read, RESPONSE_KEY), keep=wanted)
-        .withColumn("day", read_date("tradedate"))
-        .where("day BETWEEN from_date AND till_date")
-    )
-    return plan, checkpointed(quotes)
-
-
 def _not_yet_appended(quotes: DataFrame, prices: Table, since: Column) -> DataFrame:
     """Drop what an earlier run took from the same fetch under another fund's ticker.
 
-    Such rows do not move the bookmark of the fund that was asked for, so they are planned again.
+    Such rows do not move the last day of the fund that was asked for, so they are planned again.
     """
-    identity = ["secid", "tradedate", "ingested_at"]
-    is_foreign = normalize_ticker("secid") != F.col("fund_ticker")
+    is_foreign = normalize_ticker("secid") != F.col("request_key")
     foreign = quotes.where(is_foreign)
     if not prices.exists() or foreign.isEmpty():
         return quotes
-    appended = prices.read().where(F.col("ingested_at") >= since).select(*identity).distinct()
-    unseen = foreign.join(appended, identity, "left_anti")
-    return quotes.where(~is_foreign).unionByName(checkpointed(unseen))
+    unseen = paging.not_among(foreign, prices.read().where(F.col("ingested_at") >= since))
+    return quotes.where(~is_foreign).unionByName(written(unseen))
 
 
-def _outcomes(plan: DataFrame, loaded: DataFrame) -> DataFrame:
-    per_fund = loaded.groupBy("fund_ticker").agg(
+def _outcomes(plan: DataFrame, fetches: DataFrame, loaded: DataFrame) -> DataFrame:
+    per_fund = loaded.groupBy("request_key").agg(
         F.count("*").alias("rows_loaded"), F.max("day").alias("last_loaded_day")
     )
+    answered = plan.join(fetches.select("request_key", "is_complete"), "request_key", "left")
     status = (
         F.when(~F.col("needs_request"), "skipped")
         .when(F.col("is_complete"), "loaded")
         .otherwise("failed")
     )
-    return plan.join(per_fund, "fund_ticker", "left").select(
+    return answered.join(per_fund, "request_key", "left").select(
         "fund_ticker",
         "sync_mode",
         status.alias("status"),

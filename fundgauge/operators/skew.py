@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundgauge.session import shuffle_partitions
+
 # A hot key is cut into slices of about this many rows, though never more than tasks can use.
 ROWS_PER_SLICE = 1_000
 MAX_SLICES = 20_000
@@ -64,7 +66,13 @@ def spread_for_unpacking(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     The number of partitions is stated, since adaptive execution would merge them by the size of
     the packed rows and leave a few tasks to do all the unpacking.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+
+
+def sort_for_unpacking(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like :func:`spread_for_unpacking`, but the rows are also sorted across all partitions."""
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *by)
+    return ranges.sortWithinPartitions(*by)
 
 
 def spread_small_scan(scan: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> DataFrame:

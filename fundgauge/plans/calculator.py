@@ -197,18 +197,12 @@ def _answerable(requests: DataFrame, histories: DataFrame) -> DataFrame:
 
 def _with_results(investments: DataFrame) -> DataFrame:
     count = F.coalesce(F.array_size("months"), F.lit(0)).cast("bigint")
-    compounded = investments.withColumns(
-        {
-            "months_count": count,
-            "nominal_growth": F.when(count > 0, compound("months.nominal")),
-            "real_growth": F.when(count > 0, compound("months.real")),
-        }
-    )
-    return compounded.withColumns(
-        {
-            "cumulative_nominal": cumulative_return("nominal_growth"),
-            "cumulative_real": cumulative_return("real_growth"),
-            "nominal_final_value": final_value("amount", "nominal_growth"),
-            "real_final_value": final_value("amount", "real_growth"),
-        }
+    results = {
+        "cumulative_nominal": cumulative_return("months.nominal"),
+        "cumulative_real": cumulative_return("months.real"),
+        "nominal_final_value": final_value("amount", "months.nominal"),
+        "real_final_value": final_value("amount", "months.real"),
+    }
+    return investments.withColumns(
+        {"months_count": count, **{name: F.when(count > 0, results[name]) for name in results}}
     )

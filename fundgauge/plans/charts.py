@@ -16,7 +16,7 @@ from fundgauge.functions.dates import months_within
 from fundgauge.functions.labels import month_label
 from fundgauge.functions.returns import cumulative_percent, growth_factor, mean_return
 from fundgauge.functions.statistics import correlation
-from fundgauge.operators.skew import lookup_join, spread_for_unpacking
+from fundgauge.operators.skew import lookup_join, sort_for_unpacking, spread_for_unpacking
 from fundgauge.plans import requests
 from fundgauge.plans.monthly import (
     fund_histories,
@@ -60,7 +60,7 @@ def fund_series(charts: DataFrame, monthly: DataFrame) -> DataFrame:
     """The monthly figures of each chart's funds, sorted by request, ticker and month."""
     members = chart_members(charts, fund_histories(monthly, *_SERIES_FIGURES))
     # Histories are in month order already, so it is enough to sort them while they are packed.
-    return members.orderBy("request_id", "fund_ticker").select(
+    return sort_for_unpacking(members, ["request_id", "fund_ticker"]).select(
         "request_id", "fund_ticker", F.inline("history")
     )
 
@@ -68,8 +68,7 @@ def fund_series(charts: DataFrame, monthly: DataFrame) -> DataFrame:
 def benchmark_rows(charts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The :func:`benchmark_months` in each chart's period, sorted by request and month."""
     return (
-        requests.accepted(charts)
-        .orderBy("request_id")
+        sort_for_unpacking(requests.accepted(charts), ["request_id"])
         .withColumn("benchmark", _packed(benchmark))
         .select("request_id", F.inline(_in_period("benchmark")))
     )
@@ -117,11 +116,13 @@ def growth_curves(
         .select(chart, "axis", F.inline("lines"))
         .withColumn("report_month", F.explode("axis"))
     )
-    step = F.get("factors", F.array_position("months", F.col("report_month")).cast("int") - 1)
-    series = [chart, "series_kind", "series"]
-    growth = F.product(F.coalesce(step, F.lit(1.0))).over(months_so_far(*series))
-    return points.select(*series, "report_month", growth.alias("growth")).select(
-        *series, "report_month", cumulative_percent("growth").alias("cumulative_pct")
+    so_far = "slice(factors, 1, array_size(filter(months, month -> month <= report_month)))"
+    return points.withColumn("so_far", F.expr(f"coalesce({so_far}, array())")).select(
+        chart,
+        "series_kind",
+        "series",
+        "report_month",
+        cumulative_percent("so_far").alias("cumulative_pct"),
     )
 
 
@@ -137,9 +138,9 @@ def basket_growth(charts: DataFrame, monthly: DataFrame) -> DataFrame:
             mean_return("sum(nominal_return)", "count(*)").alias("basket_return"),
         )
     )
-    growth = F.product(growth_factor("basket_return")).over(months_so_far("request_id"))
-    return months.withColumn("growth", growth).select(
-        *months.columns, cumulative_percent("growth").alias("cumulative_pct")
+    factors = F.collect_list(growth_factor("basket_return")).over(months_so_far("request_id"))
+    return months.withColumn("factors", factors).select(
+        *months.columns, cumulative_percent("factors").alias("cumulative_pct")
     )
 
 

@@ -11,7 +11,7 @@ from fundgauge.functions.dates import utc_date
 from fundgauge.functions.text import normalize_ticker, read_date
 from fundgauge.plans.quality import by_table
 from fundgauge.plans.staging import FUND_PRICES
-from fundgauge.session import checkpointed, written
+from fundgauge.session import written
 from fundgauge.settings import AS_OF, BACKFILL_START
 from fundgauge.sources import paging
 from fundgauge.sources.json_blocks import block_records, with_record_count
@@ -34,9 +34,9 @@ def last_stored_days(raw_prices: DataFrame) -> DataFrame:
 
 
 def plan_sync(
-    raw_info: DataFrame, raw_prices: DataFrame, today: date, backfill_start: date
+    raw_info: DataFrame, last_days: DataFrame, today: date, backfill_start: date
 ) -> DataFrame:
-    """For each registered fund, the days from its last stored one up to yesterday.
+    """For each registered fund, the days from its :func:`last_stored_days` up to yesterday.
 
     ``sync_mode`` is backfill without any stored day, up_to_date if today is stored already, and
     otherwise incremental. ``needs_request`` tells whether the range holds any day.
@@ -48,7 +48,7 @@ def plan_sync(
         .when(from_date > F.lit(today), "up_to_date")
         .otherwise("incremental")
     )
-    funds = registered_tickers(raw_info).join(last_stored_days(raw_prices), "fund_ticker", "left")
+    funds = registered_tickers(raw_info).join(last_days, "fund_ticker", "left")
     return funds.select(
         "fund_ticker",
         "last_day",
@@ -134,8 +134,8 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per fetch. Only complete fetches are loaded; ``failed_page`` is the offset at which
     another broke off.
     """
-    pages = read_table(spark, data_dir, "price_pages")
-    return paging.summarize_fetches(checkpointed(paging.page_answers(pages)))
+    pages = with_record_count(read_table(spark, data_dir, "price_pages"), paging.HISTORY_BLOCK)
+    return paging.summarize_fetches(written(paging.page_answers(pages)))
 
 
 def sync_plan(
@@ -147,7 +147,7 @@ def sync_plan(
     """
     raw_info = read_table(spark, data_dir, "raw_fund_info")
     raw_prices = read_table(spark, data_dir, "raw_fund_prices")
-    return plan_sync(raw_info, raw_prices, today, backfill_start)
+    return plan_sync(raw_info, last_stored_days(raw_prices), today, backfill_start)
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +156,8 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per fund and day that is missing from the stored prices or stored otherwise. Running
     ``ingest_fund_prices`` takes them in.
     """
-    pages = read_table(spark, data_dir, "price_pages")
-    answers = checkpointed(paging.page_answers(pages))
+    pages = written(paging.decode_pages(read_table(spark, data_dir, "price_pages")))
+    answers = paging.page_answers(pages)
     read = written(paging.responses_to_load(answers, paging.fetch_ends(answers)))
-    fetched = paging.quote_rows(pages.join(read, RESPONSE_KEY))
+    fetched = paging.quote_rows(pages.join(read, RESPONSE_KEY, "left_semi"))
     return feed_differences(FUND_PRICES.load(spark, data_dir), FUND_PRICES.stage(fetched))

@@ -9,7 +9,9 @@ bounds every per-fund window and array, here and in all reports.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources.warehouse import Warehouse
 
 MONTHLY_TABLE = "monthly_performance"
+MONTHLY_INPUTS = (FUND_PRICES, INDEX_PRICES, MACRO)
 MONTH_KEY = ("fund_ticker", "report_month")
 TURNOVER = "total_monthly_volume_rub"
 FIGURES = ("nominal_return", "index_return", "real_return", "alpha_vs_index", "key_rate", TURNOVER)
@@ -115,19 +118,23 @@ def performance(ends: DataFrame, market: DataFrame, per: Sequence[str] = ()) ->
 
     Turnover is passed on if ``ends`` has it. ``per`` columns keep several such tables apart.
     """
-    return (
-        ends.withColumn("nominal_return", monthly_return([*per, "fund_ticker"]))
-        .join(F.broadcast(market), [*per, "report_month"], "left")
-        .select(
-            *per,
-            *MONTH_KEY,
-            "nominal_return",
-            "index_return",
-            returns.real_return("nominal_return", "monthly_inflation").alias("real_return"),
-            returns.excess_return("nominal_return", "index_return").alias("alpha_vs_index"),
-            "key_rate",
-            *([TURNOVER] if TURNOVER in ends.columns else []),
-        )
+    moves = ends.withColumn("nominal_return", monthly_return([*per, "fund_ticker"]))
+    return against_market(moves, market, MONTH_KEY, per)
+
+
+def against_market(
+    moves: DataFrame, market: DataFrame, keep: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
+    """The ``keep`` columns and all figures of months that have their ``nominal_return``."""
+    return moves.join(F.broadcast(market), [*per, "report_month"], "left").select(
+        *per,
+        *keep,
+        "nominal_return",
+        "index_return",
+        returns.real_return("nominal_return", "monthly_inflation").alias("real_return"),
+        returns.excess_return("nominal_return", "index_return").alias("alpha_vs_index"),
+        "key_rate",
+        *([TURNOVER] if TURNOVER in moves.columns else []),
     )
 
 
@@ -163,10 +170,22 @@ def load_market(warehouse: Warehouse, index_ticker: str = INDEX_TICKER) -> DataF
     return market_months(INDEX_PRICES.read(warehouse), MACRO.read(warehouse), index_ticker)
 
 
+def source_tag(warehouse: Warehouse, index_ticker: str = INDEX_TICKER) -> str:
+    """How the tag begins of a monthly table that is made from the raw tables as they are now."""
+    sources = [index_ticker, *(staging.source_tag(warehouse) for staging in MONTHLY_INPUTS)]
+    return f"raw-{hashlib.sha256(repr(sources).encode()).hexdigest()[:32]}-"
+
+
+def is_published(warehouse: Warehouse) -> bool:
+    """Whether the monthly table is stored for the usual index, and no raw row has arrived since."""
+    tags = warehouse.table(MONTHLY_TABLE).tags()
+    return bool(tags) and tags[-1].startswith(source_tag(warehouse))
+
+
 def load_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published monthly table, or the same rows from the raw tables if there is none."""
+    """The monthly table of the raw tables as they are, derived unless it is published already."""
     warehouse = Warehouse.at(spark, data_dir)
-    if warehouse.table(MONTHLY_TABLE).exists():
+    if is_published(warehouse):
         return warehouse.read(MONTHLY_TABLE)
     return monthly_table(FUND_PRICES.read(warehouse), load_market(warehouse))
 
@@ -176,7 +195,7 @@ def load_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.at(spark, data_dir)
     if FUND_PRICES.is_published(warehouse):
         return month_ends(warehouse.read(FUND_PRICES.name)).drop("trading_days", TURNOVER)
-    return month_end_closes(FUND_PRICES.read_typed(warehouse))
+    return month_end_closes(FUND_PRICES.read_contenders(warehouse))
 
 
 def load_returns(
@@ -188,7 +207,7 @@ def load_returns(
     already, and sets ``reused`` if it will read the result several times.
     """
     warehouse = Warehouse.at(spark, data_dir)
-    if warehouse.table(MONTHLY_TABLE).exists():
+    if is_published(warehouse):
         return warehouse.read(MONTHLY_TABLE).drop(TURNOVER)
     if closes is None:
         closes = load_closes(spark, data_dir)
@@ -196,6 +215,14 @@ def load_returns(
     return checkpointed(derived) if reused else derived
 
 
+def load_returns_since(spark: SparkSession, data_dir: str, first_month: date) -> DataFrame:
+    """:func:`load_returns` from a month on. Earlier years of the published table stay closed."""
+    warehouse = Warehouse.at(spark, data_dir)
+    if is_published(warehouse):
+        return warehouse.table(MONTHLY_TABLE).read_since(first_month).drop(TURNOVER)
+    return load_returns(spark, data_dir).where(F.col("report_month") >= first_month)
+
+
 def month_end_trail(prices: DataFrame, ticker: str) -> DataFrame:
     """Month ends beside the previous one present and the number of months since that."""
     months_since = month_number("report_month") - month_number(previous("report_month", [ticker]))

@@ -34,8 +34,8 @@ def growth_since_launch(monthly: DataFrame) -> DataFrame:
     return (
         monthly.withColumns(
             {
-                "nominal_growth": _growth("nominal").over(so_far),
-                "real_growth": _growth("real").over(so_far),
+                "nominal_factors": _factors("nominal").over(so_far),
+                "real_factors": _factors("real").over(so_far),
                 "next_month": next_month,
             }
         )
@@ -44,8 +44,8 @@ def growth_since_launch(monthly: DataFrame) -> DataFrame:
             "fund_ticker",
             F.add_months("report_month", "offset").alias("report_month"),
             (F.col("offset") == 0).alias("has_price"),
-            cumulative_percent("nominal_growth").alias("nominal_pct"),
-            cumulative_percent("real_growth").alias("real_pct"),
+            cumulative_percent("nominal_factors").alias("nominal_pct"),
+            cumulative_percent("real_factors").alias("real_pct"),
         )
     )
 
@@ -54,10 +54,10 @@ def trailing_years(monthly: DataFrame) -> DataFrame:
     """At each fund month, the returns over the last twelve calendar months that have a real one."""
     year = _calendar_months(-11, 0)
     is_usable = F.isnotnull("real_return")
-    growths = {f"{kind}_growth": _growth(kind, is_usable).over(year) for kind in _KINDS}
+    factors = {f"{kind}_factors": _factors(kind, is_usable).over(year) for kind in _KINDS}
     return (
         _numbered(monthly)
-        .withColumns({"months_count": F.count("real_return").over(year), **growths})
+        .withColumns({"months_count": F.count("real_return").over(year), **factors})
         .where(is_covered(F.col("months_count"), 12))
         .select("fund_ticker", "report_month", "months_count", *_cumulative_returns())
     )
@@ -71,7 +71,7 @@ def calendar_years(monthly: DataFrame) -> DataFrame:
         .groupBy("fund_ticker", F.year("report_month").alias("report_year"))
         .agg(
             F.count("*").alias("months_count"),
-            *(_growth(kind).alias(f"{kind}_growth") for kind in _KINDS),
+            *(_factors(kind).alias(f"{kind}_factors") for kind in _KINDS),
         )
         .select("fund_ticker", "report_year", "months_count", *_cumulative_returns())
         .withColumn("excess_return", excess)
@@ -89,25 +89,26 @@ def holding_periods(monthly: DataFrame, lengths: Sequence[int] = HOLDING_MONTHS)
         is_whole = (F.max("month_no").over(held) == F.col("month_no") + length - 1) & is_covered(
             F.count("*").over(held), length
         )
-        growth = F.when(is_whole, F.product("factor").over(held))
-        return F.struct(F.lit(length).alias("holding_months"), growth.alias("growth"))
+        factors = F.when(is_whole, F.collect_list("factor").over(held))
+        return F.struct(F.lit(length).alias("holding_months"), factors.alias("factors"))
 
     return (
         _numbered(monthly.where(F.isnotnull("real_return")))
         .withColumn("factor", growth_factor("real_return"))
         .withColumn("periods", F.array(*(period(length) for length in lengths)))
         .select("fund_ticker", "report_month", F.inline("periods"))
-        .where(F.isnotnull("growth"))
-        .withColumn("result", cumulative_return("growth"))
+        .where(F.isnotnull("factors"))
+        .withColumn("result", cumulative_return("factors"))
     )
 
 
 def reconcile_returns(monthly: DataFrame, closes: DataFrame) -> DataFrame:
     """Each fund's chained monthly returns beside the move between its outermost month ends."""
+    growth = F.product(growth_factor("nominal_return"))
     chained = (
         monthly.where(F.isnotnull("nominal_return"))
         .groupBy("fund_ticker")
-        .agg(F.count("*").alias("months_count"), _growth("nominal").alias("chained_growth"))
+        .agg(F.count("*").alias("months_count"), growth.alias("chained_growth"))
     )
     close = F.col("month_end_price").cast("double")
     move = F.try_divide(F.max_by(close, "report_month"), F.min_by(close, "report_month"))
@@ -171,15 +172,13 @@ def return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_returns(load_returns(spark, data_dir, closes), closes)
 
 
-def _growth(kind: str, counts: Column | None = None) -> Column:
+def _factors(kind: str, counts: Column | None = None) -> Column:
     factor = growth_factor(f"{kind}_return")
-    return F.product(factor if counts is None else F.when(counts, factor))
+    return F.collect_list(factor if counts is None else F.when(counts, factor))
 
 
 def _cumulative_returns() -> list[Column]:
-    return [
-        cumulative_return(f"{kind}_growth").alias(f"cumulative_{kind}") for kind in _KINDS
-    ]
+    return [cumulative_return(f"{kind}_factors").alias(f"cumulative_{kind}") for kind in _KINDS]
 
 
 def _numbered(monthly: DataFrame) -> DataFrame:

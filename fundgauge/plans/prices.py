@@ -57,12 +57,12 @@ def trading_days(index_prices: DataFrame, index_ticker: str = INDEX_TICKER) -> D
     return days.select("trade_date", day_no.alias("day_no"))
 
 
-def carry_forward(prices: DataFrame, days: DataFrame) -> DataFrame:
+def carry_forward(prices: DataFrame, days: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each fund's latest close on every one of ``days`` from its first price to its last.
 
     A price is spread over the days until the next one, which turns an as-of join into an
     equi-join with the calendar. It is never spread beyond the calendar, so a price dated centuries
-    away costs nothing.
+    away costs nothing. The ``keep`` columns go along with the close.
     """
     calendar = days.agg(
         F.struct(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
@@ -79,7 +79,7 @@ def carry_forward(prices: DataFrame, days: DataFrame) -> DataFrame:
         .withColumn("trade_date", F.date_add("price_date", "stale_days"))
     )
     return spread.join(F.broadcast(days), "trade_date").select(
-        "fund_ticker", *days.columns, "price_date", "close_price", "stale_days"
+        "fund_ticker", *days.columns, "price_date", "close_price", "stale_days", *keep
     )
 
 
@@ -103,6 +103,21 @@ def missed_runs(prices: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def yearly_liquidity(prices: DataFrame, days: DataFrame) -> DataFrame:
+    """Each fund's trading in every year, over all of ``days`` in its life, priced or not."""
+    traded = F.when(F.expr("stale_days = 0 AND volume_rub > 0"), F.col("volume_rub").cast("double"))
+    return (
+        carry_forward(with_daily_return(prices), days, keep=["volume_rub", "daily_return"])
+        .groupBy("fund_ticker", F.year("trade_date").alias("report_year"))
+        .agg(
+            F.count("*").alias("market_days"),
+            F.count(traded).alias("traded_days"),
+            F.median(F.coalesce(traded, F.lit(0.0))).alias("median_turnover"),
+            (F.avg(F.abs("daily_return") / traded) * 1_000_000).alias("price_impact"),
+        )
+    )
+
+
 def classify_jumps(prices: DataFrame) -> DataFrame:
     """The closes that at least doubled or halved, with a ``jump_kind``.
 
@@ -187,6 +202,18 @@ def daily_price_grid(
     return carry_forward(FUND_PRICES.load(spark, data_dir), days.drop("day_no"))
 
 
+def fund_liquidity(
+    spark: SparkSession, data_dir: str, index_ticker: str = INDEX_TICKER
+) -> DataFrame:
+    """Measure by year how easily each fund could be bought or sold.
+
+    One row per fund and year: on how many trading days it traded, its median turnover with idle
+    days as zero, and the ``price_impact``, its mean absolute return per million traded.
+    """
+    days = trading_days(INDEX_PRICES.load(spark, data_dir), index_ticker)
+    return yearly_liquidity(FUND_PRICES.load(spark, data_dir), days.drop("day_no"))
+
+
 def price_gaps(spark: SparkSession, data_dir: str, index_ticker: str = INDEX_TICKER) -> DataFrame:
     """Find the runs of trading days missing inside each fund's history, as ranges to refetch.
 

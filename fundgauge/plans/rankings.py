@@ -19,7 +19,13 @@ from fundgauge.functions.returns import comparable, compound, cumulative_return,
 from fundgauge.operators.ordering import top_per_group, with_rank
 from fundgauge.operators.skew import lookup_join
 from fundgauge.plans import requests
-from fundgauge.plans.monthly import by_month, growth_factors, growth_histories, load_returns
+from fundgauge.plans.monthly import (
+    by_month,
+    growth_factors,
+    growth_histories,
+    load_returns,
+    load_returns_since,
+)
 from fundgauge.plans.requests import DEFAULT_LIMIT, DEFAULT_LOOKBACK, MAX_LIMIT, MAX_LOOKBACK
 from fundgauge.plans.staging import FUND_INFO
 from fundgauge.settings import AS_OF
@@ -67,11 +73,6 @@ def lookback_totals(periods: DataFrame, today: date) -> DataFrame:
     return with_totals(periods.withColumn("first_month", first_month))
 
 
-def in_lookback(monthly: DataFrame, today: date, lookback: int) -> DataFrame:
-    """The months that a lookback reaches, as a filter that gets to the published table's scan."""
-    return monthly.where(F.col("report_month") >= lookback_start(F.lit(today), F.lit(lookback)))
-
-
 def leaders(totals: DataFrame, ranking: Sequence[str], limit: int) -> DataFrame:
     """The best funds of each ranking that cover its ``lookback_months``, with their ``place``."""
     covered = totals.where(is_covered(F.col("months_count"), F.col("lookback_months")))
@@ -101,12 +102,11 @@ def rank_funds(
     monthly: DataFrame, funds: DataFrame, today: date, lookback: int, limit: int
 ) -> DataFrame:
     """One ranking, best fund first. Raises ``ValueError`` for a lookback or limit out of range."""
-    if not 1 <= lookback <= MAX_LOOKBACK:
-        raise ValueError(f"lookback must be 1 to {MAX_LOOKBACK} months, not {lookback}")
-    if not 1 <= limit <= MAX_LIMIT:
-        raise ValueError(f"limit must be 1 to {MAX_LIMIT} funds, not {limit}")
-    ranked = preset_leaders(in_lookback(monthly, today, lookback), today, [lookback], limit)
-    return with_fund_names(ranked, funds).select(*_ANSWER).orderBy("place").limit(limit)
+    _require_in_range(lookback, limit)
+    recent = monthly.where(F.col("report_month") >= _first_month(today, lookback))
+    ranked = preset_leaders(recent, today, [lookback], limit)
+    answer = _with_returns(with_fund_names(ranked, funds)).select(*_ANSWER)
+    return answer.orderBy("place").limit(limit)
 
 
 def answer_rankings(checked: DataFrame, monthly: DataFrame, funds: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def answer_rankings(checked: DataFrame, monthly: DataFrame, funds: DataFrame) ->
     totals = with_totals(started)
     candidates = _best(totals, ["first_month", "months_count"], MAX_LIMIT)
     best = leaders(candidates.join(periods, "first_month"), period, MAX_LIMIT)
-    ranked = with_fund_names(best, funds)
+    ranked = _with_returns(with_fund_names(best, funds))
     tables = ranked.groupBy(*period).agg(
         F.sort_array(F.collect_list(F.struct(*_ANSWER))).alias("table")
     )
@@ -205,8 +205,9 @@ def top_funds(
     One row per place, best first. The lookback may be 1 to 60 months and the limit 1 to 50. A fund
     needs real returns for four fifths of the lookback, so that a short lucky run does not lead.
     """
-    monthly, funds = load_returns(spark, data_dir), FUND_INFO.load(spark, data_dir)
-    return rank_funds(monthly, funds, today, lookback, limit)
+    _require_in_range(lookback, limit)
+    recent = load_returns_since(spark, data_dir, _first_month(today, lookback))
+    return rank_funds(recent, FUND_INFO.load(spark, data_dir), today, lookback, limit)
 
 
 def top_funds_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,9 +226,10 @@ def ranking_tables(spark: SparkSession, data_dir: str, today: date = AS_OF) -> D
 
     One row per period and place. ``on_chart`` marks the five funds that the chart opens with.
     """
-    recent = in_lookback(load_returns(spark, data_dir), today, max(*PRESETS, DEFAULT_LOOKBACK))
+    longest = max(*PRESETS, DEFAULT_LOOKBACK)
+    recent = load_returns_since(spark, data_dir, _first_month(today, longest))
     ranked = preset_leaders(recent, today, PRESETS, DEFAULT_LIMIT)
-    return with_fund_names(ranked, FUND_INFO.load(spark, data_dir)).select(
+    return _with_returns(with_fund_names(ranked, FUND_INFO.load(spark, data_dir))).select(
         "preset_months",
         "place",
         "fund_ticker",
@@ -245,14 +247,13 @@ def compound_by_fund(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
     rank, and a fund with too few months has none.
     """
     lookback = F.col("lookback_months")
-    recent = in_lookback(load_returns(spark, data_dir), today, max(STANDARD_LOOKBACKS))
+    recent = load_returns_since(spark, data_dir, _first_month(today, max(STANDARD_LOOKBACKS)))
     periods = ranking_histories(recent).withColumn(
         "lookback_months", F.explode(F.lit(list(STANDARD_LOOKBACKS)))
     )
     covered = is_covered(F.col("months_count"), lookback)
     totals = (
-        lookback_totals(periods, today)
-        .where("months_count > 0")
+        _with_returns(lookback_totals(periods, today).where("months_count > 0"))
         .select(
             lookback,
             "fund_ticker",
@@ -276,7 +277,7 @@ def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = past_leaders(monthly, DEFAULT_LOOKBACK, DEFAULT_LIMIT)
     in_order = Window.partitionBy("fund_ticker").orderBy(month_number("ranking_month"))
     month_before = in_order.rangeBetween(-1, -1)
-    return ranked.select(
+    return _with_returns(ranked).select(
         "ranking_month",
         "place",
         "fund_ticker",
@@ -295,22 +296,29 @@ def leader_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_through(load_returns(spark, data_dir, reused=True))
 
 
+def _require_in_range(lookback: int, limit: int) -> None:
+    if not 1 <= lookback <= MAX_LOOKBACK:
+        raise ValueError(f"lookback must be 1 to {MAX_LOOKBACK} months, not {lookback}")
+    if not 1 <= limit <= MAX_LIMIT:
+        raise ValueError(f"limit must be 1 to {MAX_LIMIT} funds, not {limit}")
+
+
+def _first_month(today: date, lookback: int) -> date:
+    years_back, month = divmod(today.month - 1 - lookback, 12)
+    return date(today.year + years_back, month + 1, 1)
+
+
 def _compounded(periods: DataFrame) -> DataFrame:
-    """Add the totals of the ``counted`` months, and the ``score`` that funds are ranked by."""
+    """Add the number of ``counted`` months, and the ``score`` that funds are ranked by."""
     compounded = periods.withColumns(
-        {
-            "months_count": F.size("counted").cast("bigint"),
-            "nominal_growth": compound("counted.nominal"),
-            "real_growth": compound("counted.real"),
-        }
-    )
-    return compounded.withColumns(
-        {
-            "cumulative_nominal": cumulative_return("nominal_growth"),
-            "cumulative_real": cumulative_return("real_growth"),
-            "score": comparable("real_growth"),
-        }
+        {"months_count": F.size("counted").cast("bigint"), "growth": compound("counted.real")}
     )
+    return compounded.withColumn("score", comparable("growth"))
+
+
+def _with_returns(totals: DataFrame) -> DataFrame:
+    kinds = ("nominal", "real")
+    return totals.withColumns({f"cumulative_{k}": cumulative_return(f"counted.{k}") for k in kinds})
 
 
 def _best(totals: DataFrame, group: Sequence[str], limit: int) -> DataFrame:

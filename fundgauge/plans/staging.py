@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundgauge.functions import text
 from fundgauge.operators.latest import latest_per_key
 from fundgauge.operators.skew import spread_small_scan
+from fundgauge.sources.bookmarks import Bookmark
 from fundgauge.sources.warehouse import Warehouse
 
 
@@ -44,6 +45,7 @@ class Staging:
     keys: tuple[str, ...]
     tie_break: tuple[str, ...]
     required: str | None = None
+    compacted_table: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -99,6 +101,13 @@ class Staging:
         """The typed rows of a warehouse's raw table."""
         return self.typed(spread_small_scan(warehouse.read(self.raw_table)))
 
+    def read_contenders(self, warehouse: Warehouse) -> DataFrame:
+        """:meth:`read_typed` without the rows that a compaction has found to be superseded."""
+        if not (self.compacted_table and warehouse.table(self.compacted_table).tags()):
+            return self.read_typed(warehouse)
+        arrived = Bookmark(warehouse, self.raw_table, self.compacted_table).rows
+        return self.typed(warehouse.read(self.compacted_table).unionByName(arrived))
+
     def source_tag(self, warehouse: Warehouse) -> str:
         """How the tag begins of a staged table that is made from the raw table as it is now."""
         return f"raw-{warehouse.table(self.raw_table).version()}-"
@@ -112,7 +121,7 @@ class Staging:
         """The staged form of a warehouse's raw table, derived unless it is published already."""
         if self.is_published(warehouse):
             return warehouse.read(self.name)
-        return self.staged(self.read_typed(warehouse))
+        return self.staged(self.read_contenders(warehouse))
 
     def load_typed(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """:meth:`read_typed` for the warehouse in ``data_dir``."""
@@ -169,6 +178,7 @@ FUND_PRICES = Staging(
     keys=("fund_ticker", "trade_date"),
     tie_break=("volume_rub", "close_price"),
     required="close",
+    compacted_table="compacted_fund_prices",
 )
 
 # For an index a null close is a withdrawn value, so it does erase an older one.

@@ -15,7 +15,7 @@ INDEX_TICKER = "IDX"
 # Past days for which the monthly table is rebuilt in order to find restated returns.
 AUDIT_DAYS = (date(2023, 7, 1), date(2024, 1, 1), date(2024, 4, 1))
 
-# The first load day that the incremental merges treat as new.
+# The incremental merges build their starting tables from the loads before these days.
 PRICES_MERGED_SINCE = date(2024, 4, 1)
 MONTHS_MERGED_SINCE = date(2024, 6, 1)
 

@@ -20,6 +20,14 @@ _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 # The parser stops after one value, so this mark is put behind the body to expose trailing junk.
 _END_MARK = "end of body 5f0c1d7e"
 
+# The parser passes numbers through a double. Those that this could change are quoted beforehand.
+# The pattern walks the text token by token, so that it never mistakes part of a string for one.
+_FRAGILE_NUMBER = (
+    r"(?=-?+(?:[\d.]{16}|[\d.]++[eE]))-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
+)
+_OTHER_TOKEN = rf"""[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE_NUMBER})[\d.eE+-]++"""
+_UP_TO_FRAGILE_NUMBER = rf"\G((?:{_OTHER_TOKEN})*+)({_FRAGILE_NUMBER})"
+
 
 def with_record_count(responses: DataFrame, block: str) -> DataFrame:
     """Replace ``error`` and ``body`` with the block's ``size``; null if the response failed."""
@@ -47,33 +55,40 @@ def with_block(responses: DataFrame, block: str, record_type: str = _RECORD) ->
     )
 
 
-def block_records(responses: DataFrame, block: str, fields: Sequence[str]) -> DataFrame:
-    """One row per record: the response's other columns, ``record_no`` and ``fields`` as text.
+def with_fields(responses: DataFrame, block: str, fields: Sequence[str]) -> DataFrame:
+    """As :func:`with_block`, with each of the ``records`` a struct of its ``fields`` as text.
 
     ``fields`` are in lower case and match keys of any case; of colliding keys the last wins. An
-    absent key, a JSON null and a record that is no object give null. A fraction keeps the value it
-    has as a double, though not always its spelling.
+    absent key, a JSON null and a record that is no object give null. A number keeps its exact
+    value, though not always its spelling.
     """
-    others = [name for name in responses.columns if name not in ("error", "body")]
-    texts = ", ".join(
-        f"get(_values, int(array_position(_keys, '{name}')) - 1) AS {name}" for name in fields
+    exact = F.regexp_replace("body", _UP_TO_FRAGILE_NUMBER, '$1"$2"')
+    entries = """transform(records, record -> struct(
+        reverse(transform(map_keys(record), key -> lower(key))) AS keys,
+        reverse(map_values(record)) AS texts))"""
+    picked = ", ".join(
+        f"get(record.texts, int(array_position(record.keys, '{name}')) - 1) AS {name}"
+        for name in fields
     )
-    return (
-        with_block(responses, block)
-        # An inner explode makes Spark filter out empty lists first, by decoding every body again.
-        .selectExpr(*others, "posexplode_outer(records) AS (_index, _record)")
-        .where("_index IS NOT NULL")
-        .selectExpr(
-            *others,
-            "_index + 1 AS record_no",
-            "reverse(transform(map_keys(_record), key -> lower(key))) AS _keys",
-            "reverse(map_values(_record)) AS _values",
-        )
-        # Coming out of a generator, the fields can be filtered on without being decoded once more.
-        .selectExpr(*others, "record_no", f"inline(array(struct({texts})))")
+    blocks = with_block(responses.withColumn("body", exact), block)
+    return blocks.withColumn("records", F.expr(f"transform({entries}, record -> struct({picked}))"))
+
+
+def unpacked_records(decoded: DataFrame) -> DataFrame:
+    """One row per record of :func:`with_fields`: the other columns, ``record_no`` and its fields."""
+    others = [name for name in decoded.columns if name != "records"]
+    # An inner explode makes Spark filter out empty lists first, by decoding every body again.
+    records = decoded.selectExpr(*others, "posexplode_outer(records) AS (_index, _record)")
+    return records.where("_index IS NOT NULL").selectExpr(
+        *others, "_index + 1 AS record_no", "_record.*"
     )
 
 
+def block_records(responses: DataFrame, block: str, fields: Sequence[str]) -> DataFrame:
+    """The :func:`unpacked_records` of a block, straight from the responses."""
+    return unpacked_records(with_fields(responses, block, fields))
+
+
 def _open_by_schema(bodies: DataFrame, block: str, record_type: str) -> DataFrame:
     """Add the ``_length`` and ``_records`` of each ``_list`` that has the usual shape.
 

@@ -1,18 +1,21 @@
 """Decode XML reports of monthly inflation and the key rate.
 
 Spark's ``xpath`` functions fail the job on one malformed document, and ``from_xml`` needs the
-records at a fixed depth. The elements are therefore picked by a small Arrow-batched function.
+records at a fixed depth. A batch function therefore checks each document and cuts out its records,
+whose fields ``from_xml`` then reads.
 """
 
 from __future__ import annotations
 
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundgauge.functions.dates import period_start_text
-from fundgauge.sources.schemas import MACRO_FIELDS
+from fundgauge.functions.text import WHITE_SPACE
+from fundgauge.sources.schemas import MACRO_FIELDS, RESPONSE_KEY
 
 # Element names in a report: the result, a month's record, and its children in MACRO_FIELDS order.
 RESULT_TAG = "InflationXMLResult"
@@ -23,23 +26,32 @@ FIELD_TAGS = ("DTS", "KeyRate", "infVal", "AimVal")
 def decode_reports(responses: DataFrame) -> DataFrame:
     """One row per response with its ``records``, and a ``rejection`` if none may be loaded.
 
-    A report without a result is not rejected; it just has no records.
+    A report without a result is not rejected. It has no records and gets a ``warning``, as does one
+    with records that are ignored because they are in a namespace.
     """
     has_body = F.isnull("error") & F.isnotnull("body")
-    parsed = responses.select(
-        "response_id",
-        "fetched_at",
+    opened = responses.select(
+        *RESPONSE_KEY,
         has_body.alias("has_body"),
-        _record_texts(F.when(has_body, F.col("body"))).alias("texts"),
+        _cut_out_records(F.when(has_body, F.col("body"))).alias("found"),
     )
-    dated = F.filter("texts", lambda texts: texts[0].isNotNull())
-    decoded = parsed.withColumn("records", F.transform(dated, _raw_record))
+    texts = F.transform("found.records", _field_texts)
+    dated = F.filter(texts, lambda fields: fields[0].isNotNull())
     rejection = (
         F.when(~F.col("has_body"), "no answer")
         .when(F.isnull("records"), "malformed XML")
         .when(F.exists("records", lambda record: record["period"].isNull()), "bad period")
     )
-    return decoded.select("response_id", "fetched_at", rejection.alias("rejection"), "records")
+    warning = (
+        F.when(F.isnotnull("rejection"), None)
+        .when(F.col("found.ignored") > 0, "records in a namespace")
+        .when(F.size("records") == 0, "no records")
+    )
+    return (
+        opened.withColumn("records", F.transform(dated, _raw_record))
+        .withColumn("rejection", rejection)
+        .select(*RESPONSE_KEY, "rejection", warning.alias("warning"), "records")
+    )
 
 
 def macro_rows(reports: DataFrame) -> DataFrame:
@@ -53,24 +65,36 @@ def _raw_record(texts: Column) -> Column:
     return F.struct(*(value.alias(name) for value, name in zip(values, MACRO_FIELDS)))
 
 
-def _record_texts(body: Column) -> Column:
-    """The texts of every record's fields; null if the XML is malformed."""
+def _field_texts(record: Column) -> Column:
+    """The stripped text of the first child of each name; null if that is missing or blank."""
+    schema = ", ".join(f"{tag} array<string>" for tag in FIELD_TAGS)
+    children = F.from_xml(record, schema, {"excludeAttribute": "true"})
+    firsts = F.array(*(F.get(children[tag], 0) for tag in FIELD_TAGS))
+    stripped = F.transform(firsts, lambda text: F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.transform(stripped, lambda text: F.when(text != "", text))
+
+
+def _cut_out_records(body: Column) -> Column:
+    """The XML of the ``records`` and the number ``ignored``; both null if a body is malformed."""
+
+    # Nested, so that they are shipped by value and executors need not have this package.
+    def named(parent, name):
+        return [element for element in parent.iter() if element.tag.rpartition("}")[2] == name]
 
-    # Nested, so that it is shipped by value and executors need not have this package.
-    @F.udf("array<array<string>>", useArrow=True)
-    def record_texts(document):
-        if document is None:
-            return None
+    def cut_out(document):
         try:
-            root = ElementTree.fromstring(document)
-        except ElementTree.ParseError:
-            return None
-        for element in root.iter():
-            if element.tag.rpartition("}")[2] == RESULT_TAG:
-                return [
-                    [record.findtext(tag, "").strip() or None for tag in FIELD_TAGS]
-                    for record in element.iter(RECORD_TAG)
-                ]
-        return []
-
-    return record_texts(body)
+            results = named(ElementTree.fromstring(document or ""), RESULT_TAG)
+            elements = named(results[0], RECORD_TAG) if results else []
+            for element in elements:
+                element.tail = None
+            plain = [ElementTree.tostring(e, "unicode") for e in elements if e.tag == RECORD_TAG]
+        except (ElementTree.ParseError, RecursionError):
+            return None, None
+        return plain, len(elements) - len(plain)
+
+    @F.arrow_udf("records array<string>, ignored int")
+    def cut_out_records(documents: pa.Array) -> pa.Array:
+        found = pa.struct({"records": pa.list_(pa.string()), "ignored": pa.int32()})
+        return pa.array(list(map(cut_out, documents.to_pylist())), found)
+
+    return cut_out_records(body)

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundgauge.functions.text import is_filled, read_double
+from fundgauge.operators.membership import probably_among
 from fundgauge.operators.skew import lookup_join
-from fundgauge.sources.json_blocks import block_records, with_record_count
+from fundgauge.session import written
+from fundgauge.sources.json_blocks import unpacked_records, with_fields
 from fundgauge.sources.schemas import QUOTE_FIELDS, QUOTE_FIGURES, RESPONSE_KEY
 
 # The history service's block name and page length, and the attempts that a page is given.
@@ -24,12 +26,48 @@ MAX_ATTEMPTS = 3
 FETCH_KEY = ("request_key", "fetched_at")
 
 
+def decode_pages(pages: DataFrame) -> DataFrame:
+    """Replace ``error`` and ``body`` with the ``records`` and their ``size``; null if it failed.
+
+    Stored as Parquet, this lets a job follow the fetches by ``size`` alone and then pick up the
+    records, so that a body is parsed once and is never shuffled.
+    """
+    decoded = with_fields(pages, HISTORY_BLOCK, QUOTE_FIELDS)
+    return decoded.withColumn("size", F.array_size("records"))
+
+
+def newest_fetches(pages: DataFrame) -> DataFrame:
+    """The key of each ticker's newest fetch."""
+    return pages.groupBy("request_key").agg(F.max("fetched_at").alias("fetched_at"))
+
+
+def read_fetches(
+    pages: DataFrame, wanted: DataFrame, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Decode only the ``wanted`` fetches. Returns their :func:`fetch_ends` and quote rows.
+
+    Rows come from complete fetches only, with ``request_key`` and the ``keep`` columns of
+    ``wanted``, which is read twice.
+    """
+    decoded = written(decode_pages(probably_among(pages, wanted, FETCH_KEY)))
+    answers = page_answers(decoded)
+    fetches = written(fetch_ends(answers).join(wanted.select(*FETCH_KEY, *keep), list(FETCH_KEY)))
+    read = decoded.join(responses_to_load(answers, fetches, keep), RESPONSE_KEY)
+    return fetches, quote_rows(read, keep=["request_key", *keep])
+
+
+def not_among(quotes: DataFrame, appended: DataFrame) -> DataFrame:
+    """The quote rows whose ticker and day have not been ``appended`` from the same fetch."""
+    identity = ["secid", "tradedate", "ingested_at"]
+    return quotes.join(appended.select(*identity).distinct(), identity, "left_anti")
+
+
 def page_answers(pages: DataFrame) -> DataFrame:
     """Each page that a fetch may come to, with its answer's ``response_id`` and ``size``.
 
     The answer is the earliest attempt that did not fail. The first page, and the one after each
-    full answer, are there even without an answer, which is how a missing page shows. Bodies are
-    reduced to a count where they are read, and retries and copies to one row before the shuffle.
+    full answer, are there even without an answer, which is how a missing page shows. ``pages`` have
+    their ``size`` already. Retries and copies are reduced to one row before the shuffle.
     """
     is_answer = (
         f"size IS NOT NULL AND attempt BETWEEN 1 AND {MAX_ATTEMPTS} "
@@ -38,8 +76,7 @@ def page_answers(pages: DataFrame) -> DataFrame:
     following = f"CASE WHEN size >= {PAGE_SIZE} THEN try_add(answered, {PAGE_SIZE}) END"
     attempt = "CASE WHEN answered = offset THEN struct(attempt, response_id, size) END"
     return (
-        with_record_count(pages, HISTORY_BLOCK)
-        .withColumn("answered", F.expr(f"CASE WHEN {is_answer} THEN page_start END"))
+        pages.withColumn("answered", F.expr(f"CASE WHEN {is_answer} THEN page_start END"))
         .withColumn("offset", F.expr(f"explode(array_compact(array(0, answered, {following})))"))
         .groupBy(*FETCH_KEY, "offset")
         .agg(F.expr(f"min({attempt}) AS answer"))
@@ -87,14 +124,14 @@ def responses_to_load(
 
 
 def quote_rows(pages: DataFrame, secid: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Decode pages into rows of a raw price table, followed by the pages' ``keep`` columns.
+    """Turn decoded pages into rows of a raw price table, followed by their ``keep`` columns.
 
     Records without a trade date are dropped. A given ``secid`` is stamped on every row; otherwise
     a record without its own takes the ticker that was asked for.
     """
     own_secid = F.coalesce(F.nullif("secid", F.lit("")), "request_key")
     return (
-        block_records(pages, HISTORY_BLOCK, QUOTE_FIELDS)
+        unpacked_records(pages)
         .where(is_filled("tradedate"))
         .select(
             (own_secid if secid is None else F.lit(secid)).alias("secid"),

@@ -1,5 +1,7 @@
 """Declared schemas of all tables that are read. Nothing is inferred from files."""
 
+from fundgauge.sources.tables import Layout
+
 # The figures of a daily quote. Like every raw field they are stored as received, as text.
 QUOTE_FIGURES = ("open", "high", "low", "close", "volume", "value")
 QUOTE_FIELDS = ("secid", "tradedate", *QUOTE_FIGURES)
@@ -8,6 +10,9 @@ MACRO_FIELDS = ("period", "key_rate", "inflation_yoy", "target_inflation")
 
 RESPONSE_KEY = ["response_id", "fetched_at"]
 
+# Days of funds to load again.
+RANGES = "fund_ticker string, from_date date, till_date date"
+
 _RESPONSE_KEY = "response_id bigint, fetched_at timestamp"
 _RESPONSE = f"{_RESPONSE_KEY}, error string, body string"
 _PAGE_KEY = f"{_RESPONSE_KEY}, request_key string"
@@ -64,7 +69,13 @@ DERIVED_TABLES = {
     "loaded_price_pages": _PAGE_KEY,
     "loaded_index_pages": _PAGE_KEY,
     "loaded_macro_responses": _RESPONSE_KEY,
-    "clean_prices": f"fund_ticker string, {_STAGED_QUOTE}, ingested_at timestamp",
+    "compacted_fund_prices": _raw(QUOTE_FIELDS),
+    "last_days": "fund_ticker string, last_day date",
+    "clean_prices": (
+        f"fund_ticker string, {_STAGED_QUOTE}, ingested_at timestamp, run_no int, "
+        "before_run struct<close_price: decimal(12,4), volume_rub: decimal(16,2)>"
+    ),
+    "fund_calendars": "fund_ticker string, months array<date>",
     "month_ends": (
         "fund_ticker string, report_month date, month_end_price decimal(12,4), "
         "total_monthly_volume_rub decimal(26,2)"
@@ -97,8 +108,13 @@ KEYS = {
     "monthly_performance": ("fund_ticker", "report_month"),
     "clean_prices": ("fund_ticker", "trade_date"),
     "month_ends": ("fund_ticker", "report_month"),
+    "fund_calendars": ("fund_ticker",),
     "latest_quotes": ("fund_ticker",),
 }
 
-# Tables that are partitioned by the year of a date, so that a merge reads only the years it needs.
-DATED_BY = {"clean_prices": "trade_date"}
+# Tables that are partitioned, so that a merge or a report reads only the periods and funds it needs.
+LAYOUTS = {
+    "monthly_performance": Layout("report_month", months=12, hashed_by="fund_ticker"),
+    "clean_prices": Layout("trade_date", months=6, hashed_by="fund_ticker"),
+    "month_ends": Layout("report_month", months=12, hashed_by="fund_ticker"),
+}

@@ -12,24 +12,48 @@ from __future__ import annotations
 import dataclasses
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundgauge.operators.latest import latest_per_key
+from fundgauge.session import shuffle_partitions
 from fundgauge.sources import folders
 
-# After this many upserts the next one rewrites the table, which keeps reading cheap.
+# A partition with this many upserts is rewritten before the next, which keeps reading cheap.
 MAX_UPSERTS = 16
 
+# A table gets as many buckets as the session that writes it whole has shuffle partitions, up to:
+MAX_BUCKETS = 256
+
 APPENDED_PATTERN = "*.part.*"
 
-_CHANGE = re.compile(r"(?P<number>\d+)\.(?P<kind>full|part)\.(?P<tag>.*)")
+_CHANGE = re.compile(r"(?P<number>\d+)\.(?P<kind>full|part|fold)\.(?P<tag>.*)")
+_PARTITION = re.compile(r"partition=(?P<period>\d+)_\d+_of_(?P<buckets>\d+)")
 _PENDING = "_pending-"
 
-# The number of the change that a scanned row came from, read off the folder of its file.
-_NUMBER_OF_ROW = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '.', 1))"
+
+@dataclasses.dataclass(frozen=True)
+class Layout:
+    """Partitions by period, of ``months`` that divide a year, and by the hash of a column."""
+
+    dated_by: str
+    months: int
+    hashed_by: str
+
+    def period(self, day: date) -> int:
+        """The year and first month of a day's period, as in 202407."""
+        return day.year * 100 + day.month - (day.month - 1) % self.months
+
+    def partition(self, buckets: int) -> Column:
+        """The name of a row's partition, as in 202407_3_of_8."""
+        month = F.month(self.dated_by)
+        period = F.year(self.dated_by) * 100 + month - (month - 1) % self.months
+        bucket = F.pmod(F.hash(self.hashed_by), buckets)
+        return F.concat_ws("_", period, bucket, F.lit(f"of_{buckets}")).alias("partition")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -37,8 +61,9 @@ class Table:
     """A folder of changes: the newest ``full`` one and each ``part`` after it make up the rows.
 
     ``seed`` is an existing Parquet file or folder with the rows that the table starts from. It is
-    read where it lies and never copied or changed. ``keys`` identify a row for upserts. If one of
-    them is named in ``dated_by``, a ``full`` change is partitioned by the year of that date.
+    read where it lies and never changed. ``keys`` identify a row for upserts. A ``layout`` on those
+    keys partitions every change, so that reads and upserts touch only some partitions. A ``fold``
+    then stands in for all earlier changes of the partitions that it holds.
 
     A change may carry a ``tag`` that names its input. A second change with the same tag is
     skipped, which makes reruns and replayed stream batches harmless.
@@ -49,11 +74,11 @@ class Table:
     schema: str | None = None
     keys: tuple[str, ...] = ()
     seed: str | None = None
-    dated_by: str | None = None
+    layout: Layout | None = None
 
     def exists(self) -> bool:
         """Whether the table has a seed or was ever written."""
-        return bool(self._live_folders())
+        return bool(self._changes()) or self._has_seed()
 
     def tags(self) -> list[str]:
         """The tags of all finished changes, oldest first."""
@@ -68,23 +93,30 @@ class Table:
         """The table of only those rows that were written here."""
         return dataclasses.replace(self, seed=None)
 
-    def read(self, years: Collection[int] | None = None) -> DataFrame:
-        """The current rows, which later changes do not affect; of a dated table some ``years``."""
-        live = self._live_folders()
-        if not self.keys or len(live) < 2:
-            return self._scan(live, years)
-        base, upserted = self._scan(live[:1], years), self._scan(live[1:], years)
-        untouched = base.join(upserted, list(self.keys), "left_anti")
-        if len(live) > 2:
-            values = [name for name in base.columns if name not in self.keys]
-            numbered = upserted.withColumn("_number", F.expr(_NUMBER_OF_ROW))
-            upserted = latest_per_key(numbered, self.keys, ["_number", *values]).drop("_number")
-        return untouched.unionByName(upserted).select(*base.columns)
+    def read(self) -> DataFrame:
+        """The current rows, which later changes do not affect."""
+        return self._merged(self._layers().values())
+
+    def read_since(self, day: date) -> DataFrame:
+        """The current rows from a day on. Partitions of earlier periods are not opened."""
+        first = self.layout.period(day)
+        recent = self._read_some(lambda partition: int(partition["period"]) >= first)
+        return recent.where(F.col(self.layout.dated_by) >= day)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of those partitions that some other ``rows`` would go to."""
+        names = rows.select(self.layout.partition(self._buckets())).distinct().collect()
+        wanted = {f"partition={name}" for (name,) in names}
+        return self._read_some(lambda partition: partition.string in wanted)
 
     def read_tagged(self, tags: Collection[str]) -> DataFrame:
         """The rows that were written under any of ``tags``."""
         return self._scan([self._folder(c) for c in self._changes() if c["tag"] in tags])
 
+    def read_files(self, uris: Collection[str]) -> DataFrame:
+        """The rows in some of the table's files, named as by ``DataFrame.inputFiles``."""
+        return self._scan(list(map(unquote, uris)))
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns the rows written, read back."""
         return self._commit(rows, "full", tag)
@@ -95,20 +127,29 @@ class Table:
             raise ValueError(f"{self.path} has keys and takes upserts")
         return self._commit(rows, "part", tag)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Insert or replace one row per key, writing only those. Returns them, read back."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        live = self._live_folders()
-        if len(live) > MAX_UPSERTS:
+        if not self.exists():
+            return self.replace(rows, tag)
+        if self.layout and not self._changes():
             self.replace(self.read())
-        return self._commit(rows, "part" if live else "full", None)
+        if crowded := [paths for paths in self._layers().values() if len(paths) > MAX_UPSERTS]:
+            self._commit(self._merged(crowded), "fold", None)
+        return self._commit(rows, "part", tag)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded or unfinished changes, which an operator may delete once nothing runs."""
         names = folders.list_names(self.spark, self.path)
         own = (name for name in names if name.startswith(_PENDING) or _CHANGE.match(name))
-        return sorted({f"{self.path}/{name}" for name in own}.difference(self._live_folders()))
+        live = {
+            path.removesuffix(f"/{partition}")
+            for partition, paths in self._layers().items()
+            for path in paths
+        }
+        newest = map(self._folder, self._changes()[-1:])
+        return sorted({f"{self.path}/{name}" for name in own}.difference(live, newest))
 
     def _changes(self) -> list[re.Match]:
         return list(filter(None, map(_CHANGE.match, folders.list_names(self.spark, self.path))))
@@ -116,25 +157,62 @@ class Table:
     def _folder(self, change: re.Match) -> str:
         return f"{self.path}/{change.string}"
 
-    def _live_folders(self) -> list[str]:
-        live = [self.seed] if self.seed and folders.exists(self.spark, self.seed) else []
-        for change in self._changes():
+    def _has_seed(self) -> bool:
+        return bool(self.seed) and folders.exists(self.spark, self.seed)
+
+    def _live_changes(self) -> list[re.Match]:
+        changes = self._changes()
+        full = (place for place, change in enumerate(changes) if change["kind"] == "full")
+        return changes[max(full, default=0) :]
+
+    def _partitions(self, change: re.Match) -> dict[str, str]:
+        """The folder of each partition in a change. Without a layout there is one, named ""."""
+        folder = self._folder(change)
+        if not self.layout:
+            return {"": folder}
+        names = filter(_PARTITION.match, folders.list_names(self.spark, folder))
+        return {name: f"{folder}/{name}" for name in names}
+
+    def _layers(self) -> dict[str, list[str]]:
+        """The folders that make up each partition, oldest first."""
+        layers = {"": [self.seed]} if self._has_seed() else {}
+        for change in self._live_changes():
             if change["kind"] == "full":
-                live = []
-            live.append(self._folder(change))
-        return live
-
-    def _is_partitioned(self, folder: str) -> bool:
-        change = _CHANGE.match(folder.rpartition("/")[2])
-        return bool(self.dated_by and change and change["kind"] == "full")
-
-    def _scan(self, paths: list[str], years: Collection[int] | None = None) -> DataFrame:
-        reader = self.spark.read
-        if any(map(self._is_partitioned, paths)):
-            rows = reader.schema(f"{self.schema}, year int").parquet(*paths)
-            return (rows if years is None else rows.where(F.col("year").isin(*years))).drop("year")
-        rows = (reader.schema(self.schema) if self.schema else reader).parquet(*paths)
-        return rows if years is None else rows.where(F.year(self.dated_by).isin(*years))
+                layers = {}
+            for partition, folder in self._partitions(change).items():
+                earlier = layers.get(partition, []) if change["kind"] == "part" else []
+                layers[partition] = [*earlier, folder]
+        return layers
+
+    def _buckets(self, anew: bool = False) -> int:
+        for change in [] if anew else self._live_changes():
+            for partition in self._partitions(change):
+                return int(_PARTITION.match(partition)["buckets"])
+        return min(shuffle_partitions(self.spark), MAX_BUCKETS)
+
+    def _read_some(self, is_wanted: Callable[[re.Match], bool]) -> DataFrame:
+        layers = self._layers()
+        return self._merged([layers[p] for p in layers if not p or is_wanted(_PARTITION.match(p))])
+
+    def _merged(self, layers: Collection[list[str]]) -> DataFrame:
+        """The rows of some partitions. Only those that have upserts go through a join."""
+        layered = [paths for paths in layers if self.keys and len(paths) > 1]
+        plain = self._scan([p for paths in layers if not layered or len(paths) == 1 for p in paths])
+        if not layered:
+            return plain
+        base = self._scan([paths[0] for paths in layered])
+        upserted = self._scan([path for paths in layered for path in paths[1:]])
+        untouched = base.join(upserted, list(self.keys), "left_anti")
+        if any(len(paths) > 2 for paths in layered):
+            change = F.substring_index("_metadata.file_path", "/", -3 if self.layout else -2)
+            numbered = upserted.withColumn("_number", F.substring_index(change, ".", 1).cast("int"))
+            values = [name for name in base.columns if name not in self.keys]
+            upserted = latest_per_key(numbered, self.keys, ["_number", *values]).drop("_number")
+        return plain.unionByName(untouched).unionByName(upserted)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", bool(self.layout))
+        return (reader.schema(self.schema) if self.schema else reader).parquet(*paths)
 
     def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         changes = self._changes()
@@ -143,9 +221,8 @@ class Table:
         attempt = uuid.uuid4().hex
         pending = f"{self.path}/{_PENDING}{attempt}"
         target = f"{self.path}/{_last_number(changes) + 1:010d}.{kind}.{tag or attempt}"
-        if self._is_partitioned(target):
-            by_year = rows.withColumn("year", F.year(self.dated_by))
-            by_year.write.partitionBy("year").parquet(pending)
+        if self.layout:
+            self._write_partitions(rows, pending, self._buckets(anew=kind == "full"))
         else:
             rows.write.parquet(pending)
         folders.rename(self.spark, pending, target)
@@ -153,6 +230,14 @@ class Table:
             return self._scan([target])
         return self.spark.read.schema(rows.schema).parquet(target)
 
+    def _write_partitions(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        """With a multiple of the buckets as tasks, each task writes to just one bucket."""
+        tasks = buckets * max(shuffle_partitions(self.spark) // buckets, 1)
+        dealt = rows.repartition(tasks, self.layout.hashed_by)
+        placed = dealt.select("*", self.layout.partition(buckets))
+        ordered = placed.sortWithinPartitions("partition", *self.keys)
+        ordered.write.partitionBy("partition").parquet(folder)
+
 
 def _last_number(changes: list[re.Match]) -> int:
     return int(changes[-1]["number"]) if changes else 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundgauge.session import scratch_folder
 from fundgauge.sources import folders
-from fundgauge.sources.schemas import DATED_BY, KEYS, LANDED_TABLES, SCHEMAS
+from fundgauge.sources.schemas import KEYS, LANDED_TABLES, LAYOUTS, SCHEMAS
 from fundgauge.sources.tables import APPENDED_PATTERN, Table
 
 # A stream works off a backlog in batches of this size, so that a stop loses only one of them.
@@ -50,7 +50,7 @@ class Warehouse:
             SCHEMAS.get(name),
             KEYS.get(name, ()),
             seed=f"{self.data_dir}/{name}.parquet",
-            dated_by=DATED_BY.get(name),
+            layout=LAYOUTS.get(name),
         )
 
     def read(self, name: str) -> DataFrame:

@@ -13,11 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fundgauge.jobs.ingest import INDEX_FEED, MACRO_FEED, PRICE_FEED, Feed
-from fundgauge.jobs.publish import rebuild_monthly
+from fundgauge.jobs.publish import current_checks, publish_checks, rebuild_monthly
 from fundgauge.session import run_together
 from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources.macro_reports import decode_reports, macro_rows
-from fundgauge.sources.paging import figures_as_numbers, quote_rows
+from fundgauge.sources.paging import decode_pages, figures_as_numbers, quote_rows
 from fundgauge.sources.warehouse import Warehouse
 from fundgauge.streaming.runner import drain
 
@@ -45,7 +45,7 @@ def stream_ingest_prices(
     ``ingest_fund_prices`` but may leave gaps.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    append_landed(warehouse, PRICE_FEED, quote_rows, files_per_batch)
+    append_landed(warehouse, PRICE_FEED, _quotes, files_per_batch)
     return figures_as_numbers(warehouse.table(PRICE_FEED.target).without_seed().read())
 
 
@@ -59,13 +59,46 @@ def incremental_refresh(
     """Take in only the new price, index and macro responses, then republish the monthly table.
 
     No sync plan limits the days, so revisions of old prices take effect. A run that finds nothing
-    new appends nothing.
+    new appends nothing. Every run ends with the data checks, which go to ``quality_report``.
+    """
+    return _refresh(Warehouse.for_job(spark, data_dir, output_dir), index_ticker, files_per_batch)
+
+
+def incremental_checks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    index_ticker: str = INDEX_TICKER,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Refresh as ``incremental_refresh`` does, and show what the feeds did to the data checks.
+
+    One row per check, with its failures now and before the first response was taken in.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
+    _refresh(warehouse, index_ticker, files_per_batch)
+    return warehouse.read("incremental_checks")
+
+
+def _refresh(warehouse: Warehouse, index_ticker: str, files_per_batch: int | None) -> DataFrame:
+    check = ["table_name", "column_name", "check_name"]
+    at_start = warehouse.table("checks_at_start")
+    if not at_start.exists():
+        checks = current_checks(warehouse)
+        at_start.replace(checks.selectExpr(*check, "failures AS failures_at_start"))
+
     feeds = (
-        (PRICE_FEED, quote_rows),
-        (INDEX_FEED, partial(quote_rows, secid=index_ticker)),
+        (PRICE_FEED, _quotes),
+        (INDEX_FEED, partial(_quotes, secid=index_ticker)),
         (MACRO_FEED, lambda responses: macro_rows(decode_reports(responses))),
     )
-    run_together(spark, *(partial(append_landed, warehouse, *f, files_per_batch) for f in feeds))
-    return rebuild_monthly(warehouse, index_ticker)
+    appends = (partial(append_landed, warehouse, *feed, files_per_batch) for feed in feeds)
+    run_together(warehouse.spark, *appends)
+    published = rebuild_monthly(warehouse, index_ticker)
+    compared = at_start.read().join(publish_checks(warehouse), check)
+    warehouse.table("incremental_checks").replace(compared)
+    return published
+
+
+def _quotes(pages: DataFrame, secid: str | None = None) -> DataFrame:
+    return quote_rows(decode_pages(pages), secid)

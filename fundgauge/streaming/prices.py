@@ -6,6 +6,8 @@ output tables and not in a state store, and every batch is aggregated before it
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from fundgauge.functions.dates import utc_date
 from fundgauge.functions.returns import simple_return
 from fundgauge.jobs.merge import merge_monthly
 from fundgauge.operators.ordering import top_per_group
-from fundgauge.plans.monthly import MONTHLY_TABLE, load_market
+from fundgauge.plans.monthly import MONTHLY_TABLE, load_market, source_tag
 from fundgauge.plans.staging import FUND_INFO, FUND_PRICES
 from fundgauge.session import checkpointed
 from fundgauge.settings import INDEX_TICKER
@@ -110,14 +112,18 @@ def stream_monthly_performance(
     Each batch upserts the fund months that it changes, and the table then equals a full rebuild.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    market = checkpointed(load_market(warehouse, index_ticker))
+    table, source = warehouse.table(MONTHLY_TABLE), source_tag(warehouse, index_ticker)
+    market, version = checkpointed(load_market(warehouse, index_ticker)), table.version()
     drain(
         warehouse,
         MONTHLY_TABLE,
         _typed_prices(warehouse, files_per_batch),
         lambda batch, _: merge_monthly(warehouse, batch, market),
     )
-    return warehouse.read(MONTHLY_TABLE)
+    if table.version() != version:
+        # Only after the last batch does the table stand for all raw rows, and may reports use it.
+        table.upsert(table.read().limit(0), source + uuid.uuid4().hex)
+    return table.read()
 
 
 def stream_load_monitor(

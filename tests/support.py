@@ -1,5 +1,6 @@
 """Build small tables and compare results."""
 
+import json
 import math
 import uuid
 from datetime import date, datetime, timezone
@@ -41,6 +42,13 @@ def fund(secid, name=None, loaded="2024-05-01", **fields):
     return {"secid": secid, "secname": name, "ingested_at": utc(loaded), **fields}
 
 
+def page(number, ticker, records, fetched="2024-06-18", start=0):
+    """A landed page of (trade date, close) records."""
+    history = [{"TRADEDATE": when, "CLOSE": close} for when, close in records]
+    sent = {"response_id": number, "fetched_at": utc(fetched), "request_key": ticker}
+    return {**sent, "page_start": start, "attempt": 1, "body": json.dumps({"history": history})}
+
+
 def arrow_table(name, records):
     columns = (column.split() for column in GIVEN_TABLES[name].split(", "))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
@@ -68,13 +76,17 @@ def given(folder, name):
 
 def defined(name, folder, **replaced):
     """The rows of a SQL definition over a folder's tables, some of which may be replaced."""
+    return defined_table(name, folder, **replaced).to_pylist()
+
+
+def defined_table(name, folder, **replaced):
     with duckdb.connect() as connection:
         for table in GIVEN_TABLES:
             if table in replaced:
                 connection.register(table, arrow_table(table, replaced[table]))
             else:
                 connection.register(table, pq.read_table(Path(folder) / f"{table}.parquet"))
-        return connection.sql(definition(name)).to_arrow_table().to_pylist()
+        return connection.sql(definition(name)).to_arrow_table()
 
 
 def rows(frame):

@@ -1,22 +1,28 @@
-"""Every report that has a SQL definition returns exactly its rows."""
+"""Every report that has a SQL definition returns exactly its columns and rows."""
 
 import shutil
 
+import pyarrow as pa
 import pytest
 
 from fundgauge import api
 from fundgauge.definitions import definition_names
 from fundgauge.plans.staging import STAGINGS
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, defined_table
 
 DEFINED = [name for name in definition_names() if name in api.__all__]
 
 
+def columns(table):
+    return [(f.name, "instant" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_report_matches_its_definition(spark, data_dir, name):
-    expected = defined(name, data_dir)
-    assert expected
-    assert_same_rows(getattr(api, name)(spark, data_dir), expected)
+    found, expected = getattr(api, name)(spark, data_dir).toArrow(), defined_table(name, data_dir)
+    assert expected.num_rows
+    assert columns(found) == columns(expected)
+    assert_same_rows(found.to_pylist(), expected.to_pylist())
 
 
 def test_reports_are_the_same_on_published_tables(spark, awkward_dir, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from fundgauge import api
 from tests.support import write_tables
 
-FIXED_ROWS = {"quality_report": 8, "check_not_null": 29}
+FIXED_ROWS = {"quality_report": 8, "incremental_checks": 8, "check_not_null": 29}
 
 
 def needs_only_a_folder(name):

@@ -73,6 +73,20 @@ def test_equal_growth_ties_in_ticker_order_however_it_came_about(spark):
     assert [ticker for (ticker,) in texts(ranked, "fund_ticker")] == sorted(returns)
 
 
+def test_a_nearly_total_loss_ranks_above_a_total_one(spark):
+    returns = {"A": "-1", "B": "-0.9999"}
+    monthly = spark.createDataFrame(
+        [
+            (ticker, day(f"2024-0{month}-01"), Decimal(value), Decimal(value))
+            for ticker, value in returns.items()
+            for month in range(3, 7)
+        ],
+        "fund_ticker string, report_month date, nominal_return decimal(18,4), "
+        "real_return decimal(18,4)",
+    )
+    assert texts(preset_leaders(monthly, day("2024-06-18"), [3], 1), "fund_ticker") == [("B",)]
+
+
 @pytest.mark.parametrize(
     ("report", "keys"),
     [

@@ -3,22 +3,28 @@
 import json
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from fundgauge import api
 from fundgauge.jobs.ingest import PRICE_FEED, load_macro, load_quotes, load_registry
-from fundgauge.sources import folders
+from fundgauge.jobs.reload import reload_ranges
+from fundgauge.sources import folders, paging
 from fundgauge.sources.json_blocks import block_records, with_block, with_record_count
+from fundgauge.sources.schemas import RANGES
 from fundgauge.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import as_numbers, complete_quotes, records_of
 from tests.support import (
     assert_same_rows,
+    day,
     defined,
     fund,
     given,
     land,
+    page,
+    quote,
     rows,
     texts,
     utc,
@@ -55,6 +61,17 @@ def test_the_last_of_colliding_keys_wins_and_no_record_is_dropped(spark):
     assert [row["a"] for row in rows(decoded)] == ["2", None, " я", None, None, None, None, "{y"]
 
 
+def test_numbers_keep_their_exact_value_and_strings_their_text(spark):
+    numbers = ["99999999999999.99", "100.00004999999999999", "1e400", "-2.0E23", "1" * 30, "0.1"]
+    strings = ['x": 1.00000000000000000001, "', "\\", "12345678901234567890,"]
+    records = ", ".join(f'{{"a" : {value} }}' for value in [*map(json.dumps, strings), *numbers])
+    invalid = ['{"history": [{"a": 01234567890123456.7}]}', '{"history": [{1234567890123456.7: 1}]}']
+    sent = responses(spark, [f'{{"history": [{records}]}}', *invalid])
+    found = [row["a"] for row in rows(block_records(sent, "history", ["a"]).orderBy("record_no"))]
+    assert found[: len(strings)] == strings
+    assert list(map(Decimal, found[len(strings) :])) == list(map(Decimal, numbers))
+
+
 def random_body(chance):
     """A response that mostly has the usual shape, and now and then an oddity at some level."""
 
@@ -98,9 +115,9 @@ def test_random_bodies_decode_as_with_a_plain_parser(spark):
 
 def test_block_rows(spark, data_dir):
     expected = [
-        {"response_id": page["response_id"], "record_no": number, **record}
-        for page in given(data_dir, "price_pages")
-        for number, record in enumerate(records_of(page, "history", QUOTE_FIELDS) or [], 1)
+        {"response_id": landed["response_id"], "record_no": number, **record}
+        for landed in given(data_dir, "price_pages")
+        for number, record in enumerate(records_of(landed, "history", QUOTE_FIELDS) or [], 1)
     ]
     assert_same_rows(api.json_block_rows(spark, data_dir), as_numbers(expected))
 
@@ -137,6 +154,7 @@ def test_a_load_keeps_earlier_rows_reports_itself_and_is_not_repeated(spark, awk
     first, second = (load_quotes(warehouse, PRICE_FEED) for _ in range(2))
     appended = len(complete_quotes(given(awkward_dir, "price_pages")))
     assert (first.rows_written, second.rows_written) == (appended, 0)
+    assert len(warehouse.table("raw_fund_prices").tags()) == 1
     stored = len(given(awkward_dir, "raw_fund_prices"))
     assert warehouse.read("raw_fund_prices").count() == stored + appended
 
@@ -184,6 +202,25 @@ def test_macro_reports_are_loaded_whole_or_rejected(spark, awkward_dir, tmp_path
     assert reasons == {"bad period": 2, "malformed XML": 2, "no answer": 2}
 
 
+def test_reports_that_give_less_than_they_seem_to_raise_a_warning(spark, tmp_path):
+    record = '<RI a="1"><n:DTS>9.1999</n:DTS><DTS b="2">1.2024</DTS><DTS>2.2024</DTS></RI>'
+    contents = [record, f"{record}<n:RI><DTS>3.2024</DTS></n:RI>", "<RI><DTS/></RI>"]
+    reports = [
+        {
+            "response_id": number,
+            "fetched_at": utc("2024-06-18"),
+            "body": f'<InflationXMLResult xmlns:n="other">{content}</InflationXMLResult>',
+        }
+        for number, content in enumerate(contents)
+    ]
+    folder = write_tables(tmp_path, macro_responses=reports)
+    assert texts(api.ingest_macro(spark, folder, folder), "period") == [("2024-01-01",)] * 2
+    doubtful = Warehouse.at(spark, folder).read("doubtful_macro_responses")
+    warnings = dict(texts(doubtful, "response_id", "warning"))
+    assert warnings == {"1": "records in a namespace", "2": "no records"}
+    assert texts(api.journal(spark, folder).where("needs_attention"), "step") == [("warn",)]
+
+
 def test_registry_is_the_newest_listing_with_funds(spark, data_dir):
     expected = brute_force.newest_registry(given(data_dir, "registry_responses"))
     assert_same_rows(api.ingest_registry(spark, data_dir), expected)
@@ -221,6 +258,58 @@ def test_sync_appends_the_planned_days_once(spark, data_dir, tmp_path):
     assert_same_rows(as_numbers(rows(table.without_seed().read())), as_numbers(appended))
 
 
+def test_sync_does_not_parse_superseded_or_unplanned_fetches(spark, tmp_path, monkeypatch):
+    records = [("2024-06-03", 1)]
+    pages = [page(1, "A", records, "2024-06-04"), page(2, "B", records, "2024-06-05")]
+    pages += [page(3, "B", records, "2024-06-06"), page(4, "UNLISTED", records, "2024-06-07")]
+    folder = write_tables(tmp_path, raw_fund_info=[fund("A"), fund("B")], price_pages=pages)
+    parsed, decode = [], paging.decode_pages
+
+    def noting_decode(some):
+        parsed.extend(texts(some, "response_id"))
+        return decode(some)
+
+    monkeypatch.setattr(paging, "decode_pages", noting_decode)
+    api.sync_prices(spark, folder, folder)
+    assert sorted(parsed) == [("1",), ("3",)]
+
+
+@pytest.fixture
+def with_gaps(tmp_path):
+    """Two funds that lack 4 to 6 June. Only the first one's newest fetch is complete."""
+    june = [f"2024-06-0{number}" for number in range(3, 8)]
+    records = [*zip(june, [1, 2, None, 4, 5]), (june[1], 2)]
+    pages = [page(1, "A", records), page(2, "B", records, "2024-06-17"), page(3, "B", [], start=100)]
+    return write_tables(
+        tmp_path,
+        raw_fund_prices=[quote(ticker, when, 9) for ticker in "AB" for when in june[::4]],
+        raw_index_prices=[quote("IDX", when, 1) for when in june],
+        price_pages=pages,
+    )
+
+
+def test_gaps_are_reloaded_once(spark, with_gaps):
+    assert sorted(texts(api.reload_price_ranges(spark, with_gaps, with_gaps))) == [
+        ("A", "2024-06-04", "2024-06-06", "loaded", "4", "2"),
+        ("B", "2024-06-04", "2024-06-06", "failed", "0", "0"),
+    ]
+    assert api.journal(spark, with_gaps).first().figures == {"rows_written": 4, "failed_ranges": 1}
+    again = api.reload_price_ranges(spark, with_gaps, with_gaps)
+    assert min(texts(again)) == ("A", "2024-06-05", "2024-06-05", "loaded", "0", "0")
+    assert Warehouse.at(spark, with_gaps).read("raw_fund_prices").count() == 4 + 4
+
+
+def test_open_and_overlapping_ranges_append_each_record_once(spark, with_gaps):
+    ranges = [("A", None, day("2024-06-04")), *[("A", day("2024-06-04"), None)] * 2]
+    warehouse = Warehouse.at(spark, with_gaps)
+    outcomes = reload_ranges(warehouse, spark.createDataFrame(ranges, RANGES), day("2024-06-07"))
+    assert sorted(texts(outcomes)) == [
+        ("A", "2018-01-01", "2024-06-04", "loaded", "3", "1"),
+        *[("A", "2024-06-04", "2024-06-06", "loaded", "4", "2")] * 2,
+    ]
+    assert warehouse.read("raw_fund_prices").count() == 4 + 5
+
+
 def test_reconciliation_finds_what_the_feed_revised_or_added(spark, data_dir):
     stored = {
         (row["fund_ticker"], row["trade_date"]): row for row in defined("stg_fund_prices", data_dir)

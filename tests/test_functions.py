@@ -1,8 +1,10 @@
 """Column expressions at their edges. The corrupted texts are made up for the tests."""
 
+import math
 import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,23 +112,48 @@ def test_products_that_lie_exactly_half_way_round_away_from_zero(spark):
         factors = (float(a), float(b), *(0.8, 1.25) * chance.randrange(4))
         expected[factors] = (a * b - 1).quantize(Decimal("0.0001"), ROUND_HALF_UP)
 
-    totals = (
-        spark.createDataFrame([(factors,) for factors in expected], "factors array<double>")
-        .withColumn("growth", returns.compound("factors"))
-        .withColumn("total", returns.cumulative_return("growth"))
-    )
+    products = spark.createDataFrame([(factors,) for factors in expected], "factors array<double>")
+    totals = products.withColumn("total", returns.cumulative_return("factors"))
     assert {tuple(row["factors"]): row["total"] for row in rows(totals)} == expected
 
 
+def final_value(amount, growth):
+    return returns.final_value(amount, f"array({growth})")
+
+
 def test_final_values_round_half_away_from_zero(evaluate):
     expected = {(2.5, 1.07): 2.68, (1.0, 1.005): 1.01, (1.0, -1.005): -1.01, (1.0, 1.00499): 1.0}
-    assert evaluate(returns.final_value, expected, "double", "double") == expected
+    assert evaluate(final_value, expected, "double", "double") == expected
 
 
 def test_very_large_values_keep_their_last_digit(evaluate):
-    assert evaluate(returns.final_value, [(1e15, 1.5)], "double", "double") == {(1e15, 1.5): 1.5e15}
-    expected = {1e11 + 1.25: Decimal("100000000000.25"), 1e20: None}
-    assert evaluate(returns.cumulative_return, expected, "double") == expected
+    expected = {(1e15, 1.5): 1.5e15, (1e300, 2.0): 2e300, (1e-300, 2.0): 0.0}
+    assert evaluate(final_value, expected, "double", "double") == expected
+    expected = {(1e11 + 1.25,): Decimal("100000000000.25"), (1e20,): None}
+    assert evaluate(returns.cumulative_return, expected, "array<double>") == expected
+
+
+def test_a_product_just_beside_a_half_way_point_is_not_taken_to_lie_on_it(evaluate):
+    # The last four factors multiply to 1 - 1e-16.
+    almost_one = (0.9999, 1.0001, 0.0017, 588.2353)
+    expected = {
+        (1.005, 1.01, *almost_one): Decimal("0.0150"),
+        (0.995, 0.99, *almost_one): Decimal("-0.0150"),
+        (0.995, 0.99): Decimal("-0.0150"),
+        (): 0,
+    }
+    assert evaluate(returns.cumulative_return, expected, "array<double>") == expected
+
+
+def test_final_values_are_exact_for_amounts_of_every_size(evaluate):
+    chance, expected = random.Random(2), {}
+    for _ in range(6_000):
+        amount = Fraction(chance.randrange(100, 10 ** chance.randint(3, 14)), 100)
+        points = [chance.randrange(9_000, 11_500) for _ in range(chance.choice([1, 2, 12, 70]))]
+        exact = amount * math.prod(Fraction(factor, 10_000) for factor in points)
+        factors = tuple(factor / 10_000 for factor in points)
+        expected[float(amount), factors] = math.floor(exact * 100 + Fraction(1, 2)) / 100
+    assert evaluate(returns.final_value, expected, "double", "array<double>") == expected
 
 
 def test_percent_labels(evaluate):

@@ -1,12 +1,26 @@
 """Jobs that change several tables, run whole and stopped before each of their changes in turn."""
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from fundgauge import api
 from fundgauge.jobs.publish import UnreadableTextError
+from fundgauge.plans.monthly import is_published
 from fundgauge.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, defined, given, rows, utc
+from tests.support import (
+    assert_same_rows,
+    day,
+    defined,
+    fund,
+    given,
+    land,
+    quote,
+    rows,
+    texts,
+    utc,
+    write_tables,
+)
 
 RAW_SERIES = ("raw_fund_prices", "raw_index_prices", "raw_macro")
 
@@ -48,7 +62,7 @@ def test_daily_refresh(spark, sample_dir, tmp_path):
 
 def test_daily_refresh_survives_a_stop_at_every_table(spark, awkward_dir, tmp_path, with_stops):
     published, stops = with_stops(lambda: api.daily_refresh(spark, awkward_dir, str(tmp_path)))
-    assert stops == 15
+    assert stops == 18
     assert_refreshed(spark, awkward_dir, str(tmp_path), published)
 
 
@@ -88,19 +102,76 @@ def test_a_merge_that_is_stopped_between_its_tables_ends_as_a_full_rebuild(
         return api.mart_incremental_merge(spark, awkward_dir, str(tmp_path))
 
     _, stops = with_stops(run, changes=2)
-    assert stops == 8
+    assert stops == 11
     merged = Warehouse.at(spark, str(tmp_path)).read("monthly_performance")
     assert_same_rows(merged, defined("monthly_performance", awkward_dir))
 
 
 def test_price_merges_survive_stops_and_repeats(spark, sample_dir, tmp_path, with_stops):
     merged, stops = with_stops(
-        lambda: api.staged_prices_upsert(spark, sample_dir, str(tmp_path)), changes=3
-    )
-    assert stops == 3
-    assert_same_rows(
-        merged.drop("ingested_at", "change_kind"), defined("stg_fund_prices", sample_dir)
+        lambda: api.staged_prices_upsert(spark, sample_dir, str(tmp_path)), 4, after_commit=True
     )
+    assert stops == 5
+    assert_same_rows(merged, defined("staged_prices_upsert", sample_dir))
+
+
+def test_merges_go_by_their_bookmark_and_miss_no_load(spark, tmp_path):
+    def loaded_on_the_day(when, close):
+        return [quote("A", when, close, loaded=when)]
+
+    folder = write_tables(tmp_path / "a b", raw_fund_prices=loaded_on_the_day("2024-04-30", 100))
+    api.mart_incremental_merge(spark, folder, folder, day("2024-05-01"))
+    api.staged_prices_upsert(spark, folder, f"{tmp_path}/prices", day("2024-04-01"))
+    land(folder, "raw_fund_prices", loaded_on_the_day("2024-05-31", 200))
+    land(folder, "raw_fund_prices", loaded_on_the_day("2024-06-03", 210))
+
+    changes = api.mart_incremental_merge(spark, folder, folder, day("2024-06-01"))
+    assert sorted(texts(changes, "nominal_return")) == [("0.0500",), ("1.0000",)]
+    assert is_published(Warehouse.at(spark, folder))
+    prices = api.staged_prices_upsert(spark, folder, f"{tmp_path}/prices", day("2024-06-01"))
+    kinds = texts(prices.orderBy("trade_date"), "change_kind")
+    assert kinds == [("unchanged",), ("inserted",), ("inserted",)]
+
+
+def test_a_reloaded_fund_and_a_new_day_for_all_open_few_files(spark, tmp_path, monkeypatch):
+    def history(ticker, close, loaded):
+        days = [f"{year}-{month}-15" for year in range(2018, 2024) for month in ("03", "09")]
+        return [quote(ticker, when, close + n, loaded=loaded) for n, when in enumerate(days)]
+
+    tickers = [f"F{number}" for number in range(40)]
+    stored = [row for ticker in tickers for row in history(ticker, 10, "2024-01-01")]
+    folder = write_tables(tmp_path, raw_fund_prices=stored)
+    api.mart_incremental_merge(spark, folder, folder)
+    files = {path.as_uri().replace("%3D", "=") for path in tmp_path.glob("**/*.parquet")}
+    new_day = [quote(ticker, "2023-10-02", 50, loaded="2024-06-02") for ticker in tickers]
+    land(folder, "raw_fund_prices", history("F0", 20, "2024-06-02") + new_day)
+
+    opened, parquet = set(), DataFrameWriter.parquet
+
+    def noting_parquet(writer, path):
+        opened.update(files.intersection(writer._df.inputFiles()))
+        return parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_parquet)
+    api.mart_incremental_merge(spark, folder, folder)
+    for table in ("clean_prices", "month_ends", "monthly_performance"):
+        read, there = (sum(f"/{table}/" in file for file in some) for some in (opened, files))
+        assert 0 < read < 0.3 * there
+    assert not any("raw_fund_prices" in file for file in opened)
+    merged = Warehouse.at(spark, folder).read("monthly_performance")
+    assert_same_rows(merged, defined("monthly_performance", folder))
+
+
+def test_reports_do_not_trust_a_monthly_table_that_is_out_of_date(spark, tmp_path):
+    prices = [quote("A", "2024-04-30", 100), quote("A", "2024-05-30", 110)]
+    folder = write_tables(tmp_path, raw_fund_info=[fund("A")], raw_fund_prices=prices)
+    api.monthly_performance(spark, folder, folder, index_ticker="OTHER")
+    assert not is_published(Warehouse.at(spark, folder))
+    api.monthly_performance(spark, folder, folder)
+    land(folder, "raw_fund_prices", [quote("A", "2024-05-31", 220)])
+    assert texts(api.return_reconciliation(spark, folder), "reconciles") == [("True",)]
+    sheets = api.fund_fact_sheets(spark, folder)
+    assert texts(sheets, "last_close", "cumulative_nominal") == [("220.0000", "1.2000")]
 
 
 def test_monthly_table_as_known_earlier(spark, data_dir):
@@ -127,6 +198,17 @@ def test_compaction_changes_neither_staging_nor_the_sync_plan(spark, data_dir, t
         assert_same_rows(defined(name, data_dir, raw_fund_prices=kept), defined(name, data_dir))
 
 
+def test_staging_reads_the_compacted_table_and_what_came_since(spark, tmp_path):
+    reloads = [quote("A", "2024-01-02", close, loaded=f"2024-01-0{close}") for close in (3, 4)]
+    folder = write_tables(tmp_path, raw_fund_prices=reloads)
+    (covered,) = tmp_path.glob("raw_fund_prices.parquet/*")
+    api.compact_raw_prices(spark, folder, folder)
+    land(folder, "raw_fund_prices", [quote("A", "2024-01-03", 5)])
+    returns = api.daily_returns(spark, folder)
+    assert sorted(texts(returns, "close_price")) == [("4.0000",), ("5.0000",)]
+    assert covered.as_uri() not in returns.inputFiles()
+
+
 def test_quarantine_holds_whole_rows(spark, awkward_dir, tmp_path):
     api.cast_rejects(spark, awkward_dir, str(tmp_path))
     quarantine = rows(Warehouse.at(spark, str(tmp_path)).read("unreadable_rows"))

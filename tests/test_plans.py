@@ -1,5 +1,7 @@
 """The physical plans have the shape that large tables need."""
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -24,6 +26,12 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def inputs_of_exchanges(frame):
+    with contextlib.redirect_stdout(io.StringIO()) as explained:
+        frame.explain("formatted")
+    return "\n".join(re.findall(r"Exchange\nInput .*", explained.getvalue()))
+
+
 @pytest.fixture
 def plans_of(spark, monkeypatch, as_on_a_cluster):
     """The plans of a report's result and of everything that it writes on the way."""
@@ -36,7 +44,7 @@ def plans_of(spark, monkeypatch, as_on_a_cluster):
         return checkpoint(frame)
 
     def noting_parquet(writer, path):
-        plans.append(plan_of(writer._df))
+        plans.append(plan_of(writer._df) + inputs_of_exchanges(writer._df))
         return parquet(writer, path)
 
     monkeypatch.setattr(DataFrame, "checkpoint", noting_checkpoint)
@@ -69,11 +77,25 @@ def test_one_request_reads_only_its_fund_from_the_published_table(spark, tmp_pat
     assert "EqualTo(fund_ticker,AAA)" in plan and not price_scans(plan)
 
 
-def test_a_ranking_reads_only_its_months_from_the_published_table(spark, tmp_path, plans_of):
-    folder = write_tables(tmp_path, raw_fund_prices=[quote("AAA", "2024-01-31", 1)])
-    api.monthly_performance(spark, folder, folder)
-    plan = plan_of(api.top_funds(spark, folder, day("2024-06-18"), lookback=3))
-    assert "GreaterThanOrEqual(report_month,2024-03-01)" in plan
+def test_a_ranking_opens_only_recent_files_of_the_published_table(spark, tmp_path, plans_of):
+    prices = [quote("AAA", f"{year}-04-30", 1) for year in range(2018, 2025)]
+    folder = write_tables(tmp_path, raw_fund_prices=prices)
+    assert len(api.monthly_performance(spark, folder, folder).inputFiles()) == 7
+    ranking = api.top_funds(spark, folder, day("2024-06-18"), lookback=3)
+    assert "GreaterThanOrEqual(report_month,2024-03-01)" in plan_of(ranking)
+    assert re.findall(r"partition=(\d{4})", " ".join(ranking.inputFiles())) == ["2024"]
+
+
+def test_benchmark_months_are_unpacked_by_several_tasks(spark, sample_dir):
+    tasks = api.benchmark_series(spark, sample_dir).withColumn("task", F.spark_partition_id())
+    assert len(set(tasks.toArrow()["task"].to_pylist())) > 4
+
+
+@pytest.mark.parametrize("job", [api.sync_prices, api.ingest_fund_prices, api.reload_price_ranges])
+def test_bodies_are_read_once_and_never_shuffled(spark, awkward_dir, plans_of, job):
+    plan = plans_of(job(spark, awkward_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*body#", plan)) == 1
+    assert not re.search(r"Exchange\nInput .*body#", plan)
 
 
 def test_published_prices_are_used_only_until_raw_rows_arrive(spark, tmp_path, plans_of):

@@ -7,7 +7,18 @@ import pytest
 from fundgauge import api
 from fundgauge.sources.warehouse import Warehouse
 from tests.brute_force import as_numbers, quotes_of
-from tests.support import assert_same_rows, defined, given, land, quote, rows, texts, write_tables
+from tests.support import (
+    assert_same_rows,
+    defined,
+    fund,
+    given,
+    land,
+    page,
+    quote,
+    rows,
+    texts,
+    write_tables,
+)
 
 STREAMS = [
     (api.stream_latest_quotes, "latest_quotes"),
@@ -63,12 +74,26 @@ def test_refresh_takes_in_only_what_is_new(spark, data_dir, tmp_path):
     assert {n: warehouse.read(n).count() for n in tables} == {n: len(tables[n]) for n in tables}
 
 
+def test_checks_follow_a_refresh_even_after_a_stop_at_every_table(spark, tmp_path, with_stops):
+    days = [("2024-01-02", 1), ("2024-01-03", 2), ("2024-01-03", 3), ("2024-01-04", None)]
+    folder = write_tables(
+        tmp_path,
+        raw_fund_info=[fund("A")],
+        raw_fund_prices=[quote("GONE", "2024-01-02", 1)],
+        price_pages=[page(1, "GONE", days), page(2, "A", days)],
+    )
+    report, stops = with_stops(lambda: api.incremental_checks(spark, folder, folder))
+    assert stops >= 5 and report.count() == 8
+    assert texts(report.where("NOT passed")) == [
+        ("stg_fund_prices", "fund_ticker", "relationships", "1", "2", "False")
+    ]
+
+
 def test_streams_see_appended_loads_and_files_with_old_dates(spark, tmp_path):
-    page = {"response_id": 1, "request_key": "A", "page_start": 0, "attempt": 1}
-    page["body"] = '{"history": [{"TRADEDATE": "2024-01-03", "CLOSE": 11}]}'
-    page["fetched_at"] = quote("A", None, None)["ingested_at"]
     folder = write_tables(
-        tmp_path, raw_fund_prices=[quote("A", "2024-01-01", 8)], price_pages=[page]
+        tmp_path,
+        raw_fund_prices=[quote("A", "2024-01-01", 8)],
+        price_pages=[page(1, "A", [("2024-01-03", 11)])],
     )
     api.stream_ingest_prices(spark, folder, folder)
     assert texts(api.stream_latest_quotes(spark, folder, folder), "day_return") == [("0.3750",)]

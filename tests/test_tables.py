@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from fundgauge.session import shared_folder
 from fundgauge.sources import tables
-from fundgauge.sources.tables import Table
+from fundgauge.sources.tables import Layout, Table
 from fundgauge.sources.warehouse import Warehouse, read_table
 
 SCHEMA = "id bigint, note string"
-DATED_SCHEMA = "id date, note string"
+DATED_SCHEMA = "id bigint, day date, note string"
 
 
 @pytest.fixture
@@ -20,8 +20,8 @@ def notes(spark):
     return lambda first, end, note: spark.range(first, end).withColumn("note", F.lit(note))
 
 
-def content(table, years=None):
-    return "".join(row.note for row in table.read(years).orderBy("id").collect())
+def content(table):
+    return "".join(row.note for row in table.read().orderBy(*table.keys or ["id"]).collect())
 
 
 def test_appends_continue_from_a_seed_until_it_is_replaced(spark, notes, tmp_path):
@@ -64,21 +64,41 @@ def test_upserts_write_only_their_rows_and_are_folded_in_now_and_then(
     assert len(table.obsolete_folders()) == 3
 
 
-def test_a_dated_table_opens_only_the_years_asked_for(spark, tmp_path):
-    def days(note, *years):
-        return spark.createDataFrame([(date(year, 6, 1), note) for year in years], DATED_SCHEMA)
+@pytest.fixture
+def days(spark):
+    def dated_notes(note, *years):
+        return spark.createDataFrame([(1, date(y, 6, 1), note) for y in years], DATED_SCHEMA)
+
+    return dated_notes
+
+
+@pytest.fixture
+def dated(spark, tmp_path):
+    layout = Layout("day", months=12, hashed_by="id")
+    return Table(spark, f"{tmp_path}/t", DATED_SCHEMA, ("id", "day"), f"{tmp_path}/seed", layout)
 
-    days("s", 2021, 2022).write.parquet(f"{tmp_path}/seed")
-    table = Table(spark, f"{tmp_path}/t", DATED_SCHEMA, ("id",), f"{tmp_path}/seed", dated_by="id")
-    table.upsert(days("a", 2022, 2023, 2024))
-    table.upsert(days("b"))
-    table.upsert(days("c", 2024))
-    assert content(table) == "saac"
+
+def test_a_dated_table_opens_only_the_years_asked_for(dated, days, tmp_path):
+    days("s", 2021, 2022).write.parquet(dated.seed)
+    dated.upsert(days("a", 2022, 2023, 2024))
+    dated.upsert(days("b"))
+    dated.upsert(days("c", 2024))
+    assert content(dated) == "saac"
 
     # Made-up damage, which only a scan of that year would run into.
-    for path in tmp_path.glob("t/*/year=2023/*.parquet"):
-        path.write_bytes(b"damaged")
-    assert content(table, years=[2021, 2024]) == "sc"
+    (path,) = tmp_path.glob("t/*/partition=2023*/*.parquet")
+    path.write_bytes(b"damaged")
+    assert sorted(row.note for row in dated.read_near(days("", 2021, 2024)).collect()) == ["c", "s"]
+    assert [row.note for row in dated.read_since(date(2024, 2, 1)).collect()] == ["c"]
+
+
+def test_only_crowded_partitions_are_folded(dated, days, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
+    for note, *years in [("a", 2022, 2023, 2024), ("b", 2023, 2024), ("c", 2024), ("d", 2025)]:
+        dated.upsert(days(note, *years))
+    assert [path.name[10:14] for path in tmp_path.glob("t/*.fold.*/partition=*")] == ["2024"]
+    assert content(dated) == "abcd"
+    assert [int(Path(path).name.split(".")[0]) for path in dated.obsolete_folders()] == [3]
 
 
 def test_a_new_warehouse_is_empty_but_a_missing_input_is_an_error(spark, tmp_path):
