@@ -28,15 +28,19 @@ def weighted_cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
     ranges = written(targets.select("group", "low", "high", F.col("target").alias("needed")))
     tasks = ranges.count() // _GROUPS_PER_TASK + 1
     bucket = F.expr(f"(key - low) div ((high - low) div {_BUCKETS} + 1)")
+    # As one struct, the grouping cannot reuse the join's partitions. So where the groups are too
+    # many to broadcast, adaptive execution remains free to split a hot one.
+    cell = F.struct("group", "needed", bucket).alias("cell")
     before = F.sum("weight").over(Window.partitionBy("group").orderBy("low")) - F.col("weight")
     while True:
         ranges = written(
             rows.select("group", "key", "weight")
             .join(ranges.drop("weight"), "group")
             .where("key BETWEEN low AND high")
-            .groupBy("group", "needed", bucket)
+            .groupBy(cell)
             .agg(*map(F.expr, ["min(key) AS low", "max(key) AS high", "sum(weight) AS weight"]))
-            .select("group", "low", "high", "weight", (F.col("needed") - before).alias("needed"))
+            .select("cell.group", "low", "high", "weight", "cell.needed")
+            .withColumn("needed", F.col("needed") - before)
             .where("needed > 0 AND needed <= weight")
             .coalesce(tasks)
         )
