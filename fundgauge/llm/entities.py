@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 class Form(NamedTuple):
-    """The patterns of a mention: a ``label`` that gives nothing away, and the ``value`` after it."""
+    """The patterns of a mention: a ``label`` that gives nothing away, and then its ``value``."""
 
     label: str
     value: str

@@ -55,7 +55,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def heavy_winners(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The exact ``keep_id`` and ``group_size`` of each digest with over 1/(counters + 1) of rows."""
+    """The exact ``keep_id`` and ``group_size`` of digests in over 1/(counters + 1) of rows."""
     least_size = max(2, digests.count() // (counters + 1) + 1)
     keyed = digests.withColumn("key", F.xxhash64("digest"))
     return written(
@@ -67,7 +67,7 @@ def heavy_winners(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def misra_gries(rows: DataFrame, counters: int) -> DataFrame:
-    """At most ``counters`` values of ``key``, with a ``count`` short by rows/(counters + 1) at most.
+    """Up to ``counters`` values of ``key``, each ``count`` short by rows/(counters + 1) at most.
 
     Blocks follow the position of the rows, so no key can make one large.
     """

@@ -87,8 +87,9 @@ def mix_to_weights(
     order = F.shiftrightunsigned(
         F.xxhash64(F.lit(seed), "whole_epochs", "identity"), 64 - _ORDER_BITS
     )
+    last_epochs = outlines.join(epochs, "path").select("path", order, "tokens")
     prefix_ends = weighted_cuts(
-        outlines.join(epochs, "path").select("path", order, "tokens").toDF("group", "key", "weight"),
+        last_epochs.toDF("group", "key", "weight"),
         epochs.where("rest > 0").selectExpr(
             "path AS group", "rest AS target", "0L AS low", f"{2**_ORDER_BITS} AS high"
         ),

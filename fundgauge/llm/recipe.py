@@ -26,11 +26,11 @@ URL_RULES = {
 
 # The sources of each curated domain. All others count as the open web.
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "books": ("src1", "src2", "src3"),
     "news": ("src4", "src5", "src6", "src7"),
     "forums": ("src8", "src9", "src10", "src11"),
 }
-DOMAIN_WEIGHTS = {"web": 0.4, "reference": 0.25, "news": 0.2, "forums": 0.15}
+DOMAIN_WEIGHTS = {"web": 0.4, "books": 0.25, "news": 0.2, "forums": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 

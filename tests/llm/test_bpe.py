@@ -11,7 +11,14 @@ from fundgauge.llm.chunks import cut_into_chunks, packed, tokenizer_file
 from fundgauge.llm.documents import read_documents
 from fundgauge.llm.recipe import BYTE_TOKENIZER, WORD_TOKENIZER
 from fundgauge.llm.transducer import Lexicon, compile_lexicon
-from tests.llm.corpora import TRICKY_PIECES, documents, in_order, odd_documents, tricky_texts, tuples
+from tests.llm.corpora import (
+    TRICKY_PIECES,
+    documents,
+    in_order,
+    odd_documents,
+    tricky_texts,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")

@@ -65,7 +65,8 @@ def test_filter_rejects_unknown_scripts_and_fills_labels(spark, profiles):
 
 
 def test_held_out_documents_are_recognised(spark, sample_dir):
-    judged = predicted_languages(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id")
+    labelled = read_documents(spark, sample_dir)
+    judged = predicted_languages(spark, sample_dir).join(labelled, "doc_id")
     held_out = tuples(judged.where("held_out"), "lang", "lang_pred")
     assert len(held_out) > 150
     assert sum(lang == predicted for lang, predicted in held_out) >= 0.97 * len(held_out)

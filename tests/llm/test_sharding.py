@@ -63,7 +63,7 @@ def test_a_grid_is_cut_into_its_quadrants(spark):
     docs = documents(spark, [(n, f"{n:04d}") for n in range(256)])
     across, down = F.col("doc_id") % 16, F.floor(F.col("doc_id") / 16) * 1000
     shards = by_shard(kd_shards(docs, [across, down], target_bytes=64 * 20))
-    boxes = [{(row["doc_id"] % 16 // 8, row["doc_id"] // 128) for row in s} for s in shards.values()]
+    boxes = [{(r["doc_id"] % 16 // 8, r["doc_id"] // 128) for r in own} for own in shards.values()]
     assert [len(box) for box in boxes] == [1, 1, 1, 1]
 
 
