@@ -107,22 +107,17 @@ def growth_curves(
             _line("inflation", F.lit("inflation"), "market", "inflation"),
         ),
     )
-    points = (
-        charts.select(
-            chart,
-            F.array_distinct(F.flatten(F.array_compact("funds.months"))).alias("axis"),
-            F.concat("funds", F.array_compact(comparisons)).alias("lines"),
-        )
+    axis = F.sort_array(F.array_distinct(F.flatten(F.array_compact("funds.months"))))
+    step = "coalesce(get(factors, int(array_position(months, month)) - 1), 1D)"
+    lines = F.concat("funds", F.array_compact(comparisons))
+    series = [chart, "series_kind", "series"]
+    return (
+        charts.select(chart, axis.alias("axis"), lines.alias("lines"))
         .select(chart, "axis", F.inline("lines"))
-        .withColumn("report_month", F.explode("axis"))
-    )
-    so_far = "slice(factors, 1, array_size(filter(months, month -> month <= report_month)))"
-    return points.withColumn("so_far", F.expr(f"coalesce({so_far}, array())")).select(
-        chart,
-        "series_kind",
-        "series",
-        "report_month",
-        cumulative_percent("so_far").alias("cumulative_pct"),
+        .withColumn("steps", F.expr(f"transform(axis, month -> {step})"))
+        .select(*series, "steps", F.posexplode("axis").alias("earlier", "report_month"))
+        .withColumn("so_far", F.expr("slice(steps, 1, earlier + 1)"))
+        .select(*series, "report_month", cumulative_percent("so_far").alias("cumulative_pct"))
     )
 
 
