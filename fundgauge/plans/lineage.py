@@ -1,8 +1,8 @@
 """One series of returns for a fund that has traded under several tickers.
 
 The ticker that is priced last in a month holds the series. When another takes over, the old one is
-followed to its last price and the new one from its first price since, so that the difference between
-their price levels is never taken for a return.
+followed to its last price and the new one from its first price since, so that the difference
+between their price levels is never taken for a return.
 """
 
 from __future__ import annotations

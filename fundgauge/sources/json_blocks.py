@@ -75,7 +75,7 @@ def with_fields(responses: DataFrame, block: str, fields: Sequence[str]) -> Data
 
 
 def unpacked_records(decoded: DataFrame) -> DataFrame:
-    """One row per record of :func:`with_fields`: the other columns, ``record_no`` and its fields."""
+    """One row per record of :func:`with_fields`: the other columns, ``record_no``, its fields."""
     others = [name for name in decoded.columns if name != "records"]
     # An inner explode makes Spark filter out empty lists first, by decoding every body again.
     records = decoded.selectExpr(*others, "posexplode_outer(records) AS (_index, _record)")

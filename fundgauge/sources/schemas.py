@@ -112,7 +112,7 @@ KEYS = {
     "latest_quotes": ("fund_ticker",),
 }
 
-# Tables that are partitioned, so that a merge or a report reads only the periods and funds it needs.
+# Partitioned tables, of which a merge or a report reads only the periods and funds that it needs.
 LAYOUTS = {
     "monthly_performance": Layout("report_month", months=12, hashed_by="fund_ticker"),
     "clean_prices": Layout("trade_date", months=6, hashed_by="fund_ticker"),

@@ -14,7 +14,14 @@ DEFINED = [name for name in definition_names() if name in api.__all__]
 
 
 def columns(table):
-    return [(f.name, "instant" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    """Names and types in order, apart from time zones and the naming of a list's elements."""
+
+    def plain(kind):
+        if pa.types.is_list(kind):
+            return [kind.value_type]
+        return "instant" if pa.types.is_timestamp(kind) else kind
+
+    return [(field.name, plain(field.type)) for field in table.schema]
 
 
 @pytest.mark.parametrize("name", DEFINED)

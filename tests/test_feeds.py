@@ -65,7 +65,7 @@ def test_numbers_keep_their_exact_value_and_strings_their_text(spark):
     numbers = ["99999999999999.99", "100.00004999999999999", "1e400", "-2.0E23", "1" * 30, "0.1"]
     strings = ['x": 1.00000000000000000001, "', "\\", "12345678901234567890,"]
     records = ", ".join(f'{{"a" : {value} }}' for value in [*map(json.dumps, strings), *numbers])
-    invalid = ['{"history": [{"a": 01234567890123456.7}]}', '{"history": [{1234567890123456.7: 1}]}']
+    invalid = ['{"history": [{"a": 0123456789012345.6}]}', '{"history": [{123456789012345.6: 1}]}']
     sent = responses(spark, [f'{{"history": [{records}]}}', *invalid])
     found = [row["a"] for row in rows(block_records(sent, "history", ["a"]).orderBy("record_no"))]
     assert found[: len(strings)] == strings
@@ -279,7 +279,8 @@ def with_gaps(tmp_path):
     """Two funds that lack 4 to 6 June. Only the first one's newest fetch is complete."""
     june = [f"2024-06-0{number}" for number in range(3, 8)]
     records = [*zip(june, [1, 2, None, 4, 5]), (june[1], 2)]
-    pages = [page(1, "A", records), page(2, "B", records, "2024-06-17"), page(3, "B", [], start=100)]
+    pages = [page(1, "A", records), page(2, "B", records, "2024-06-17")]
+    pages += [page(3, "B", [], start=100)]
     return write_tables(
         tmp_path,
         raw_fund_prices=[quote(ticker, when, 9) for ticker in "AB" for when in june[::4]],

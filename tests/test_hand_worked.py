@@ -83,7 +83,8 @@ def days(tmp_path_factory):
 
 def lines(frame, where="true"):
     """The rows that meet a condition, each as one text with a dash for null."""
-    return sorted(" ".join("-" if v is None else v for v in row) for row in texts(frame.where(where)))
+    found = texts(frame.where(where))
+    return sorted(" ".join("-" if value is None else value for value in row) for row in found)
 
 
 def figures(frame, key_columns=1):
