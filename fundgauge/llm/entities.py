@@ -40,7 +40,10 @@ TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Seño
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NAME = r"(?:\p{Lu}\p{Ll}{1,30}){1,2}"
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+
+# A mention does not touch a digit or a letter that has case. Other scripts may use no spaces.
+_WORD = r"\p{LC}\p{N}"
+_START, _END = f"(?<![{_WORD}])", f"(?![{_WORD}])"
 
 # A mention is of the first kind that fits it. All others are names.
 FORMS = {
@@ -49,7 +52,7 @@ FORMS = {
         r"""(?=[^\s"']{0,64}[\p{L}\p{N}])(?!(?<=: )\p{L}++[.,;]?(?!\S))[^\s"']{6,}(?<![.,;])""",
     ),
     "email": Form(
-        "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
+        "", rf"[{_WORD}][{_WORD}._%+-]{{0,63}}+@(?:[{_WORD}-]{{1,63}}\.){{1,8}}\p{{LC}}{{2,24}}"
     ),
     "access_key": Form(r"(?:AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-)", r"[A-Za-z0-9][\w-]{15,}"),
     "card": Form("", r"(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
