@@ -40,6 +40,9 @@ Profiles = dict[str, list[str]]
 _CHAR_BITS = 21
 _SPACE = ord(" ")
 
+# A long text is counted this many characters at a time, which bounds the working memory.
+_WINDOW = 2**20
+
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     """Each ``lang``'s most frequent n-grams over all its texts, ties by length and code points.
@@ -134,12 +137,21 @@ def _count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
         text = ""
     chars = _folding().take(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32))
     in_word = chars != _SPACE
-    chars = chars[np.append(True, in_word[1:] | in_word[:-1])].astype(np.int64)
-    in_word = chars != _SPACE
-    pairs = chars[:-1] << _CHAR_BITS | chars[1:]
-    triples = pairs[:-1] << _CHAR_BITS | chars[2:]
-    grams = np.concatenate([chars[in_word], pairs, triples[in_word[1:-1]]])
-    return np.unique(grams, return_counts=True)
+    chars = np.append(chars[np.append(True, in_word[1:] | in_word[:-1])], np.uint32(_SPACE))
+    grams, counts = _count_window(chars[: _WINDOW + 2])
+    for start in range(_WINDOW, len(chars) - 2, _WINDOW):
+        more_grams, more_counts = _count_window(chars[start : start + _WINDOW + 2])
+        grams, places = np.unique(np.append(grams, more_grams), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+    return grams, counts
+
+
+def _count_window(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that start before the last two characters."""
+    first, second, third = chars[:-2].astype(np.int64), chars[1:-1], chars[2:]
+    pairs = first << _CHAR_BITS | second
+    triples = (pairs << _CHAR_BITS | third)[second != _SPACE]
+    return np.unique(np.concatenate([first[first != _SPACE], pairs, triples]), return_counts=True)
 
 
 @functools.cache

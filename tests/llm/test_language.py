@@ -52,6 +52,11 @@ def test_odd_rows_get_the_least_out_of_place_language(spark, profiles):
     assert tuples(judged, "doc_id", "lang_pred", "score", "row") == expected
 
 
+def test_a_long_text_is_counted_to_its_end(spark):
+    text = "ab " * 400_000 + "cd " * 400_001
+    assert learn_profiles(documents(spark, [(1, text, "xx")])) == {"xx": ranked_by_hand(text, 500)}
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     judged = identify_languages(documents(spark, [(1, "a")]), {"nb": ["a"], "da": ["a"]})
     assert judged.first().lang_pred == "da"
