@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundgauge.operators import checks
 from fundgauge.operators.changes import value_changes
 from fundgauge.operators.components import least_connected
+from fundgauge.operators.membership import probably_among
 from fundgauge.operators.neighbours import nearest_neighbours
 from fundgauge.operators.ordering import with_rank
 from fundgauge.operators.skew import lookup_join, spread_small_scan
@@ -175,3 +176,9 @@ def test_checks_find_seeded_faults_and_agree_with_their_counts(spark):
         ("key", "unique", "2"),
         ("key", "relationships", "3"),
     ]
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    kept = probably_among(spark.range(1_000_000), spark.range(0, 1_000_000, 4), ["id"])
+    wanted, others = kept.selectExpr("count_if(id % 4 = 0)", "count_if(id % 4 != 0)").first()
+    assert wanted == 250_000 and others < 100
