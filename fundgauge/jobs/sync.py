@@ -26,12 +26,12 @@ from fundgauge.sources.warehouse import Warehouse
 def current_plan(warehouse: Warehouse, today: date, backfill_start: date) -> DataFrame:
     """The sync plan for the registry and the prices as they are stored now."""
     arrived = Bookmark(warehouse, "raw_fund_prices", "last_days")
-    last_days = warehouse.table("last_days")
-    if arrived.has_news:
+    registry, last_days = warehouse.read("raw_fund_info"), warehouse.table("last_days")
+    if arrived.has_news and not registry.isEmpty():
         known = last_stored_days(arrived.rows).unionByName(last_days.read())
         last_days.replace(known.groupBy("fund_ticker").agg(F.max("last_day").alias("last_day")))
         arrived.advance()
-    return plan_sync(warehouse.read("raw_fund_info"), last_days.read(), today, backfill_start)
+    return plan_sync(registry, last_days.read(), today, backfill_start)
 
 
 def run_sync(

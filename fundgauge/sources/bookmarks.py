@@ -28,12 +28,10 @@ class Bookmark:
         self.finished_runs = len(lists)
 
         table = warehouse.table(table_name)
-        self.rows = table.read()
-        self._files = sorted(self.rows.inputFiles())
-        if lists:
-            taken = {line for (line,) in self._spark.read.text(lists).collect()}
-            self._files = [file for file in self._files if file not in taken]
-            self.rows = table.read_files(self._files)
+        files = table.files()
+        taken = {line for (line,) in self._spark.read.text(lists).collect()} if lists else set()
+        self._files = sorted(files.keys() - taken)
+        self.rows = table.read_files([files[name] for name in self._files])
 
     @property
     def has_news(self) -> bool:

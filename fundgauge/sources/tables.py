@@ -113,9 +113,16 @@ class Table:
         """The rows that were written under any of ``tags``."""
         return self._scan([self._folder(c) for c in self._changes() if c["tag"] in tags])
 
-    def read_files(self, uris: Collection[str]) -> DataFrame:
-        """The rows in some of the table's files, named as by ``DataFrame.inputFiles``."""
-        return self._scan(list(map(unquote, uris)))
+    def files(self) -> dict[str, str]:
+        """The path of each current file, by a name that changes if the file is written anew."""
+        paths = list(map(unquote, self.read().inputFiles()))
+        listing = self.spark.read.format("binaryFile").load(paths)
+        name = F.concat_ws(" ", "length", F.unix_millis("modificationTime"), "path")
+        return dict(listing.select(name, "path").collect())
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's :meth:`files`."""
+        return self._scan(list(paths))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns the rows written, read back."""

@@ -173,4 +173,5 @@ def test_a_sync_without_registered_funds_changes_no_table(spark, tmp_path):
     folder = write_tables(tmp_path, raw_fund_prices=daily("A", [1]))
     assert api.sync_prices(spark, folder, folder).isEmpty()
     warehouse = Warehouse.at(spark, folder)
-    assert not any(warehouse.table(name).tags() for name in ("raw_fund_prices", "sync_outcomes"))
+    names = ("raw_fund_prices", "sync_outcomes", "last_days")
+    assert not any(warehouse.table(name).tags() for name in names)

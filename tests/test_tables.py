@@ -2,14 +2,17 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from fundgauge.session import shared_folder
 from fundgauge.sources import tables
+from fundgauge.sources.bookmarks import Bookmark
 from fundgauge.sources.tables import Layout, Table
 from fundgauge.sources.warehouse import Warehouse, read_table
+from tests.support import arrow_table, quote
 
 SCHEMA = "id bigint, note string"
 DATED_SCHEMA = "id bigint, day date, note string"
@@ -101,6 +104,19 @@ def test_only_crowded_partitions_are_folded(dated, days, tmp_path, monkeypatch):
     assert [int(Path(path).name.split(".")[0]) for path in dated.obsolete_folders()] == [3]
 
 
+def test_a_bookmark_offers_a_file_until_it_is_taken_and_again_once_rewritten(spark, tmp_path):
+    def bookmark(quotes=0):
+        if quotes:
+            prices = arrow_table("raw_fund_prices", [quote("A", "2024-01-02", 1)] * quotes)
+            pq.write_table(prices, tmp_path / "raw_fund_prices.parquet")
+        return Bookmark(Warehouse.at(spark, str(tmp_path)), "raw_fund_prices", "reader")
+
+    assert not bookmark().has_news
+    assert bookmark(quotes=1).rows.count() == bookmark().rows.count() == 1
+    bookmark().advance()
+    assert (bookmark().rows.count(), bookmark(quotes=2).rows.count()) == (0, 2)
+
+
 def test_a_new_warehouse_is_empty_but_a_missing_input_is_an_error(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "raw_fund_prices").count() == 0
     with pytest.raises(FileNotFoundError):
