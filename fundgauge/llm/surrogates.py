@@ -73,9 +73,7 @@ def replace_with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     )
     surrogates = F.coalesce(made, F.array())
     return unboxed(
-        rows.join(changes, "key", "left").select(
-            "row", "changes", F.col("row.text").alias("text")
-        ),
+        rows.join(changes, "key", "left").select("row", "changes", "row.text"),
         text=text,
         n_entities=F.size(surrogates).cast("long"),
         surrogates=surrogates,
