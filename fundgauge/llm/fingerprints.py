@@ -7,6 +7,7 @@ weights, the generalised Jaccard similarity. So how often a word occurs counts,
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +24,12 @@ SAMPLE_DIGITS = 8
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # The winning draw of a sample is exponential with the total weight as its rate. It exceeds this
-# many means with a chance of 2e-16, far less than that of a collision of two samples' digits.
-_HOPELESS = 36
+# many means with a chance of 4e-8, about that of two draws being the same float by accident.
+_HOPELESS = 17
 
-_UNIFORM_BITS = 32
+# A draw takes this many uniform numbers, each of this many bits.
+_UNIFORMS = 5
+_BITS = 31
 
 
 def weighted_fingerprints(
@@ -43,25 +46,26 @@ def weighted_fingerprints(
     empty table none. Terms are sampled where they are read, and only the samples are shuffled.
     """
     terms = term_frequencies(F.col("text")) if terms is None else terms
+    total = "aggregate(terms, 0D, (sum, entry) -> sum + entry.weight)"
     weighted = (
         docs.select(F.struct(*keys).alias("row"), terms.alias("terms"))
         .selectExpr(
             "row",
             "terms",
             "xxhash64(terms) AS content",
-            f"try_divide({_HOPELESS}, aggregate(terms, 0D, (sum, t) -> sum + t.weight)) AS hopeless",
+            f"try_divide({_HOPELESS}, {total}) AS hopeless",
         )
         .selectExpr("row", "content", "hopeless", "posexplode_outer(terms) AS (place, entry)")
         .selectExpr(
             "row",
             "content",
             "place",
-            "xxhash64(entry.term) AS term",
-            "ln(entry.weight) AS log_weight",
-            "hopeless * entry.weight AS reach",
+            *(f"xxhash64({n}, entry.term) & {2**_BITS - 1} AS seed_{n}" for n in range(_UNIFORMS)),
+            "coalesce(ln(entry.weight), 0D) AS log_weight",
+            "coalesce(hopeless * entry.weight, 0D) AS reach",
         )
     )
-    least = (F.expr(f"min({_log_draw(sample)})") for sample in range(samples))
+    least = (F.expr(f"min({_draw(sample)})") for sample in range(samples))
     sampled = weighted.groupBy("row", "content").agg(
         F.array(*least).alias("draws"), F.expr("count_if(coalesce(place, 0) = 0) AS copies")
     )
@@ -95,27 +99,35 @@ def term_frequencies(text: Column) -> Column:
     return _once(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
 
 
-def _log_draw(sample: int) -> str:
-    """SQL for the logarithm of a term's draw in one sample. The least draw wins.
+def _draw(sample: int) -> str:
+    """SQL for a term's draw in one sample. The least draw wins.
 
     With r and c from Gamma(2, 1) and beta uniform, all fixed by term and sample, the weight S falls
     on the step t = floor(ln S / r + beta), and the draw is c / exp(r (t - beta + 1)). The draw
     depends only on term and step, so it can stand for that pair in the fingerprint.
 
-    As r = -ln p and c = -ln q, the draw is at least (1 - q) p / S. That spares most terms of a long
-    text their logarithms.
+    Logarithms are what costs time, so two lower bounds first rule out the hopeless terms. With
+    r = -ln p and c = -ln q, the draw is at least (1 - q) p / S. A weight of 1, the usual one, is
+    always on step 0, where the draw c p / p^beta is bounded closely by c >= 2 (1 - q^(1/2)) and
+    p^(beta/4) <= 1 - beta (1 - p^(1/4)).
     """
-    p, q = (_product_of_uniforms(f"xxhash64({3 * sample + stream}, term)") for stream in (0, 1))
-    beta = f"(xxhash64({3 * sample + 2}, term) * {2.0**-64}D + 0.5D)"
+    *uniforms, beta = (_uniform(sample, number) for number in range(_UNIFORMS))
+    p, q = (f"({' * '.join(pair)})" for pair in (uniforms[:2], uniforms[2:]))
     r, c = f"(-ln({p}))", f"(-ln({q}))"
-    step = f"floor(log_weight / {r} + {beta})"
-    return f"CASE WHEN (1 - {q}) * {p} < reach THEN ln({c}) - {r} * ({step} - {beta} + 1) END"
+    step = f"if(log_weight = 0, 0L, floor(log_weight / {r} + {beta}))"
+    draw = f"float({c} / exp({r} * ({step} - {beta} + 1)))"
+    on_step_zero = (
+        f"sqrt(sqrt(2 * (1 - sqrt({q})) * {p} / reach)) < 1 - {beta} * (1 - sqrt(sqrt({p})))"
+    )
+    may_win = f"(1 - {q}) * {p} < reach AND (log_weight != 0 OR {on_step_zero})"
+    return f"CASE WHEN {may_win} THEN {draw} END"
 
 
-def _product_of_uniforms(hashed: str) -> str:
-    upper = f"(shiftrightunsigned({hashed}, {_UNIFORM_BITS}) + 0.5D)"
-    lower = f"(({hashed} & {2**_UNIFORM_BITS - 1}) + 0.5D)"
-    return f"({upper} * {lower} * {4.0**-_UNIFORM_BITS}D)"
+def _uniform(sample: int, number: int) -> str:
+    """One of a term's hashes, permuted for this sample by an odd factor and scaled into (0, 1)."""
+    digest = hashlib.sha256(f"{sample} {number}".encode()).hexdigest()
+    factor = int(digest, 16) % 2**_BITS | 1
+    return f"((((seed_{number} * {factor}) & {2**_BITS - 1}) + 0.5D) * {2.0**-_BITS}D)"
 
 
 def _digits(draw: Column) -> Column:
