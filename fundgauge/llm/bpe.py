@@ -35,6 +35,7 @@ from fundgauge.llm.chunks import (
 from fundgauge.llm.documents import boxed, text_or_empty, unboxed
 from fundgauge.llm.transducer import Lexicon, compile_lexicon
 from fundgauge.llm.workers import batch_function, distribute, map_batches
+from fundgauge.session import written
 
 # These bound the lexicon, which is compiled in one place. They affect only the speed.
 LEXICON_WORDS = 100_000
@@ -86,13 +87,14 @@ def build_lexicon(docs: DataFrame, tokenizer_path: str, size: int = LEXICON_WORD
         lambda batches: _count_words(_vocabulary(shared), batches),
         "word binary, count long",
     )
-    frequent = (
+    totals = written(
         counts.where(F.length("word") <= MAX_WORD_BYTES)
         .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
+        .agg(F.sum("count").alias("total"))
     )
+    # Without this bound every task would send ``size`` words to the one that picks the best.
+    contenders = totals.where(F.col("total") >= _least_total(totals, size))
+    frequent = contenders.orderBy(F.desc("total"), "word").limit(size)
     vocabulary = Vocabulary(tokenizer_path)
     words = frequent.toArrow()["word"].to_pylist()
     return compile_lexicon({word: vocabulary.merge(word) for word in words})
@@ -199,6 +201,15 @@ def _count_words(
         )
 
 
+def _least_total(totals: DataFrame, size: int) -> int:
+    """The count of the word in place ``size``, from the number of words that have each count."""
+    for total, words in totals.groupBy("total").count().orderBy(F.desc("total")).take(size):
+        size -= words
+        if size <= 0:
+            return total
+    return 0
+
+
 def _distribute_vocabulary(spark: SparkSession, tokenizer_path: str) -> str:
     content = Path(tokenizer_path).read_bytes()
     _byte_level_settings(content)
