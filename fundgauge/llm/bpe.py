@@ -48,23 +48,30 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _SLICES_COUNTED_TOGETHER = 8
 
 
-def encode(docs: DataFrame, tokenizer_path: str, lexicon: bytes | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, lexicon: bytes | None = None, verify: bool = False
+) -> DataFrame:
     """Add the packed ``ids`` and ``n_tokens`` of each whole text, displacing columns so named.
 
     ``lexicon`` is a result of :func:`build_lexicon` for this tokenizer; by default it is built
-    from ``docs``. A null or empty text has no ids. The text of a special token becomes its id.
-    Rows are encoded one by one, so repeated rows stay and an empty table stays empty.
+    from ``docs``. With ``verify``, ``decoded`` is added as by :func:`decode`, in the same worker.
+
+    A null or empty text has no ids. The text of a special token becomes its id. Rows are encoded
+    one by one, so repeated rows stay and an empty table stays empty.
     """
     spark = docs.sparkSession
-    vocabulary = _distribute_vocabulary(spark, tokenizer_path)
+    shared = _distribute_vocabulary(spark, tokenizer_path)
     compiled = distribute(spark, lexicon or build_lexicon(docs, tokenizer_path), ".lexicon")
-    to_ids = batch_function(
-        spark, lambda: _encoder(_vocabulary(vocabulary), Lexicon(SparkFiles.get(compiled))), "binary"
-    )
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        return _encoder(_vocabulary(shared), Lexicon(SparkFiles.get(compiled)), verify)
+
+    encoded = batch_function(spark, prepare, "ids binary, decoded string")(text_or_empty())
     return unboxed(
-        boxed(docs, ids=to_ids(text_or_empty())),
-        ids=F.col("ids"),
-        n_tokens=F.expr(f"length(ids) div {ID_TYPE.itemsize}"),
+        boxed(docs, encoded=encoded),
+        ids=F.col("encoded.ids"),
+        n_tokens=F.expr(f"length(encoded.ids) div {ID_TYPE.itemsize}"),
+        **({"decoded": F.col("encoded.decoded")} if verify else {}),
     )
 
 
@@ -74,8 +81,8 @@ def decode(sequences: DataFrame, tokenizer_path: str) -> DataFrame:
     Null counts as no ids. Special tokens are spelled out, unknown ids are skipped, and bytes that
     are not UTF-8 become replacement characters.
     """
-    vocabulary = _distribute_vocabulary(sequences.sparkSession, tokenizer_path)
-    to_text = batch_function(sequences.sparkSession, lambda: _vocabulary(vocabulary).spell, "string")
+    shared = _distribute_vocabulary(sequences.sparkSession, tokenizer_path)
+    to_text = batch_function(sequences.sparkSession, lambda: _vocabulary(shared).spell, "string")
     return sequences.withColumn("decoded", to_text(F.coalesce("ids", F.lit(b""))))
 
 
@@ -176,7 +183,9 @@ class Vocabulary:
         return words
 
 
-def _encoder(vocabulary: Vocabulary, lexicon: Lexicon) -> Callable[[pa.Array], pa.Array]:
+def _encoder(
+    vocabulary: Vocabulary, lexicon: Lexicon, verify: bool
+) -> Callable[[pa.Array], pa.Array]:
     merged = functools.lru_cache(2**18)(lambda word: packed(vocabulary.merge(word)))
 
     def encode_chunks(chunks: pa.Array) -> pa.Array:
@@ -186,7 +195,12 @@ def _encoder(vocabulary: Vocabulary, lexicon: Lexicon) -> Callable[[pa.Array], p
         ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(map(merged, unseen), pa.binary()))
         return join_runs(ids, words.offsets.to_numpy())
 
-    return lambda texts: encode_in_chunks(texts, encode_chunks)
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        ids = encode_in_chunks(texts, encode_chunks)
+        decoded = vocabulary.spell(ids) if verify else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return encode_texts
 
 
 def _count_words(

@@ -139,9 +139,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report the digests of its ids and its decoded text."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    docs = read_documents(spark, data_dir)
+    return bpe.encode(docs, tokenizer_file(BYTE_TOKENIZER), verify=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
