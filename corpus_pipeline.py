@@ -40,10 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def bpe_encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its packed ``ids``, and say whether they decode to it again."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    is_lossless = decoded["decoded"] == text_or_empty()
-    return decoded.withColumn("is_lossless", is_lossless).drop("text", "decoded")
+    encoded = bpe.encode(docs, tokenizer_file(BYTE_TOKENIZER), verify=True)
+    is_lossless = encoded["decoded"] == text_or_empty()
+    return encoded.withColumn("is_lossless", is_lossless).drop("text", "decoded")
 
 
 STAGES = [
