@@ -54,9 +54,7 @@ def judge_urls(
         raise ValueError(f"a rule must say {ALLOW} or {BLOCK}")
     url = F.coalesce("url", F.lit(""))
     host, path = _ascii_lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
-    ruled = boxed(pages, host=host, path=path, spread=F.xxhash64("url")).withColumn(
-        "fit", _longest_fit(rules)
-    )
+    ruled = boxed(pages, host=host, path=path, fit=_longest_fit(rules, host, path))
     seeds = ruled.where("host != ''").groupBy("host").agg(
         (F.count_if(F.col("fit.verdict") == ALLOW) / F.count("*")).alias("trust"),
         (F.count_if(F.col("fit.verdict") == BLOCK) / F.count("*")).alias("distrust"),
@@ -65,19 +63,19 @@ def judge_urls(
     links = pages.select(host.alias("source"), linked.alias("target"))
     links = links.where("source != ''").withColumn("target", _ascii_lower(F.col("target")))
 
+    # Stored, the scores are broadcast if they are small. Otherwise both sides are plain scans, and
+    # adaptive execution splits a hot host.
     scores = written(propagate(links, seeds, damping, tolerance))
-    scored = lookup_join(ruled, scores, ["host"], ["spread"], "left").fillna(
-        0.0, ["trust", "distrust"]
-    )
-    by_links = F.when(F.col("distrust") - F.col("trust") >= margin, BLOCK).otherwise(ALLOW)
+    trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
+    by_links = F.when(distrust - trust >= margin, BLOCK).otherwise(ALLOW)
     return unboxed(
-        scored,
+        ruled.join(scores, "host", "left"),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("fit.rule"),
         verdict=F.coalesce("fit.verdict", by_links),
-        trust=F.col("trust"),
-        distrust=F.col("distrust"),
+        trust=trust,
+        distrust=distrust,
     )
 
 
@@ -114,13 +112,13 @@ def propagate(
     return gains.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("gain").fillna(0.0)
 
 
-def _longest_fit(rules: Mapping[str, str]) -> Column:
+def _longest_fit(rules: Mapping[str, str], host: Column, path: Column) -> Column:
     fits = []
     for rule in sorted(rules, key=lambda rule: (-len(rule), rules[rule] != BLOCK, rule)):
-        host, slash, path = rule.partition("/")
-        in_domain = F.concat(F.lit("."), "host").endswith(_ascii_lower(F.lit(f".{host}")))
+        domain, slash, prefix = rule.partition("/")
+        in_domain = F.concat(F.lit("."), host).endswith(_ascii_lower(F.lit(f".{domain}")))
         fit = F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict"))
-        fits.append(F.when(in_domain & F.col("path").startswith(slash + path), fit))
+        fits.append(F.when(in_domain & path.startswith(slash + prefix), fit))
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundgauge.llm.link_graph import judge_urls, propagate
+from fundgauge.llm.queries import url_verdicts
 from fundgauge.llm.recipe import URL_RULES
 from tests.llm.corpora import CLASHING, in_order, tuples
 
@@ -76,5 +77,10 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert found[:, kind] == pytest.approx(exact, abs=1e-3)
 
 
+def test_the_report_does_not_read_html_for_its_join(spark, sample_dir, as_on_a_cluster):
+    plan = url_verdicts(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "html" not in plan
+
+
 def test_empty_table_and_no_rules(spark):
     assert judge_urls(pages(spark, []), {}).isEmpty()
