@@ -3,6 +3,9 @@
 Trust flows along the links between hosts from those that the rules allow (Gyongyi et al.,
 "Combating Web Spam with TrustRank", 2004). Distrust flows against the links from those that they
 block (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006).
+
+A host vouches for another by linking to it, and also by reprinting its articles. Mirrors and
+scrapers rarely link to what they copy, so hyperlinks alone would miss them.
 """
 
 from __future__ import annotations
@@ -21,12 +24,22 @@ ALLOW, BLOCK = "allow", "block"
 
 DAMPING = 0.85
 
-# Propagation ends once no host gains more than this in a step.
+# Propagation ends once no host gains more than this between two stored states, so many steps apart.
 TOLERANCE = 1e-3
+_STEPS_AT_ONCE = 6
+
+# The arcs of a hub are joined in slices of about this many.
+ARCS_PER_SLICE = 10_000
 
 # By how much distrust must exceed trust. One of two hosts that link to a blocked one gets 0.425.
 BLOCK_MARGIN = 0.4
 
+# A shorter article, such as an error message, may be the same on hosts that share nothing else.
+MIN_REPRINT_BYTES = 200
+
+_NODE = ("kind", "host")
+_ARTICLE = r"(?is)<article[\s>](?:[^<]++|<(?!/article\s*>))*+"
+_TAG = r"<[^<>]*+>"
 _URL = r"(?s)://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -38,6 +51,7 @@ def judge_urls(
     margin: float = BLOCK_MARGIN,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
 
@@ -45,29 +59,30 @@ def judge_urls(
     patterns such as ``example.com/news/`` to ``allow`` or ``block``. A rule fits its host and all
     subdomains if the path starts with the rule's. The longest wins, and ``block`` wins a tie.
 
-    A host is seeded with the shares of its pages that the rules allow and block. Its other pages
-    are blocked if its distrust exceeds its trust by ``margin``. A null URL or one without ``://``
-    has an empty host and path, takes no part in the graph and is allowed. Null HTML has no links.
-    Repeated rows are all judged, and an empty table gives an empty result.
+    A host is seeded with the shares of its pages that the rules allow and block, and these spread
+    over ``links`` (``source``, ``target``), by default the pages' :func:`hyperlinks`. Its other
+    pages are blocked if its distrust exceeds its trust by ``margin``, and by that share of their
+    sum, so that a hub with much of both is not blocked for a slight excess.
+
+    A null URL or one without ``://`` has an empty host and path, takes no part in the graph and is
+    allowed. Repeated rows are all judged, and an empty table gives an empty result.
     """
     if not {*rules.values()} <= {ALLOW, BLOCK}:
         raise ValueError(f"a rule must say {ALLOW} or {BLOCK}")
-    url = F.coalesce("url", F.lit(""))
-    host, path = _ascii_lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
+    host, path = _host_and_path()
     ruled = boxed(pages, host=host, path=path, fit=_longest_fit(rules, host, path))
     seeds = ruled.where("host != ''").groupBy("host").agg(
         (F.count_if(F.col("fit.verdict") == ALLOW) / F.count("*")).alias("trust"),
         (F.count_if(F.col("fit.verdict") == BLOCK) / F.count("*")).alias("distrust"),
     )
-    linked = F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST))))
-    links = pages.select(host.alias("source"), linked.alias("target"))
-    links = links.where("source != ''").withColumn("target", _ascii_lower(F.col("target")))
+    links = hyperlinks(pages) if links is None else links
 
     # Stored, the scores are broadcast if they are small. Otherwise both sides are plain scans, and
     # adaptive execution splits a hot host.
     scores = written(propagate(links, seeds, damping, tolerance))
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    by_links = F.when(distrust - trust >= margin, BLOCK).otherwise(ALLOW)
+    is_suspect = distrust - trust >= margin * F.greatest(distrust + trust, F.lit(1.0))
+    by_links = F.when(is_suspect, BLOCK).otherwise(ALLOW)
     return unboxed(
         ruled.join(scores, "host", "left"),
         host=F.col("host"),
@@ -79,6 +94,47 @@ def judge_urls(
     )
 
 
+def hyperlinks(pages: DataFrame) -> DataFrame:
+    """A link from each page's host to every host that its anchors name. Null HTML has none."""
+    host, _ = _host_and_path()
+    linked = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
+    links = pages.select(host.alias("source"), F.explode(linked).alias("target"))
+    return links.where("source != ''").withColumn("target", _ascii_lower(F.col("target")))
+
+
+def reprint_links(
+    pages: DataFrame, seen: str = "page_id", min_bytes: int = MIN_REPRINT_BYTES
+) -> DataFrame:
+    """A link from each host that carries an article to the host on which it was ``seen`` first.
+
+    Articles are the ``<article>`` elements of whole pages, and are equal if their text is, whatever
+    the tags. A null in ``seen`` comes last, and a tie goes to the host first in the alphabet. Null
+    HTML and pages without a host give no links. Copies are combined by host before the shuffle, and
+    an article on n hosts gives n - 1 links.
+    """
+    host, _ = _host_and_path()
+    sighting = F.struct(F.isnull(seen), F.col(seen).alias("seen"), host.alias("target"))
+    articles = pages.select(
+        sighting.alias("sighting"),
+        F.explode(F.regexp_extract_all("html", F.lit(_ARTICLE), 0)).alias("article"),
+    )
+    text = F.array(F.regexp_replace("article", _TAG, ""))
+    digest = F.transform(text, lambda t: F.when(F.octet_length(t) >= min_bytes, F.unhex(F.md5(t))))
+    carried = written(
+        articles.select("sighting", F.explode(digest).alias("digest"))
+        .where("digest IS NOT NULL AND sighting.target != ''")
+        .groupBy("digest", F.col("sighting.target").alias("source"))
+        .agg(F.min("sighting").alias("sighting"))
+    )
+    origins = (
+        carried.groupBy("digest")
+        .agg(F.min("sighting")["target"].alias("target"), F.count("*").alias("hosts"))
+        .where("hosts > 1")
+    )
+    linked = lookup_join(carried.drop("sighting"), origins, ["digest"], ["source"])
+    return linked.where("source != target").select("source", "target")
+
+
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
@@ -89,7 +145,8 @@ def propagate(
     times its neighbours' scores, each divided by that neighbour's degree. It is not scaled to a
     sum of 1, so a threshold means the same on a graph of any size. Unreached hosts get no row.
 
-    Each step passes on only what arrived in the step before, and hubs are salted.
+    The arcs are weighted and their hubs salted once. A step is then one join and one aggregate, and
+    the scores are stored every few steps, which is all that a lost executor can set them back.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
@@ -97,19 +154,44 @@ def propagate(
     arcs = edges.selectExpr(
         "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, receiver)"
     )
-    degrees = written(arcs.groupBy("kind", "host").agg(F.count("*").alias("degree")))
-    seeded = seeds.unpivot("host", ["trust", "distrust"], "kind", "gain").where("gain > 0")
-    steps = [written(seeded)]
-    while not steps[-1].where(F.col("gain") > tolerance).isEmpty():
-        sent = steps[-1].join(degrees, ["kind", "host"])
-        arrived = (
-            lookup_join(arcs, sent, ["kind", "host"], ["receiver"])
-            .groupBy(F.col("receiver").alias("host"), "kind")
-            .agg(F.sum(F.col("gain") * damping / F.col("degree")).alias("gain"))
+    degrees = arcs.groupBy(*_NODE).agg(F.count("*").alias("degree"))
+    senders = written(degrees.withColumn("slices", F.ceil(F.col("degree") / ARCS_PER_SLICE)))
+    arcs = written(
+        lookup_join(arcs, senders, _NODE, ["receiver"]).select(
+            *_NODE,
+            F.pmod(F.xxhash64("receiver"), F.col("slices")).alias("slice"),
+            "receiver",
+            (damping / F.col("degree")).alias("share"),
         )
-        steps.append(written(arrived))
-    gains = functools.reduce(DataFrame.unionByName, steps)
-    return gains.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("gain").fillna(0.0)
+    )
+    seeded = seeds.unpivot("host", ["trust", "distrust"], "kind", "score").where("score > 0")
+    scores = start = written(_summed(seeded, senders.drop("degree")))
+    while True:
+        earlier = scores
+        for _ in range(_STEPS_AT_ONCE):
+            scores = _summed(start, _passed_on(scores, arcs))
+        scores = written(scores)
+        gains = _summed(scores, earlier.withColumn("score", -F.col("score")))
+        if gains.where(F.col("score") > tolerance).isEmpty():
+            break
+    reached = scores.where("score > 0").groupBy("host")
+    return reached.pivot("kind", ["trust", "distrust"]).sum("score").fillna(0.0)
+
+
+def _passed_on(scores: DataFrame, arcs: DataFrame) -> DataFrame:
+    sent = scores.where("score > 0").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    arrived = sent.join(arcs, [*_NODE, "slice"])
+    return arrived.selectExpr("kind", "receiver AS host", "score * share AS score")
+
+
+def _summed(scores: DataFrame, more: DataFrame) -> DataFrame:
+    by_node = scores.unionByName(more, allowMissingColumns=True).groupBy(*_NODE)
+    return by_node.agg(F.sum("score").alias("score"), F.max("slices").alias("slices"))
+
+
+def _host_and_path() -> tuple[Column, Column]:
+    url = F.coalesce("url", F.lit(""))
+    return _ascii_lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
 
 
 def _longest_fit(rules: Mapping[str, str], host: Column, path: Column) -> Column:

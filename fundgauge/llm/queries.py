@@ -13,7 +13,7 @@ from fundgauge.llm.chunks import tokenizer_file
 from fundgauge.llm.documents import read_documents, text_or_empty
 from fundgauge.llm.exact_dedup import mark_exact_duplicates
 from fundgauge.llm.language import identify_languages, learn_profiles
-from fundgauge.llm.link_graph import judge_urls
+from fundgauge.llm.link_graph import hyperlinks, judge_urls, reprint_links
 from fundgauge.llm.mixing import mix_to_weights
 from fundgauge.llm.near_dedup import mark_near_duplicates
 from fundgauge.llm.recipe import (
@@ -115,9 +115,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by a rule or by the links of its host."""
+    """Whether each page is allowed or blocked, by a rule or by its host's links and reprints."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    return judge_urls(pages, URL_RULES).select(
+    links = hyperlinks(pages).unionByName(reprint_links(pages))
+    return judge_urls(pages, URL_RULES, links=links).select(
         "page_id", "host", "path", "rule", "verdict", "trust", "distrust"
     )
 

@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundgauge.llm.link_graph import judge_urls, propagate
+from fundgauge.llm import link_graph
+from fundgauge.llm.link_graph import judge_urls, propagate, reprint_links
 from fundgauge.llm.queries import url_verdicts
 from fundgauge.llm.recipe import URL_RULES
-from tests.llm.corpora import CLASHING, in_order, tuples
+from tests.llm.corpora import CLASHING, in_order, prose, tuples
 
 
 def pages(spark, records):
@@ -54,7 +55,48 @@ def test_hosts_are_judged_by_their_links(spark):
     ]
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+def test_reprints_link_to_the_host_that_was_seen_first(spark):
+    story, long_story = prose(1, 100), "<p>word" * 100_000
+    records = [
+        (5, "http://origin/a", f"<nav>one</nav><article>{story}</article>"),
+        (9, "http://origin/b", f"<article>{story}</article>"),
+        (6, "http://Mirror/", f"<article>own</article><ARTICLE id=x><b>{story}</b></ARTICLE>two"),
+        *[(None, "http://undated/", f"<article>{story}</article>")] * 2,
+        (1, None, f"<article>{story}</article>"),
+        (2, "http://editor/", f"<article>{story} and more</article>"),
+        (3, "http://tied-b/", f"<article>{long_story}"),
+        (3, "http://tied-a/", f"<article>{long_story}</article>"),
+        (4, "http://other-end/", f"<article>{long_story}s</article>"),
+        (7, "http://broken-a/", "<article>Not found</article>"),
+        (8, "http://broken-b/", "<article>Not found</article>"),
+        (None, "http://blank/", None),
+    ]
+    table = spark.createDataFrame(records, "target long, url string, html string")
+    assert tuples(reprint_links(table.withColumn("source", F.lit(0)), seen="target")) == [
+        ("mirror", "origin"),
+        ("tied-b", "tied-a"),
+        ("undated", "origin"),
+    ]
+    assert reprint_links(table.limit(0), seen="target").isEmpty()
+
+
+def test_a_hub_is_not_blocked_for_a_slight_excess_of_distrust(spark):
+    links = [(f"{n}.good", "hub") for n in range(4)] + [("hub", f"{n}.spam") for n in range(5)]
+    links.append(("mirror", "9.spam"))
+    judged = judge_urls(
+        pages(spark, [(f"http://{host}/", None) for host in set().union(*links)]),
+        {"spam/": "block", "good/": "allow"},
+        links=spark.createDataFrame(links, "source string, target string"),
+    )
+    excess = F.round(F.col("distrust") - F.col("trust"), 2)
+    assert tuples(judged.where("rule IS NULL"), "host", "verdict", excess) == [
+        ("hub", "allow", 0.85),
+        ("mirror", "block", 0.85),
+    ]
+
+
+def test_scores_solve_the_pagerank_equations(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "ARCS_PER_SLICE", 2)
     draw = np.random.default_rng(0)
     linked = (draw.random((12, 12)) < 0.25) & ~np.eye(12, dtype=bool)
     seeds = draw.random((12, 2)) * (draw.random((12, 2)) < 0.3)
@@ -65,7 +107,7 @@ def test_scores_solve_the_pagerank_equations(spark):
             [(str(host), *pair) for host, pair in enumerate(seeds.tolist())],
             "host string, trust double, distrust double",
         ),
-        damping=0.2,
+        damping=0.5,
         tolerance=1e-3,
     )
     found = np.zeros((12, 2))
@@ -73,13 +115,15 @@ def test_scores_solve_the_pagerank_equations(spark):
         found[int(host)] = pair
     for kind, arcs in enumerate([linked, linked.T]):
         steps = arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(12) - 0.2 * steps.T, seeds[:, kind])
+        exact = np.linalg.solve(np.eye(12) - 0.5 * steps.T, seeds[:, kind])
         assert found[:, kind] == pytest.approx(exact, abs=1e-3)
 
 
-def test_the_report_does_not_read_html_for_its_join(spark, sample_dir, as_on_a_cluster):
-    plan = url_verdicts(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+def test_the_report_spreads_scores_and_joins_them_without_html(spark, sample_dir, as_on_a_cluster):
+    verdicts = url_verdicts(spark, sample_dir)
+    plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "html" not in plan
+    assert not verdicts.where("greatest(trust, distrust) > 1").isEmpty()
 
 
 def test_empty_table_and_no_rules(spark):
