@@ -168,15 +168,16 @@ def _decode_new(
     They are picked by their keys alone, so no body is shuffled.
     """
     responses = warehouse.read(feed.source)
+    bodies = paging.for_all_cores(responses)
     notes = warehouse.table(f"loaded_{feed.source}")
     finished = set(notes.tags()).intersection(warehouse.table(feed.target).tags())
     if not finished:
-        return written(decode(responses))
+        return written(decode(bodies))
     taken = notes.read_tagged(finished).select(*feed.unit).distinct()
     keys = responses.drop("error", "body")
     new = lookup_join(keys, taken, feed.unit, spread_by=["response_id"], how="left_anti")
     new = written(new.select(RESPONSE_KEY))
-    decoded = written(decode(probably_among(responses, new, RESPONSE_KEY)))
+    decoded = written(decode(probably_among(bodies, new, RESPONSE_KEY)))
     return decoded.join(new, RESPONSE_KEY, "semi")
 
 

@@ -48,7 +48,7 @@ def reload_ranges(
         .agg(F.collect_list(F.struct("from_date", "till_date")).alias("spans"))
     )
     wanted = written(spans.join(paging.newest_fetches(pages), "request_key"))
-    fetches, quotes = paging.read_fetches(pages, wanted, keep=["spans"])
+    fetches, quotes = paging.read_fetches(paging.for_all_cores(pages), wanted, keep=["spans"])
     in_range = quotes.withColumn("day", read_date("tradedate")).where(
         "exists(spans, span -> day BETWEEN span.from_date AND span.till_date)"
     )

@@ -55,7 +55,7 @@ def run_sync(
     # As a literal, this bound lets the scans skip what landed and was loaded for earlier syncs.
     since = F.timestamp_micros(F.lit(earliest_fetch).cast("bigint"))
     fetches, quotes = paging.read_fetches(
-        pages.where(F.col("fetched_at") >= since),
+        paging.for_all_cores(pages).where(F.col("fetched_at") >= since),
         planned.where("needs_request"),
         keep=["from_date", "till_date"],
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -82,8 +83,24 @@ def spread_small_scan(scan: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> Data
     dealt out by their position in the file, which no key can skew. Larger tables, which split well
     by themselves, are returned as they are.
     """
+    tasks = _tasks_for_small_scan(scan, task_bytes)
+    return scan.repartition(tasks, "_metadata.row_index") if tasks else scan
+
+
+def share_small_scan(scan: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
+    """Like :func:`spread_small_scan`, without a shuffle: each task reads all and keeps its share.
+
+    This suits a few long texts, which cost far more to parse than to read.
+    """
+    tasks = _tasks_for_small_scan(scan, task_bytes)
+    shares = (scan.where(f"_metadata.row_index % {tasks} = {task}") for task in range(tasks))
+    # Without the coalesce, Spark would plan and compile the later steps once for each share.
+    return functools.reduce(DataFrame.union, shares).coalesce(tasks) if tasks else scan
+
+
+def _tasks_for_small_scan(scan: DataFrame, task_bytes: int) -> int:
+    """The tasks that a scan is worth, or 0 if Spark gives it about as many unasked."""
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(size // task_bytes, scan.sparkSession.sparkContext.defaultParallelism)
-    if size <= ROW_GROUP_BYTES and tasks > 1 and tasks >= 2 * len(scan.inputFiles()):
-        return scan.repartition(tasks, "_metadata.row_index")
-    return scan
+    is_starved = size <= ROW_GROUP_BYTES and tasks > 1 and tasks >= 2 * len(scan.inputFiles())
+    return tasks if is_starved else 0

@@ -156,7 +156,8 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per fund and day that is missing from the stored prices or stored otherwise. Running
     ``ingest_fund_prices`` takes them in.
     """
-    pages = written(paging.decode_pages(read_table(spark, data_dir, "price_pages")))
+    landed = read_table(spark, data_dir, "price_pages")
+    pages = written(paging.decode_pages(paging.for_all_cores(landed)))
     answers = paging.page_answers(pages)
     read = written(paging.responses_to_load(answers, paging.fetch_ends(answers)))
     fetched = paging.quote_rows(pages.join(read, RESPONSE_KEY, "left_semi"))

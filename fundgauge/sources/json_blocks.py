@@ -28,6 +28,9 @@ _FRAGILE_NUMBER = (
 _OTHER_TOKEN = rf"""[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE_NUMBER})[\d.eE+-]++"""
 _UP_TO_FRAGILE_NUMBER = rf"\G((?:{_OTHER_TOKEN})*+)({_FRAGILE_NUMBER})"
 
+# Part of every such number. A body without it is spared the walk.
+_SIGN_OF_FRAGILE_NUMBER = r"\d(?:[eE]|[\d.]{15})"
+
 
 def with_record_count(responses: DataFrame, block: str) -> DataFrame:
     """Replace ``error`` and ``body`` with the block's ``size``; null if the response failed."""
@@ -62,7 +65,8 @@ def with_fields(responses: DataFrame, block: str, fields: Sequence[str]) -> Data
     absent key, a JSON null and a record that is no object give null. A number keeps its exact
     value, though not always its spelling.
     """
-    exact = F.regexp_replace("body", _UP_TO_FRAGILE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace("body", _UP_TO_FRAGILE_NUMBER, '$1"$2"')
+    exact = F.when(F.col("body").rlike(_SIGN_OF_FRAGILE_NUMBER), quoted).otherwise(F.col("body"))
     entries = """transform(records, record -> struct(
         reverse(transform(map_keys(record), key -> lower(key))) AS keys,
         reverse(map_values(record)) AS texts))"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundgauge.functions.text import is_filled, read_double
 from fundgauge.operators.membership import probably_among
-from fundgauge.operators.skew import lookup_join
+from fundgauge.operators.skew import lookup_join, share_small_scan
 from fundgauge.session import written
 from fundgauge.sources.json_blocks import unpacked_records, with_fields
 from fundgauge.sources.schemas import QUOTE_FIELDS, QUOTE_FIGURES, RESPONSE_KEY
@@ -25,6 +25,14 @@ MAX_ATTEMPTS = 3
 
 FETCH_KEY = ("request_key", "fetched_at")
 
+# Compressed bytes of JSON that are worth a task of their own.
+_PAGE_BYTES_PER_TASK = 2**17
+
+
+def for_all_cores(pages: DataFrame) -> DataFrame:
+    """A scan of landed responses that is decoded in parallel, even from a single small file."""
+    return share_small_scan(pages, _PAGE_BYTES_PER_TASK)
+
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Replace ``error`` and ``body`` with the ``records`` and their ``size``; null if it failed.

@@ -11,7 +11,7 @@ from fundgauge.operators.components import least_connected
 from fundgauge.operators.membership import probably_among
 from fundgauge.operators.neighbours import nearest_neighbours
 from fundgauge.operators.ordering import with_rank
-from fundgauge.operators.skew import lookup_join, spread_small_scan
+from fundgauge.operators.skew import lookup_join, share_small_scan, spread_small_scan
 from fundgauge.operators.substrings import LONG_NEEDLE, SECTION_LENGTH, first_containing
 from tests import brute_force
 from tests.support import assert_same_rows, rows, texts
@@ -55,6 +55,17 @@ def test_a_small_file_of_equal_rows_is_dealt_out_evenly(spark, tmp_path):
     assert sum(sizes) == 8_000 and max(sizes) < 1.5 * 8_000 / spark.sparkContext.defaultParallelism
 
 
+def test_a_small_file_is_shared_out_whole_and_without_a_shuffle(spark, tmp_path):
+    spark.range(8_000, numPartitions=1).write.parquet(f"{tmp_path}/t")
+    scan = spark.read.parquet(f"{tmp_path}/t")
+    assert share_small_scan(scan) is scan
+    shared = share_small_scan(scan, task_bytes=1)
+    ids, tasks = zip(*shared.select("id", F.spark_partition_id()).collect())
+    assert sorted(ids) == list(range(8_000))
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
+    assert "Exchange" not in shared._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ranks_are_exact_across_ranges(skewed, as_on_a_cluster):
     ranked = rows(
         with_rank(skewed.withColumn("side", F.col("id") < 5_000), ["side"], "key", ["id"])

@@ -98,6 +98,16 @@ def test_bodies_are_read_once_and_never_shuffled(spark, awkward_dir, plans_of, j
     assert not re.search(r"Exchange\nInput .*body#", plan)
 
 
+@pytest.mark.parametrize("job", [api.sync_prices, api.ingest_fund_prices])
+def test_pages_decoded_in_shares_give_the_same_rows(spark, sample_dir, plans_of, monkeypatch, job):
+    in_one_task = sorted(map(repr, job(spark, sample_dir).collect()))
+    monkeypatch.setattr("fundgauge.sources.paging._PAGE_BYTES_PER_TASK", 1)
+    in_shares = job(spark, sample_dir)
+    assert sorted(map(repr, in_shares.collect())) == in_one_task
+    plan = plans_of(in_shares)
+    assert "Coalesce" in plan and not re.search(r"Exchange\nInput .*body#", plan)
+
+
 def test_published_prices_are_used_only_until_raw_rows_arrive(spark, tmp_path, plans_of):
     def state():
         returns = api.daily_returns(spark, folder)
