@@ -11,6 +11,7 @@ scrapers rarely link to what they copy, so hyperlinks alone would miss them.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 
 DAMPING = 0.85
 
-# Propagation ends once no host gains more than this between two stored states, so many steps apart.
+# Propagation ends once no score moves by more than this in a run of so many steps.
 TOLERANCE = 1e-3
 _STEPS_AT_ONCE = 6
 
@@ -37,6 +38,7 @@ BLOCK_MARGIN = 0.4
 # A shorter article, such as an error message, may be the same on hosts that share nothing else.
 MIN_REPRINT_BYTES = 200
 
+_KINDS = ["trust", "distrust"]
 _NODE = ("kind", "host")
 _ARTICLE = r"(?is)<article[\s>](?:[^<]++|<(?!/article\s*>))*+"
 _TAG = r"<[^<>]*+>"
@@ -164,18 +166,39 @@ def propagate(
             (damping / F.col("degree")).alias("share"),
         )
     )
-    seeded = seeds.unpivot("host", ["trust", "distrust"], "kind", "score").where("score > 0")
-    scores = start = written(_summed(seeded, senders.drop("degree")))
-    while True:
+    seeded = seeds.unpivot("host", _KINDS, "kind", "score").where("score > 0")
+    start = written(_summed(seeded, senders.drop("degree")))
+    reached = _settled(start, arcs, damping, tolerance).where("score > 0")
+    return reached.groupBy("host").pivot("kind", _KINDS).sum("score").fillna(0.0)
+
+
+def _settled(start: DataFrame, arcs: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Take runs of steps until the scores rest, and leap ahead after every second run.
+
+    The gains soon shrink by a steady ratio, so the rest of that series can be added at once (Kamvar
+    et al., "Extrapolation Methods for Accelerating PageRank Computations", 2003). Steps lead to the
+    same scores from anywhere, and leaps pause whenever they have done worse than steps alone would.
+    """
+    scores, moved = start, []
+    size = F.abs("score")
+    totals = [F.sum(F.when(F.col("kind") == kind, size).otherwise(0)) for kind in _KINDS]
+    for run in itertools.count():
         earlier = scores
         for _ in range(_STEPS_AT_ONCE):
             scores = _summed(start, _passed_on(scores, arcs))
         scores = written(scores)
         gains = _summed(scores, earlier.withColumn("score", -F.col("score")))
-        if gains.where(F.col("score") > tolerance).isEmpty():
-            break
-    reached = scores.where("score > 0").groupBy("host")
-    return reached.pivot("kind", ["trust", "distrust"]).sum("score").fillna(0.0)
+        largest, *by_kind = gains.agg(F.max(size), *totals).first()
+        if (largest or 0) <= tolerance:
+            return scores
+        moved.append(by_kind)
+        if run % 2 and sum(by_kind) <= sum(moved[0]) * damping ** (_STEPS_AT_ONCE * (run - 1)):
+            to_come = (
+                F.when(F.col("kind") == kind, now / (before - now) if now < before else 0.0)
+                for kind, before, now in zip(_KINDS, *moved[-2:])
+            )
+            leap = gains.withColumn("score", F.col("score") * F.coalesce(*to_come))
+            scores = written(_summed(scores, leap))
 
 
 def _passed_on(scores: DataFrame, arcs: DataFrame) -> DataFrame:

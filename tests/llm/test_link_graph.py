@@ -107,7 +107,7 @@ def test_scores_solve_the_pagerank_equations(spark, monkeypatch):
             [(str(host), *pair) for host, pair in enumerate(seeds.tolist())],
             "host string, trust double, distrust double",
         ),
-        damping=0.5,
+        damping=0.85,
         tolerance=1e-3,
     )
     found = np.zeros((12, 2))
@@ -115,7 +115,7 @@ def test_scores_solve_the_pagerank_equations(spark, monkeypatch):
         found[int(host)] = pair
     for kind, arcs in enumerate([linked, linked.T]):
         steps = arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(12) - 0.5 * steps.T, seeds[:, kind])
+        exact = np.linalg.solve(np.eye(12) - 0.85 * steps.T, seeds[:, kind])
         assert found[:, kind] == pytest.approx(exact, abs=1e-3)
 
 
