@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundgauge.functions.text import normalize_ticker, read_date
 from fundgauge.operators.latest import latest_per_key
-from fundgauge.operators.skew import spread_small_scan
+from fundgauge.operators.skew import aggregate_in_portions, spread_small_scan
 from fundgauge.plans.quality import by_table
 from fundgauge.plans.staging import FUND_PRICES, STAGINGS, raw_columns
 from fundgauge.session import run_together
@@ -56,7 +56,8 @@ def compact_raw_prices(
     covered = Bookmark(warehouse, FUND_PRICES.raw_table, FUND_PRICES.compacted_table)
     raw = warehouse.read(FUND_PRICES.raw_table)
     undated = raw.where(read_date("tradedate").isNull())
-    compacted = compacted_prices(spread_small_scan(raw))
+    fund_day = [normalize_ticker("secid"), read_date("tradedate")]
+    compacted = aggregate_in_portions(spread_small_scan(raw), fund_day, compacted_prices)
     kept, quarantined = run_together(
         spark,
         lambda: warehouse.table(FUND_PRICES.compacted_table).replace(compacted),

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundgauge.session import shuffle_partitions
@@ -21,6 +22,12 @@ MAX_HOT_KEYS = 100_000
 MIN_TASK_BYTES = 2**18
 ROW_GROUP_BYTES = 2**27
 
+# A task sorts about this many rows, which for whole raw quotes is some 150 megabytes.
+ROWS_PER_PORTION = 500_000
+
+# Keys are counted in this many hash buckets, so the counts stay small however many keys there are.
+KEY_BUCKETS = 2**14
+
 
 def lookup_join(
     rows: DataFrame,
@@ -61,6 +68,37 @@ def lookup_join(
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
+def aggregate_in_portions(
+    scan: DataFrame, keys: Sequence[Column], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows of ``aggregate(scan)``, which must group by ``keys``, from tasks of bounded size.
+
+    An aggregate that keeps whole rows sorts all that a task has scanned, and after the shuffle all
+    that a partition has received. Here the rows are counted first and dealt out by key to as many
+    tasks as their number calls for, so each task sorts one portion, once.
+
+    A key with more rows than a portion shows as a crowded bucket. Those rows are dealt out by their
+    position in the Parquet files instead, and the aggregate combines them before its own shuffle.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), KEY_BUCKETS)
+    sizes = dict(scan.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if total <= ROWS_PER_PORTION:
+        return aggregate(scan)
+
+    def in_portions(rows: DataFrame, count: int, by: Sequence[Column | str]) -> DataFrame:
+        cores = scan.sparkSession.sparkContext.defaultParallelism
+        return aggregate(rows.repartition(max(math.ceil(count / ROWS_PER_PORTION), cores), *by))
+
+    crowded = [b for b, size in sizes.items() if size > total / KEY_BUCKETS + ROWS_PER_PORTION]
+    if not crowded:
+        return in_portions(scan, total, keys)
+    is_crowded, crowd = bucket.isin(crowded), sum(map(sizes.get, crowded))
+    position = ["_metadata.file_path", "_metadata.row_index"]
+    ordinary = in_portions(scan.where(~is_crowded), total - crowd, keys)
+    return ordinary.unionByName(in_portions(scan.where(is_crowded), crowd, position))
+
+
 def spread_for_unpacking(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shuffle rows that are about to be exploded into many more.
 

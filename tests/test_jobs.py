@@ -198,6 +198,28 @@ def test_compaction_changes_neither_staging_nor_the_sync_plan(spark, data_dir, t
         assert_same_rows(defined(name, data_dir, raw_fund_prices=kept), defined(name, data_dir))
 
 
+def test_compaction_in_portions_keeps_the_same_rows(spark, tmp_path, monkeypatch):
+    def outcome():
+        counts = rows(api.compact_raw_prices(spark, folder, folder))
+        return counts, rows(Warehouse.at(spark, folder).read("compacted_fund_prices"))
+
+    # The unreadable closes and dates are made up for the test.
+    prices = [
+        quote(secid, when, close, loaded=loaded)
+        for number in range(40)
+        for secid, when in ((f"F{number}", "2024-01-02"), (f" f{number}", "2024-01-02 00:00:00"))
+        for close, loaded in ((1, "2024-01-03"), ("junk", "2024-01-04"), (None, "2024-01-05"))
+    ]
+    prices += [quote("HOT", when, n % 7) for n in range(200) for when in ("2024-01-02", "junk")]
+    prices += [quote(None, "2024-01-02", 1), quote("IDLE", "2024-01-02", None)] * 2
+    folder = write_tables(tmp_path, files=3, raw_fund_prices=prices)
+    whole = outcome()
+    monkeypatch.setattr("fundgauge.operators.skew.ROWS_PER_PORTION", 50)
+    for found, expected in zip(outcome(), whole):
+        assert len(found) == 43
+        assert_same_rows(found, expected)
+
+
 def test_staging_reads_the_compacted_table_and_what_came_since(spark, tmp_path):
     reloads = [quote("A", "2024-01-02", close, loaded=f"2024-01-0{close}") for close in (3, 4)]
     folder = write_tables(tmp_path, raw_fund_prices=reloads)

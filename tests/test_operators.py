@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -11,7 +12,12 @@ from fundgauge.operators.components import least_connected
 from fundgauge.operators.membership import probably_among
 from fundgauge.operators.neighbours import nearest_neighbours
 from fundgauge.operators.ordering import with_rank
-from fundgauge.operators.skew import lookup_join, share_small_scan, spread_small_scan
+from fundgauge.operators.skew import (
+    aggregate_in_portions,
+    lookup_join,
+    share_small_scan,
+    spread_small_scan,
+)
 from fundgauge.operators.substrings import LONG_NEEDLE, SECTION_LENGTH, first_containing
 from tests import brute_force
 from tests.support import assert_same_rows, rows, texts
@@ -46,6 +52,21 @@ def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
         lookup_join(skewed, skewed, ["key"], ["id"], "full")
 
 
+def test_portions_stay_small_when_one_row_is_repeated(spark, skewed, tmp_path, monkeypatch):
+    def tasks_by_key(portions):
+        placed = portions.withColumn("task", F.spark_partition_id())
+        return placed.groupBy("key").agg(F.collect_list("task"))
+
+    monkeypatch.setattr("fundgauge.operators.skew.ROWS_PER_PORTION", 200)
+    skewed.select("key").coalesce(1).write.parquet(f"{tmp_path}/t")
+    scan = spread_small_scan(spark.read.parquet(f"{tmp_path}/t"), task_bytes=1)
+    found = aggregate_in_portions(scan, [F.col("key")], tasks_by_key).collect()
+    expected = dict(scan.groupBy("key").count().collect())
+    assert len(found) == len(expected) and {key: len(tasks) for key, tasks in found} == expected
+    loads = Counter((key in (0, None), task) for key, tasks in found for task in tasks)
+    assert max(loads.values()) < 400
+
+
 def test_a_small_file_of_equal_rows_is_dealt_out_evenly(spark, tmp_path):
     spark.range(8_000, numPartitions=1).select(F.lit("same")).write.parquet(f"{tmp_path}/t")
     scan = spark.read.parquet(f"{tmp_path}/t")

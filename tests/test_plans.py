@@ -108,6 +108,17 @@ def test_pages_decoded_in_shares_give_the_same_rows(spark, sample_dir, plans_of,
     assert "Coalesce" in plan and not re.search(r"Exchange\nInput .*body#", plan)
 
 
+def test_compaction_sorts_once_and_in_bounded_portions(spark, tmp_path, plans_of, monkeypatch):
+    monkeypatch.setattr("fundgauge.operators.skew.ROWS_PER_PORTION", 100)
+    prices = [quote(f"F{number}", "2024-01-02", 1) for number in range(2_000)]
+    folder = write_tables(tmp_path, raw_fund_prices=prices)
+    plan = plans_of(api.compact_raw_prices(spark, folder, folder))
+    kept = Warehouse.at(spark, folder).read("compacted_fund_prices")
+    sizes = [size for _, size in kept.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) < 150
+    assert plan.count("- Sort [") == 1
+
+
 def test_published_prices_are_used_only_until_raw_rows_arrive(spark, tmp_path, plans_of):
     def state():
         returns = api.daily_returns(spark, folder)
