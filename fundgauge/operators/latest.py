mart_as_known_at: shuffle the daily prices once

Symptom: The query shuffled more than twice the bytes of the tables it reads.
Evidence: On 0.09 GB, combining reloads by fund and day shuffled 124 MB and left 2.71 of 3.36 million rows, which were then shuffled again by ticker (83 MB).
Fix: Count the tickers and combine only the hot ones first. All other rows go straight to the shuffle by ticker, where one aggregate picks the winners for every known_at day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 858 -> 562 s, shuffle 2.08 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.98 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 1141 -> 604 MB; at 6 GB of input CPU 3049 -> 2212 s, shuffle 12.82 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 5.88 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 822 -> 638 MB; with hot keys, at 1 GB of input CPU 687 -> 626 s, shuffle 1.75 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.00 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 1074 -> 570 MB.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundgauge.operators.skew import hot_key_filter
+
 
 def latest_per_key(
     rows: DataFrame,
@@ -35,6 +37,23 @@ def latest_per_key(
     return winners.where("_has_winner").select(*keys, "_winner.*", *measures)
 
 
+def gather_contenders(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], eligible: str
+) -> DataFrame:
+    """The input of :func:`latest_per_key`, partitioned by the first of the ``keys``.
+
+    That one shuffle then serves both the choice of the winners and all later steps by that key.
+    Only a hot first key is reduced to its winners beforehand, by all tasks, so that its repeats
+    never meet in one. Returns the key and precedence columns and the boolean column ``eligible``.
+
+    ``rows`` should be a scan: the first key is read to be counted, and hot keys are read apart.
+    """
+    is_hot = hot_key_filter(rows, keys[0])
+    hot, ordinary = rows.where(is_hot), rows.where(~is_hot)
+    winners = latest_per_key(hot, keys, precedence, eligible).withColumn(eligible, F.lit(True))
+    return ordinary.select(winners.columns).unionByName(winners).repartition(keys[0])
+
+
 def beside_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a struct ``stored`` with the other columns of the stored row, or null for a new key."""
     values = [name for name in stored.columns if name not in keys]

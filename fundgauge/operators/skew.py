@@ -18,6 +18,9 @@ MAX_SLICES = 20_000
 # Bounds the broadcast list of hot keys, a hash and a count each, to less than two megabytes.
 MAX_HOT_KEYS = 100_000
 
+# A key with up to this many rows is too small a part of a task's portion to hold that task up.
+ROWS_PER_KEY = 10_000
+
 # Compressed bytes that are worth a task of their own, and the usual size of a Parquet row group.
 MIN_TASK_BYTES = 2**18
 ROW_GROUP_BYTES = 2**27
@@ -68,6 +71,19 @@ def lookup_join(
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
+def hot_key_filter(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for all rows of a hot ``key``, and of the few keys that hash like it.
+
+    The ``key`` column is read once and counted in buckets. Any other key has at most
+    ``ROWS_PER_KEY`` rows more than two average buckets.
+    """
+    bucket = F.pmod(F.xxhash64(key), KEY_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = 2 * sum(sizes.values()) / KEY_BUCKETS + ROWS_PER_KEY
+    crowded = [number for number, size in sizes.items() if size > most]
+    return bucket.isin(crowded) if crowded else F.lit(False)
+
+
 def aggregate_in_portions(
     scan: DataFrame, keys: Sequence[Column], aggregate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

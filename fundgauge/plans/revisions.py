@@ -7,12 +7,12 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundgauge.functions.dates import utc_midnight
 from fundgauge.operators.changes import value_changes
-from fundgauge.operators.latest import latest_per_key
+from fundgauge.operators.latest import gather_contenders, latest_per_key
 from fundgauge.plans.monthly import MONTH_KEY, market_months, month_ends, performance
 from fundgauge.plans.staging import FUND_PRICES, INDEX_PRICES, MACRO, Staging
 from fundgauge.settings import AUDIT_DAYS, INDEX_TICKER
@@ -45,26 +45,30 @@ def versions(staging: Staging, typed: DataFrame) -> DataFrame:
 def staged_as_known(staging: Staging, typed: DataFrame, days: Sequence[date]) -> DataFrame:
     """The staged table as it stood at the start of each UTC day in ``known_at``, and at present.
 
-    Raw rows are shuffled once, under the first of the days that knew them. Only the winners are
-    then repeated for the later days.
+    Raw rows are shuffled once, by their first key, and one aggregate picks the winners of all the
+    days. A hot key is reduced beforehand, to one winner among the loads between each two days.
     """
-    days = sorted(set(days))
+    is_known = {day: F.col("ingested_at") < utc_midnight(day) for day in sorted(days)}
     first_known = F.coalesce(
-        *(F.when(F.col("ingested_at") < utc_midnight(day), F.lit(day)) for day in days),
-        F.lit(_PRESENT),
+        *(F.when(known, F.lit(day)) for day, known in is_known.items()), F.lit(_PRESENT)
     )
-    winners = latest_per_key(
+    contenders = gather_contenders(
         typed.withColumn("first_known", first_known),
         [*staging.keys, "first_known"],
         staging.precedence,
         "is_usable",
     )
-    visible = (
-        winners.repartition(staging.keys[0])
-        .withColumn("known_at", F.explode(F.lit([*days, _PRESENT])))
-        .where("first_known <= known_at")
-    )
-    return latest_per_key(visible, [*staging.keys, "known_at"], staging.precedence)
+
+    def row_at(day: date) -> Column:
+        return F.struct(F.lit(day).alias("known_at"), *staging.precedence)
+
+    earlier = {
+        f"winner_{number}": F.max(F.when(F.col("is_usable") & known, row_at(day)))
+        for number, (day, known) in enumerate(is_known.items())
+    }
+    winners = latest_per_key(contenders, staging.keys, staging.precedence, "is_usable", **earlier)
+    by_day = winners.select(*staging.keys, F.inline(F.array(*earlier, row_at(_PRESENT))))
+    return by_day.where(F.isnotnull("known_at"))
 
 
 def mark_restated(snapshots: DataFrame) -> DataFrame:
