@@ -115,6 +115,14 @@ def aggregate_in_portions(
     return ordinary.unionByName(in_portions(scan.where(is_crowded), crowd, position))
 
 
+def spread_for_two_sorts(rows: DataFrame, key: str) -> DataFrame:
+    """Partition rows by ``key`` for tasks that hold them in two sorts at once: each gets half.
+
+    Spark merges this with a repartition just before it, and skips it for rows already so spread.
+    """
+    return rows.repartition(2 * shuffle_partitions(rows.sparkSession), key)
+
+
 def spread_for_unpacking(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shuffle rows that are about to be exploded into many more.
 

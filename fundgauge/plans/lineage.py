@@ -13,37 +13,48 @@ from pyspark.sql import functions as F
 from fundgauge.functions.dates import month_start
 from fundgauge.functions.returns import chained_return
 from fundgauge.functions.text import PRICE
+from fundgauge.operators.skew import spread_for_two_sorts
 from fundgauge.plans.monthly import TURNOVER, against_market, load_market, previous
 from fundgauge.plans.registry import ticker_lineage
-from fundgauge.plans.staging import FUND_PRICES
+from fundgauge.plans.staging import FUND_PRICES_BY_TICKER
 from fundgauge.session import written
 from fundgauge.settings import INDEX_TICKER
 from fundgauge.sources.warehouse import Warehouse
 
+_FAMILY_MONTH = ["family_ticker", "report_month"]
+
 
 def family_returns(prices: DataFrame, families: DataFrame, market: DataFrame) -> DataFrame:
     """The monthly table by ``family_ticker``. A ticker outside ``families`` is its own family.
 
-    Members are combined by month before any window, so a family may have any number of them.
+    Members are combined by month before any window, so a family may have any number of them. A
+    ticker with a ``family_size`` of one skips that shuffle, and those that look for handovers.
     """
     closes = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))
     months = written(
-        prices.repartition("fund_ticker")
+        spread_for_two_sorts(prices, "fund_ticker")
         .groupBy("fund_ticker", month_start("trade_date").alias("report_month"))
         .agg(closes.alias("closes"), F.sum("volume_rub").alias(TURNOVER))
         .withColumn("last", F.element_at("closes", -1))
-        .join(families.select("fund_ticker", "family_ticker"), "fund_ticker", "left")
+        .join(families.select("fund_ticker", "family_ticker", "family_size"), "fund_ticker", "left")
         .withColumn("family_ticker", F.coalesce("family_ticker", "fund_ticker"))
     )
-    latest_then_least = F.expr("min(struct(-unix_date(last.trade_date), fund_ticker, last))")
+    is_linked = F.expr("(family_size > 1) IS TRUE")
+    linked, alone = months.where(is_linked), months.where(~is_linked)
+    source = F.struct("fund_ticker", "last")
+    latest_then_least = F.min_by(source, F.expr("struct(-unix_date(last.trade_date), fund_ticker)"))
     series = written(
-        months.groupBy("family_ticker", "report_month")
+        linked.groupBy(_FAMILY_MONTH)
         .agg(latest_then_least.alias("source"), F.sum(TURNOVER).alias(TURNOVER))
+        .unionByName(alone.select(*_FAMILY_MONTH, source.alias("source"), TURNOVER))
         .withColumn("holder", previous("source", ["family_ticker"]))
     )
+    is_handed_over = F.expr("(source.fund_ticker != holder.fund_ticker) IS TRUE")
+    changed, kept = series.where(is_handed_over), series.where(~is_handed_over)
+    handed = changed.join(_handovers(changed, linked), _FAMILY_MONTH, "left")
     # Without a change of holder the second leg is empty: it starts where it ends.
     changes, unit = F.isnotnull("handover"), F.lit(1).cast(PRICE)
-    legs = series.join(_handovers(series, months), ["family_ticker", "report_month"], "left")
+    legs = handed.unionByName(kept, allowMissingColumns=True)
     moves = legs.withColumns(
         {
             "source_ticker": F.col("source.fund_ticker"),
@@ -69,15 +80,14 @@ def lineage_returns(
     """
     warehouse = Warehouse.at(spark, data_dir)
     families, market = ticker_lineage(spark, data_dir), load_market(warehouse, index_ticker)
-    return family_returns(FUND_PRICES.read(warehouse), families, market)
+    return family_returns(FUND_PRICES_BY_TICKER.read(warehouse), families, market)
 
 
-def _handovers(series: DataFrame, months: DataFrame) -> DataFrame:
-    """Where the holder changes: its last quote, and its successor's first from that day on."""
+def _handovers(changed: DataFrame, months: DataFrame) -> DataFrame:
+    """Where the holder ``changed``: its last quote, and its successor's first from that day on."""
     month_key = ["fund_ticker", "report_month"]
     handed = (
-        series.where("source.fund_ticker != holder.fund_ticker")
-        .withColumn("fund_ticker", F.col("holder.fund_ticker"))
+        changed.withColumn("fund_ticker", F.col("holder.fund_ticker"))
         .join(months.select(*month_key, "last"), month_key, "left")
         .selectExpr(
             "family_ticker",

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundgauge.functions import text
-from fundgauge.operators.latest import latest_per_key
-from fundgauge.operators.skew import spread_small_scan
+from fundgauge.operators.latest import gather_contenders, latest_per_key
+from fundgauge.operators.skew import spread_for_two_sorts, spread_small_scan
 from fundgauge.sources.bookmarks import Bookmark
 from fundgauge.sources.warehouse import Warehouse
 
@@ -139,6 +139,15 @@ class Staging:
         return latest_per_key(typed, self.keys, self.precedence, "is_usable")
 
 
+class GatheredStaging(Staging):
+    """The same rules and rows, derived in a shuffle by the first key that later steps can share."""
+
+    def staged(self, typed: DataFrame) -> DataFrame:
+        """The staged table of a scan of typed rows, partitioned by its first key."""
+        contenders = gather_contenders(typed, self.keys, self.precedence, "is_usable")
+        return super().staged(spread_for_two_sorts(contenders, self.keys[0]))
+
+
 def raw_columns(raw: DataFrame) -> list[str]:
     """The SQL selection that turns typed rows back into rows of ``raw``."""
     return [f"{_typed_name(name)} AS {name}" for name in raw.columns]
@@ -181,6 +190,8 @@ FUND_PRICES = Staging(
     compacted_table="compacted_fund_prices",
 )
 
+FUND_PRICES_BY_TICKER = GatheredStaging(**vars(FUND_PRICES))
+
 # For an index a null close is a withdrawn value, so it does erase an older one.
 INDEX_PRICES = Staging(
     name="stg_index_prices",
