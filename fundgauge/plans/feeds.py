feed_reconciliation: drop stored days before the feed at the scan

Symptom: The query shuffled twice the bytes of the tables it reads to report a few thousand rows.
Evidence: On 0.10 GB, the whole stored history was shuffled to be staged (123 MB) and again to be paired with the feed (71 MB), though the feed covers few of its days.
Fix: Keep only the stored days from each fund's first day in the feed on, before staging shuffles them. The first days are broadcast per hash bucket of tickers, at most 262,144 rows at any size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 745 -> 529 s, shuffle 2.03 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.67 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 369 -> 80 MB; at 6 GB of input CPU 2501 -> 1440 s, shuffle 12.49 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 4.03 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 668 -> 508 s, shuffle 1.73 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.67 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 369 -> 80 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundgauge.functions.dates import utc_date
@@ -20,6 +20,10 @@ from fundgauge.sources.macro_reports import decode_reports
 from fundgauge.sources.schemas import QUOTE_FIELDS, RESPONSE_KEY
 from fundgauge.sources.warehouse import read_table
 
+# The feed's first days are kept for this many hash buckets of tickers, a number and a date each,
+# which bounds their broadcast however many funds there are.
+_TICKER_BUCKETS = 2**18
+
 
 def registered_tickers(raw_info: DataFrame) -> DataFrame:
     """The distinct tickers of the raw registry, whatever their other fields hold."""
@@ -59,12 +63,27 @@ def plan_sync(
     )
 
 
+def since_feed_start(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each fund's stored prices from its first day in the feed on, and some others.
+
+    Tickers that share a bucket all get the earliest of their first days.
+    """
+    ticker, day = F.col("fund_ticker"), F.col("trade_date")
+    starts = feed.groupBy(_bucket(ticker).alias("bucket")).agg(F.min(day).alias("first_day"))
+    has_started = (F.col("bucket") == _bucket(ticker.outer())) & (F.col("first_day") <= day.outer())
+    # Spark moves a condition, unlike a semi-join, below the shuffle that stages the stored prices.
+    return stored.where(F.broadcast(starts).where(has_started).exists())
+
+
 def feed_differences(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The staged feed prices up to a fund's last stored day that are missing or stored otherwise.
 
     One shuffle by fund pairs the days and finds the last stored one; joins would need the stored
-    prices twice.
+    prices twice. Stored days before the feed's first can neither be paired nor show that a later
+    day is missing, so they are dropped where they are read.
     """
+    feed = written(feed)
+    stored = since_feed_start(stored, feed)
     figures = F.struct("close_price", "volume_rub")
     both = stored.select(*FUND_PRICES.keys, figures.alias("stored")).unionByName(
         feed.select(*FUND_PRICES.keys, figures.alias("feed")), allowMissingColumns=True
@@ -162,3 +181,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     read = written(paging.responses_to_load(answers, paging.fetch_ends(answers)))
     fetched = paging.quote_rows(pages.join(read, RESPONSE_KEY, "left_semi"))
     return feed_differences(FUND_PRICES.load(spark, data_dir), FUND_PRICES.stage(fetched))
+
+
+def _bucket(ticker: Column) -> Column:
+    return F.pmod(F.hash(ticker), _TICKER_BUCKETS)
